@@ -1,0 +1,114 @@
+"""Upserts on plain Parquet, by overwriting only the monthly partitions that are touched."""
+
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tailrace.operators.ranking import first_per_key
+from tailrace.sources.filesystem import Location
+from tailrace.sources.warehouse import PartitionedTable, TableSpec, Warehouse
+
+
+def _month_number(day: Column | str) -> Column:
+    return F.year(day) * 100 + F.month(day)
+
+
+def _in_months(months: Iterable[int]) -> str:
+    return f"trading_month IN ({', '.join(map(str, sorted(months))) or 'NULL'})"
+
+
+class MonthlyTable(PartitionedTable):
+    """A table with one row per key, partitioned by the month of `trading_date` and sorted by key.
+
+    The date is part of the key, so a merge reads and rewrites only the months that its rows name.
+    Replacing a partition is not atomic on plain Parquet. The old rows are therefore copied aside
+    first, and the next write puts them back if the merge did not finish.
+    """
+
+    _IN_USE = "_IN_USE"
+    _RESTORED = "_RESTORED"
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        super().__init__(warehouse, spec, "trading_month INT")
+        self._backups = warehouse.location / f"backups/{spec.name}"
+        self.restore()
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or those from a trading date on, without opening earlier months."""
+        if since is None:
+            return self._scan(F.lit(True))
+        recent = self._scan(F.col("trading_month") >= _month_number(F.lit(since)))
+        return recent.where(F.col("trading_date") >= since)
+
+    def read_months(self, months: Iterable[int]) -> DataFrame:
+        """The rows of some months, each given as a number like 202509."""
+        return self._scan(_in_months(months))
+
+    def merge(self, rows: DataFrame, preference: Sequence[Column] = ()) -> set[int]:
+        """Keep, for each key, the first of its stored and new rows in the order of `preference`.
+
+        A new row wins a tie, so without a preference it always replaces the stored one. Nothing is
+        deleted, and merging the same rows again changes nothing. Returns the months of `rows`.
+        """
+        self.restore()
+        months = months_of(rows)
+        if not months:
+            return months
+        with self._set_aside(months) as stored:
+            candidates = rows.to(self.schema).withColumn("_is_stored", F.lit(False))
+            candidates = candidates.union(stored.withColumn("_is_stored", F.lit(True)))
+            winners = first_per_key(candidates, self.spec.key, [*preference, "_is_stored"])
+            self._write(winners, "overwrite")
+        return months
+
+    def insert_new(self, rows: DataFrame) -> None:
+        """Append those of `rows`, unique by key, whose key is not stored. Nothing is rewritten."""
+        stored = self.read_months(months_of(rows))
+        self._write(rows.join(stored, list(self.spec.key), "anti"), "append")
+
+    def restore(self) -> None:
+        """Put back the months that an interrupted merge was replacing, if there was one."""
+        for name in self._backups.children():
+            backup = self._backups / name
+            if (backup / self._IN_USE).exists() and not (backup / self._RESTORED).exists():
+                self._write(self._read_backup(backup), "overwrite")
+                (backup / self._RESTORED).touch()
+
+    @contextmanager
+    def _set_aside(self, months: set[int]) -> Iterator[DataFrame]:
+        """Yield a copy of the stored rows of some months. It is kept if the block fails."""
+        folders = {f"trading_month={month}" for month in months}
+        if folders.isdisjoint(self.location.children()):
+            yield self.read_months([])
+            return
+        backup = self._backups / uuid.uuid4().hex
+        self.read_months(months).write.parquet(str(backup))
+        (backup / self._IN_USE).touch()
+        yield self._read_backup(backup)
+        # The marker goes first, so that a half-removed copy is never restored.
+        (backup / self._IN_USE).remove()
+        backup.remove()
+
+    def _read_backup(self, backup: Location) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(str(backup))
+
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        # Rebalancing packs small months into one task and splits large ones over many.
+        laid_out = (
+            rows.select(*self.schema.names, _month_number("trading_date").alias("trading_month"))
+            .hint("rebalance", "trading_month")
+            .sortWithinPartitions("trading_month", *self.spec.key)
+        )
+        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.location), mode=mode, partitionBy="trading_month")
+        self.spark.catalog.recoverPartitions(self.full_name)
+
+
+def months_of(rows: DataFrame) -> set[int]:
+    """The months in which rows have a `trading_date`: twelve numbers a year, however many rows."""
+    months = rows.select(_month_number("trading_date")).distinct()
+    return {month for (month,) in months.collect() if month is not None}
