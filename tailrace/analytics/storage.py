@@ -16,7 +16,9 @@ def national_storage(lakes: DataFrame) -> DataFrame:
     The normal is the mean total of all such days with the same ordinal day of the year. A day
     with a silent lake would look like a drought, so it has no row and shapes no normal.
     """
-    lake_count = lakes.agg(F.count_distinct("site_code")).scalar()
+    # Naming the storage column too lets Spark reuse the totals' shuffle for counting the lakes.
+    reporting = F.when(F.isnotnull("storage_mm3"), F.col("site_code"))
+    lake_count = lakes.agg(F.count_distinct(reporting)).scalar()
     days = lakes.groupBy("date").agg(
         F.sum("storage_mm3").alias("storage_mm3"), F.count("*").alias("reported")
     )

@@ -1,9 +1,10 @@
-"""Hidden market regimes, learned from the benchmarks' prices, their spread and lake storage."""
+"""Hidden market regimes, learned from prices, the island spread and lake storage."""
 
-from collections.abc import Sequence
+import math
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,38 +13,39 @@ from tailrace.market import NZ, Market
 from tailrace.models.features import clamp, compress
 from tailrace.session import checkpointed
 
-REGIMES = ("surplus", "normal", "scarcity")
+# The names of the learned centres, from the easiest market to the tightest, by their number.
+REGIMES = {1: ["normal"], 2: ["surplus", "scarcity"], 3: ["surplus", "normal", "scarcity"]}
 MAX_STORAGE_AGE_DAYS = 31
 ERA_YEARS = 2
 SMOOTHING_DAYS = 3
 _SIGNALS = ("dearness", "southern_premium", "dryness")
 
 
-def market_regimes(
-    daily: DataFrame, national: DataFrame, names: Sequence[str] = REGIMES, market: Market = NZ
-) -> DataFrame:
-    """Label every trading day with a `regime` and the `confidence` in it.
+def market_regimes(daily: DataFrame, national: DataFrame, market: Market = NZ) -> DataFrame:
+    """Label every trading date of the nodes' daily means with a `regime` and a `confidence`.
 
-    A day is described by three standardised signals that all rise with scarcity: its price against
-    the surrounding years, the south's premium over the north, and the shortfall in storage. K-means
-    finds one centre per name, and the names go to the centres from the easiest to the tightest.
-    Regimes persist, so a day's memberships are averaged with those of its neighbours.
-
-    After `daily` there is one row per calendar day, however many nodes or deliveries there were.
+    A day is described by three signals that all rise with scarcity: its price against the
+    surrounding years, the south's premium over the north, and the shortfall in storage. K-means
+    finds their centres. Regimes persist, so a day's membership of each is averaged with that of
+    the days around it. The day's mean price, spread and storage are returned with the label.
     """
-    days = checkpointed(_with_signals(_market_days(daily, national, market)))
-    likelihoods = [_likelihood(centre) for centre in _centres(days, len(names))]
-
-    nearby = Window.orderBy(F.unix_date("trading_date")).rangeBetween(-SMOOTHING_DAYS, SMOOTHING_DAYS)
-    total = sum(likelihoods[1:], likelihoods[0])
-    memberships = F.array(*[F.avg(likelihood / total).over(nearby) for likelihood in likelihoods])
-    used = [names[int((at + 0.5) * len(names) / len(likelihoods))] for at in range(len(likelihoods))]
-    confidence = F.array_max("memberships")
-    regime = F.element_at(F.lit(used), F.array_position("memberships", confidence).cast("int"))
-    return (
-        days.withColumn("memberships", memberships)
-        .withColumns({"regime": regime, "confidence": confidence})
-        .drop("memberships", *_SIGNALS)
+    days = checkpointed(_market_days(daily, national, market))
+    signals = _standardised(checkpointed(_signals(days)))
+    centres = _centres(signals)
+    names = REGIMES[len(centres)]
+
+    nearby = F.explode(F.sequence(F.lit(-SMOOTHING_DAYS), F.lit(SMOOTHING_DAYS)))
+    total = F.expr(" + ".join(names))
+    memberships = (
+        signals.withColumns({name: _closeness(centre) for name, centre in zip(names, centres)})
+        .withColumn("offset", nearby)
+        .groupBy(F.date_add("trading_date", "offset").alias("trading_date"))
+        .agg(*[F.avg(F.col(name) / total).alias(name) for name in names])
+    )
+    options = [F.struct(F.col(name).alias("share"), F.lit(name).alias("name")) for name in names]
+    best = F.array_max(F.array(*options))
+    return days.join(memberships, "trading_date").select(
+        *days.columns, best["name"].alias("regime"), best["share"].alias("confidence")
     )
 
 
@@ -58,35 +60,39 @@ def _market_days(daily: DataFrame, national: DataFrame, market: Market) -> DataF
     return with_latest_storage(days, national).select(*days.columns, storage.alias("pct_of_mean"))
 
 
-def _with_signals(days: DataFrame) -> DataFrame:
-    """Add the signals in standard deviations, within ±3. An unknown one counts as average."""
-    price = F.col("avg_price")
-    era = Window.orderBy(F.year("trading_date")).rangeBetween(-ERA_YEARS, ERA_YEARS)
-    half_spread = F.col("north_south_spread") / 2
-    signals = days.withColumns(
-        {
-            "dearness": compress(price) - F.avg(compress(price)).over(era),
-            "southern_premium": compress(price - half_spread) - compress(price + half_spread),
-            "dryness": F.when(F.abs("pct_of_mean") < np.inf, -F.col("pct_of_mean")),
-        }
+def _signals(days: DataFrame) -> DataFrame:
+    """Prices are nominal and drift over decades, so a day is dear only against its own era."""
+    price, half_spread = F.col("avg_price"), F.col("north_south_spread") / 2
+    dated = days.withColumn("year", F.year("trading_date"))
+    years = dated.groupBy("year").agg(F.avg(compress(price)).alias("level"))
+    era = Window.orderBy("year").rangeBetween(-ERA_YEARS, ERA_YEARS)
+    return dated.join(years.withColumn("level", F.avg("level").over(era)), "year").select(
+        "trading_date",
+        (compress(price) - F.col("level")).alias("dearness"),
+        (compress(price - half_spread) - compress(price + half_spread)).alias("southern_premium"),
+        F.when(F.abs("pct_of_mean") < math.inf, -F.col("pct_of_mean")).alias("dryness"),
     )
-    always = Window.partitionBy()
 
-    def standardised(name: str) -> Column:
-        score = F.try_divide(F.col(name) - F.avg(name).over(always), F.stddev_pop(name).over(always))
-        return clamp(F.coalesce(score, F.lit(0.0)), -3.0, 3.0)
 
-    return signals.withColumns({name: standardised(name) for name in _SIGNALS})
+def _standardised(signals: DataFrame) -> DataFrame:
+    """Express the signals in standard deviations, within ±3. An unknown one counts as average."""
+    moments = signals.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in _SIGNALS]).first()
+    scores = {
+        name: clamp(F.zeroifnull(F.try_divide(F.col(name) - mean, F.lit(deviation))), -3.0, 3.0)
+        for name, (mean, deviation) in zip(_SIGNALS, moments)
+    }
+    return signals.withColumns(scores)
 
 
-def _centres(days: DataFrame, count: int) -> list[np.ndarray]:
-    """Up to `count` centres of the days' signals, from the easiest market to the tightest."""
-    if count < 2 or days.isEmpty():
+def _centres(signals: DataFrame) -> list[np.ndarray]:
+    """Up to three centres, from the easiest market to the tightest."""
+    points = checkpointed(signals.select(array_to_vector(F.array(*_SIGNALS)).alias("features")))
+    if points.isEmpty():
         return [np.zeros(len(_SIGNALS))]
-    points = days.select(F.array(*_SIGNALS).alias("features"))
-    return sorted(KMeans(k=count, seed=0, maxIter=100, tol=1e-3).fit(points).clusterCenters(), key=np.sum)
+    model = KMeans(k=max(REGIMES), seed=0, maxIter=50, tol=1e-2).fit(points)
+    return sorted(model.clusterCenters(), key=np.sum)
 
 
-def _likelihood(centre: np.ndarray) -> Column:
+def _closeness(centre: np.ndarray) -> Column:
     squares = [(F.col(name) - float(mean)) ** 2 for name, mean in zip(_SIGNALS, centre)]
-    return F.exp(-sum(squares[1:], squares[0]))
+    return F.exp(-sum(squares, F.lit(0.0)))

@@ -54,5 +54,5 @@ def _learn_probability(examples: DataFrame) -> Column:
     history = ("previous_level", "previous_peak", "week_level", "spike_rate", "lake_surplus")
     inputs = {name: F.col(name) for name in history} | features.calendar_features("trading_date")
     training = features.training_set(examples, inputs, F.col("spiked"))
-    model = LogisticRegression(regParam=1e-3).fit(training)
+    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
     return 1 / (1 + F.exp(-features.linear_score(model, inputs)))

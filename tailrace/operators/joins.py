@@ -7,19 +7,22 @@ from pyspark.sql import functions as F
 
 from tailrace.session import checkpointed
 
-# About 100 MB as a hash table of short rows, or a century of one node's half-hours.
-MAX_BROADCAST_ROWS = 2_000_000
+# Enough for two nodes' half-hourly prices over sixty years.
+MAX_BROADCAST_BYTES = 100 * 2**20
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Compute and count a join side of short rows, and mark it for broadcast if it is small.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute and measure a join side of plain columns, and mark it for broadcast if it is small.
 
     Spark's own estimate of a filtered scan is the size of the whole table, and by the time
-    adaptive execution knows better, the large side has been shuffled. Above `max_rows` the side
-    is returned unmarked and takes part in an ordinary shuffle join.
+    adaptive execution knows better, the large side has been shuffled. Above `max_bytes` the side
+    is marked for a sort-merge join instead, whose skewed partitions adaptive execution splits.
     """
     stored = checkpointed(rows)
-    return F.broadcast(stored) if stored.count() <= max_rows else stored
+    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
+    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 
 def join_as_of(

@@ -8,28 +8,30 @@ from tailrace.analytics.summaries import daily_node_prices
 from tailrace.cleaning.prices import NODE_DAY
 from tailrace.operators.joins import broadcast_if_small
 from tailrace.plans.price_store import PriceStore
-from tailrace.sources.monthly_table import MonthlyTable, months_of
+from tailrace.sources.keyed_table import KeyedTable, Months, months_of
 
 
-def build_daily_summary(store: PriceStore) -> MonthlyTable:
+def build_daily_summary(store: PriceStore) -> KeyedTable:
     """Summarise all stored prices."""
-    return _summarise(store, store.clean.read(), batch=None)
+    prices = store.clean.read()
+    return _summarise(store, prices, months_of(prices), batch=None)
 
 
-def update_daily_summary(store: PriceStore, batch: str, raw: DataFrame) -> MonthlyTable:
+def update_daily_summary(store: PriceStore, batch: str, raw: DataFrame) -> KeyedTable:
     """Merge a batch of updates into the prices and summarise the node-days that it changed.
 
     A changed day is summarised from all its current prices, because a maximum or a percentile
     cannot be corrected from the revision alone. Its `refreshed_by` becomes the batch's name.
     """
     changes = store.merge_updates(batch, raw)
+    months = months_of(changes)
     touched = broadcast_if_small(changes.select(*NODE_DAY).distinct())
-    prices = store.clean.read_months(months_of(changes)).join(touched, NODE_DAY, "semi")
-    return _summarise(store, prices, batch)
+    prices = store.clean.read_months(months).join(touched, NODE_DAY, "semi")
+    return _summarise(store, prices, months, batch)
 
 
-def _summarise(store: PriceStore, prices: DataFrame, batch: str | None) -> MonthlyTable:
-    summary = MonthlyTable(store.warehouse, tables.DAILY_NODE_PRICES)
+def _summarise(store: PriceStore, prices: DataFrame, months: Months, batch: str | None) -> KeyedTable:
+    summary = KeyedTable(store.warehouse, tables.DAILY_NODE_PRICES)
     days = daily_node_prices(prices, store.market)
-    summary.merge(days.withColumn("refreshed_by", F.lit(batch).cast("string")))
+    summary.merge(days.withColumn("refreshed_by", F.lit(batch).cast("string")), months)
     return summary

@@ -54,48 +54,58 @@ class RawLoad:
         return report
 
 
+def backfill_prices(zone: LandingZone, warehouse: Warehouse) -> LoadReport | None:
+    """Load the whole price folder in one batch, or return None if the raw table already has rows.
+
+    The files enter the manifest, so that neither of the incremental loaders repeats them.
+    """
+    if warehouse.has(tables.RAW_PRICES.name):
+        if not BatchTable(warehouse, tables.RAW_PRICES).read().isEmpty():
+            log.info("The raw price table exists; nothing to backfill")
+            return None
+    return load_pending_files(zone, warehouse)
+
+
 def load_pending_files(zone: LandingZone, warehouse: Warehouse) -> LoadReport:
     """Append the price files that are new, or were rewritten since they were last loaded.
 
     A load first stores its plan, then the rows, and last its entry in the manifest. If it fails,
     the next call finishes that same plan before it looks for further files.
     """
+    files = FileLoads(zone, warehouse)
+    files.finish()
     load = RawLoad(warehouse)
-    plans = BatchTable(warehouse, tables.LOAD_PLANS)
-    manifest = BatchTable(warehouse, tables.MANIFEST)
-    number = len(manifest.batches()) + 1
-    batch = f"load-{number}"
-    resumed = plans.holds(batch)
-    if not resumed:
-        pending = checkpointed(pending_files(zone.files(PRICE_FOLDER), manifest.read()))
-        if pending.isEmpty():
-            return load.report()
-        stamp = {"load_number": F.lit(number), "ingested_at": load.ingested_at}
-        plans.add(batch, pending.withColumns(stamp))
-
-    plan = plans.read(batch)
-    load.table.add(batch, _planned_rows(zone, plan))
-    manifest.add(batch, plan)
-    if resumed:
-        load_pending_files(zone, warehouse)
+    files.plan(load.ingested_at)
+    files.finish()
     return load.report()
 
 
-def _planned_rows(zone: LandingZone, plan: DataFrame) -> DataFrame:
-    files = plan.select(F.col("path").alias("_source_file"), F.col("ingested_at").alias("_ingested_at"))
-    if plan.count() <= MAX_NAMED_FILES:
-        rows = read_price_files(zone, [path for (path,) in plan.select("path").collect()])
-    else:
-        rows = read_price_files(zone)
-    return rows.drop("_ingested_at").join(files, "_source_file")
-
-
-def backfill_prices(zone: LandingZone, warehouse: Warehouse) -> LoadReport | None:
-    """Load the whole price folder in one batch, unless the raw table has been loaded before.
-
-    Returns None if it has. The files enter the manifest, so no later load repeats them.
-    """
-    if BatchTable(warehouse, tables.RAW_PRICES).batches():
-        log.info("The raw price table exists; nothing to backfill")
-        return None
-    return load_pending_files(zone, warehouse)
+class FileLoads:
+    """The numbered loads of a warehouse: what each set out to read, and what it has stored."""
+
+    def __init__(self, zone: LandingZone, warehouse: Warehouse):
+        self.manifest = BatchTable(warehouse, tables.MANIFEST)
+        self._plans = BatchTable(warehouse, tables.LOAD_PLANS)
+        self._raw = BatchTable(warehouse, tables.RAW_PRICES)
+        self._zone = zone
+
+    def plan(self, ingested_at: Column) -> None:
+        """Fix the files and the time of the next load, if any file is pending."""
+        pending = checkpointed(pending_files(self._zone.files(PRICE_FOLDER), self.manifest.read()))
+        if not pending.isEmpty():
+            number = len(self._plans.batches()) + 1
+            stamp = {"load_number": F.lit(number), "ingested_at": ingested_at}
+            self._plans.add(f"load-{number}", pending.withColumns(stamp))
+
+    def finish(self) -> None:
+        """Store the rows of a planned load, and only then mark its files as loaded."""
+        for batch in set(self._plans.batches()) - set(self.manifest.batches()):
+            plan = self._plans.read(batch)
+            self._raw.add(batch, self._rows(plan))
+            self.manifest.add(batch, plan)
+
+    def _rows(self, plan: DataFrame) -> DataFrame:
+        named = [path for (path,) in plan.select("path").take(MAX_NAMED_FILES + 1)]
+        rows = read_price_files(self._zone, named if len(named) <= MAX_NAMED_FILES else [PRICE_FOLDER])
+        lineage = plan.select("path", "ingested_at").toDF("_source_file", "_ingested_at")
+        return rows.drop("_ingested_at").join(lineage, "_source_file")

@@ -65,7 +65,6 @@ def run_market(
     rebuild_analytics(store, since)
 
     report = stored_report(store)
-    log.info("Run report: %s", report.asDict())
     enforce_gate(report)
     return report
 
@@ -78,6 +77,8 @@ def run_prices(zone: LandingZone, store: PriceStore) -> DataFrame:
 
 
 def stored_report(store: PriceStore) -> Row:
-    """The run report on the tables as they are stored now."""
+    """Compute and log the run report on the tables as they are stored now."""
     raw = BatchTable(store.warehouse, tables.RAW_PRICES).read()
-    return run_report(raw, store.clean.read(), store.quarantine.read(), store.market).first()
+    report = run_report(raw, store.clean.read(), store.quarantine.read(), store.market).first()
+    log.info("Run report: %s", report)
+    return report

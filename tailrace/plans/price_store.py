@@ -1,13 +1,16 @@
 """The stored clean prices with their quarantine, and the two ways in which raw rows enter them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.cleaning import prices
 from tailrace.market import NZ, Market
+from tailrace.session import concurrently
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.monthly_table import MonthlyTable, months_of
+from tailrace.sources.keyed_table import KeyedTable, months_of
 from tailrace.sources.warehouse import Warehouse
 
 
@@ -21,18 +24,19 @@ class PriceStore:
     def __init__(self, warehouse: Warehouse, market: Market = NZ):
         self.warehouse = warehouse
         self.market = market
-        self.clean = MonthlyTable(warehouse, tables.CLEAN_PRICES)
+        self.clean = KeyedTable(warehouse, tables.CLEAN_PRICES)
         self.quarantine = BatchTable(warehouse, tables.QUARANTINE)
 
     def add_deliveries(self, batch: str, raw: DataFrame) -> None:
-        """Take in part of the raw history: first its rejects, then its valid prices."""
-        self.store_rejects(batch, raw)
-        self.upsert_valid(raw)
+        """Take in part of the raw history: quarantine its rejects and upsert its valid prices."""
+        steps = partial(self.store_rejects, batch, raw), partial(self.upsert_valid, raw)
+        concurrently(raw.sparkSession, *steps)
 
     def store_rejects(self, batch: str, raw: DataFrame) -> None:
         """Append the rows that break a rule to the quarantine, once per batch name."""
         # Rejects are sparse; without rebalancing, every scan task would write a tiny file.
-        self.quarantine.add(batch, prices.rejected_prices(raw, self.market).hint("rebalance"))
+        rejects = prices.rejected_prices(raw, self.market).hint("rebalance", "ingested_at")
+        self.quarantine.add(batch, rejects)
 
     def upsert_valid(self, raw: DataFrame) -> None:
         """Merge the rows that break no rule into the clean table.
@@ -41,7 +45,7 @@ class PriceStore:
         table ends up equal to `clean_prices` of everything even if a load straddles two batches.
         """
         valid = prices.with_interval_starts(prices.valid_prices(raw, self.market), self.market)
-        self.clean.merge(valid, prices.newest_first())
+        self.clean.merge(valid, months_of(prices.typed_prices(raw)), prices.newest_first())
 
     def merge_updates(self, batch: str, raw: DataFrame) -> DataFrame:
         """Apply a batch of corrections, in which only a strictly later load replaces a price.
@@ -53,7 +57,7 @@ class PriceStore:
         log = BatchTable(self.warehouse, tables.PRICE_CHANGES)
         log.add(batch, self._changes(raw))
         changes = log.read(batch)
-        self.clean.merge(changes, [F.desc("ingested_at")])
+        self.clean.merge(changes, months_of(changes), [F.desc("ingested_at")])
         return changes
 
     def _changes(self, raw: DataFrame) -> DataFrame:

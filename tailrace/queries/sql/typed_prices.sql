@@ -1,6 +1,6 @@
 SELECT
-    try(make_date(ymd.y::INTEGER, coalesce(nullif(ymd.m, ''), '1')::INTEGER,
-                  coalesce(nullif(ymd.d, ''), '1')::INTEGER)) AS trading_date,
+    try_cast(concat_ws('-', nullif(ymd.y, '0000'), coalesce(nullif(ymd.m, ''), '1'),
+                       coalesce(nullif(ymd.d, ''), '1')) AS DATE) AS trading_date,
     try_cast(regexp_extract(tradingperiod, '^\s*([+-]?\d+)\s*$', 1) AS INTEGER) AS trading_period,
     trim(pointofconnection, ' ') AS poc,
     try_cast(dollarspermegawatthour AS DOUBLE) AS price_nzd_mwh,

@@ -30,16 +30,17 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("tailrace").config(map=merged).getOrCreate()
 
 
-def tune_scans(spark: SparkSession) -> None:
-    """Fill in two scan settings, unless the cluster or the caller has chosen them.
+def tune_parallelism(spark: SparkSession) -> None:
+    """Fill in three task-sizing settings, unless the cluster or the caller has chosen them.
 
-    Prices compress to about three bytes a row, so Spark's smallest default split of 4 MB would
-    give one core over a million rows while others idle. And listing a table with one task per
-    monthly folder takes longer to schedule than to do. Neither setting affects any result.
+    Prices compress to about three bytes a row, so Spark's smallest default tasks, of a few
+    megabytes, would give one core a million rows while others idle. And listing a table with one
+    task per monthly folder takes longer to schedule than to do. No result depends on these.
     """
     listing_tasks = max(16, spark.sparkContext.defaultParallelism)
     defaults = {
-        "spark.sql.files.openCostInBytes": str(256 * 1024),
+        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }
     for key, value in defaults.items():

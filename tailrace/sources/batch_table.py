@@ -3,12 +3,13 @@
 import re
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailrace.sources.deliveries import ANY_FILE_AGE
 from tailrace.sources.filesystem import Location
 from tailrace.sources.warehouse import PartitionedTable, TableSpec, Warehouse, sql_text
 
+FILES_PER_MICRO_BATCH = 2000
+
 
 class BatchTable(PartitionedTable):
     """An append-only table with one partition per named batch. A batch is stored exactly once."""
@@ -20,13 +21,12 @@ class BatchTable(PartitionedTable):
 
     def read(self, batch: str | None = None) -> DataFrame:
         """All rows, or those of one batch."""
-        return self._scan(F.lit(True) if batch is None else F.col("batch") == batch)
+        return self._scan("true" if batch is None else f"batch = {sql_text(batch)}")
 
     def batches(self) -> list[str]:
         """The names of the batches that were stored to the end."""
-        folders = [name for name in self.location.children() if name.startswith("batch=")]
-        names = [folder.removeprefix("batch=") for folder in folders]
-        return [name for name in names if self.holds(name)]
+        markers = self.location.find(f"batch=*/{self._COMPLETE}")
+        return [marker.removeprefix("batch=").partition("/")[0] for marker in markers]
 
     def holds(self, batch: str) -> bool:
         """Whether a batch was stored to the end."""
@@ -38,16 +38,23 @@ class BatchTable(PartitionedTable):
         if not self.holds(batch):
             rows.to(self.schema).write.parquet(str(folder), mode="overwrite")
             (folder / self._COMPLETE).touch()
-        partition = f"PARTITION (batch = {sql_text(batch)})"
-        self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partition}")
+        self._register_batches([batch])
 
-    def stream(self, max_files: int) -> DataFrame:
+    def stream(self, max_files: int = FILES_PER_MICRO_BATCH) -> DataFrame:
         """The rows as a stream, at most `max_files` of the table's files to a micro-batch."""
         reader = self.spark.readStream.schema(self.schema).options(
             recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE
         )
         return reader.parquet(str(self.location))
 
+    def _register_partitions(self) -> None:
+        if batches := self.batches():
+            self._register_batches(batches)
+
+    def _register_batches(self, batches: list[str]) -> None:
+        partitions = " ".join(f"PARTITION (batch = {sql_text(batch)})" for batch in batches)
+        self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partitions}")
+
     def _folder(self, batch: str) -> Location:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"Batch name {batch!r} may only hold letters, digits, '_', '.' and '-'")

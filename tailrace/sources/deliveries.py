@@ -1,6 +1,5 @@
 """Landed CSV files as rows of text with lineage. Nothing is typed or dropped here."""
 
-import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.functions.headers import safe_names
+from tailrace.sources.filesystem import literal_path
 from tailrace.sources.landing import HYDRO_FOLDER, PRICE_FOLDER, REGISTER_FOLDER, LandingZone
 
 
@@ -40,11 +40,6 @@ _CSV = {"header": True, "escape": '"', "recursiveFileLookup": True}
 ANY_FILE_AGE = "36500d"
 
 
-def _literal_path(path: str) -> str:
-    """Keep Spark from reading brackets, braces and wildcards in a path as a glob."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
-
-
 def _landed_path(zone: LandingZone) -> Column:
     """The path of a row's file below the landing root, without percent-encoding."""
     uri = F.col("_metadata.file_path")
@@ -67,7 +62,7 @@ def read_price_files(
     """
     reader = zone.spark.read.schema(_PRICE_FIELDS).options(**_CSV, enforceSchema=not check_headers)
     root = str(zone.root)
-    return _traced(reader.csv([_literal_path(f"{root}/{path}") for path in paths]), zone)
+    return _traced(reader.csv([literal_path(f"{root}/{path}") for path in paths]), zone)
 
 
 def stream_price_files(zone: LandingZone, max_files: int) -> DataFrame:

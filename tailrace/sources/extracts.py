@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.session import tune_scans
+from tailrace.session import tune_parallelism
 from tailrace.sources.deliveries import LINEAGE_COLUMNS, RAW_PRICE_COLUMNS, text_columns
 
 _FILE_COLUMNS = "path STRING, modified_at TIMESTAMP, content STRING"
@@ -33,5 +33,5 @@ FEED_COLUMNS = {
 
 def read_extract(spark: SparkSession, folder: str, feed: str) -> DataFrame:
     """Read one feed. Its schema is declared, so no job runs to infer it."""
-    tune_scans(spark)
+    tune_parallelism(spark)
     return spark.read.schema(FEED_COLUMNS[feed]).parquet(f"{folder}/{feed}.parquet")

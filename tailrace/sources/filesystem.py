@@ -2,15 +2,23 @@
 
 from __future__ import annotations
 
+import copy
+import re
+
 from pyspark.sql import SparkSession
 
 
+def literal_path(path: str) -> str:
+    """Keep a reader from taking the brackets, braces and wildcards in a path for a glob."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 class Location:
     """A fully qualified path. `str()` gives the form that Spark's readers and writers take."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
 
@@ -18,7 +26,9 @@ class Location:
         return self._path.toString()
 
     def __truediv__(self, child: str) -> Location:
-        return Location(self._spark, f"{self}/{child}")
+        below = copy.copy(self)
+        below._path = self._new_path(self._path, child)
+        return below
 
     @property
     def uri(self) -> str:
@@ -29,11 +39,11 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
-    def children(self) -> list[str]:
-        """The names directly inside this folder; none if it is missing."""
-        if not self.exists():
-            return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+    def find(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to the folder."""
+        prefix = f"{self}/"
+        matches = self._files.globStatus(self._new_path(literal_path(prefix) + pattern)) or []
+        return [match.getPath().toString().removeprefix(prefix) for match in matches]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if absent."""

@@ -1,0 +1,128 @@
+"""Upserts on plain Parquet, by overwriting only the date partitions that are touched."""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tailrace.operators.ranking import first_per_key
+from tailrace.sources.warehouse import PartitionedTable, TableSpec, Warehouse
+
+# Calendar months, each written as a number like 202509.
+Months = set[int]
+
+_MONTH_NUMBER = "(year(trading_date) * 100 + month(trading_date))"
+
+
+def months_of(rows: DataFrame) -> Months:
+    """The months in which rows have a `trading_date`: twelve numbers a year, however many rows."""
+    months = rows.selectExpr(_MONTH_NUMBER).distinct()
+    return {month for (month,) in months.collect() if month is not None}
+
+
+class KeyedTable(PartitionedTable):
+    """A table with one row per key, partitioned by `trading_date` and sorted by key.
+
+    The date is part of the key, so a merge reads and rewrites only the partitions of its rows.
+    Replacing a partition is not atomic on plain Parquet. The old rows are therefore copied aside
+    first, and if a merge does not finish, the next writer puts them back before it does its own.
+    """
+
+    _IN_USE = "_IN_USE"
+    _RESTORED = "_RESTORED"
+
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        self._column, self._divisor = spec.partitioning
+        self._partition = f"CAST({_MONTH_NUMBER} DIV {self._divisor} AS INT)"
+        self._backups = warehouse.location / f"backups/{spec.name}"
+        super().__init__(warehouse, spec, f"{self._column} INT")
+
+    def read(self, since: date | None = None) -> DataFrame:
+        """All rows, or those from a trading date on, without opening earlier partitions."""
+        if since is None:
+            return self._scan("true")
+        first = (since.year * 100 + since.month) // self._divisor
+        return self._scan(f"{self._column} >= {first}").where(F.col("trading_date") >= since)
+
+    def read_months(self, months: Months) -> DataFrame:
+        """The rows of the partitions that hold some months."""
+        return self._scan(f"{self._column} IN {self._listed(months)}")
+
+    def merge(self, rows: DataFrame, months: Months, preference: Sequence[Column] = ()) -> None:
+        """Keep, for each key, the first of its stored and new rows in the order of `preference`.
+
+        A new row wins a tie. Without a preference, `rows` must be unique by key and simply replace
+        the stored ones. Nothing is deleted, and merging the same rows again changes nothing.
+
+        `months` must cover the rows, and the merge fails if it does not. It is an argument because
+        callers can take it from something far cheaper to compute than `rows`.
+        """
+        self.restore()
+        if not months:
+            return
+        with self._set_aside(months) as stored:
+            merged = rows.to(self.schema).withColumn("_is_stored", F.lit(False))
+            if stored is not None:
+                merged = merged.union(stored.withColumn("_is_stored", F.lit(True)))
+            if stored is not None or preference:
+                merged = first_per_key(merged, self.spec.key, [*preference, "_is_stored"])
+            self._overwrite(merged, months)
+
+    def restore(self) -> None:
+        """Put back the partitions that an interrupted merge was replacing, if there was one."""
+        for marker in self._backups.find(f"*/{self._IN_USE}"):
+            backup = self._backups / marker.removesuffix(self._IN_USE)
+            if not (backup / self._RESTORED).exists():
+                rows = self._read_folders(str(backup))
+                self._overwrite(rows, months_of(rows))
+                (backup / self._RESTORED).touch()
+
+    def _register_partitions(self) -> None:
+        self.spark.catalog.recoverPartitions(self.full_name)
+
+    def _partitions(self, months: Months) -> list[int]:
+        return sorted({month // self._divisor for month in months})
+
+    def _listed(self, months: Months) -> str:
+        return f"({', '.join(map(str, self._partitions(months))) or 'NULL'})"
+
+    def _stored_folders(self, months: Months) -> list[str]:
+        """Writers go by the files, since a failed write may have left the catalog behind."""
+        wanted = {f"{self._column}={partition}" for partition in self._partitions(months)}
+        table = str(self.location)
+        return [f"{table}/{name}" for name in self.location.find("*") if name in wanted]
+
+    def _read_folders(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    @contextmanager
+    def _set_aside(self, months: Months) -> Iterator[DataFrame | None]:
+        """Yield a copy of what is stored for some months, if anything. It stays if the block fails."""
+        folders = self._stored_folders(months)
+        if not folders:
+            yield None
+            return
+        backup = self._backups / uuid.uuid4().hex
+        self._read_folders(*folders).write.parquet(str(backup))
+        (backup / self._IN_USE).touch()
+        yield self._read_folders(str(backup))
+        # The marker goes first, so that a half-removed copy is never restored.
+        (backup / self._IN_USE).remove()
+        backup.remove()
+
+    def _overwrite(self, rows: DataFrame, months: Months) -> None:
+        announced = F.expr(f"{self._partition} IN {self._listed(months)}")
+        stray = F.raise_error(f"A row for {self.full_name} lies outside the months given with it")
+        partition = F.when(announced, F.expr(self._partition)).otherwise(stray)
+        # Rebalancing packs small partitions into one task and splits large ones over many.
+        laid_out = (
+            rows.select(*self.schema.names, partition.alias(self._column))
+            .hint("rebalance", self._column)
+            .sortWithinPartitions(self._column, *self.spec.key)
+        )
+        writer = laid_out.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(str(self.location), mode="overwrite", partitionBy=self._column)
+        self._register_partitions()

@@ -1,30 +1,44 @@
 """Catalog tables over plain Parquet, with writes that are safe to repeat.
 
 There are three ways to write: replace a whole table, add one named batch to a `BatchTable`, or
-merge rows by key into a `MonthlyTable`. All assume one writer per table at a time. The files are
+merge rows by key into a `KeyedTable`. All assume one writer per table at a time. The files are
 the truth and the catalog only points at them, so a session without a lasting metastore picks up
 where the last one stopped.
 """
 
 import re
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tailrace.session import scratch_folder, tune_scans
+from tailrace.session import scratch_folder, tune_parallelism
 from tailrace.sources.filesystem import Location
 
 
+class Partitioning(NamedTuple):
+    """A partition column, and what to divide a month number like 202509 by to get its value."""
+
+    column: str
+    divisor: int
+
+
+BY_MONTH = Partitioning("trading_month", 1)
+BY_YEAR = Partitioning("trading_year", 100)
+BY_DECADE = Partitioning("trading_decade", 1000)
+
+
 class TableSpec(NamedTuple):
-    """A table's name, columns in DDL and description, and its key if rows are merged into it."""
+    """A table's name, columns in DDL and description; for merges, also its key and partitioning."""
 
     name: str
     columns: str
     comment: str
     key: Sequence[str] = ()
+    partitioning: Partitioning = BY_MONTH
 
 
 def sql_text(text: object) -> str:
@@ -37,12 +51,14 @@ class Warehouse:
     """A catalog schema, created if absent, and the folder with its tables and stream progress."""
 
     def __init__(self, spark: SparkSession, schema: str, location: str | None = None):
-        tune_scans(spark)
+        tune_parallelism(spark)
         placement = f"LOCATION {sql_text(Location(spark, location))}" if location else ""
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} {placement}")
         self.spark = spark
         self.schema = schema
-        self.location = Location(spark, location or spark.catalog.getDatabase(schema).locationUri)
+        self.location = Location(spark, spark.catalog.getDatabase(schema).locationUri)
+        if location and str(Location(spark, location)) != str(self.location):
+            raise ValueError(f"Schema {schema} already lives in {self.location}, not in {location}")
 
     def full_name(self, name: str) -> str:
         """The name by which SQL refers to a table."""
@@ -61,12 +77,12 @@ class Warehouse:
         return self.spark.catalog.tableExists(self.full_name(name))
 
     def read(self, name: str) -> DataFrame:
-        """A table as it is now."""
-        table = self.full_name(name)
+        """A table as it is now. One that an earlier session stored with `replace` is found too."""
+        table, folder = self.full_name(name), self.location / name
         if self.is_registered(name):
             self.spark.catalog.refreshTable(table)
-        elif (self.location / name).exists():
-            self.spark.catalog.createTable(table, str(self.location / name), "parquet")
+        elif folder.find("*.parquet"):
+            self.spark.catalog.createTable(table, str(folder), "parquet")
         return self.spark.table(table)
 
     def comment(self, name: str) -> str | None:
@@ -86,7 +102,7 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
 
-class PartitionedTable:
+class PartitionedTable(ABC):
     """A typed and described table with one partition column, created if absent."""
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, partition: str):
@@ -108,7 +124,11 @@ class PartitionedTable:
             f"COMMENT {sql_text(self.spec.comment)}"
         )
         if has_files:
-            self.spark.catalog.recoverPartitions(self.full_name)
+            self._register_partitions()
+
+    @abstractmethod
+    def _register_partitions(self) -> None:
+        """Tell the catalog about the partitions that are stored."""
 
-    def _scan(self, partitions: Column | str) -> DataFrame:
+    def _scan(self, partitions: str) -> DataFrame:
         return self.warehouse.read(self.spec.name).where(partitions).select(*self.schema.names)

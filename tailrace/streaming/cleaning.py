@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tailrace import tables
 from tailrace.plans.price_store import PriceStore
-from tailrace.sources.batch_table import BatchTable
+from tailrace.sources.batch_table import FILES_PER_MICRO_BATCH, BatchTable
 from tailrace.streaming.drain import drain
 
 
@@ -18,6 +18,6 @@ def clean_price_stream(store: PriceStore, raw_stream: DataFrame) -> None:
     drain(raw_stream, progress, store.add_deliveries)
 
 
-def clean_new_prices(store: PriceStore, max_files: int = 2000) -> None:
+def clean_new_prices(store: PriceStore, max_files: int = FILES_PER_MICRO_BATCH) -> None:
     """Clean what the raw table gained since the last call, `max_files` of its files at a time."""
     clean_price_stream(store, BatchTable(store.warehouse, tables.RAW_PRICES).stream(max_files))

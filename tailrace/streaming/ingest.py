@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace import tables
-from tailrace.plans.loading import LoadReport, RawLoad
-from tailrace.sources.batch_table import BatchTable
+from tailrace.plans.loading import FileLoads, LoadReport, RawLoad
 from tailrace.sources.deliveries import stream_price_files
 from tailrace.sources.landing import LandingZone
 from tailrace.sources.warehouse import Warehouse
@@ -20,12 +19,16 @@ def ingest_price_files(
     Files that a backfill has loaded count as seen. A file that is rewritten under its old name is
     not read again; `load_pending_files` is the loader for feeds that do that.
     """
+    backfilled = None
+    if warehouse.has(tables.MANIFEST.name):
+        loads = FileLoads(zone, warehouse)
+        loads.finish()
+        backfilled = loads.manifest.read().select(F.col("path").alias("_source_file"))
     load = RawLoad(warehouse)
 
     def append(batch: str, rows: DataFrame) -> None:
-        if warehouse.has(tables.MANIFEST.name):
-            backfilled = BatchTable(warehouse, tables.MANIFEST).read()
-            rows = rows.join(backfilled, F.col("_source_file") == F.col("path"), "anti")
+        if backfilled is not None:
+            rows = rows.join(backfilled, "_source_file", "anti")
         load.table.add(batch, rows.withColumn("_ingested_at", load.ingested_at))
 
     progress = warehouse.progress_folder(tables.RAW_PRICES.name)

@@ -16,7 +16,6 @@ from tailrace.operators.ranking import first_per_key
 from tailrace.operators.rules import meets, meets_all
 from tailrace.session import checkpointed
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.monthly_table import MonthlyTable
 from tailrace.sources.warehouse import TableSpec, Warehouse
 from tailrace.streaming.drain import drain
 
@@ -29,11 +28,12 @@ def raise_spike_alerts(
     The alert table is the memory of what was raised, so it holds across restarts and for any age
     of price. A revision to a lower price withdraws nothing.
     """
-    alerts = MonthlyTable(warehouse, tables.SPIKE_ALERTS)
+    alerts = BatchTable(warehouse, tables.SPIKE_ALERTS)
 
-    def append(_batch: str, spikes: DataFrame) -> None:
+    def append(batch: str, spikes: DataFrame) -> None:
         highest = spikes.groupBy(*PRICE_KEY).agg(F.max(PRICE).alias("alert_price"))
-        alerts.insert_new(prices.with_interval_starts(checkpointed(highest), market))
+        unseen = highest.join(alerts.read(), PRICE_KEY, "anti")
+        alerts.add(batch, prices.with_interval_starts(unseen, market))
 
     spikes = prices.valid_prices(raw_stream, market).where(is_spike(market))
     drain(spikes, warehouse.progress_folder(tables.SPIKE_ALERTS.name), append)

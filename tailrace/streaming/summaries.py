@@ -14,12 +14,11 @@ from pyspark.sql import DataFrame
 from tailrace import tables
 from tailrace.analytics.premiums import daily_premium
 from tailrace.analytics.summaries import daily_node_prices
-from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY, newest_first, select_prices, valid_prices
+from tailrace.cleaning.prices import NODE_DAY, newest_first, select_prices, valid_prices
 from tailrace.market import NZ, Market
 from tailrace.operators.joins import broadcast_if_small
-from tailrace.session import checkpointed
-from tailrace.sources.monthly_table import MonthlyTable
-from tailrace.sources.warehouse import TableSpec, Warehouse
+from tailrace.sources.keyed_table import KeyedTable, months_of
+from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.drain import drain
 
 
@@ -27,9 +26,13 @@ def track_daily_prices(
     warehouse: Warehouse, raw_stream: DataFrame, market: Market = NZ
 ) -> DataFrame:
     """Bring the benchmarks' daily summary up to date with the stream, and return it."""
-    benchmarks = select_prices(valid_prices(raw_stream, market), market.benchmark_nodes)
-    summarise = partial(daily_node_prices, market=market)
-    return _track(warehouse, benchmarks, tables.LIVE_DAILY_PRICES, summarise, NODE_DAY)
+    return _track(
+        select_prices(valid_prices(raw_stream, market), market.benchmark_nodes),
+        current=KeyedTable(warehouse, tables.LIVE_BENCHMARK_PRICES),
+        summary=KeyedTable(warehouse, tables.LIVE_DAILY_PRICES),
+        summarise=partial(daily_node_prices, market=market),
+        scope=NODE_DAY,
+    )
 
 
 def track_node_premium(
@@ -40,30 +43,29 @@ def track_node_premium(
     A price waits in the table until its benchmark arrives. A benchmark price bears on every node
     of its day, so whole trading dates are refreshed.
     """
-    valid = valid_prices(raw_stream, market)
-    summarise = partial(daily_premium, market=market)
-    return _track(warehouse, valid, tables.LIVE_NODE_PREMIUM, summarise, ["trading_date"])
+    return _track(
+        valid_prices(raw_stream, market),
+        current=KeyedTable(warehouse, tables.LIVE_NODE_PRICES),
+        summary=KeyedTable(warehouse, tables.LIVE_NODE_PREMIUM),
+        summarise=partial(daily_premium, market=market),
+        scope=["trading_date"],
+    )
 
 
 def _track(
-    warehouse: Warehouse,
     valid_stream: DataFrame,
-    spec: TableSpec,
+    current: KeyedTable,
+    summary: KeyedTable,
     summarise: Callable[[DataFrame], DataFrame],
     scope: list[str],
 ) -> DataFrame:
-    """Keep the table `spec` equal to `summarise` of the current prices, one `scope` at a time."""
-    summary = MonthlyTable(warehouse, spec)
-    state = TableSpec(
-        f"{spec.name}_state", tables.TYPED_PRICE_COLUMNS, f"The prices behind {spec.name}", PRICE_KEY
-    )
-    current = MonthlyTable(warehouse, state)
+    """Keep `summary` equal to `summarise` of `current`. A row affects all others of its `scope`."""
 
     def refresh(_batch: str, valid: DataFrame) -> None:
-        months = current.merge(valid, newest_first())
         affected = broadcast_if_small(valid.select(*scope).distinct())
-        prices = current.read_months(months).join(affected, scope, "semi")
-        summary.merge(checkpointed(summarise(prices)))
+        months = months_of(affected)
+        current.merge(valid, months, newest_first())
+        summary.merge(summarise(current.read_months(months).join(affected, scope, "semi")), months)
 
-    drain(valid_stream, warehouse.progress_folder(spec.name), refresh)
+    drain(valid_stream, summary.warehouse.progress_folder(summary.spec.name), refresh)
     return summary.read()

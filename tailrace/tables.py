@@ -1,16 +1,16 @@
-"""The tables that the jobs keep. Bronze is raw text, silver is clean, gold is ready to analyse."""
+"""The tables that the jobs keep. Bronze is raw text, silver is clean, gold is ready to analyse.
+
+Half-hourly prices of all nodes are partitioned by month, as they are delivered. Thinner tables have
+longer partitions, so that they don't fall apart into tiny files.
+"""
 
 from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY
 from tailrace.sources.deliveries import RAW_PRICE_COLUMNS
-from tailrace.sources.warehouse import TableSpec
+from tailrace.sources.warehouse import BY_DECADE, BY_YEAR, TableSpec
 
 _KEY_COLUMNS = "trading_date DATE, trading_period INT, poc STRING"
-TYPED_PRICE_COLUMNS = (
-    f"{_KEY_COLUMNS}, price_nzd_mwh DOUBLE, source_file STRING, ingested_at TIMESTAMP"
-)
-_CLEAN_COLUMNS = (
-    f"{TYPED_PRICE_COLUMNS}, interval_start_utc TIMESTAMP, interval_start_nz TIMESTAMP_NTZ"
-)
+_TYPED_COLUMNS = f"{_KEY_COLUMNS}, price_nzd_mwh DOUBLE, source_file STRING, ingested_at TIMESTAMP"
+_CLEAN_COLUMNS = f"{_TYPED_COLUMNS}, interval_start_utc TIMESTAMP, interval_start_nz TIMESTAMP_NTZ"
 _DAILY_COLUMNS = (
     "trading_date DATE, poc STRING, avg_price DOUBLE, max_price DOUBLE, p95_price DOUBLE, "
     "spike_periods BIGINT, periods BIGINT"
@@ -33,7 +33,7 @@ CLEAN_PRICES = TableSpec(
 )
 QUARANTINE = TableSpec(
     "silver_prices_quarantine",
-    f"{TYPED_PRICE_COLUMNS}, failed_rules ARRAY<STRING>",
+    f"{_TYPED_COLUMNS}, failed_rules ARRAY<STRING>",
     "Rejected price deliveries and the reasons",
 )
 PRICE_CHANGES = TableSpec(
@@ -46,21 +46,32 @@ DAILY_NODE_PRICES = TableSpec(
     f"{_DAILY_COLUMNS}, min_price DOUBLE, peak_period INT, refreshed_by STRING",
     "Every node's trading days, with the batch of updates that last changed each",
     NODE_DAY,
+    BY_YEAR,
 )
 LIVE_DAILY_PRICES = TableSpec(
-    "live_daily_prices", _DAILY_COLUMNS, "The benchmarks' trading days so far", NODE_DAY
+    "live_daily_prices", _DAILY_COLUMNS, "The benchmarks' trading days so far", NODE_DAY, BY_DECADE
+)
+LIVE_BENCHMARK_PRICES = TableSpec(
+    "live_benchmark_prices",
+    _TYPED_COLUMNS,
+    "The current prices behind live_daily_prices",
+    PRICE_KEY,
+    BY_DECADE,
 )
 LIVE_NODE_PREMIUM = TableSpec(
     "live_node_premium",
     "poc STRING, trading_date DATE, periods BIGINT, premium_vs_ota DOUBLE",
     "Daily premiums over the northern benchmark so far",
     NODE_DAY,
+    BY_YEAR,
+)
+LIVE_NODE_PRICES = TableSpec(
+    "live_node_prices", _TYPED_COLUMNS, "The current prices behind live_node_premium", PRICE_KEY
 )
 SPIKE_ALERTS = TableSpec(
     "live_spike_alerts",
     f"{_KEY_COLUMNS}, interval_start_utc TIMESTAMP, alert_price DOUBLE",
     "One alert for each node and period that was ever delivered with a spike",
-    PRICE_KEY,
 )
 LOAD_QUALITY_UPDATES = TableSpec(
     "live_load_quality_updates",
@@ -71,7 +82,7 @@ LOAD_QUALITY_UPDATES = TableSpec(
 )
 LATEST_PRICE_UPDATES = TableSpec(
     "live_latest_price_updates",
-    TYPED_PRICE_COLUMNS,
+    _TYPED_COLUMNS,
     "The most recent price of each node, as published after each batch",
     ["poc"],
 )

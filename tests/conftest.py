@@ -46,3 +46,17 @@ def landing(tmp_path):
 @pytest.fixture
 def zone(spark, landing):
     return LandingZone(spark, str(landing))
+
+
+@pytest.fixture
+def settings(spark):
+    """A function that changes a session setting until the test ends."""
+    before = {}
+
+    def change(key, value):
+        before.setdefault(key, spark.conf.get(key))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        spark.conf.set(key, value)
