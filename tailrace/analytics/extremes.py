@@ -4,28 +4,36 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.analytics.summaries import is_spike
-from tailrace.cleaning.prices import HALF_HOUR, PRICE, with_interval_starts, without_overruns
+from tailrace.cleaning.prices import (
+    HALF_HOUR,
+    PRICE,
+    day_slots,
+    with_interval_starts,
+    without_overruns,
+)
 from tailrace.functions.stats import nearest_rank
 from tailrace.market import NZ, Market
 from tailrace.operators.ranking import top_per_key
 from tailrace.operators.runs import consecutive_runs
+from tailrace.operators.slots import CURVE
 
 WHOLE_MARKET = "ALL"
 
 
-def yearly_price_lists(prices: DataFrame) -> DataFrame:
-    """Each node-year's clean prices as one array, `ascending`.
+def yearly_price_lists(curves: DataFrame) -> DataFrame:
+    """Each node-year's clean prices as one array, `ascending`, and their number, `periods`.
 
     The calendar bounds the array, however often a node was delivered: 366 days of 50 half-hours
     make 18,300 prices, or 150 kB.
     """
-    years = prices.groupBy("poc", F.year("trading_date").alias("year"))
-    return years.agg(
-        F.count("*").alias("periods"), F.sort_array(F.collect_list(PRICE)).alias("ascending")
-    )
+    prices = F.flatten(F.collect_list(F.array_compact(CURVE)))
+    years = curves.groupBy("poc", F.year("trading_date").alias("year"))
+    lists = years.agg(F.sort_array(prices).alias("ascending"))
+    periods = F.size("ascending").cast("bigint").alias("periods")
+    return lists.select("poc", "year", periods, "ascending")
 
 
-def duration_curve(prices: DataFrame, step: int = 5) -> DataFrame:
+def duration_curve(curves: DataFrame, step: int = 5) -> DataFrame:
     """Each node-year's exact percentiles from 0 to 100, without interpolation."""
     percentiles = F.sequence(F.lit(0), F.lit(100), F.lit(step))
     points = F.transform(
@@ -35,31 +43,40 @@ def duration_curve(prices: DataFrame, step: int = 5) -> DataFrame:
             F.element_at("ascending", nearest_rank(percent, F.col("periods"))).alias("price"),
         ),
     )
-    curves = yearly_price_lists(prices).select("poc", "year", "periods", F.inline(points))
-    return curves.select("poc", "year", "percentile", "periods", "price")
+    years = yearly_price_lists(curves).select("poc", "year", "periods", F.inline(points))
+    return years.select("poc", "year", "percentile", "periods", "price")
 
 
-def approx_quantiles(prices: DataFrame, accuracy: int = 5000) -> DataFrame:
+def approx_quantiles(curves: DataFrame, accuracy: int = 5000, market: Market = NZ) -> DataFrame:
     """Median and tail prices per node and for the whole market, from mergeable sketches.
 
-    Each estimate is a real price whose rank is off by about 1/`accuracy` of the rows at most.
+    Each estimate is a real price whose rank is off by about 1/`accuracy` of the rows at most. A
+    node's curves, one a day at most, are brought together first: they are smaller than the many
+    partial sketches of that node would be.
     """
     percents = (50, 95, 99)
     estimates = F.percentile_approx(PRICE, [percent / 100 for percent in percents], accuracy)
-    groups = prices.rollup("poc").agg(F.count("*").alias("periods"), estimates.alias("estimates"))
-    return groups.select(
-        F.coalesce("poc", F.lit(WHOLE_MARKET)).alias("poc"),
-        "periods",
-        *[F.get("estimates", at).alias(f"p{percent}_price") for at, percent in enumerate(percents)],
-    )
+    measures = [
+        F.count("*").alias("periods"),
+        *[F.get(estimates, at).alias(f"p{percent}_price") for at, percent in enumerate(percents)],
+    ]
+    prices = day_slots(market).unpack(curves.repartition("poc"))
+    whole_market = prices.agg(F.lit(WHOLE_MARKET), *measures).where("periods > 0")
+    return prices.groupBy("poc").agg(*measures).union(whole_market)
 
 
-def top_prices(prices: DataFrame, count: int = 10, market: Market = NZ) -> DataFrame:
-    """The dearest half-hours of each node and year; the earlier one wins a tie."""
-    dated = prices.select("poc", F.year("trading_date").alias("year"), *HALF_HOUR, PRICE)
-    top = top_per_key(dated, ["poc", "year"], [F.desc(PRICE), *HALF_HOUR], count, "price_rank")
+def top_prices(curves: DataFrame, count: int = 10, market: Market = NZ) -> DataFrame:
+    """The dearest half-hours of each node and year; the earlier one wins a tie.
+
+    They all lie in the `count` days with the highest peaks, so only those days are unpacked.
+    """
+    node_year = ["poc", "year"]
+    days = curves.withColumns({"year": F.year("trading_date"), "peak": F.array_max(CURVE)})
+    top_days = top_per_key(days, node_year, [F.desc("peak"), "trading_date"], count, "day_rank")
+    candidates = day_slots(market).unpack(top_days)
+    top = top_per_key(candidates, node_year, [F.desc(PRICE), *HALF_HOUR], count, "price_rank")
     timed = with_interval_starts(top, market)
-    return timed.select("poc", "year", "price_rank", *HALF_HOUR, PRICE, "interval_start_nz")
+    return timed.select(*node_year, "price_rank", *HALF_HOUR, PRICE, "interval_start_nz")
 
 
 def spike_episodes(prices: DataFrame, market: Market = NZ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""What location adds to the price: nodes against the benchmarks and against each other."""
+"""What location adds to the price: nodes against the benchmarks and against each other.
+
+These analyses take layers or curves and read them twice, so give them a table or a checkpoint.
+"""
 
 from collections.abc import Sequence
 from datetime import date
@@ -7,31 +10,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.analytics.summaries import is_spike
-from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, select_prices
+from tailrace.cleaning.prices import (
+    HALF_HOUR,
+    NODE_DAY,
+    PRICE,
+    day_slots,
+    layers_to_curves,
+    select_prices,
+)
 from tailrace.functions.clock import month_start
 from tailrace.market import NZ, Market
 from tailrace.operators.joins import broadcast_if_small
 from tailrace.operators.ranking import with_total_before
+from tailrace.operators.slots import CURVE
 from tailrace.session import checkpointed
 
 
-def _benchmark_series(prices: DataFrame, nodes: Sequence[str]) -> DataFrame:
-    columns = [F.col("poc").alias("benchmark"), F.col(PRICE).alias("benchmark_price")]
-    return broadcast_if_small(select_prices(prices, nodes).select(*HALF_HOUR, *columns))
+def _benchmark_curves(layers: DataFrame, nodes: Sequence[str]) -> DataFrame:
+    curves = layers_to_curves(select_prices(layers, nodes))
+    return broadcast_if_small(curves.withColumnsRenamed({"poc": "benchmark", CURVE: "base"}))
+
+
+def _pairs(with_base: DataFrame, market: Market) -> DataFrame:
+    base_price = F.element_at("base", F.col("trading_period"))
+    prices = day_slots(market).unpack(with_base).withColumn("benchmark_price", base_price)
+    return prices.where(F.isnotnull("benchmark_price"))
 
 
 def _mean_premium() -> Column:
     return F.avg(F.col(PRICE) - F.col("benchmark_price"))
 
 
-def paired_with(prices: DataFrame, node: str) -> DataFrame:
-    """Add `benchmark_price`, a node's price in the same half-hour; drop prices without one."""
-    return prices.join(_benchmark_series(prices, [node]), HALF_HOUR)
+def paired_with(layers: DataFrame, node: str, market: Market = NZ) -> DataFrame:
+    """One row per price with `benchmark_price`, a node's price in the same half-hour, if any."""
+    return _pairs(layers.join(_benchmark_curves(layers, [node]), "trading_date"), market)
 
 
-def node_premium(prices: DataFrame, grid: DataFrame, since: date, market: Market = NZ) -> DataFrame:
+def node_premium(layers: DataFrame, grid: DataFrame, since: date, market: Market = NZ) -> DataFrame:
     """Each node's mean premium over the northern benchmark, with its location if it has one."""
-    pairs = paired_with(select_prices(prices, since=since), market.north.node)
+    pairs = paired_with(select_prices(layers, since=since), market.north.node, market)
     nodes = pairs.groupBy("poc").agg(
         F.avg(PRICE).alias("avg_price"),
         _mean_premium().alias("premium_vs_ota"),
@@ -40,9 +57,9 @@ def node_premium(prices: DataFrame, grid: DataFrame, since: date, market: Market
     return nodes.join(grid, "poc", "left")
 
 
-def daily_premium(prices: DataFrame, market: Market = NZ) -> DataFrame:
+def daily_premium(layers: DataFrame, market: Market = NZ) -> DataFrame:
     """Each node's mean premium over the northern benchmark per trading date."""
-    days = paired_with(prices, market.north.node).groupBy(*NODE_DAY)
+    days = paired_with(layers, market.north.node, market).groupBy(*NODE_DAY)
     return days.agg(F.count("*").alias("periods"), _mean_premium().alias("premium_vs_ota"))
 
 
@@ -61,33 +78,48 @@ def regional_premium(premiums: DataFrame) -> DataFrame:
     return ranked.withColumn("premium_rank", (F.col("dearer") + 1).cast("int")).drop("dearer")
 
 
-def monthly_island_premium(prices: DataFrame, grid: DataFrame, market: Market = NZ) -> DataFrame:
-    """Each node's monthly premium over its own island's benchmark. Nodes on neither are left out."""
+def monthly_island_premium(layers: DataFrame, grid: DataFrame, market: Market = NZ) -> DataFrame:
+    """Each node's monthly premium over its own island's benchmark, if it is on either island."""
     islands = [benchmark.island for benchmark in market.benchmarks]
     benchmark_of = F.map_from_arrays(F.lit(islands), F.lit(market.benchmark_nodes))
     nodes = grid.where(F.col("island").isin(islands)).select(
         "poc", benchmark_of[F.col("island")].alias("benchmark")
     )
-    return (
-        prices.join(broadcast_if_small(nodes), "poc")
-        .join(_benchmark_series(prices, market.benchmark_nodes), [*HALF_HOUR, "benchmark"])
-        .groupBy("poc", month_start("trading_date"), "benchmark")
-        .agg(
-            F.count("*").alias("periods"),
-            F.avg(PRICE).alias("avg_price"),
-            _mean_premium().alias("premium"),
-        )
+    days = (
+        layers.select("*", month_start("trading_date"))
+        .join(nodes, "poc")
+        .join(_benchmark_curves(layers, market.benchmark_nodes), ["trading_date", "benchmark"])
     )
+    months = _pairs(days, market).groupBy("poc", "month", "benchmark")
+    return months.agg(
+        F.count("*").alias("periods"),
+        F.avg(PRICE).alias("avg_price"),
+        _mean_premium().alias("premium"),
+    )
+
 
+def price_separation(layers: DataFrame, market: Market = NZ) -> DataFrame:
+    """The cheapest and dearest node of every half-hour; the first by code wins a tie.
 
-def price_separation(prices: DataFrame, market: Market = NZ) -> DataFrame:
-    """The cheapest and dearest node of every half-hour; the first by code wins a tie."""
-    return prices.groupBy(*HALF_HOUR).agg(
+    An aggregate that carries node codes has to sort its input. The extremes are therefore found
+    first, and only the rows that reach one are asked for their code.
+    """
+    prices = day_slots(market).unpack(layers)
+    extremes = prices.groupBy(*HALF_HOUR).agg(
         F.count("*").alias("nodes"),
         F.min(PRICE).alias("min_price"),
         F.max(PRICE).alias("max_price"),
-        F.min(F.struct(PRICE, "poc"))["poc"].alias("cheapest_poc"),
-        F.min(F.struct(-F.col(PRICE), "poc"))["poc"].alias("dearest_poc"),
-        (F.max(PRICE) - F.min(PRICE)).alias("separation"),
         F.count_if(is_spike(market)).alias("spiking_nodes"),
     )
+    is_cheapest, is_dearest = (F.col(PRICE) == F.col(name) for name in ("min_price", "max_price"))
+    named = (
+        prices.join(broadcast_if_small(extremes), HALF_HOUR)
+        .where(is_cheapest | is_dearest)
+        .groupBy(*HALF_HOUR, "nodes", "min_price", "max_price")
+    )
+    return named.agg(
+        F.min(F.when(is_cheapest, F.col("poc"))).alias("cheapest_poc"),
+        F.min(F.when(is_dearest, F.col("poc"))).alias("dearest_poc"),
+        (F.col("max_price") - F.col("min_price")).alias("separation"),
+        F.max("spiking_nodes").alias("spiking_nodes"),
+    )

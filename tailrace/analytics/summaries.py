@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tailrace.cleaning.prices import NODE_DAY, PRICE, select_prices
 from tailrace.functions.clock import month_start
-from tailrace.functions.stats import nearest_rank
+from tailrace.functions.stats import array_mean, nearest_rank
 from tailrace.market import NZ, Market
+from tailrace.operators.slots import CURVE
 
 DAILY_MEASURES = ["avg_price", "max_price", "p95_price", "spike_periods", "periods"]
 
@@ -27,39 +28,35 @@ def monthly_means(daily: DataFrame) -> DataFrame:
     return months.agg(F.avg("avg_price").alias("avg_price"))
 
 
-def daily_node_prices(prices: DataFrame, market: Market = NZ) -> DataFrame:
-    """Mean, extremes, exact 95th percentile, spikes and peak period of every node-day.
+def ascending_prices() -> Column:
+    """The prices of a curve from lowest to highest, without its empty periods."""
+    return F.sort_array(F.array_compact(CURVE))
 
-    A node-day has no more clean prices than the longest day has periods, so they are sorted as
-    one small array.
-    """
-    ranked = F.struct(F.col(PRICE).alias("price"), (-F.col("trading_period")).alias("earliness"))
-    days = prices.groupBy(*NODE_DAY).agg(
-        F.avg(PRICE).alias("avg_price"),
-        F.count_if(is_spike(market)).alias("spike_periods"),
-        F.count("*").alias("periods"),
-        F.sort_array(F.collect_list(ranked)).alias("ascending"),
-    )
+
+def daily_node_prices(curves: DataFrame, market: Market = NZ) -> DataFrame:
+    """Mean, extremes, exact 95th percentile, spikes and peak period of every node-day."""
+    periods = F.size("ascending").cast("bigint")
+    spikes = F.filter("ascending", lambda price: price > market.spike_threshold)
     peak = F.element_at("ascending", -1)
-    return days.select(
+    return curves.withColumn("ascending", ascending_prices()).select(
         "trading_date",
         "poc",
-        "avg_price",
-        peak["price"].alias("max_price"),
-        F.element_at("ascending", nearest_rank(95, F.col("periods")))["price"].alias("p95_price"),
-        "spike_periods",
-        "periods",
-        F.element_at("ascending", 1)["price"].alias("min_price"),
-        (-peak["earliness"]).alias("peak_period"),
+        array_mean("ascending").alias("avg_price"),
+        peak.alias("max_price"),
+        F.element_at("ascending", nearest_rank(95, periods)).alias("p95_price"),
+        F.size(spikes).cast("bigint").alias("spike_periods"),
+        periods.alias("periods"),
+        F.element_at("ascending", 1).alias("min_price"),
+        F.array_position(CURVE, peak).cast("int").alias("peak_period"),
     )
 
 
-def daily_benchmark_prices(prices: DataFrame, market: Market = NZ) -> DataFrame:
+def daily_benchmark_prices(curves: DataFrame, market: Market = NZ) -> DataFrame:
     """The daily measures of the two benchmarks, with their labels in `node`."""
     labels = F.map_from_arrays(
         F.lit(market.benchmark_nodes), F.lit([benchmark.label for benchmark in market.benchmarks])
     )
-    daily = daily_node_prices(select_prices(prices, market.benchmark_nodes), market)
+    daily = daily_node_prices(select_prices(curves, market.benchmark_nodes), market)
     return daily.select("trading_date", "poc", *DAILY_MEASURES, labels[F.col("poc")].alias("node"))
 
 

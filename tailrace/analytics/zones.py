@@ -3,25 +3,24 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import PRICE
-from tailrace.market import NZ, Market
 from tailrace.operators.components import connected_components
 from tailrace.operators.pairwise import compare_series
+from tailrace.operators.slots import CURVE
 
 
-def pair_tracking(prices: DataFrame, grid: DataFrame, market: Market = NZ) -> DataFrame:
-    """Difference and correlation of each two nodes of a region, over the periods that both priced."""
-    position = F.unix_date("trading_date").cast("bigint") * market.max_period + F.col("trading_period")
-    series = prices.select("poc", position, PRICE).toDF("member", "position", "value")
+def pair_tracking(curves: DataFrame, grid: DataFrame) -> DataFrame:
+    """Difference and correlation of each two nodes of a region, over the periods both priced."""
+    series = curves.select("poc", F.unix_date("trading_date"), CURVE)
+    series = series.toDF("member", "position", CURVE)
     regions = grid.select("poc", "region").toDF("member", "group")
     names = {"a": "poc_a", "b": "poc_b", "group": "region", "shared": "periods"}
     return compare_series(series, regions).withColumnsRenamed(names)
 
 
 def price_zones(
-    prices: DataFrame, tracking: DataFrame, min_periods: int = 48, max_difference: float = 3.0
+    curves: DataFrame, tracking: DataFrame, min_periods: int = 48, max_difference: float = 3.0
 ) -> DataFrame:
-    """Put every node of `prices` in a zone, named after the zone's first node.
+    """Put every node of `curves` in a zone, named after the zone's first node.
 
     Two nodes are linked if their row of `pair_tracking` has at least `min_periods` and a mean
     absolute difference of at most `max_difference`. A zone is whatever chains of links connect.
@@ -30,7 +29,7 @@ def price_zones(
     linked = connected_components(tracking.where(is_close), "poc_a", "poc_b").toDF("poc", "zone_id")
     sizes = linked.groupBy("zone_id").agg(F.count("*").alias("zone_nodes"))
     return (
-        prices.select("poc")
+        curves.select("poc")
         .distinct()
         .join(linked.join(sizes, "zone_id"), "poc", "left")
         .select(

@@ -1,6 +1,11 @@
 """Raw price text to one valid, current price per trading date, period and node.
 
-Raw rows have the four delivered fields as text, plus `_source_file` and `_ingested_at`.
+Raw rows have the four delivered fields as text, plus `_source_file` and `_ingested_at`. Current
+prices come in three shapes, and the analyses name the one they take:
+
+- `prices`: one row per node, trading date and period;
+- `curves`: one row per node and trading date, whose `curve` holds the price of each period;
+- `layers`: a curve for each load and file that has current prices of a node and trading date.
 """
 
 from collections.abc import Sequence
@@ -12,16 +17,17 @@ from pyspark.sql import functions as F
 from tailrace.functions import clock
 from tailrace.functions.parsing import as_date, as_double, as_int
 from tailrace.market import NZ, Market
-from tailrace.operators.ranking import first_per_key
-from tailrace.operators.rules import Rules, failing, passing
+from tailrace.operators.rules import Rules, failing, passing, with_verdict
+from tailrace.operators.slots import CURVE, FILLED, Slots, combined
 
 PRICE = "price_nzd_mwh"
 HALF_HOUR = ["trading_date", "trading_period"]
 NODE_DAY = ["poc", "trading_date"]
-# The node comes first: deliveries are nearly in this order already, which makes sorts cheaper.
-PRICE_KEY = ["poc", *HALF_HOUR]
-# Among deliveries of one key, the greatest by these columns in turn is current.
-VERSION = ["ingested_at", "source_file", PRICE]
+PRICE_KEY = [*HALF_HOUR, "poc"]
+TYPED_COLUMNS = [*PRICE_KEY, PRICE, "source_file", "ingested_at"]
+DELIVERY = ["ingested_at", "source_file"]
+# Among the rows of one key, the greatest by these columns in turn is current.
+VERSION = [*DELIVERY, PRICE]
 
 
 def typed_prices(raw: DataFrame) -> DataFrame:
@@ -77,9 +83,53 @@ def rejected_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:
     return failing(typed_prices(raw), price_rules(market))
 
 
+def judged_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:
+    """Every typed delivery, with `is_valid`, for reports that count both sides in one scan."""
+    return with_verdict(typed_prices(raw), price_rules(market), "is_valid")
+
+
+def day_slots(market: Market = NZ) -> Slots:
+    """The layout of a curve: one price for each period of the longest day."""
+    return Slots("trading_period", PRICE, market.max_period)
+
+
 def newest_first() -> list[Column]:
-    """The order that puts a key's current delivery first."""
-    return [F.desc(name) for name in VERSION]
+    """The order in which the deliveries of a node-day take precedence."""
+    return [F.desc(name) for name in DELIVERY]
+
+
+def delivered_layers(valid: DataFrame, market: Market = NZ) -> DataFrame:
+    """What each load and file said about each node-day, whether it is still current or not."""
+    return day_slots(market).pack(valid, [*NODE_DAY, *DELIVERY])
+
+
+def current_layers(valid: DataFrame, market: Market = NZ) -> DataFrame:
+    """De-duplicate valid rows. Filters on node or date that follow move down to the scan."""
+    stacked = day_slots(market).overlay(delivered_layers(valid, market), NODE_DAY, newest_first())
+    return stacked.where(F.isnotnull(CURVE)).drop(FILLED)
+
+
+def revised(stored: DataFrame, valid: DataFrame, market: Market = NZ) -> DataFrame:
+    """The layers that are current once valid rows join the stored prices."""
+    return current_layers(stored.select(*TYPED_COLUMNS).union(valid.select(*TYPED_COLUMNS)), market)
+
+
+def layers_to_prices(layers: DataFrame, market: Market = NZ) -> DataFrame:
+    """One row per price, with its lineage and timestamps. Further columns are kept."""
+    further = [name for name in layers.columns if name not in (*TYPED_COLUMNS, CURVE)]
+    rows = day_slots(market).unpack(layers).select(*TYPED_COLUMNS, *further)
+    return with_interval_starts(rows, market)
+
+
+def layers_to_curves(layers: DataFrame) -> DataFrame:
+    """One curve per node-day. A day has no more current layers than periods."""
+    days = layers.groupBy(*NODE_DAY).agg(F.collect_list(CURVE).alias(CURVE))
+    return days.withColumn(CURVE, combined(F.col(CURVE)))
+
+
+def prices_to_curves(prices: DataFrame, market: Market = NZ) -> DataFrame:
+    """One curve per node-day from clean rows, such as those of the stored table."""
+    return prices.groupBy(*NODE_DAY).agg(day_slots(market).collect().alias(CURVE))
 
 
 def with_interval_starts(rows: DataFrame, market: Market = NZ) -> DataFrame:
@@ -92,11 +142,9 @@ def with_interval_starts(rows: DataFrame, market: Market = NZ) -> DataFrame:
 def clean_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:
     """The current price of every key, with its timestamps.
 
-    Validation comes first, so an invalid revision never displaces a valid price. Filters on node,
-    date or period that are applied to the result move down to the scan of `raw`.
+    Validation comes first, so an invalid revision never displaces a valid price.
     """
-    current = first_per_key(valid_prices(raw, market), PRICE_KEY, newest_first())
-    return with_interval_starts(current, market)
+    return layers_to_prices(current_layers(valid_prices(raw, market), market), market)
 
 
 def select_prices(
@@ -117,8 +165,9 @@ def without_overruns(prices: DataFrame, market: Market = NZ) -> DataFrame:
 
 def period_clock(typed: DataFrame, market: Market = NZ) -> DataFrame:
     """Each delivered date and period with its start and the length of its day."""
-    delivered = typed.select(*HALF_HOUR)
-    in_range = F.col("trading_period").between(1, market.max_period)
-    half_hours = delivered.where(F.isnotnull("trading_date") & in_range).distinct()
-    timed = with_interval_starts(half_hours, market)
+    readable = {
+        "date_present": F.isnotnull("trading_date"),
+        "period_in_range": F.col("trading_period").between(1, market.max_period),
+    }
+    timed = with_interval_starts(passing(typed.select(*HALF_HOUR), readable).distinct(), market)
     return timed.withColumn("periods_in_day", clock.periods_in_day("trading_date", market))

@@ -1,7 +1,7 @@
 """How prices changed between deliveries. Every function takes valid rows, before de-duplication.
 
-Each begins with a step that Spark also applies inside the map tasks, so a key that was delivered
-millions of times reaches the shuffle as a few rows.
+Each reads them once and packs them inside the map tasks, so a key that was delivered millions of
+times reaches the shuffle as one row per load and file.
 """
 
 from datetime import datetime
@@ -9,87 +9,165 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import HALF_HOUR, PRICE, PRICE_KEY, VERSION, newest_first
+from tailrace.cleaning.prices import (
+    DELIVERY,
+    NODE_DAY,
+    PRICE,
+    PRICE_KEY,
+    TYPED_COLUMNS,
+    day_slots,
+    delivered_layers,
+    newest_first,
+)
+from tailrace.functions.bitsets import collect_members, has_member, union_over
 from tailrace.functions.clock import month_start
+from tailrace.market import NZ, Market
 from tailrace.operators.joins import broadcast_if_small
-from tailrace.operators.ranking import first_per_key
+from tailrace.operators.slots import CURVE, FILLED, combined
 
-_KEY_AND_LOAD = [*PRICE_KEY, "ingested_at"]
+_NODE_DAY_LOAD = [*NODE_DAY, "ingested_at"]
 
 
-def revision_history(valid: DataFrame) -> DataFrame:
+def revision_history(valid: DataFrame, market: Market = NZ) -> DataFrame:
     """Number the versions of every price, with the load times between which each was current.
 
-    A re-delivery of the same price begins no version; a return to an older price does.
+    A re-delivery of the same price begins no version; a return to an older price does. Most
+    node-days were delivered once, and only the prices of the others are sorted into histories.
     """
-    loads = first_per_key(valid, _KEY_AND_LOAD, newest_first())
-    in_time = Window.partitionBy(*PRICE_KEY).orderBy("ingested_at")
-    repeats = F.lag(PRICE).over(in_time).eqNullSafe(F.col(PRICE))
-    versions = loads.withColumn("repeats", repeats).where("NOT repeats")
-    return versions.select(
-        *HALF_HOUR,
-        "poc",
-        F.row_number().over(in_time).alias("version"),
-        PRICE,
-        F.col("ingested_at").alias("valid_from"),
-        F.lead("ingested_at").over(in_time).alias("valid_to"),
+    slots = day_slots(market)
+    is_redelivered = F.count("*").over(Window.partitionBy(*NODE_DAY)) > 1
+    layers = delivered_layers(valid, market).withColumn("redelivered", is_redelivered)
+    loads = slots.unpack(slots.overlay(layers, _NODE_DAY_LOAD, [F.desc("source_file")]))
+    valid_from = F.col("ingested_at").alias("valid_from")
+
+    in_time = Window.partitionBy(*NODE_DAY, "trading_period").orderBy("ingested_at")
+    histories = (
+        loads.where("redelivered")
+        .withColumn("repeats", F.lag(PRICE).over(in_time).eqNullSafe(F.col(PRICE)))
+        .where("NOT repeats")
+        .select(
+            *PRICE_KEY,
+            F.row_number().over(in_time).alias("version"),
+            PRICE,
+            valid_from,
+            F.lead("ingested_at").over(in_time).alias("valid_to"),
+        )
     )
+    unrevised = loads.where("NOT redelivered")
+    return histories.union(unrevised.select(*PRICE_KEY, F.lit(1), PRICE, valid_from, F.lit(None)))
 
 
-def prices_as_of(valid: DataFrame, cutoff: datetime) -> DataFrame:
+def prices_as_of(valid: DataFrame, cutoff: datetime, market: Market = NZ) -> DataFrame:
     """The prices that were current just before `cutoff`, beside those that are current now."""
-    version = F.struct(*VERSION)
-    keys = valid.groupBy(*PRICE_KEY).agg(
-        F.max(F.when(F.col("ingested_at") < cutoff, version)).alias("earlier"),
-        F.max(version)[PRICE].alias("price_now"),
+    slots = day_slots(market)
+    layers = (
+        slots.overlay(delivered_layers(valid, market), NODE_DAY, newest_first(), "now")
+        .withColumn("now", F.collect_list("now").over(Window.partitionBy(*NODE_DAY)))
+        .where(F.col("ingested_at") < cutoff)
+        .withColumn("now", combined(F.col("now")))
     )
-    price_then = F.col("earlier")[PRICE]
-    return keys.where(F.isnotnull("earlier")).select(
-        *HALF_HOUR,
-        "poc",
-        price_then.alias("price_then"),
-        "earlier.ingested_at",
-        "price_now",
-        (price_then != F.col("price_now")).alias("revised"),
+    price_now = F.element_at("now", F.col("trading_period"))
+    return slots.unpack(slots.overlay(layers, NODE_DAY, newest_first())).select(
+        *PRICE_KEY,
+        F.col(PRICE).alias("price_then"),
+        "ingested_at",
+        price_now.alias("price_now"),
+        (F.col(PRICE) != price_now).alias("revised"),
     )
 
 
-def conflicting_prices(valid: DataFrame) -> DataFrame:
+def conflicting_prices(valid: DataFrame, market: Market = NZ) -> DataFrame:
     """The loads that delivered one key with different prices, which load time cannot settle.
 
-    Conflicts are rare, so a narrow pass finds their keys first, and only those keys' rows are
-    shuffled with their file names.
+    Only a node-day that disagrees within a file, or came in several files of a load, is unpacked.
     """
-    extremes = [F.min(PRICE).alias("min_price"), F.max(PRICE).alias("max_price")]
-    disagrees = F.col("min_price") < F.col("max_price")
-    contested = valid.groupBy(*_KEY_AND_LOAD).agg(*extremes).where(disagrees)
-    contested_keys = broadcast_if_small(contested.select(*PRICE_KEY).distinct())
-
-    loads = (
-        valid.join(contested_keys, PRICE_KEY)
-        .groupBy(*HALF_HOUR, "poc", "ingested_at")
-        .agg(
-            F.count("*").alias("deliveries"),
-            F.count_distinct("source_file").alias("files"),
-            *extremes,
-        )
+    slots = day_slots(market)
+    layers = valid.groupBy(*NODE_DAY, *DELIVERY).agg(
+        slots.collect("count").alias("copies"),
+        slots.collect("min").alias("lowest"),
+        slots.collect("max").alias(CURVE),
+        slots.collect_filled(),
     )
-    latest = F.max("ingested_at").over(Window.partitionBy(*PRICE_KEY))
-    return loads.withColumn("is_latest_load", F.col("ingested_at") == latest).where(disagrees)
-
-
-def revision_impact(valid: DataFrame) -> DataFrame:
+    by_age = Window.partitionBy(*NODE_DAY).orderBy(-F.unix_micros("ingested_at"))
+    later_loads = by_age.rangeBetween(Window.unboundedPreceding, -1)
+    own_load = by_age.rangeBetween(Window.currentRow, Window.currentRow)
+    contested = layers.withColumns(
+        {
+            "superseded": union_over(F.col(FILLED), later_loads, slots.count),
+            "files": F.count("*").over(own_load),
+        }
+    ).where((F.col("files") > 1) | (F.col("lowest") != F.col(CURVE)))
+
+    period = F.col("trading_period")
+    loads = slots.unpack(contested).groupBy(*PRICE_KEY, "ingested_at")
+    return loads.agg(
+        F.sum(F.element_at("copies", period)).alias("deliveries"),
+        F.count("*").alias("files"),
+        F.min(F.element_at("lowest", period)).alias("min_price"),
+        F.max(PRICE).alias("max_price"),
+        F.bool_and(~has_member(F.col("superseded"), period)).alias("is_latest_load"),
+    ).where("min_price < max_price")
+
+
+def revision_impact(valid: DataFrame, market: Market = NZ) -> DataFrame:
     """Per node and month, how far the current prices lie from those first delivered."""
-    earliest_first = F.struct((-F.unix_micros("ingested_at")).alias("age"), "source_file", PRICE)
-    keys = valid.groupBy(*PRICE_KEY).agg(
-        F.max(earliest_first)[PRICE].alias("first_price"),
-        F.max(F.struct(*VERSION))[PRICE].alias("current_price"),
+    slots = day_slots(market)
+    earliest_first = [F.asc("ingested_at"), F.desc("source_file")]
+    layers = slots.overlay(delivered_layers(valid, market), NODE_DAY, earliest_first, "first")
+    days = (
+        slots.overlay(layers, NODE_DAY, newest_first())
+        .groupBy(*NODE_DAY)
+        .agg(*[combined(F.collect_list(name)).alias(name) for name in ("first", CURVE)])
+        .select("poc", month_start("trading_date"), "first", CURVE)
     )
-    change = F.abs(F.col("current_price") - F.col("first_price"))
-    return keys.groupBy("poc", month_start("trading_date")).agg(
+    first_price = F.element_at("first", F.col("trading_period"))
+    change = F.abs(F.col(PRICE) - first_price)
+    months = slots.unpack(days).groupBy("poc", "month")
+    return months.agg(
         F.count("*").alias("periods"),
         F.count_if(change > 0).alias("revised_periods"),
-        F.avg("first_price").alias("first_avg_price"),
-        F.avg("current_price").alias("current_avg_price"),
+        F.avg(first_price).alias("first_avg_price"),
+        F.avg(PRICE).alias("current_avg_price"),
         F.max(change).alias("max_abs_change"),
     )
+
+
+def effective_updates(valid: DataFrame, stored: DataFrame, market: Market = NZ) -> DataFrame:
+    """The rows that would change the clean prices `stored`, with the `outcome` of each.
+
+    A key that is not stored is 'inserted', and one from a strictly earlier load is 'updated'.
+    """
+    slots = day_slots(market)
+    old, new = (
+        rows.select(*TYPED_COLUMNS, F.lit(is_stored).alias("is_stored"))
+        for rows, is_stored in ((stored, True), (valid, False))
+    )
+    stored_periods = F.when(F.col("is_stored"), F.col(FILLED))
+    layers = slots.pack(old.union(new), [*NODE_DAY, *DELIVERY, "is_stored"]).withColumn(
+        "known", union_over(stored_periods, Window.partitionBy(*NODE_DAY), slots.count)
+    )
+    precedence = [F.desc("ingested_at"), F.desc("is_stored"), F.desc("source_file")]
+    winners = slots.unpack(slots.overlay(layers, NODE_DAY, precedence).where("NOT is_stored"))
+    is_known = has_member(F.col("known"), F.col("trading_period"))
+    outcome = F.when(is_known, "updated").otherwise("inserted")
+    return winners.select(*TYPED_COLUMNS, outcome.alias("outcome"))
+
+
+def with_outcomes(prices: DataFrame, changes: DataFrame, market: Market = NZ) -> DataFrame:
+    """Mark each clean price with its `outcome` in `effective_updates`, or else as 'kept'.
+
+    The changes are joined as two sets of periods per node-day.
+    """
+    period, outcome = F.col("trading_period"), F.col("outcome")
+    sets = [
+        collect_members(F.when(outcome == name, period), market.max_period).alias(name)
+        for name in ("inserted", "updated")
+    ]
+    changed_days = broadcast_if_small(changes.groupBy(*NODE_DAY).agg(*sets))
+    marking = (
+        F.when(has_member(F.col("inserted"), period), "inserted")
+        .when(has_member(F.col("updated"), period), "updated")
+        .otherwise("kept")
+    )
+    marked = prices.join(changed_days, NODE_DAY, "left")
+    return marked.select(*prices.columns, marking.alias("outcome"))

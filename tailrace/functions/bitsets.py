@@ -1,38 +1,54 @@
-"""Exact sets of small whole numbers, such as the periods of a day, held as bit masks.
+"""Exact sets of whole numbers from 0 to `greatest`, such as the periods of a day, as bit masks.
 
 A mask is a fixed-width aggregate, so repeats collapse inside each map task and one short row per
 group is shuffled. `count_distinct` would shuffle every distinct member instead.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 _WORD_BITS = 64
 
 
-def _word_of(member: Column) -> Column:
-    return (member / _WORD_BITS).cast("int")
+def _word_numbers(greatest: int) -> range:
+    return range(greatest // _WORD_BITS + 1)
 
 
-def _words(member: Column, greatest: int) -> list[Column]:
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), member % _WORD_BITS)
-    return [
-        F.bit_or(F.when(_word_of(member) == word, bit).otherwise(0))
-        for word in range(greatest // _WORD_BITS + 1)
-    ]
+def _word_of(member: Column) -> Column:
+    return (member / _WORD_BITS).cast("int")
 
 
 def collect_members(member: Column, greatest: int) -> Column:
-    """Aggregate numbers from 0 to `greatest` into a set for `has_member`. Nulls are skipped."""
-    return F.array(*_words(member, greatest))
+    """Aggregate: the set of the numbers that occur. Nulls are skipped."""
+    bit = F.call_function("shiftleft", F.expr("1L"), member % _WORD_BITS)
+    word = _word_of(member)
+    bits = [F.when(word == number, bit).otherwise(0) for number in _word_numbers(greatest)]
+    return F.array(*map(F.bit_or, bits))
 
 
 def count_members(member: Column, greatest: int) -> Column:
-    """Aggregate: how many distinct numbers from 0 to `greatest` occur. Nulls are skipped."""
-    first, *others = [F.bit_count(word) for word in _words(member, greatest)]
+    """Aggregate: how many distinct numbers occur. Nulls are skipped."""
+    return set_size(collect_members(member, greatest), greatest)
+
+
+def union_over(members: Column, frame: WindowSpec, greatest: int) -> Column:
+    """Window aggregate: the numbers that any set in the frame holds. Null sets are skipped."""
+    words = [F.bit_or(members[number]).over(frame) for number in _word_numbers(greatest)]
+    return F.array(*map(F.zeroifnull, words))
+
+
+def difference(members: Column, others: Column, greatest: int) -> Column:
+    """The numbers that one set holds and the other does not."""
+    words = _word_numbers(greatest)
+    return F.array(*[members[word].bitwiseAND(F.bitwise_not(others[word])) for word in words])
+
+
+def set_size(members: Column, greatest: int) -> Column:
+    """How many numbers a set holds."""
+    first, *others = [F.bit_count(members[number]) for number in _word_numbers(greatest)]
     return sum(others, first).cast("bigint")
 
 
 def has_member(members: Column, member: Column) -> Column:
-    """Whether a set from `collect_members` holds a number. A null set holds nothing."""
+    """Whether a set holds a number. A null set holds nothing."""
     return F.bit_get(F.get(members, _word_of(member)), member % _WORD_BITS).eqNullSafe(1)

@@ -32,6 +32,11 @@ def intercept(x: Column | str, y: Column | str) -> Column:
     return F.avg(y) - slope(x, y) * F.avg(x)
 
 
+def array_mean(values: Column | str) -> Column:
+    """The mean of an array without nulls; null if it is empty."""
+    return F.try_divide(F.reduce(values, F.lit(0.0), lambda a, b: a + b), F.size(values))
+
+
 def nearest_rank(percent: Column | int, count: Column) -> Column:
     """The ascending rank, from 1, at which a percentile of `count` values stands."""
     ceiling = F.call_function("div", count.cast("bigint") * percent + 99, F.lit(100))

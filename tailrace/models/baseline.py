@@ -12,13 +12,14 @@ from tailrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_MEASURES = ("kept_periods", "baseline_price", "baseline_stddev")
 _COLUMNS = (
     "poc STRING, year INT, periods BIGINT, "
     "kept_periods BIGINT, baseline_price DOUBLE, baseline_stddev DOUBLE"
 )
 
 
-def spike_free_baseline(prices: DataFrame, deviations: float = 3.0) -> DataFrame:
+def spike_free_baseline(curves: DataFrame, deviations: float = 3.0) -> DataFrame:
     """Mean and deviation of each node-year once no price lies over `deviations` from the mean.
 
     Removing outliers narrows the deviation and exposes new ones, so it is repeated until nothing
@@ -29,11 +30,11 @@ def spike_free_baseline(prices: DataFrame, deviations: float = 3.0) -> DataFrame
         for batch in batches:
             results = [_clip(year.values.to_numpy(), deviations) for year in batch["ascending"]]
             years = batch.drop_columns("ascending")
-            for name, values in zip(("kept_periods", "baseline_price", "baseline_stddev"), zip(*results)):
+            for name, values in zip(_MEASURES, zip(*results)):
                 years = years.append_column(name, pa.array(values))
             yield years
 
-    return yearly_price_lists(prices).mapInArrow(strip, _COLUMNS)
+    return yearly_price_lists(curves).mapInArrow(strip, _COLUMNS)
 
 
 def _clip(ascending: np.ndarray, deviations: float) -> tuple[int, float, float]:

@@ -1,11 +1,7 @@
 """Inputs shared by the learned models. None of them looks at anything after its own date."""
 
 import math
-from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +10,6 @@ from tailrace.operators.joins import join_as_of
 # Well above this many currency units `compress` acts like a logarithm, and below it like a line.
 PRICE_SCALE = 20.0
 
-Features = Mapping[str, Column]
-LinearModel = LinearRegressionModel | LogisticRegressionModel
-
 
 def compress(price: Column) -> Column:
     """Prices on a scale that tames spikes and, unlike the logarithm, admits zero and below."""
@@ -28,7 +21,7 @@ def expand(compressed: Column) -> Column:
     return F.sinh(compressed) * PRICE_SCALE
 
 
-def calendar_features(day: str) -> Features:
+def calendar_features(day: str) -> dict[str, Column]:
     """Whether a date and the one before it are weekend days, and where in the year it lies."""
     angle = F.dayofyear(day) * (2 * math.pi / 365.25)
     return {
@@ -64,17 +57,3 @@ def with_lake_surplus(rows: DataFrame, surplus: DataFrame) -> DataFrame:
 def clamp(value: Column, low: float, high: float) -> Column:
     """A value brought within two limits."""
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
-
-
-def training_set(rows: DataFrame, features: Features, label: Column) -> DataFrame:
-    """The `features` vector and `label` that Spark's estimators expect."""
-    columns = rows.select(label.cast("double"), *features.values()).toDF("label", *features)
-    vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(columns)
-    return vectors.select("features", "label")
-
-
-def linear_score(model: LinearModel, features: Features) -> Column:
-    """A fitted linear model as plain arithmetic, so that scoring builds no vector per row."""
-    weights = model.coefficients.toArray().tolist()
-    terms = [feature * weight for feature, weight in zip(features.values(), weights)]
-    return sum(terms, F.lit(model.intercept))

@@ -10,13 +10,13 @@ from tailrace.functions.stats import intercept, pearson, slope
 from tailrace.market import NZ, Market
 
 
-def loss_factors(prices: DataFrame, market: Market = NZ) -> DataFrame:
+def loss_factors(curves: DataFrame, market: Market = NZ) -> DataFrame:
     """Fit each node's price to the northern benchmark's, year by year.
 
     The slope is the part that grows with the price, as transmission losses do; the intercept is a
     fixed offset.
     """
-    pairs = paired_with(prices, market.north.node).where(F.col("poc") != market.north.node)
+    pairs = paired_with(curves, market.north.node, market).where(F.col("poc") != market.north.node)
     return pairs.groupBy("poc", F.year("trading_date").alias("year")).agg(
         F.count("*").alias("periods"),
         slope("benchmark_price", PRICE).alias("loss_factor"),

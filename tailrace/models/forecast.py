@@ -6,73 +6,84 @@ to new nodes and price levels, and with nothing to learn from it predicts no cha
 """
 
 from datetime import date, timedelta
+from functools import partial
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, select_prices
+from tailrace.cleaning.prices import PRICE, PRICE_KEY, day_slots, select_prices
+from tailrace.functions.stats import array_mean
 from tailrace.market import NZ, Market
 from tailrace.models import features
-from tailrace.session import cached, checkpointed
+from tailrace.models.linear import least_squares
+from tailrace.operators.slots import CURVE
+from tailrace.session import checkpointed, concurrently
 
 LEVEL_DAYS = 7
 SHAPE_DAYS = 14
 
 
 def day_ahead_forecast(
-    prices: DataFrame, lakes: DataFrame, since: date, market: Market = NZ
+    curves: DataFrame, lakes: DataFrame, since: date, market: Market = NZ
 ) -> DataFrame:
-    """Train on the dates before `since`, and forecast each later price that had one the day before."""
-    surplus = checkpointed(features.lake_surplus(lakes))
-    change = _learn_change(_with_history(prices.where(F.col("trading_date") < since), surplus))
+    """Train on the dates before `since`; forecast each later price that had one the day before."""
+    steps = [partial(checkpointed, rows) for rows in (curves, features.lake_surplus(lakes))]
+    days = features.with_lake_surplus(*concurrently(curves.sparkSession, *steps))
+    calendar = features.calendar_features("trading_date")
+    days = days.withColumns(calendar)
+
+    training = _examples(days.where(F.col("trading_date") < since), market)
+    inputs = ["surprise", "drift", "shape", "lake_surplus", *calendar]
+    change = least_squares(training, inputs, features.compress(F.col(PRICE)) - F.col("previous"))
 
     lead_in = since - timedelta(days=max(LEVEL_DAYS, SHAPE_DAYS))
-    examples = _with_history(select_prices(prices, since=lead_in), surplus)
     forecast = features.expand(F.col("previous") + change)
-    return select_prices(examples, since=since).select(
-        *HALF_HOUR,
-        "poc",
+    return select_prices(_examples(select_prices(days, since=lead_in), market), since=since).select(
+        *PRICE_KEY,
         F.col(PRICE).alias("actual_price"),
         "previous_price",
         features.clamp(forecast, *market.price_range).alias("forecast_price"),
     )
 
 
-def _with_history(prices: DataFrame, surplus: DataFrame) -> DataFrame:
-    """Keep the prices that had one the day before, each with what was known by then."""
-    same_period = Window.partitionBy("poc", "trading_period").orderBy("day")
-    level, compressed = F.col("level"), F.col("compressed")
-    examples = (
-        prices.select(*HALF_HOUR, "poc", PRICE, F.unix_date("trading_date").alias("day"))
-        .withColumn("compressed", features.compress(F.col(PRICE)))
-        .withColumn("level", F.avg(compressed).over(Window.partitionBy(*NODE_DAY)))
-        .withColumns(
-            {
-                "previous_day": F.lag("day").over(same_period),
-                "previous_price": F.lag(PRICE).over(same_period),
-                "previous": F.lag(compressed).over(same_period),
-                "previous_level": F.lag(level).over(same_period),
-                "usual_level": F.avg(level).over(same_period.rangeBetween(-LEVEL_DAYS, -1)),
-                "shape": F.avg(compressed - level).over(same_period.rangeBetween(-SHAPE_DAYS, -1)),
-            }
-        )
+def _examples(days: DataFrame, market: Market) -> DataFrame:
+    """The prices that had one the day before, each with what was known by then.
+
+    A day's `level` is its mean compressed price, and a period's `shape` is how far it has lately
+    stood above the level. Windows run over whole days, and prices are unpacked last.
+    """
+    in_order = Window.partitionBy("poc").orderBy("day")
+    level, period = F.col("level"), F.col("trading_period")
+    history = {
+        "previous_day": F.lag("day").over(in_order),
+        "previous_curve": F.lag(CURVE).over(in_order),
+        "previous_level": F.lag(level).over(in_order),
+        "usual_level": F.avg(level).over(in_order.rangeBetween(-LEVEL_DAYS, -1)),
+        "shapes": F.collect_list("above_level").over(in_order.rangeBetween(-SHAPE_DAYS, -1)),
+    }
+    following = (
+        days.withColumn("day", F.unix_date("trading_date"))
+        .withColumn("compressed", F.transform(CURVE, features.compress))
+        .withColumn("level", array_mean(F.array_compact("compressed")))
+        .withColumn("above_level", F.transform("compressed", lambda price: price - level))
+        .withColumns(history)
         .where("previous_day = day - 1")
     )
-    return features.with_lake_surplus(examples, surplus)
+    return (
+        day_slots(market)
+        .unpack(following)
+        .withColumn("previous_price", F.element_at("previous_curve", period))
+        .where(F.isnotnull("previous_price"))
+        .withColumn("previous", features.compress(F.col("previous_price")))
+        .withColumn("shape", _mean_shape())
+        .withColumn("surprise", F.expr("previous - previous_level - shape"))
+        .withColumn("drift", F.expr("previous_level - usual_level"))
+    )
 
 
-def _learn_change(examples: DataFrame) -> Column:
-    """Fit the change from one day to the next, and return the model as an expression."""
-    inputs = {
-        "surprise": F.expr("previous - previous_level - shape"),
-        "drift": F.expr("previous_level - usual_level"),
-        "shape": F.col("shape"),
-        "lake_surplus": F.col("lake_surplus"),
-        **features.calendar_features("trading_date"),
-    }
-    with cached(features.training_set(examples, inputs, F.expr("compressed - previous"))) as training:
-        if training.count() == 0:
-            return F.lit(0.0)
-        model = LinearRegression(solver="normal", regParam=1e-4).fit(training)
-    return features.linear_score(model, inputs)
+def _mean_shape() -> Column:
+    """Spelled out day by day, because Spark generates no code for a function over an array."""
+    values = [f"get(get(shapes, {day}), trading_period - 1)" for day in range(SHAPE_DAYS)]
+    total = " + ".join(f"coalesce({value}, 0)" for value in values)
+    known = " + ".join(f"int({value} IS NOT NULL)" for value in values)
+    return F.expr(f"({total}) / ({known})")

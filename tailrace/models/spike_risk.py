@@ -1,16 +1,19 @@
 """The probability that a node's next trading day has a price spike."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.analytics.summaries import is_spike
 from tailrace.cleaning.prices import NODE_DAY, PRICE, select_prices
 from tailrace.market import NZ, Market
 from tailrace.models import features
-from tailrace.session import checkpointed
+from tailrace.models.linear import logistic_probability
+from tailrace.session import checkpointed, concurrently
+
+_HISTORY = ("previous_level", "previous_peak", "week_level", "spike_rate")
 
 
 def spike_probabilities(
@@ -20,9 +23,13 @@ def spike_probabilities(
 
     A node-day counts only if the node was priced the day before. `spiked` is what happened.
     """
-    days = features.with_lake_surplus(_with_history(prices, market), features.lake_surplus(lakes))
-    examples = checkpointed(days)
-    probability = _learn_probability(examples.where(F.col("trading_date") < since))
+    inputs = _with_history(prices, market), features.lake_surplus(lakes)
+    steps = [partial(checkpointed, rows) for rows in inputs]
+    days = features.with_lake_surplus(*concurrently(prices.sparkSession, *steps))
+    calendar = features.calendar_features("trading_date")
+    examples = checkpointed(days.withColumns(calendar))
+    training = examples.where(F.col("trading_date") < since)
+    probability = logistic_probability(training, [*_HISTORY, "lake_surplus", *calendar], "spiked")
     scored = select_prices(examples, since=since)
     return scored.select(*NODE_DAY, "spiked", probability.alias("spike_probability"))
 
@@ -44,15 +51,3 @@ def _with_history(prices: DataFrame, market: Market) -> DataFrame:
         F.avg("level").over(in_order.rangeBetween(-7, -1)).alias("week_level"),
         F.avg(F.col("spiked").cast("int")).over(in_order.rangeBetween(-30, -1)).alias("spike_rate"),
     ).where("days_since_priced = 1")
-
-
-def _learn_probability(examples: DataFrame) -> Column:
-    """The fitted model as an expression; the smoothed base rate if one outcome never occurred."""
-    days, spiked = examples.agg(F.count("*"), F.count_if("spiked")).first()
-    if spiked in (0, days):
-        return F.lit((spiked + 1) / (days + 2))
-    history = ("previous_level", "previous_peak", "week_level", "spike_rate", "lake_surplus")
-    inputs = {name: F.col(name) for name in history} | features.calendar_features("trading_date")
-    training = features.training_set(examples, inputs, F.col("spiked"))
-    model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(training)
-    return 1 / (1 + F.exp(-features.linear_score(model, inputs)))

@@ -2,31 +2,50 @@
 
 A real spike lifts a whole island, while a fault hits one node. Each price is therefore measured
 against the median of its peers in the same half-hour, and each node's usual distance from that
-median is learned for every part of the day. Medians and quartiles come from mergeable sketches, so
-the faults don't distort them and no group is collected.
+median is learned for every part of the day. Medians and quartiles keep the faults themselves from
+distorting either.
+
+There are two passes over the curves. The first takes a month of a panel of nodes at a time, and a
+market has as many panels as it needs to keep each near `PANEL_CURVES`. The second takes one node
+at a time, which has one curve a day at most.
 """
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE
-from tailrace.market import NZ, Market
-from tailrace.models.features import compress, expand
-from tailrace.operators.joins import broadcast_if_small
-from tailrace.session import written
+from tailrace.cleaning.prices import NODE_DAY, PRICE
+from tailrace.functions.clock import month_start
+from tailrace.models.features import PRICE_SCALE
+from tailrace.operators.matrices import from_matrix, to_matrix
+from tailrace.operators.slots import CURVE
+from tailrace.session import checkpointed, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 MIN_PEERS = 3
 PARTS_OF_DAY = 12
-_ACCURACY = 200
+PANEL_CURVES = 16384
+# What a price is compared with, from best to worst, and the least spread credited to a node then,
+# on the compressed scale. The last is wide, since a node's own day cannot tell a spike from a fault.
+YARDSTICKS = {"island": 0.04, "market": 0.15, "own_day": 0.6}
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
-# The least spread credited to a node, on the compressed scale. A node without peers is given a
-# wide one, since its own day cannot tell a real spike from a fault.
-_MIN_SPREAD = {"island": 0.04, "market": 0.15, "own_day": 0.6}
+
+_MEASURED_COLUMNS = (
+    "poc STRING, trading_date DATE, curve ARRAY<DOUBLE>, "
+    "yardstick ARRAY<DOUBLE>, kind ARRAY<TINYINT>"
+)
+_SUSPECT_COLUMNS = (
+    f"trading_date DATE, trading_period INT, poc STRING, {PRICE} DOUBLE, "
+    "expected_price DOUBLE, score DOUBLE, reason STRING, compared_with STRING"
+)
 
 
 def suspect_prices(
-    prices: DataFrame, grid: DataFrame, threshold: float = 8.0, market: Market = NZ
+    curves: DataFrame, grid: DataFrame, threshold: float = 8.0, panel_curves: int = PANEL_CURVES
 ) -> DataFrame:
     """The suspect prices, with the `expected_price`, a `score` and a `reason`.
 
@@ -35,62 +54,90 @@ def suspect_prices(
     filled with one value, as placeholders fill it. `compared_with` names the yardstick: the node's
     'island', else the whole 'market', else its 'own_day' when too few nodes were priced.
     """
-    islands = broadcast_if_small(grid.select("poc", "island"))
-    located = written(prices.select(*HALF_HOUR, "poc", PRICE).join(islands, "poc", "left"))
-    measured = _with_yardsticks(located, market)
-
-    habit = ["poc", "part_of_day", "compared_with"]
-    distance = compress(F.col(PRICE)) - F.col("yardstick")
-    quartiles = F.percentile_approx(distance, [0.25, 0.5, 0.75], _ACCURACY)
-    floors = F.map_from_arrays(F.lit(list(_MIN_SPREAD)), F.lit(list(_MIN_SPREAD.values())))
-    spread = F.greatest((quartiles[2] - quartiles[0]) / _NORMAL_IQR, floors[F.col("compared_with")])
-    habits = measured.groupBy(*habit).agg(quartiles[1].alias("usual"), spread.alias("spread"))
-
-    excess = (distance - F.col("usual")) / F.col("spread")
-    reason = (
-        F.when(F.col("is_flat"), "flat_day")
-        .when(excess > threshold, "far_above")
-        .when(excess < -threshold, "far_below")
-    )
-    scored = measured.join(broadcast_if_small(habits), habit).select(
-        *HALF_HOUR,
-        "poc",
-        PRICE,
-        expand(F.col("yardstick") + F.col("usual")).alias("expected_price"),
-        F.abs(excess).alias("score"),
-        reason.alias("reason"),
-        "compared_with",
+    days = checkpointed(curves.select("*", month_start("trading_date")))
+    months = days.groupBy("month").agg(F.ceil(F.count("*") / panel_curves).alias("panels"))
+    return (
+        days.join(grid.select("poc", "island"), "poc", "left")
+        .join(months, "month")
+        .withColumn("panel", F.pmod(F.xxhash64("poc"), "panels"))
+        .groupBy("month", "panel")
+        .applyInArrow(_measure_panel, _MEASURED_COLUMNS)
+        .groupBy("poc")
+        .applyInArrow(lambda node: _judge_node(node, threshold), _SUSPECT_COLUMNS)
     )
-    return scored.where(F.isnotnull("reason"))
 
 
-def _median() -> Column:
-    return F.percentile_approx(PRICE, 0.5, _ACCURACY)
+def _column_medians(matrix: np.ndarray, at_least: int) -> np.ndarray:
+    """The lower median of each column, or NaN if it has too few values."""
+    counts = np.count_nonzero(~np.isnan(matrix), axis=0)
+    medians = np.sort(matrix, axis=0)[(counts - 1) // 2, np.arange(matrix.shape[1])]
+    return np.where(counts >= at_least, medians, np.nan)
 
 
-def _peer_medians(located: DataFrame, keys: list[str], name: str) -> DataFrame:
-    medians = located.groupBy(*keys).agg(F.when(F.count("*") >= MIN_PEERS, _median()).alias(name))
-    return broadcast_if_small(medians.dropna())
+def _peer_medians(prices: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """For each curve, the median curve of its group. A negative group means none."""
+    medians = np.full_like(prices, np.nan)
+    for group in np.unique(groups[groups >= 0]):
+        peers = groups == group
+        medians[peers] = _column_medians(prices[peers], MIN_PEERS)
+    return medians
 
 
-def _with_yardsticks(located: DataFrame, market: Market) -> DataFrame:
-    on_island = [*HALF_HOUR, "island"]
-    is_flat = (F.min(PRICE) == F.max(PRICE)) & (F.count("*") * 2 >= market.max_period)
-    days = located.groupBy(*NODE_DAY).agg(_median().alias("day_price"), is_flat.alias("is_flat"))
-    compared_with = (
-        F.when(F.isnotnull("island_price"), "island")
-        .when(F.isnotnull("market_price"), "market")
-        .otherwise("own_day")
-    )
+def _numbered(column: pa.ChunkedArray) -> np.ndarray:
+    """Equal values as equal numbers from 0, and null as -1."""
+    return pc.dictionary_encode(column.combine_chunks()).indices.fill_null(-1).to_numpy()
+
+
+def _measure_panel(panel: pa.Table) -> pa.Table:
+    """Give every price the best yardstick there is for it, and that yardstick's `kind`."""
+    prices = to_matrix(panel[CURVE])
+    day, island = _numbered(panel["trading_date"]), _numbered(panel["island"])
+    own_day = np.broadcast_to(_column_medians(prices.T, 1)[:, None], prices.shape)
+    on_island = _peer_medians(prices, island * (day.max() + 1) + day)
+    yardsticks = np.stack([on_island, _peer_medians(prices, day), own_day])
+    kind = np.argmax(~np.isnan(yardsticks), axis=0).astype(np.int8)
     return (
-        located.join(_peer_medians(located, on_island, "island_price"), on_island, "left")
-        .join(_peer_medians(located, HALF_HOUR, "market_price"), HALF_HOUR, "left")
-        .join(broadcast_if_small(days), NODE_DAY)
-        .withColumns(
-            {
-                "yardstick": compress(F.coalesce("island_price", "market_price", "day_price")),
-                "compared_with": compared_with,
-                "part_of_day": F.ceil(F.col("trading_period") * PARTS_OF_DAY / market.max_period),
-            }
-        )
+        panel.select([*NODE_DAY, CURVE])
+        .append_column("yardstick", from_matrix(np.choose(kind, yardsticks)))
+        .append_column("kind", from_matrix(kind))
+    )
+
+
+def _quartiles(values: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
+    """For each value, the three quartiles of its group."""
+    ordered = values[np.lexsort((values, groups))]
+    sizes = np.bincount(groups)
+    first, size = (np.cumsum(sizes) - sizes)[groups], sizes[groups]
+    return [ordered[first + (size - 1) * quarter // 4] for quarter in (1, 2, 3)]
+
+
+def _judge_node(node: pa.Table, threshold: float) -> pa.Table:
+    """Learn one node's usual distance from its yardsticks, and return the prices far from it."""
+    curves = to_matrix(node[CURVE])
+    periods = curves.shape[1]
+    day, slot = np.nonzero(~np.isnan(curves))
+    price, kind = curves[day, slot], to_matrix(node["kind"])[day, slot]
+    yardstick = np.arcsinh(to_matrix(node["yardstick"])[day, slot] / PRICE_SCALE)
+    distance = np.arcsinh(price / PRICE_SCALE) - yardstick
+
+    habit = slot * PARTS_OF_DAY // periods * len(YARDSTICKS) + kind
+    low, usual, high = _quartiles(distance, habit)
+    spread = np.maximum((high - low) / _NORMAL_IQR, np.array(list(YARDSTICKS.values()))[kind])
+    excess = (distance - usual) / spread
+    is_constant = np.nanmin(curves, axis=1) == np.nanmax(curves, axis=1)
+    is_flat = (is_constant & (np.bincount(day) * 2 >= periods))[day]
+
+    found = np.flatnonzero(is_flat | (np.abs(excess) > threshold))
+    reason = np.select([is_flat[found], excess[found] > 0], ["flat_day", "far_above"], "far_below")
+    return pa.table(
+        {
+            "trading_date": node["trading_date"].take(day[found]),
+            "trading_period": pa.array(slot[found] + 1, pa.int32()),
+            "poc": node["poc"].take(day[found]),
+            PRICE: price[found],
+            "expected_price": np.sinh((yardstick + usual)[found]) * PRICE_SCALE,
+            "score": np.abs(excess[found]),
+            "reason": pa.array(reason, pa.string()),
+            "compared_with": pa.array(list(YARDSTICKS)).take(kind[found]),
+        }
     )

@@ -2,26 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.session import checkpointed
 
-# Enough for two nodes' half-hourly prices over sixty years.
 MAX_BROADCAST_BYTES = 100 * 2**20
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """Eight bytes for each field and each element of an array, plus the length of each text."""
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    arrays = [F.array_size(name) * 8 for name, kind in rows.dtypes if kind.startswith("array")]
+    return sum(map(F.zeroifnull, texts + arrays), F.lit(8 * (len(rows.columns) + 1)))
+
+
 def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """Compute and measure a join side of plain columns, and mark it for broadcast if it is small.
+    """Compute and measure a join side, and mark it for broadcast if it is small.
 
     Spark's own estimate of a filtered scan is the size of the whole table, and by the time
     adaptive execution knows better, the large side has been shuffled. Above `max_bytes` the side
     is marked for a sort-merge join instead, whose skewed partitions adaptive execution splits.
+    Its columns may be plain values and arrays of numbers.
     """
     stored = checkpointed(rows)
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(8 * (len(rows.columns) + 1)))
-    size = stored.agg(F.sum(row_bytes)).first()[0] or 0
+    size = stored.agg(F.sum(_row_bytes(rows))).first()[0] or 0
     return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
 
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.functions.stats import RELATIVE_NOISE
-from tailrace.operators.joins import broadcast_if_small
+from tailrace.operators.matrices import to_matrix
+from tailrace.operators.slots import CURVE
 from tailrace.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -22,19 +23,19 @@ _SUM_COLUMNS = "a STRING, b STRING, group STRING, " + ", ".join(f"{name} DOUBLE"
 
 
 def compare_series(
-    series: DataFrame, groups: DataFrame, tile_members: int = 128, block_positions: int = 2048
+    series: DataFrame, groups: DataFrame, tile_members: int = 128, block_positions: int = 64
 ) -> DataFrame:
-    """Compare each two members of a group over the positions at which both have a value.
+    """Compare each two members of a group over the slots in which both have a value.
 
     Args:
-        series: `member` (text), `position` (whole number) and a finite `value`; one row for each
-            member and position.
+        series: `member` (text), `position` (whole number) and a `curve` of finite values and
+            nulls; one row for each member and position. All curves are equally long.
         groups: `member` and its `group` (text); one row for each member.
         tile_members: About how many members make a tile.
         block_positions: How many positions make a block.
 
     Returns:
-        For each pair with a shared position: `a`, which sorts before `b`, `group`, `shared`,
+        For each pair with a shared slot: `a`, which sorts before `b`, `group`, `shared`,
         `mean_diff`, `mean_abs_diff`, and `correlation`, which is null if either side is constant.
     """
     sizes = groups.groupBy("group").agg(F.count("*").alias("members")).where("members > 1")
@@ -43,7 +44,7 @@ def compare_series(
         "member", "group", tiles.alias("tiles"), F.pmod(F.xxhash64("member"), tiles).alias("tile")
     )
     cells = (
-        series.join(broadcast_if_small(placed), "member")
+        series.join(placed, "member")
         .withColumn("facing", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .select(
             "group",
@@ -53,7 +54,7 @@ def compare_series(
             "tile",
             "member",
             "position",
-            "value",
+            CURVE,
         )
     )
     by_tile = cells.groupBy("group", "block", "low_tile", "high_tile")
@@ -65,8 +66,10 @@ def _compare_tiles(cells: pa.Table) -> pa.Table:
     members = pc.unique(cells["member"]).sort()
     row = pc.index_in(cells["member"], members).to_numpy()
     column = cells["position"].to_numpy() - pc.min(cells["position"]).as_py()
-    matrix = np.full((len(members), column.max() + 1), np.nan)
-    matrix[row, column] = cells["value"].to_numpy()
+    curves = to_matrix(cells[CURVE])
+    values = np.full((len(members), column.max() + 1, curves.shape[1]), np.nan)
+    values[row, column] = curves
+    matrix = values.reshape(len(members), -1)
     tile = np.zeros(len(members), np.int64)
     tile[row] = cells["tile"].to_numpy()
     is_one_tile = cells["low_tile"][0] == cells["high_tile"][0]

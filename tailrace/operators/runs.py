@@ -1,8 +1,8 @@
-"""Runs of consecutive positions in a series, and the gaps between them.
+"""Runs of consecutive positions in a series.
 
-Both operators work in two steps. They first cut every series into blocks of positions and reduce
-each block in its own task; only the ends of runs then meet per key. A series that holds most of
-the rows is therefore spread like any other. Rows must be unique per key and position.
+Every series is first cut into blocks of positions, and each block is reduced in its own task. Only
+the pieces of runs then meet per key, so a series that holds most of the rows is spread like any
+other. Rows must be unique per key and position.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -51,39 +51,3 @@ def _join_touching(spans: DataFrame, keys: Sequence[str], combine: Measures, ste
         .agg(*[aggregate(name).alias(name) for name, aggregate in combine.items()])
         .drop("_run")
     )
-
-
-def gaps(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: Column,
-    value: Column,
-    step: int = 1,
-    block_steps: int = BLOCK_STEPS,
-) -> DataFrame:
-    """One row per key and pair of neighbouring positions that are more than `step` apart.
-
-    Returns the keys, `position_before`, `position_after`, `value_before` and `value_after`.
-    """
-    block = F.floor(position / (step * block_steps))
-    series = rows.select(*keys, position.alias("_at"), value.alias("_value"), block.alias("_block"))
-    at = F.col("_at")
-    in_block = Window.partitionBy(*keys, "_block").orderBy(at)
-    ends = series.withColumns(
-        {
-            "_opens": F.coalesce(at - F.lag(at).over(in_block) > step, F.lit(True)),
-            "_closes": F.coalesce(F.lead(at).over(in_block) - at > step, F.lit(True)),
-        }
-    ).where("_opens OR _closes")
-
-    in_order = Window.partitionBy(*keys).orderBy(at)
-    neighbours = ends.select(
-        *keys,
-        "_opens",
-        F.lag(at).over(in_order).alias("position_before"),
-        at.alias("position_after"),
-        F.lag("_value").over(in_order).alias("value_before"),
-        F.col("_value").alias("value_after"),
-    )
-    apart = F.col("position_after") - F.col("position_before") > step
-    return neighbours.where(F.col("_opens") & apart).drop("_opens")

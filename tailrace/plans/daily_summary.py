@@ -5,33 +5,30 @@ from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.analytics.summaries import daily_node_prices
-from tailrace.cleaning.prices import NODE_DAY
-from tailrace.operators.joins import broadcast_if_small
+from tailrace.cleaning.prices import NODE_DAY, prices_to_curves
 from tailrace.plans.price_store import PriceStore
-from tailrace.sources.keyed_table import KeyedTable, Months, months_of
+from tailrace.sources.dated_table import DatedTable, rows_per_day
 
 
-def build_daily_summary(store: PriceStore) -> KeyedTable:
+def build_daily_summary(store: PriceStore) -> DatedTable:
     """Summarise all stored prices."""
-    prices = store.clean.read()
-    return _summarise(store, prices, months_of(prices), batch=None)
+    return _summarise(store, prices_to_curves(store.clean.read(), store.market), batch=None)
 
 
-def update_daily_summary(store: PriceStore, batch: str, raw: DataFrame) -> KeyedTable:
+def update_daily_summary(store: PriceStore, batch: str, raw: DataFrame) -> DatedTable:
     """Merge a batch of updates into the prices and summarise the node-days that it changed.
 
     A changed day is summarised from all its current prices, because a maximum or a percentile
     cannot be corrected from the revision alone. Its `refreshed_by` becomes the batch's name.
     """
     changes = store.merge_updates(batch, raw)
-    months = months_of(changes)
-    touched = broadcast_if_small(changes.select(*NODE_DAY).distinct())
-    prices = store.clean.read_months(months).join(touched, NODE_DAY, "semi")
-    return _summarise(store, prices, months, batch)
+    curves = prices_to_curves(store.clean.read_days(rows_per_day(changes)), store.market)
+    touched = curves.join(changes.select(*NODE_DAY).distinct(), NODE_DAY, "semi")
+    return _summarise(store, touched, batch)
 
 
-def _summarise(store: PriceStore, prices: DataFrame, months: Months, batch: str | None) -> KeyedTable:
-    summary = KeyedTable(store.warehouse, tables.DAILY_NODE_PRICES)
-    days = daily_node_prices(prices, store.market)
-    summary.merge(days.withColumn("refreshed_by", F.lit(batch).cast("string")), months)
+def _summarise(store: PriceStore, curves: DataFrame, batch: str | None) -> DatedTable:
+    summary = DatedTable(store.warehouse, tables.DAILY_NODE_PRICES)
+    days = daily_node_prices(curves, store.market)
+    summary.upsert(days.withColumn("refreshed_by", F.lit(batch).cast("string")))
     return summary

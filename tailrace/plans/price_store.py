@@ -3,14 +3,14 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.cleaning import prices
+from tailrace.cleaning.revisions import effective_updates
 from tailrace.market import NZ, Market
 from tailrace.session import concurrently
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.keyed_table import KeyedTable, months_of
+from tailrace.sources.dated_table import DatedTable, Volume, rows_per_day
 from tailrace.sources.warehouse import Warehouse
 
 
@@ -24,7 +24,8 @@ class PriceStore:
     def __init__(self, warehouse: Warehouse, market: Market = NZ):
         self.warehouse = warehouse
         self.market = market
-        self.clean = KeyedTable(warehouse, tables.CLEAN_PRICES)
+        unpack = partial(prices.layers_to_prices, market=market)
+        self.clean = DatedTable(warehouse, tables.CLEAN_PRICES, expand=unpack)
         self.quarantine = BatchTable(warehouse, tables.QUARANTINE)
 
     def add_deliveries(self, batch: str, raw: DataFrame) -> None:
@@ -44,8 +45,7 @@ class PriceStore:
         The later load wins. Within one load the usual tie-break applies to stored rows too, so the
         table ends up equal to `clean_prices` of everything even if a load straddles two batches.
         """
-        valid = prices.with_interval_starts(prices.valid_prices(raw, self.market), self.market)
-        self.clean.merge(valid, months_of(prices.typed_prices(raw)), prices.newest_first())
+        self._upsert(prices.valid_prices(raw, self.market), rows_per_day(prices.typed_prices(raw)))
 
     def merge_updates(self, batch: str, raw: DataFrame) -> DataFrame:
         """Apply a batch of corrections, in which only a strictly later load replaces a price.
@@ -53,20 +53,18 @@ class PriceStore:
         Returns the rows that changed the table, with `outcome` 'inserted' or 'updated'. They are
         logged before they are applied, so a repeated call reports the same changes.
         """
-        self.store_rejects(batch, raw)
+        steps = partial(self.store_rejects, batch, raw), partial(self._apply_updates, batch, raw)
+        return concurrently(raw.sparkSession, *steps)[-1]
+
+    def _apply_updates(self, batch: str, raw: DataFrame) -> DataFrame:
+        self.clean.recover()
+        stored = self.clean.read_days(rows_per_day(prices.typed_prices(raw)))
+        valid = prices.valid_prices(raw, self.market)
         log = BatchTable(self.warehouse, tables.PRICE_CHANGES)
-        log.add(batch, self._changes(raw))
+        log.add(batch, effective_updates(valid, stored, self.market))
         changes = log.read(batch)
-        self.clean.merge(changes, months_of(changes), [F.desc("ingested_at")])
+        self._upsert(changes, rows_per_day(changes))
         return changes
 
-    def _changes(self, raw: DataFrame) -> DataFrame:
-        self.clean.restore()
-        stored = self.clean.read_months(months_of(prices.typed_prices(raw)))
-        versions = stored.select(*prices.PRICE_KEY, F.col("ingested_at").alias("stored_at"))
-        return (
-            prices.clean_prices(raw, self.market)
-            .join(versions, prices.PRICE_KEY, "left")
-            .where("stored_at IS NULL OR stored_at < ingested_at")
-            .withColumn("outcome", F.when(F.isnull("stored_at"), "inserted").otherwise("updated"))
-        )
+    def _upsert(self, valid: DataFrame, volume: Volume) -> None:
+        self.clean.rewrite(volume, lambda stored: prices.revised(stored, valid, self.market))

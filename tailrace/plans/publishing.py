@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 
 from tailrace import tables
 from tailrace.analytics import premiums, profiles, scarcity, storage, summaries
+from tailrace.cleaning.prices import prices_to_curves
 from tailrace.plans.price_store import PriceStore
 from tailrace.session import concurrently
 
 
 def publish_benchmark_prices(store: PriceStore) -> DataFrame:
     """Replace the daily and monthly benchmark tables, and return the monthly one."""
+    curves = prices_to_curves(store.clean.read(), store.market)
     daily = store.warehouse.replace(
         tables.DAILY_BENCHMARKS,
-        summaries.daily_benchmark_prices(store.clean.read(), store.market),
+        summaries.daily_benchmark_prices(curves, store.market),
         "Mean, peak, 95th percentile and spikes of each benchmark's trading days",
     )
     return store.warehouse.replace(
@@ -48,7 +50,7 @@ def rebuild_analytics(store: PriceStore, since: date) -> None:
         ),
         lambda: warehouse.replace(
             tables.NODE_PREMIUM,
-            premiums.node_premium(recent, grid, since, market),
+            premiums.node_premium(prices_to_curves(recent, market), grid, since, market),
             f"What each location pays over {market.north.node}, from {since} on",
         ),
     )

@@ -7,11 +7,11 @@ well as clean ones, which spares a run over raw data the de-duplication.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, without_overruns
+from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, day_slots
 from tailrace.functions.bitsets import count_members
-from tailrace.functions.clock import periods_in_day, within_day
+from tailrace.functions.clock import period_start, periods_in_day, within_day
 from tailrace.market import NZ, Market
-from tailrace.operators.runs import gaps
+from tailrace.operators.slots import CURVE
 
 
 def periods_per_day(prices: DataFrame, market: Market = NZ) -> DataFrame:
@@ -66,6 +66,13 @@ def calendar_audit(prices: DataFrame, market: Market = NZ) -> DataFrame:
     ).where("missing_periods > 0 OR surplus_periods > 0")
 
 
+def near_midnight(rows: DataFrame, market: Market = NZ) -> DataFrame:
+    """The rows that `overrun_periods` looks at: periods that can overrun, or be run into."""
+    shortest = min(market.day_lengths)
+    period = F.col("trading_period")
+    return rows.where(~period.between(market.max_period - shortest + 1, shortest))
+
+
 def overrun_periods(clean: DataFrame, market: Market = NZ) -> DataFrame:
     """Prices beyond their day's end, each with the next day's price for the same instant."""
     period = F.col("trading_period")
@@ -88,19 +95,31 @@ def overrun_periods(clean: DataFrame, market: Market = NZ) -> DataFrame:
     return collisions.select(*overruns.columns, "next_day_price")
 
 
-def price_gaps(clean: DataFrame, market: Market = NZ) -> DataFrame:
-    """Every stretch of missing periods between two prices of a node, in elapsed time."""
-    step = market.period_seconds
-    start = F.unix_seconds("interval_start_utc")
-    holes = gaps(without_overruns(clean, market), ["poc"], start, F.col(PRICE), step)
-    first_missing = F.col("position_before") + step
+def price_gaps(curves: DataFrame, market: Market = NZ) -> DataFrame:
+    """Every stretch of missing periods between two prices of a node, in elapsed time.
+
+    Only the prices at either end of an unbroken stretch of a day are put in order, which is two
+    for a complete day. The calendar bounds how many of those a node can have.
+    """
+    step, period = market.period_seconds, F.col("trading_period")
+    days = curves.withColumn(CURVE, F.slice(CURVE, 1, periods_in_day("trading_date", market)))
+    ends = (
+        day_slots(market)
+        .unpack(days)
+        .withColumn("opens", F.isnull(F.get(CURVE, period - 2)))
+        .where(F.col("opens") | F.isnull(F.get(CURVE, period)))
+        .withColumn("start", F.unix_seconds(period_start("trading_date", period, market)))
+    )
+    in_time = Window.partitionBy("poc").orderBy("start")
+    before = {"due": F.lag("start").over(in_time) + step, "previous": F.lag(PRICE).over(in_time)}
+    holes = ends.withColumns(before).where("opens AND start > due")
     return holes.select(
         "poc",
-        F.timestamp_seconds(first_missing).alias("gap_start"),
-        F.timestamp_seconds("position_after").alias("gap_end"),
-        ((F.col("position_after") - first_missing) / step).cast("bigint").alias("missing_periods"),
-        F.col("value_before").alias("price_before"),
-        F.col("value_after").alias("price_after"),
+        F.timestamp_seconds("due").alias("gap_start"),
+        F.timestamp_seconds("start").alias("gap_end"),
+        F.expr(f"(start - due) DIV {step}").alias("missing_periods"),
+        F.col("previous").alias("price_before"),
+        F.col(PRICE).alias("price_after"),
     )
 
 

@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import PRICE_KEY, price_rules, typed_prices
+from tailrace.cleaning.prices import (
+    DELIVERY,
+    NODE_DAY,
+    PRICE_KEY,
+    day_slots,
+    judged_prices,
+    newest_first,
+)
+from tailrace.functions.bitsets import collect_members, set_size
 from tailrace.functions.parsing import path_key
 from tailrace.market import NZ, Market
 from tailrace.operators.ranking import with_total_before
-from tailrace.operators.rules import meets_all
+from tailrace.operators.slots import FILLED
 from tailrace.session import checkpointed
 
 # Price files are named YYYYMM_FinalEnergyPrices, followed by anything.
@@ -34,20 +42,27 @@ def load_deltas(raw: DataFrame) -> DataFrame:
     return running.select("ingested_at", "files", "rows_before", added, after)
 
 
-def file_reconciliation(raw: DataFrame, clean: DataFrame, market: Market = NZ) -> DataFrame:
-    """Divide each file's rows into quarantined, current and superseded ones."""
-    delivered = (
-        typed_prices(raw)
-        .groupBy("source_file")
+def file_reconciliation(raw: DataFrame, market: Market = NZ) -> DataFrame:
+    """Divide each file's rows into quarantined, current and superseded ones.
+
+    Which file has the current price of a key follows from the periods that each delivered, so no
+    price is shuffled.
+    """
+    slots = day_slots(market)
+    valid_period = F.when(F.col("is_valid"), F.col("trading_period"))
+    current = set_size(slots.uncovered(NODE_DAY, newest_first()), slots.count)
+    counts = ("raw_rows", "quarantined_rows", "current_rows")
+    return (
+        judged_prices(raw, market)
+        .groupBy(*NODE_DAY, *DELIVERY)
         .agg(
             F.count("*").alias("raw_rows"),
-            F.count_if(~meets_all(price_rules(market))).alias("quarantined_rows"),
+            F.count_if(~F.col("is_valid")).alias("quarantined_rows"),
+            collect_members(valid_period, slots.count).alias(FILLED),
         )
-    )
-    current = clean.groupBy("source_file").agg(F.count("*").alias("current_rows"))
-    return (
-        delivered.join(current, "source_file", "left")
-        .fillna(0, ["current_rows"])
+        .withColumn("current_rows", current)
+        .groupBy("source_file")
+        .agg(*[F.sum(name).alias(name) for name in counts])
         .withColumn("superseded_rows", F.expr("raw_rows - quarantined_rows - current_rows"))
     )
 

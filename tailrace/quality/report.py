@@ -3,37 +3,61 @@
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY, judged_prices
+from tailrace.functions.bitsets import count_members
 from tailrace.market import NZ, Market
 from tailrace.quality.completeness import has_odd_period_count, periods_per_day
 
+REPORT_COLUMNS = (
+    "bronze_rows",
+    "silver_rows",
+    "quarantined_rows",
+    "first_day",
+    "last_day",
+    "nodes",
+    "days_with_odd_period_counts",
+)
+
 
-def price_totals(prices: DataFrame, market: Market = NZ) -> DataFrame:
-    """One row on the clean layer: its size, span, nodes and the benchmark's odd days.
+def _total(name: str) -> Column:
+    return F.zeroifnull(F.sum(name))
 
-    Keys are counted once each, so valid rows give the same answer as de-duplicated ones.
-    """
-    return periods_per_day(prices, market).agg(
-        F.coalesce(F.sum("periods"), F.lit(0)).alias("silver_rows"),
+
+def _clean_layer(market: Market) -> list[Column]:
+    """Aggregates over `periods_per_day`: its size, span, nodes and the benchmark's odd days."""
+    return [
+        _total("periods").alias("silver_rows"),
         F.min("trading_date").alias("first_day"),
         F.max("trading_date").alias("last_day"),
         F.count_distinct("poc").alias("nodes"),
         F.count_if(has_odd_period_count(market)).alias("days_with_odd_period_counts"),
-    )
+    ]
 
 
 def run_report(
     raw: DataFrame, prices: DataFrame, quarantine: DataFrame, market: Market = NZ
 ) -> DataFrame:
-    """One row: `price_totals`, with the number of raw and quarantined rows."""
-    totals = price_totals(prices, market)
-    layers = totals
+    """One row on the stored raw, clean and quarantine tables."""
+    layers = periods_per_day(prices, market).agg(*_clean_layer(market))
     for name, rows in (("bronze_rows", raw), ("quarantined_rows", quarantine)):
         layers = layers.unionByName(rows.agg(F.count("*").alias(name)), allowMissingColumns=True)
-    columns = ["bronze_rows", "silver_rows", "quarantined_rows", *totals.columns[1:]]
-    return layers.agg(*[F.max(name).alias(name) for name in columns])
+    return layers.agg(*[F.max(name).alias(name) for name in REPORT_COLUMNS])
+
+
+def dry_run_report(raw: DataFrame, market: Market = NZ) -> DataFrame:
+    """What `run_report` would say once `raw` is cleaned, from one scan and without storing it."""
+    key_if_valid = {name: F.when(F.col("is_valid"), F.col(name)) for name in PRICE_KEY}
+    days = judged_prices(raw, market).withColumns(key_if_valid).groupBy(*NODE_DAY)
+    counts = days.agg(
+        F.count("*").alias("bronze_rows"),
+        F.count_if(~F.col("is_valid")).alias("quarantined_rows"),
+        count_members(F.col("trading_period"), market.max_period).alias("periods"),
+    )
+    layers = [_total(name).alias(name) for name in ("bronze_rows", "quarantined_rows")]
+    return counts.agg(*layers, *_clean_layer(market)).select(*REPORT_COLUMNS)
 
 
 class Check(NamedTuple):

@@ -1,10 +1,11 @@
 """The steps from the extracts that many queries begin with. All are lazy."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.analytics import summaries
 from tailrace.cleaning import lakes, prices
-from tailrace.market import RECENT_SINCE
 from tailrace.sources.extracts import read_extract
 
 
@@ -18,15 +19,19 @@ def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     return prices.valid_prices(raw_prices(spark, data_dir))
 
 
-def recent_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean prices from `RECENT_SINCE` on."""
-    clean = prices.clean_prices(raw_prices(spark, data_dir))
-    return prices.select_prices(clean, since=RECENT_SINCE)
+def price_layers(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The current prices as layers, by default of all dates."""
+    return prices.select_prices(prices.current_layers(valid_prices(spark, data_dir)), since=since)
+
+
+def price_curves(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+    """The current prices as one curve per node-day."""
+    return prices.layers_to_curves(price_layers(spark, data_dir, since))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean clean price of every node-day."""
-    return summaries.daily_means(prices.clean_prices(raw_prices(spark, data_dir)))
+    """The mean current price of every node-day."""
+    return summaries.daily_means(prices.day_slots().unpack(price_layers(spark, data_dir)))
 
 
 def lake_days(spark: SparkSession, data_dir: str) -> DataFrame:

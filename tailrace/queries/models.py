@@ -3,21 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tailrace.analytics.summaries import monthly_means
+from tailrace.cleaning.prices import select_prices
 from tailrace.market import RECENT_SINCE
 from tailrace.models import baseline, fits, forecast, regimes, shapes, spike_risk, suspects
 from tailrace.queries.cleaning import clean_prices, grid_points
-from tailrace.queries.inputs import daily_means, lake_days, recent_prices
+from tailrace.queries.inputs import daily_means, lake_days, price_curves
 from tailrace.queries.storage import national_storage
+from tailrace.session import checkpointed
 
 
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's ordinary yearly price level and spread, with outliers stripped."""
-    return baseline.spike_free_baseline(clean_prices(spark, data_dir))
+    return baseline.spike_free_baseline(price_curves(spark, data_dir))
 
 
 def node_loss_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's price as a line in the northern benchmark's, year by year."""
-    return fits.loss_factors(clean_prices(spark, data_dir))
+    return fits.loss_factors(checkpointed(price_curves(spark, data_dir)))
 
 
 def storage_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,13 +30,13 @@ def storage_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes clustered by the shape of their recent daily price curve."""
-    return shapes.shape_clusters(recent_prices(spark, data_dir))
+    return shapes.shape_clusters(select_prices(clean_prices(spark, data_dir), since=RECENT_SINCE))
 
 
 def day_ahead_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent half-hourly prices beside their forecasts from the day before."""
-    prices, lakes = clean_prices(spark, data_dir), lake_days(spark, data_dir)
-    return forecast.day_ahead_forecast(prices, lakes, RECENT_SINCE)
+    curves, lakes = price_curves(spark, data_dir), lake_days(spark, data_dir)
+    return forecast.day_ahead_forecast(curves, lakes, RECENT_SINCE)
 
 
 def spike_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +47,7 @@ def spike_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspect_price_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices that pass all rules but look like faults or unknown placeholders."""
-    return suspects.suspect_prices(clean_prices(spark, data_dir), grid_points(spark, data_dir))
+    return suspects.suspect_prices(price_curves(spark, data_dir), grid_points(spark, data_dir))
 
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.analytics import extremes, premiums, profiles, summaries, trends, zones
-from tailrace.cleaning.prices import select_prices
 from tailrace.market import RECENT_SINCE
 from tailrace.queries.cleaning import clean_prices, grid_points
-from tailrace.queries.inputs import daily_means, recent_prices, valid_prices
+from tailrace.queries.inputs import daily_means, price_curves
+from tailrace.session import checkpointed
 
 
 def daily_benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, peak, 95th percentile and spikes of each trading day at the two benchmarks."""
-    return summaries.daily_benchmark_prices(clean_prices(spark, data_dir))
+    return summaries.daily_benchmark_prices(price_curves(spark, data_dir))
 
 
 def monthly_benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,7 +27,7 @@ def annual_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_node_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day at each node, with the period in which its price peaked."""
-    return summaries.daily_node_prices(clean_prices(spark, data_dir))
+    return summaries.daily_node_prices(price_curves(spark, data_dir))
 
 
 def location_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,8 +47,9 @@ def profile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's recent premium over the northern benchmark, the highest first."""
-    prices, grid = clean_prices(spark, data_dir), grid_points(spark, data_dir)
-    return premiums.node_premium(prices, grid, RECENT_SINCE).orderBy(F.desc("premium_vs_ota"))
+    recent = checkpointed(price_curves(spark, data_dir, RECENT_SINCE))
+    nodes = premiums.node_premium(recent, grid_points(spark, data_dir), RECENT_SINCE)
+    return nodes.orderBy(F.desc("premium_vs_ota"))
 
 
 def regional_premium(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,24 +59,25 @@ def regional_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_island_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's monthly premium over the benchmark of its own island."""
-    prices, grid = clean_prices(spark, data_dir), grid_points(spark, data_dir)
-    return premiums.monthly_island_premium(prices, grid)
+    curves = checkpointed(price_curves(spark, data_dir))
+    return premiums.monthly_island_premium(curves, grid_points(spark, data_dir))
 
 
 def price_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far prices differ across the grid in each half-hour, and between which nodes."""
-    return premiums.price_separation(clean_prices(spark, data_dir))
+    return premiums.price_separation(checkpointed(price_curves(spark, data_dir)))
 
 
 def node_pair_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
     """How closely the recent prices of nodes in the same region follow each other."""
-    return zones.pair_tracking(recent_prices(spark, data_dir), grid_points(spark, data_dir))
+    recent = price_curves(spark, data_dir, RECENT_SINCE)
+    return zones.pair_tracking(recent, grid_points(spark, data_dir))
 
 
 def price_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pricing zones: chains of nodes in one region whose recent prices nearly coincide."""
-    priced = select_prices(valid_prices(spark, data_dir), since=RECENT_SINCE)
-    return zones.price_zones(priced, node_pair_tracking(spark, data_dir))
+    recent = checkpointed(price_curves(spark, data_dir, RECENT_SINCE))
+    return zones.price_zones(recent, zones.pair_tracking(recent, grid_points(spark, data_dir)))
 
 
 def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,17 +87,17 @@ def spike_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten dearest half-hours of each year at each node."""
-    return extremes.top_prices(clean_prices(spark, data_dir))
+    return extremes.top_prices(price_curves(spark, data_dir))
 
 
 def price_duration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's exact yearly price distribution in steps of five percent."""
-    return extremes.duration_curve(clean_prices(spark, data_dir))
+    return extremes.duration_curve(price_curves(spark, data_dir))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median and tail prices of the whole history, per node and for the market."""
-    return extremes.approx_quantiles(clean_prices(spark, data_dir))
+    return extremes.approx_quantiles(price_curves(spark, data_dir))
 
 
 def rolling_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:

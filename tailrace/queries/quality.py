@@ -3,23 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import price_rules
+from tailrace.cleaning.prices import current_layers, layers_to_prices, price_rules
 from tailrace.quality import completeness, headers, loads, rejects, report
-from tailrace.queries.cleaning import clean_prices, grid_points, quarantined_prices
-from tailrace.queries.inputs import lake_days, raw_prices, valid_prices
+from tailrace.queries.cleaning import grid_points, quarantined_prices
+from tailrace.queries.inputs import lake_days, price_curves, raw_prices, valid_prices
 from tailrace.session import local_rows
 from tailrace.sources.extracts import read_extract
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per layer, the span of dates, nodes, and days with an odd number of periods."""
-    raw, valid = raw_prices(spark, data_dir), valid_prices(spark, data_dir)
-    return report.run_report(raw, valid, quarantined_prices(spark, data_dir))
+    return report.dry_run_report(raw_prices(spark, data_dir))
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gate's checks, and whether they would fail a run."""
-    totals = report.price_totals(valid_prices(spark, data_dir)).first()
+    totals = run_report(spark, data_dir).first()
     try:
         results, run_failed = report.enforce_gate(totals), False
     except report.QualityGateError as error:
@@ -40,7 +39,7 @@ def load_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's raw rows, accounted for as current, superseded or quarantined."""
-    return loads.file_reconciliation(raw_prices(spark, data_dir), clean_prices(spark, data_dir))
+    return loads.file_reconciliation(raw_prices(spark, data_dir))
 
 
 def approx_load_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,12 +82,13 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def overrun_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices beyond their day's end, and the next day's prices they collide with."""
-    return completeness.overrun_periods(clean_prices(spark, data_dir))
+    layers = current_layers(completeness.near_midnight(valid_prices(spark, data_dir)))
+    return completeness.overrun_periods(layers_to_prices(layers))
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stretch of missing half-hours in each node's series."""
-    return completeness.price_gaps(clean_prices(spark, data_dir))
+    return completeness.price_gaps(price_curves(spark, data_dir))
 
 
 def node_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace import tables
-from tailrace.cleaning.prices import PRICE_KEY, select_prices
+from tailrace.cleaning.prices import select_prices
+from tailrace.cleaning.revisions import with_outcomes
 from tailrace.market import NZ, RECENT_SINCE
-from tailrace.operators.joins import broadcast_if_small
 from tailrace.plans.daily_summary import build_daily_summary, update_daily_summary
 from tailrace.plans.dimensions import store_grid_points, store_lake_storage
 from tailrace.plans.price_store import PriceStore
@@ -37,7 +37,7 @@ def _stored_history(spark: SparkSession, data_dir: str) -> PriceStore:
 
 
 def clustered_price_slice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The benchmarks' recent prices, read from a table laid out by month and node."""
+    """The benchmarks' recent prices, read from a table laid out by date and node."""
     recent = _stored_history(spark, data_dir).clean.read(since=RECENT_SINCE)
     return select_prices(recent, NZ.benchmark_nodes)
 
@@ -46,9 +46,7 @@ def price_updates_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices after a batch of updates, each marked as inserted, updated or kept."""
     store = _stored_history(spark, data_dir)
     changes = store.merge_updates(_UPDATES, read_extract(spark, data_dir, _UPDATES))
-    prices = store.clean.read()
-    marked = prices.join(broadcast_if_small(changes.select(*PRICE_KEY, "outcome")), PRICE_KEY, "left")
-    return marked.select(*prices.columns, F.coalesce("outcome", F.lit("kept")).alias("outcome"))
+    return with_outcomes(store.clean.read(), changes)
 
 
 def daily_node_prices_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,10 @@ class Location:
         """Whether there is a file or folder here."""
         return self._files.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path; 0 if there is nothing."""
+        return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
+
     def find(self, pattern: str) -> list[str]:
         """The paths below this folder that match a glob pattern, relative to the folder."""
         prefix = f"{self}/"

@@ -1,7 +1,7 @@
 """Catalog tables over plain Parquet, with writes that are safe to repeat.
 
 There are three ways to write: replace a whole table, add one named batch to a `BatchTable`, or
-merge rows by key into a `KeyedTable`. All assume one writer per table at a time. The files are
+rewrite some dates of a `DatedTable`. All assume one writer per table at a time. The files are
 the truth and the catalog only points at them, so a session without a lasting metastore picks up
 where the last one stopped.
 """
@@ -19,26 +19,13 @@ from tailrace.session import scratch_folder, tune_parallelism
 from tailrace.sources.filesystem import Location
 
 
-class Partitioning(NamedTuple):
-    """A partition column, and what to divide a month number like 202509 by to get its value."""
-
-    column: str
-    divisor: int
-
-
-BY_MONTH = Partitioning("trading_month", 1)
-BY_YEAR = Partitioning("trading_year", 100)
-BY_DECADE = Partitioning("trading_decade", 1000)
-
-
 class TableSpec(NamedTuple):
-    """A table's name, columns in DDL and description; for merges, also its key and partitioning."""
+    """A table's name, columns in DDL and description, and the columns that it is ordered by."""
 
     name: str
     columns: str
     comment: str
     key: Sequence[str] = ()
-    partitioning: Partitioning = BY_MONTH
 
 
 def sql_text(text: object) -> str:

@@ -6,18 +6,16 @@ the affected days from there. The days come from the batch's rows, not from what
 so a batch replayed after a failure refreshes the same days again.
 """
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
 from tailrace import tables
 from tailrace.analytics.premiums import daily_premium
 from tailrace.analytics.summaries import daily_node_prices
-from tailrace.cleaning.prices import NODE_DAY, newest_first, select_prices, valid_prices
+from tailrace.cleaning import prices
 from tailrace.market import NZ, Market
-from tailrace.operators.joins import broadcast_if_small
-from tailrace.sources.keyed_table import KeyedTable, months_of
+from tailrace.sources.dated_table import DatedTable, Transform, rows_per_day
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.drain import drain
 
@@ -27,11 +25,12 @@ def track_daily_prices(
 ) -> DataFrame:
     """Bring the benchmarks' daily summary up to date with the stream, and return it."""
     return _track(
-        select_prices(valid_prices(raw_stream, market), market.benchmark_nodes),
-        current=KeyedTable(warehouse, tables.LIVE_BENCHMARK_PRICES),
-        summary=KeyedTable(warehouse, tables.LIVE_DAILY_PRICES),
-        summarise=partial(daily_node_prices, market=market),
-        scope=NODE_DAY,
+        raw_stream,
+        market,
+        nodes=market.benchmark_nodes,
+        current=DatedTable(warehouse, tables.LIVE_BENCHMARK_PRICES),
+        summary=DatedTable(warehouse, tables.LIVE_DAILY_PRICES),
+        summarise=lambda layers: daily_node_prices(prices.layers_to_curves(layers), market),
     )
 
 
@@ -44,28 +43,32 @@ def track_node_premium(
     of its day, so whole trading dates are refreshed.
     """
     return _track(
-        valid_prices(raw_stream, market),
-        current=KeyedTable(warehouse, tables.LIVE_NODE_PRICES),
-        summary=KeyedTable(warehouse, tables.LIVE_NODE_PREMIUM),
-        summarise=partial(daily_premium, market=market),
-        scope=["trading_date"],
+        raw_stream,
+        market,
+        nodes=None,
+        current=DatedTable(warehouse, tables.LIVE_NODE_PRICES),
+        summary=DatedTable(warehouse, tables.LIVE_NODE_PREMIUM),
+        summarise=lambda layers: daily_premium(layers, market),
     )
 
 
 def _track(
-    valid_stream: DataFrame,
-    current: KeyedTable,
-    summary: KeyedTable,
-    summarise: Callable[[DataFrame], DataFrame],
-    scope: list[str],
+    raw_stream: DataFrame,
+    market: Market,
+    nodes: Sequence[str] | None,
+    current: DatedTable,
+    summary: DatedTable,
+    summarise: Transform,
 ) -> DataFrame:
-    """Keep `summary` equal to `summarise` of `current`. A row affects all others of its `scope`."""
+    """Keep the layers of some nodes, or all, in `current`, and `summarise` of them in `summary`."""
+    slots = prices.day_slots(market)
 
-    def refresh(_batch: str, valid: DataFrame) -> None:
-        affected = broadcast_if_small(valid.select(*scope).distinct())
-        months = months_of(affected)
-        current.merge(valid, months, newest_first())
-        summary.merge(summarise(current.read_months(months).join(affected, scope, "semi")), months)
+    def refresh(_batch: str, raw: DataFrame) -> None:
+        volume = rows_per_day(prices.select_prices(prices.typed_prices(raw), nodes))
+        valid = prices.select_prices(prices.valid_prices(raw, market), nodes)
+        current.rewrite(volume, lambda stored: prices.revised(slots.unpack(stored), valid, market))
+        node_days = {day: rows // slots.count for day, rows in volume.items()}
+        summary.upsert(summarise(current.read_days(volume)), node_days)
 
-    drain(valid_stream, summary.warehouse.progress_folder(summary.spec.name), refresh)
+    drain(raw_stream, summary.warehouse.progress_folder(summary.spec.name), refresh)
     return summary.read()

@@ -1,16 +1,15 @@
-"""The tables that the jobs keep. Bronze is raw text, silver is clean, gold is ready to analyse.
+"""The tables that the jobs keep. Bronze is raw text, silver is clean, gold is ready to analyse."""
 
-Half-hourly prices of all nodes are partitioned by month, as they are delivered. Thinner tables have
-longer partitions, so that they don't fall apart into tiny files.
-"""
-
-from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY
+from tailrace.cleaning.prices import NODE_DAY
 from tailrace.sources.deliveries import RAW_PRICE_COLUMNS
-from tailrace.sources.warehouse import BY_DECADE, BY_YEAR, TableSpec
+from tailrace.sources.warehouse import TableSpec
 
 _KEY_COLUMNS = "trading_date DATE, trading_period INT, poc STRING"
 _TYPED_COLUMNS = f"{_KEY_COLUMNS}, price_nzd_mwh DOUBLE, source_file STRING, ingested_at TIMESTAMP"
 _CLEAN_COLUMNS = f"{_TYPED_COLUMNS}, interval_start_utc TIMESTAMP, interval_start_nz TIMESTAMP_NTZ"
+_LAYER_COLUMNS = (
+    "poc STRING, trading_date DATE, ingested_at TIMESTAMP, source_file STRING, curve ARRAY<DOUBLE>"
+)
 _DAILY_COLUMNS = (
     "trading_date DATE, poc STRING, avg_price DOUBLE, max_price DOUBLE, p95_price DOUBLE, "
     "spike_periods BIGINT, periods BIGINT"
@@ -29,7 +28,7 @@ MANIFEST = TableSpec(
     "price_file_manifest", _LOADED_FILE_COLUMNS, "The file versions whose rows are stored"
 )
 CLEAN_PRICES = TableSpec(
-    "silver_prices", _CLEAN_COLUMNS, "The current valid price of each node and period", PRICE_KEY
+    "silver_prices", _CLEAN_COLUMNS, "The current valid price of each node and period", NODE_DAY
 )
 QUARANTINE = TableSpec(
     "silver_prices_quarantine",
@@ -38,7 +37,7 @@ QUARANTINE = TableSpec(
 )
 PRICE_CHANGES = TableSpec(
     "silver_price_changes",
-    f"{_CLEAN_COLUMNS}, outcome STRING",
+    f"{_TYPED_COLUMNS}, outcome STRING",
     "The prices that each batch of updates inserted or updated",
 )
 DAILY_NODE_PRICES = TableSpec(
@@ -46,27 +45,21 @@ DAILY_NODE_PRICES = TableSpec(
     f"{_DAILY_COLUMNS}, min_price DOUBLE, peak_period INT, refreshed_by STRING",
     "Every node's trading days, with the batch of updates that last changed each",
     NODE_DAY,
-    BY_YEAR,
 )
 LIVE_DAILY_PRICES = TableSpec(
-    "live_daily_prices", _DAILY_COLUMNS, "The benchmarks' trading days so far", NODE_DAY, BY_DECADE
+    "live_daily_prices", _DAILY_COLUMNS, "The benchmarks' trading days so far", NODE_DAY
 )
 LIVE_BENCHMARK_PRICES = TableSpec(
-    "live_benchmark_prices",
-    _TYPED_COLUMNS,
-    "The current prices behind live_daily_prices",
-    PRICE_KEY,
-    BY_DECADE,
+    "live_benchmark_prices", _LAYER_COLUMNS, "The current prices behind live_daily_prices", NODE_DAY
 )
 LIVE_NODE_PREMIUM = TableSpec(
     "live_node_premium",
     "poc STRING, trading_date DATE, periods BIGINT, premium_vs_ota DOUBLE",
     "Daily premiums over the northern benchmark so far",
     NODE_DAY,
-    BY_YEAR,
 )
 LIVE_NODE_PRICES = TableSpec(
-    "live_node_prices", _TYPED_COLUMNS, "The current prices behind live_node_premium", PRICE_KEY
+    "live_node_prices", _LAYER_COLUMNS, "The current prices behind live_node_premium", NODE_DAY
 )
 SPIKE_ALERTS = TableSpec(
     "live_spike_alerts",
