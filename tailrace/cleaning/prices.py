@@ -117,8 +117,9 @@ def revised(stored: DataFrame, valid: DataFrame, market: Market = NZ) -> DataFra
 def layers_to_prices(layers: DataFrame, market: Market = NZ) -> DataFrame:
     """One row per price, with its lineage and timestamps. Further columns are kept."""
     further = [name for name in layers.columns if name not in (*TYPED_COLUMNS, CURVE)]
-    rows = day_slots(market).unpack(layers).select(*TYPED_COLUMNS, *further)
-    return with_interval_starts(rows, market)
+    days = layers.withColumn("_clock", clock.day_clock("trading_date", market))
+    starts = _interval_starts(F.col("_clock"), market)
+    return day_slots(market).unpack(days).select(*TYPED_COLUMNS, *starts, *further)
 
 
 def layers_to_curves(layers: DataFrame) -> DataFrame:
@@ -132,11 +133,17 @@ def prices_to_curves(prices: DataFrame, market: Market = NZ) -> DataFrame:
     return prices.groupBy(*NODE_DAY).agg(day_slots(market).collect().alias(CURVE))
 
 
+def _interval_starts(day_clock: Column, market: Market) -> list[Column]:
+    period = F.col("trading_period")
+    return [
+        clock.period_start(day_clock, period, market).alias("interval_start_utc"),
+        clock.wall_clock(day_clock, period, market).alias("interval_start_nz"),
+    ]
+
+
 def with_interval_starts(rows: DataFrame, market: Market = NZ) -> DataFrame:
     """Add the start of each row's half-hour, as an instant and as wall-clock time."""
-    start = clock.period_start("trading_date", F.col("trading_period"), market)
-    timed = rows.withColumn("interval_start_utc", start)
-    return timed.withColumn("interval_start_nz", clock.wall_clock("interval_start_utc", market))
+    return rows.select("*", *_interval_starts(clock.day_clock("trading_date", market), market))
 
 
 def clean_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:

@@ -23,7 +23,7 @@ from tailrace.functions.bitsets import collect_members, has_member, union_over
 from tailrace.functions.clock import month_start
 from tailrace.market import NZ, Market
 from tailrace.operators.joins import broadcast_if_small
-from tailrace.operators.slots import CURVE, FILLED, combined
+from tailrace.operators.slots import CURVE, FILLED, Slots, combined
 
 _NODE_DAY_LOAD = [*NODE_DAY, "ingested_at"]
 
@@ -76,19 +76,25 @@ def prices_as_of(valid: DataFrame, cutoff: datetime, market: Market = NZ) -> Dat
     )
 
 
-def conflicting_prices(valid: DataFrame, market: Market = NZ) -> DataFrame:
+def conflicting_prices(valid: DataFrame) -> DataFrame:
     """The loads that delivered one key with different prices, which load time cannot settle.
 
-    Only a node-day that disagrees within a file, or came in several files of a load, is unpacked.
+    Each period needs three aggregates here, so days are packed in blocks that stay narrow enough
+    for code generation. Only a block that disagrees within a file, or came in several files of a
+    load, is unpacked.
     """
-    slots = day_slots(market)
-    layers = valid.groupBy(*NODE_DAY, *DELIVERY).agg(
+    slots = Slots("slot", PRICE, 16)
+    elapsed = F.col("trading_period") - 1
+    place = {"block": (elapsed / slots.count).cast("int"), "slot": elapsed % slots.count + 1}
+    blocks = valid.withColumns(place).groupBy(*NODE_DAY, "block", *DELIVERY)
+    layers = blocks.agg(
         slots.collect("count").alias("copies"),
         slots.collect("min").alias("lowest"),
         slots.collect("max").alias(CURVE),
         slots.collect_filled(),
+        (-F.unix_micros("ingested_at")).alias("age"),
     )
-    by_age = Window.partitionBy(*NODE_DAY).orderBy(-F.unix_micros("ingested_at"))
+    by_age = Window.partitionBy(*NODE_DAY, "block").orderBy("age")
     later_loads = by_age.rangeBetween(Window.unboundedPreceding, -1)
     own_load = by_age.rangeBetween(Window.currentRow, Window.currentRow)
     contested = layers.withColumns(
@@ -98,15 +104,16 @@ def conflicting_prices(valid: DataFrame, market: Market = NZ) -> DataFrame:
         }
     ).where((F.col("files") > 1) | (F.col("lowest") != F.col(CURVE)))
 
-    period = F.col("trading_period")
-    loads = slots.unpack(contested).groupBy(*PRICE_KEY, "ingested_at")
-    return loads.agg(
-        F.sum(F.element_at("copies", period)).alias("deliveries"),
+    slot = F.col("slot")
+    rows = slots.unpack(contested).withColumn("trading_period", F.col("block") * slots.count + slot)
+    loads = rows.groupBy(*PRICE_KEY, "ingested_at").agg(
+        F.sum(F.element_at("copies", slot)).alias("deliveries"),
         F.count("*").alias("files"),
-        F.min(F.element_at("lowest", period)).alias("min_price"),
+        F.min(F.element_at("lowest", slot)).alias("min_price"),
         F.max(PRICE).alias("max_price"),
-        F.bool_and(~has_member(F.col("superseded"), period)).alias("is_latest_load"),
-    ).where("min_price < max_price")
+        F.bool_and(~has_member(F.col("superseded"), slot)).alias("is_latest_load"),
+    )
+    return loads.where("min_price < max_price")
 
 
 def revision_impact(valid: DataFrame, market: Market = NZ) -> DataFrame:

@@ -18,15 +18,36 @@ def _midnight_seconds(day: Column | str, market: Market) -> Column:
     return F.unix_seconds(F.to_utc_timestamp(on_the_wall, market.time_zone))
 
 
-def period_start(day: Column | str, period: Column, market: Market = NZ) -> Column:
+def _utc_offset(seconds: Column, market: Market) -> Column:
+    on_the_wall = F.from_utc_timestamp(F.timestamp_seconds(seconds), market.time_zone)
+    return F.unix_seconds(on_the_wall) - seconds
+
+
+def day_clock(day: Column | str, market: Market = NZ) -> Column:
+    """What `period_start` and `wall_clock` need to know of a date.
+
+    That is its `midnight`, and its `offset` from UTC unless clocks change before its last possible
+    period. Time zone rules are slow to consult, so compute this before a day is unpacked.
+    """
+    midnight = _midnight_seconds(day, market)
+    offset = _utc_offset(midnight, market)
+    is_steady = offset == _utc_offset(midnight + market.max_period * market.period_seconds, market)
+    return F.struct(midnight.alias("midnight"), F.when(is_steady, offset).alias("offset"))
+
+
+def _start_seconds(clock: Column, period: Column, market: Market) -> Column:
+    return clock["midnight"] + (period - 1) * market.period_seconds
+
+
+def period_start(clock: Column, period: Column, market: Market = NZ) -> Column:
     """The instant at which a period starts. One beyond the day's length falls on the next day."""
-    elapsed = (period - 1) * market.period_seconds
-    return F.timestamp_seconds(_midnight_seconds(day, market) + elapsed)
+    return F.timestamp_seconds(_start_seconds(clock, period, market))
 
 
-def wall_clock(instant: Column | str, market: Market = NZ) -> Column:
-    """What the market's clocks show at an instant, to the second, as a TIMESTAMP_NTZ."""
-    seconds = F.unix_seconds(F.from_utc_timestamp(instant, market.time_zone))
+def wall_clock(clock: Column, period: Column, market: Market = NZ) -> Column:
+    """What the market's clocks show when a period starts, as a TIMESTAMP_NTZ."""
+    start = _start_seconds(clock, period, market)
+    seconds = start + F.coalesce(clock["offset"], _utc_offset(start, market))
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
 
 

@@ -54,17 +54,20 @@ def run_market(
     warehouse = Warehouse(spark, schema, location)
     store = PriceStore(warehouse, market)
 
-    load_prices = load_pending_files if reload_rewritten else ingest_price_files
+    def update_prices() -> None:
+        load_prices = load_pending_files if reload_rewritten else ingest_price_files
+        load_prices(zone, warehouse)
+        clean_new_prices(store)
+
     concurrently(
         spark,
-        lambda: load_prices(zone, warehouse),
+        update_prices,
         lambda: refresh_grid_points(zone, warehouse),
         lambda: refresh_lake_storage(zone, warehouse),
     )
-    clean_new_prices(store)
-    rebuild_analytics(store, since)
-
-    report = stored_report(store)
+    report, _ = concurrently(
+        spark, lambda: stored_report(store), lambda: rebuild_analytics(store, since)
+    )
     enforce_gate(report)
     return report
 

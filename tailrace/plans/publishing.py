@@ -26,6 +26,25 @@ def publish_benchmark_prices(store: PriceStore) -> DataFrame:
     )
 
 
+def _publish_prices_and_storage(store: PriceStore) -> None:
+    warehouse = store.warehouse
+    lakes = warehouse.read(tables.LAKE_STORAGE)
+    monthly, national = concurrently(
+        warehouse.spark,
+        lambda: publish_benchmark_prices(store),
+        lambda: warehouse.replace(
+            tables.NATIONAL_STORAGE,
+            storage.national_storage(lakes),
+            "All lakes' storage on the days when each reported, against the seasonal normal",
+        ),
+    )
+    warehouse.replace(
+        tables.PRICE_VS_STORAGE,
+        scarcity.price_vs_storage(monthly, national),
+        "The months that have both benchmark prices and a national storage figure",
+    )
+
+
 def rebuild_analytics(store: PriceStore, since: date) -> None:
     """Replace all six analytical tables. Profile and premiums cover trading dates from `since`.
 
@@ -33,16 +52,10 @@ def rebuild_analytics(store: PriceStore, since: date) -> None:
     built from what was just stored, not from the half-hourly prices again.
     """
     warehouse, market = store.warehouse, store.market
-    recent = store.clean.read(since)
-    grid, lakes = warehouse.read(tables.GRID_POINTS), warehouse.read(tables.LAKE_STORAGE)
-    monthly, national, *_ = concurrently(
+    recent, grid = store.clean.read(since), warehouse.read(tables.GRID_POINTS)
+    concurrently(
         warehouse.spark,
-        lambda: publish_benchmark_prices(store),
-        lambda: warehouse.replace(
-            tables.NATIONAL_STORAGE,
-            storage.national_storage(lakes),
-            "All lakes' storage on the days when each reported, against the seasonal normal",
-        ),
+        lambda: _publish_prices_and_storage(store),
         lambda: warehouse.replace(
             tables.HOURLY_PROFILE,
             profiles.hourly_profile(recent, since, market),
@@ -54,8 +67,3 @@ def rebuild_analytics(store: PriceStore, since: date) -> None:
             f"What each location pays over {market.north.node}, from {since} on",
         ),
     )
-    warehouse.replace(
-        tables.PRICE_VS_STORAGE,
-        scarcity.price_vs_storage(monthly, national),
-        "The months that have both benchmark prices and a national storage figure",
-    )

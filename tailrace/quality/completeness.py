@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, day_slots
 from tailrace.functions.bitsets import count_members
-from tailrace.functions.clock import period_start, periods_in_day, within_day
+from tailrace.functions.clock import day_clock, period_start, periods_in_day, within_day
 from tailrace.market import NZ, Market
 from tailrace.operators.slots import CURVE
 
@@ -102,13 +102,14 @@ def price_gaps(curves: DataFrame, market: Market = NZ) -> DataFrame:
     for a complete day. The calendar bounds how many of those a node can have.
     """
     step, period = market.period_seconds, F.col("trading_period")
-    days = curves.withColumn(CURVE, F.slice(CURVE, 1, periods_in_day("trading_date", market)))
+    own_periods = F.slice(CURVE, 1, periods_in_day("trading_date", market))
+    days = curves.withColumns({CURVE: own_periods, "clock": day_clock("trading_date", market)})
     ends = (
         day_slots(market)
         .unpack(days)
         .withColumn("opens", F.isnull(F.get(CURVE, period - 2)))
         .where(F.col("opens") | F.isnull(F.get(CURVE, period)))
-        .withColumn("start", F.unix_seconds(period_start("trading_date", period, market)))
+        .withColumn("start", F.unix_seconds(period_start(F.col("clock"), period, market)))
     )
     in_time = Window.partitionBy("poc").orderBy("start")
     before = {"due": F.lag("start").over(in_time) + step, "previous": F.lag(PRICE).over(in_time)}

@@ -17,9 +17,13 @@ from pyspark.sql.types import StructType
 
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a Python call site for every expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These two let every stream and job reuse the code that earlier ones generated and compiled.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 
@@ -57,7 +61,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def _own_root(spark: SparkSession) -> str:
     if not spark.sparkContext.master.startswith("local"):
-        return f"{spark.conf.get('spark.sql.warehouse.dir')}/tailrace-checkpoints"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:"):
+            raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
+        return f"{warehouse}/tailrace-checkpoints"
     folder = tempfile.mkdtemp(prefix="tailrace-")
     atexit.register(shutil.rmtree, folder, ignore_errors=True)
     return folder

@@ -41,7 +41,14 @@ class BatchTable(PartitionedTable):
         self._register_batches([batch])
 
     def stream(self, max_files: int = FILES_PER_MICRO_BATCH) -> DataFrame:
-        """The rows as a stream, at most `max_files` of the table's files to a micro-batch."""
+        """The rows as a stream, at most `max_files` of the table's files to a micro-batch.
+
+        Raises RuntimeError while a batch is half stored, as a stream would see its rows twice.
+        """
+        begun = {name.removeprefix("batch=") for name in self.location.find("batch=*")}
+        for batch in begun - set(self.batches()):
+            if self._folder(batch).find("*.parquet"):
+                raise RuntimeError(f"Batch {batch} of {self.full_name} must be loaded again first")
         reader = self.spark.readStream.schema(self.schema).options(
             recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE
         )

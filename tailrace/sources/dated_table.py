@@ -20,7 +20,7 @@ Transform = Callable[[DataFrame], DataFrame]
 # A partition is named by the beginning that its dates share: 2025, 2025-09 or 2025-09-01.
 YEAR, MONTH, DAY = 4, 7, 10
 # A table moves to the next finer partitions once one of its own would outgrow this many bytes.
-PARTITION_LIMITS = {YEAR: 64 * 2**20, MONTH: 64 * 2**30}
+PARTITION_LIMITS = {YEAR: 16 * 2**20, MONTH: 64 * 2**30}
 
 _BYTES_PER_ROW = 6
 _BYTES_PER_FILE = 64 * 2**20
