@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tailrace.functions.clock import month_start
 from tailrace.functions.stats import percent_of
 
+# A daily change smaller than this is rounding in the means, not water.
+_STEADY_MM3 = 1e-9
+
 
 def national_storage(lakes: DataFrame) -> DataFrame:
     """Total storage on the days when every lake reported, as a percentage of normal.
@@ -47,3 +50,22 @@ def lake_storage_vs_normal(lakes: DataFrame) -> DataFrame:
         F.avg("storage_mm3").over(same_day).alias("normal_mm3"),
         F.count("*").over(same_day).alias("years"),
     ).withColumn("pct_of_normal", percent_of("storage_mm3", "normal_mm3"))
+
+
+def drawdown(lakes: DataFrame, days: int = 28) -> DataFrame:
+    """Each lake's mean daily change over the last `days`, and the `days_left` at that rate.
+
+    The change is null without a reading exactly that long ago, and `days_left` unless it falls.
+    """
+    earlier = lakes.select(
+        "site_code", F.date_add("date", days).alias("date"), F.col("storage_mm3").alias("earlier")
+    )
+    change = (F.col("storage_mm3") - F.col("earlier")) / days
+    days_left = F.when(change < -_STEADY_MM3, F.greatest("storage_mm3", F.lit(0.0)) / -change)
+    return lakes.join(earlier, ["site_code", "date"], "left").select(
+        "site_code",
+        "date",
+        "storage_mm3",
+        change.alias("daily_change_mm3"),
+        days_left.alias("days_left"),
+    )

@@ -170,6 +170,11 @@ def without_overruns(prices: DataFrame, market: Market = NZ) -> DataFrame:
     return prices.where(clock.within_day("trading_date", F.col("trading_period"), market))
 
 
+def own_periods(market: Market = NZ) -> Column:
+    """A row's curve without the periods beyond its day's end."""
+    return F.slice(CURVE, 1, clock.periods_in_day("trading_date", market))
+
+
 def period_clock(typed: DataFrame, market: Market = NZ) -> DataFrame:
     """Each delivered date and period with its start and the length of its day."""
     readable = {

@@ -51,10 +51,21 @@ def wall_clock(clock: Column, period: Column, market: Market = NZ) -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + seconds.cast("interval second")
 
 
+def periods_between(first: Column | str, end: Column | str, market: Market = NZ) -> Column:
+    """The number of periods between the midnights that begin two dates."""
+    seconds = _midnight_seconds(end, market) - _midnight_seconds(first, market)
+    return (seconds / market.period_seconds).cast("int")
+
+
 def periods_in_day(day: Column | str, market: Market = NZ) -> Column:
     """The number of periods between a date's midnight and the next."""
-    seconds = _midnight_seconds(F.date_add(day, 1), market) - _midnight_seconds(day, market)
-    return (seconds / market.period_seconds).cast("int")
+    return periods_between(day, F.date_add(day, 1), market)
+
+
+def days_since_close(day: Column | str, instant: Column | str, market: Market = NZ) -> Column:
+    """The elapsed days, with their fraction, from the end of a trading day to an instant."""
+    close = _midnight_seconds(F.date_add(day, 1), market)
+    return (F.unix_micros(instant) / 1e6 - close) / _DAY_SECONDS
 
 
 def within_day(day: Column | str, period: Column, market: Market = NZ) -> Column:

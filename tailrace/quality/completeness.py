@@ -7,7 +7,7 @@ well as clean ones, which spares a run over raw data the de-duplication.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, day_slots
+from tailrace.cleaning.prices import HALF_HOUR, NODE_DAY, PRICE, day_slots, own_periods
 from tailrace.functions.bitsets import count_members
 from tailrace.functions.clock import day_clock, period_start, periods_in_day, within_day
 from tailrace.market import NZ, Market
@@ -102,11 +102,10 @@ def price_gaps(curves: DataFrame, market: Market = NZ) -> DataFrame:
     for a complete day. The calendar bounds how many of those a node can have.
     """
     step, period = market.period_seconds, F.col("trading_period")
-    own_periods = F.slice(CURVE, 1, periods_in_day("trading_date", market))
-    days = curves.withColumns({CURVE: own_periods, "clock": day_clock("trading_date", market)})
+    calendar = {CURVE: own_periods(market), "clock": day_clock("trading_date", market)}
     ends = (
         day_slots(market)
-        .unpack(days)
+        .unpack(curves.withColumns(calendar))
         .withColumn("opens", F.isnull(F.get(CURVE, period - 2)))
         .where(F.col("opens") | F.isnull(F.get(CURVE, period)))
         .withColumn("start", F.unix_seconds(period_start(F.col("clock"), period, market)))
@@ -124,6 +123,26 @@ def price_gaps(curves: DataFrame, market: Market = NZ) -> DataFrame:
     )
 
 
+def gap_estimates(gaps: DataFrame, longest: int = 6, market: Market = NZ) -> DataFrame:
+    """Stand-in prices for the `price_gaps` of up to `longest` periods, on a straight line.
+
+    Beyond a few hours the two neighbours say little about the prices between them.
+    """
+    step, missing = F.col("step"), F.col("missing_periods")
+    start = F.unix_seconds("gap_start") + (step - 1) * market.period_seconds
+    rise = F.col("price_after") - F.col("price_before")
+    return (
+        gaps.where(missing <= longest)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), missing)))
+        .select(
+            "poc",
+            F.timestamp_seconds(start).alias("interval_start_utc"),
+            (F.col("price_before") + rise * step / (missing + 1)).alias("estimated_price"),
+            missing,
+        )
+    )
+
+
 def node_coverage(prices: DataFrame, grid: DataFrame, market: Market = NZ) -> DataFrame:
     """Each node's span of prices, and whether it has prices, a location record or both."""
     spans = (

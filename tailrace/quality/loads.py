@@ -12,6 +12,7 @@ from tailrace.cleaning.prices import (
     newest_first,
 )
 from tailrace.functions.bitsets import collect_members, set_size
+from tailrace.functions.clock import days_since_close, month_start
 from tailrace.functions.parsing import path_key
 from tailrace.market import NZ, Market
 from tailrace.operators.ranking import with_total_before
@@ -67,6 +68,30 @@ def file_reconciliation(raw: DataFrame, market: Market = NZ) -> DataFrame:
     )
 
 
+def delivery_timeliness(valid: DataFrame, market: Market = NZ) -> DataFrame:
+    """Per trading month, how long after its day's end a price was first and last delivered."""
+    slots = day_slots(market)
+    orders = {"first": [F.asc(name) for name in DELIVERY], "last": newest_first()}
+    prices = {
+        name: set_size(slots.uncovered(NODE_DAY, order), slots.count)
+        for name, order in orders.items()
+    }
+    delay = F.col("delay")
+    measures = []
+    for name in orders:
+        measures += [
+            (F.sum(delay * F.col(name)) / F.sum(name)).alias(f"avg_days_to_{name}"),
+            F.max(F.when(F.col(name) > 0, delay)).alias(f"max_days_to_{name}"),
+        ]
+    return (
+        valid.groupBy(*NODE_DAY, *DELIVERY)
+        .agg(slots.collect_filled())
+        .withColumns({**prices, "delay": days_since_close("trading_date", "ingested_at", market)})
+        .groupBy(month_start("trading_date"))
+        .agg(F.sum("first").alias("periods"), *measures)
+    )
+
+
 def approx_cardinality(valid: DataFrame, precision: int = 14) -> DataFrame:
     """Estimate distinct keys and nodes per year, and over all years in the row with a null year.
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.analytics import extremes, premiums, profiles, summaries, trends, zones
+from tailrace.analytics import extremes, premiums, profiles, summaries, trends, valuation, zones
 from tailrace.market import RECENT_SINCE
 from tailrace.queries.cleaning import clean_prices, grid_points
 from tailrace.queries.inputs import daily_means, price_curves
@@ -108,3 +108,13 @@ def rolling_price_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_level_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The month in which each node moved to a new price level."""
     return trends.level_shifts(summaries.monthly_means(daily_means(spark, data_dir)))
+
+
+def quarterly_settlement_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each node's quarterly base, peak and off-peak price, and what a cap would have paid."""
+    return valuation.quarterly_settlement(clean_prices(spark, data_dir))
+
+
+def battery_arbitrage_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buying low and selling later the same day could have earned at each node."""
+    return valuation.arbitrage_value(price_curves(spark, data_dir))

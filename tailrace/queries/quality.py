@@ -42,6 +42,11 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.file_reconciliation(raw_prices(spark, data_dir))
 
 
+def delivery_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each month's prices took to arrive, and to stop being delivered again."""
+    return loads.delivery_timeliness(valid_prices(spark, data_dir))
+
+
 def approx_load_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct keys and nodes per year, without de-duplicating."""
     return loads.approx_cardinality(valid_prices(spark, data_dir))
@@ -91,6 +96,11 @@ def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.price_gaps(price_curves(spark, data_dir))
 
 
+def short_gap_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An interpolated price for every half-hour in a gap of up to three hours."""
+    return completeness.gap_estimates(price_gaps(spark, data_dir))
+
+
 def node_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's span of prices, and which nodes lack a location or any price."""
     return completeness.node_coverage(valid_prices(spark, data_dir), grid_points(spark, data_dir))

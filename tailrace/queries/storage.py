@@ -48,3 +48,8 @@ def daily_prices_with_storage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every node's daily mean price with the latest national storage figure."""
     national = national_storage(spark, data_dir)
     return scarcity.with_latest_storage(daily_means(spark, data_dir), national)
+
+
+def lake_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast each lake filled or fell over four weeks, and how long it would last."""
+    return storage.drawdown(lake_days(spark, data_dir))

@@ -7,7 +7,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.cleaning.prices import with_interval_starts
+from tailrace.cleaning.prices import prices_to_curves, with_interval_starts
 from tailrace.session import local_rows
 from tailrace.sources.deliveries import PRICE_HEADER, RAW_PRICE_COLUMNS
 
@@ -46,6 +46,11 @@ def price_table(spark: SparkSession, rows) -> DataFrame:
     return with_interval_starts(local_rows(spark, list(rows), columns))
 
 
+def curve_table(spark: SparkSession, rows) -> DataFrame:
+    """The same prices as one curve per node-day."""
+    return prices_to_curves(price_table(spark, rows))
+
+
 def lake_table(spark: SparkSession, rows) -> DataFrame:
     return local_rows(spark, list(rows), "site_code STRING, date DATE, storage_mm3 DOUBLE")
 

@@ -2,10 +2,11 @@
 
 import pytest
 
+from tailrace import tables
 from tailrace.queries.catalog import all_queries
 from tailrace.queries.sql import defined_names, definition
 from tests.awkward import awkward_feeds, write_extracts
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, connect
 
 QUERIES = all_queries()
 WITH_SQL = sorted(QUERIES.keys() & defined_names())
@@ -44,3 +45,23 @@ def test_open_ended_queries_keep_their_columns_on_any_input(spark, awkward, empt
     full, bare = (QUERIES[name](spark, str(folder)) for folder in (awkward, empty))
     assert full.dtypes == bare.dtypes
     assert len(full.toArrow()) >= max(1, len(bare.toArrow()))
+
+
+def test_published_control_totals_match_the_definitions(spark, data_root):
+    sample = data_root / "sf0.001"
+    sources = {
+        tables.DAILY_BENCHMARKS: ("daily_benchmark_prices", "avg_price"),
+        tables.MONTHLY_BENCHMARKS: ("monthly_benchmark_prices", "ota2201_price"),
+        tables.HOURLY_PROFILE: ("hourly_profile", "avg_price"),
+        tables.NATIONAL_STORAGE: ("national_storage", "pct_of_mean"),
+        tables.PRICE_VS_STORAGE: ("price_vs_storage", "storage_pct_of_mean"),
+        tables.NODE_PREMIUM: ("node_premium", "avg_price"),
+    }
+    published = QUERIES["analytics_rebuild"](spark, str(sample)).collect()
+    assert sorted(row.table_name for row in published) == sorted(sources)
+    with connect(sample) as connection:
+        for table, rows, total, comment in published:
+            query, measure = sources[table]
+            expected = connection.sql(f"SELECT count(*), sum({measure}) FROM ({definition(query)})")
+            assert (rows, total) == pytest.approx(expected.fetchall()[0])
+            assert comment
