@@ -43,6 +43,12 @@ def typed_prices(raw: DataFrame) -> DataFrame:
     return raw.withColumns(columns).select(*columns)
 
 
+def delivered_days(raw: DataFrame) -> DataFrame:
+    """The `count` of raw rows for each spelling of a `trading_date`, which is parsed only once."""
+    spellings = raw.groupBy("tradingdate").count()
+    return spellings.select(as_date("tradingdate").alias("trading_date"), "count")
+
+
 def key_rules(market: Market = NZ) -> Rules:
     """The rules on which half-hour and node a row is about."""
     period = F.col("trading_period")

@@ -1,9 +1,9 @@
 """Prices that pass every rule and still look like faults.
 
-A real spike lifts a whole island, while a fault hits one node. Each price is therefore measured
-against the median of its peers in the same half-hour, and each node's usual distance from that
-median is learned for every part of the day. Medians and quartiles keep the faults themselves from
-distorting either.
+A real spike lifts a whole island and congestion a whole region, while a fault hits one node. Each
+price is therefore measured against the median of its peers in the same half-hour, and each node's
+usual distance from that median is learned for every part of the day. Medians and quartiles keep
+the faults themselves from distorting either.
 
 There are two passes over the curves. The first takes a month of a panel of nodes at a time, and a
 market has as many panels as it needs to keep each near `PANEL_CURVES`. The second takes one node
@@ -28,9 +28,11 @@ ship_with_tasks(__name__)
 MIN_PEERS = 3
 PARTS_OF_DAY = 12
 PANEL_CURVES = 16384
+# A region goes into panels in pieces of about this many nodes, so that neighbours stay together.
+NEIGHBOURS = 48
 # What a price is compared with, from best to worst, and the least spread credited to a node then,
-# on the compressed scale. The last is wide, since a node's own day cannot tell a spike from a fault.
-YARDSTICKS = {"island": 0.04, "market": 0.15, "own_day": 0.6}
+# on the compressed scale. The farther the peers, the more of a real event they miss.
+YARDSTICKS = {"region": 0.04, "island": 0.1, "market": 0.15, "own_day": 0.6}
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
@@ -51,15 +53,18 @@ def suspect_prices(
 
     The score is the distance from the expected price in the node's own usual spreads. Reasons are
     'far_above' and 'far_below' for a score beyond `threshold`, and 'flat_day' for a day that is
-    filled with one value, as placeholders fill it. `compared_with` names the yardstick: the node's
-    'island', else the whole 'market', else its 'own_day' when too few nodes were priced.
+    filled with one value, as placeholders fill it. `compared_with` names the first of `YARDSTICKS`
+    that had enough priced nodes.
     """
     days = checkpointed(curves.select("*", month_start("trading_date")))
     months = days.groupBy("month").agg(F.ceil(F.count("*") / panel_curves).alias("panels"))
+    regions = grid.groupBy("region").agg(F.ceil(F.count("*") / NEIGHBOURS).alias("pieces"))
+    places = grid.join(regions, "region", "left").select("poc", "island", "region", "pieces")
+    piece = F.coalesce(F.pmod(F.xxhash64("poc"), "pieces"), F.xxhash64("poc"))
     return (
-        days.join(grid.select("poc", "island"), "poc", "left")
+        days.join(places, "poc", "left")
         .join(months, "month")
-        .withColumn("panel", F.pmod(F.xxhash64("poc"), "panels"))
+        .withColumn("panel", F.pmod(F.xxhash64("region", piece), "panels"))
         .groupBy("month", "panel")
         .applyInArrow(_measure_panel, _MEASURED_COLUMNS)
         .groupBy("poc")
@@ -77,9 +82,10 @@ def _column_medians(matrix: np.ndarray, at_least: int) -> np.ndarray:
 def _peer_medians(prices: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """For each curve, the median curve of its group. A negative group means none."""
     medians = np.full_like(prices, np.nan)
-    for group in np.unique(groups[groups >= 0]):
-        peers = groups == group
-        medians[peers] = _column_medians(prices[peers], MIN_PEERS)
+    by_group = np.argsort(groups)
+    for peers in np.split(by_group, np.flatnonzero(np.diff(groups[by_group])) + 1):
+        if len(peers) >= MIN_PEERS and groups[peers[0]] >= 0:
+            medians[peers] = _column_medians(prices[peers], MIN_PEERS)
     return medians
 
 
@@ -91,10 +97,15 @@ def _numbered(column: pa.ChunkedArray) -> np.ndarray:
 def _measure_panel(panel: pa.Table) -> pa.Table:
     """Give every price the best yardstick there is for it, and that yardstick's `kind`."""
     prices = to_matrix(panel[CURVE])
-    day, island = _numbered(panel["trading_date"]), _numbered(panel["island"])
+    day = _numbered(panel["trading_date"])
+    region, island = (
+        _peer_medians(prices, _numbered(panel[place]) * (day.max() + 1) + day)
+        for place in ("region", "island")
+    )
+    # The register may put a node in the wrong region, so keeping with its island clears it too.
+    region = np.where(abs(prices - island) < abs(prices - region), island, region)
     own_day = np.broadcast_to(_column_medians(prices.T, 1)[:, None], prices.shape)
-    on_island = _peer_medians(prices, island * (day.max() + 1) + day)
-    yardsticks = np.stack([on_island, _peer_medians(prices, day), own_day])
+    yardsticks = np.stack([region, island, _peer_medians(prices, day), own_day])
     kind = np.argmax(~np.isnan(yardsticks), axis=0).astype(np.int8)
     return (
         panel.select([*NODE_DAY, CURVE])

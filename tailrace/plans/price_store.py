@@ -10,7 +10,7 @@ from tailrace.cleaning.revisions import effective_updates
 from tailrace.market import NZ, Market
 from tailrace.session import concurrently
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.dated_table import DatedTable, Volume, rows_per_day
+from tailrace.sources.dated_table import DatedTable, Volume, rows_per_day, volume_of
 from tailrace.sources.warehouse import Warehouse
 
 
@@ -45,7 +45,7 @@ class PriceStore:
         The later load wins. Within one load the usual tie-break applies to stored rows too, so the
         table ends up equal to `clean_prices` of everything even if a load straddles two batches.
         """
-        self._upsert(prices.valid_prices(raw, self.market), rows_per_day(prices.typed_prices(raw)))
+        self._upsert(prices.valid_prices(raw, self.market), volume_of(prices.delivered_days(raw)))
 
     def merge_updates(self, batch: str, raw: DataFrame) -> DataFrame:
         """Apply a batch of corrections, in which only a strictly later load replaces a price.
@@ -58,7 +58,7 @@ class PriceStore:
 
     def _apply_updates(self, batch: str, raw: DataFrame) -> DataFrame:
         self.clean.recover()
-        stored = self.clean.read_days(rows_per_day(prices.typed_prices(raw)))
+        stored = self.clean.read_days(volume_of(prices.delivered_days(raw)))
         valid = prices.valid_prices(raw, self.market)
         log = BatchTable(self.warehouse, tables.PRICE_CHANGES)
         log.add(batch, effective_updates(valid, stored, self.market))

@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import DataFrame
 
-from tailrace.sources.deliveries import ANY_FILE_AGE
+from tailrace.sources.deliveries import file_stream
 from tailrace.sources.filesystem import Location
 from tailrace.sources.warehouse import PartitionedTable, TableSpec, Warehouse, sql_text
 
@@ -49,10 +49,7 @@ class BatchTable(PartitionedTable):
         for batch in begun - set(self.batches()):
             if self._folder(batch).find("*.parquet"):
                 raise RuntimeError(f"Batch {batch} of {self.full_name} must be loaded again first")
-        reader = self.spark.readStream.schema(self.schema).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE
-        )
-        return reader.parquet(str(self.location))
+        return file_stream(self.spark, self.spec.columns, max_files).parquet(str(self.location))
 
     def _register_partitions(self) -> None:
         if batches := self.batches():

@@ -23,13 +23,18 @@ YEAR, MONTH, DAY = 4, 7, 10
 PARTITION_LIMITS = {YEAR: 16 * 2**20, MONTH: 64 * 2**30}
 
 _BYTES_PER_ROW = 6
-_BYTES_PER_FILE = 64 * 2**20
+_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 16 * 2**20, 128 * 2**20
+
+
+def volume_of(counts: DataFrame) -> Volume:
+    """Collect `count` by `trading_date`. The calendar bounds this, however many rows were counted."""
+    days = counts.groupBy("trading_date").agg(F.sum("count").alias("count")).dropna()
+    return dict(days.selectExpr("string(trading_date)", "count").collect())
 
 
 def rows_per_day(rows: DataFrame) -> Volume:
-    """Count rows by `trading_date`. The calendar bounds the result, however many rows there are."""
-    days = rows.groupBy("trading_date").count().selectExpr("string(trading_date)", "count")
-    return {day: count for day, count in days.collect() if day is not None}
+    """The volume of some rows."""
+    return volume_of(rows.withColumn("count", F.lit(1)))
 
 
 def _one_of(column: str, values: Iterable[str]) -> str:
@@ -177,11 +182,15 @@ class DatedTable(PartitionedTable):
         is_stray = F.expr(_one_of(span, map(sql_text, unread)))
         return rows.withColumn("span", F.when(is_stray, stray).otherwise(F.expr(span)))
 
+    def _writers(self, size: int) -> int:
+        """Enough tasks to keep the cores evenly busy, and beyond that, few enough for large files."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return max(cores, min(size // _SMALL_TASK_BYTES, 6 * cores), size // _LARGE_TASK_BYTES)
+
     def _overwrite(self, rows: DataFrame, width: int, size: int) -> None:
         # Ranges of equal size put small partitions into one task and cut large ones by key.
-        tasks = max(self.spark.sparkContext.defaultParallelism, size // _BYTES_PER_FILE)
         order = ["span", *self.spec.key]
-        rows = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+        rows = rows.repartitionByRange(self._writers(size), *order).sortWithinPartitions(*order)
         if self._expand:
             rows = self._expand(rows).sortWithinPartitions(*order)
         keeps_layout = {len(span) for span in self._stored_spans()} == {width}

@@ -5,8 +5,9 @@ from functools import reduce
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tailrace.functions.headers import safe_names
 from tailrace.sources.filesystem import literal_path
@@ -36,8 +37,16 @@ _PRICE_FIELDS = text_columns(safe_names(PRICE_HEADER))
 RAW_PRICE_COLUMNS = f"{_PRICE_FIELDS}, {LINEAGE_COLUMNS}"
 
 _CSV = {"header": True, "escape": '"', "recursiveFileLookup": True}
-# By default a file stream ignores files a week older than its newest, such as a late copy.
-ANY_FILE_AGE = "36500d"
+
+
+def file_stream(spark: SparkSession, columns: str, max_files: int) -> DataStreamReader:
+    """A reader of unseen files at any depth and of any age, at most `max_files` to a batch.
+
+    By default a file stream would ignore files a week older than its newest, such as a late copy.
+    """
+    return spark.readStream.schema(columns).options(
+        recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d"
+    )
 
 
 def _landed_path(zone: LandingZone) -> Column:
@@ -67,9 +76,7 @@ def read_price_files(
 
 def stream_price_files(zone: LandingZone, max_files: int) -> DataFrame:
     """The rows of `read_price_files` as a stream, at most `max_files` files to a batch."""
-    reader = zone.spark.readStream.schema(_PRICE_FIELDS).options(
-        **_CSV, maxFilesPerTrigger=max_files, maxFileAge=ANY_FILE_AGE
-    )
+    reader = file_stream(zone.spark, _PRICE_FIELDS, max_files).options(**_CSV)
     return _traced(reader.csv(str(zone.root / PRICE_FOLDER)), zone)
 
 

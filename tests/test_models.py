@@ -130,22 +130,25 @@ def test_equal_shapes_make_one_cluster(spark):
 
 
 @pytest.mark.parametrize("panel_curves", [150, 10_000])
-def test_faults_are_flagged_but_a_spike_of_the_whole_market_is_not(spark, panel_curves):
+def test_faults_are_flagged_but_spikes_and_congestion_are_not(spark, panel_curves):
     nodes = [f"BBB{number:04}" for number in range(30)]
     prices = noisy_market(10, nodes, 0.02)
     for node in nodes:
         prices[day(2), 36, node] *= 30
-    prices |= {(day(3), 10, nodes[0]): 9999, (day(4), 20, nodes[29]): -9999}
+    for node in nodes[:5]:
+        prices[day(6), 16, node] *= 4
+    prices |= {(day(3), 10, nodes[0]): 125, (day(3), 10, nodes[20]): 9999}
+    prices |= {(day(4), 20, nodes[29]): -9999, (day(400), 1, NORTH): 70}
     prices |= {(day(5), period, nodes[2]): 88 for period in PERIODS}
-    prices[day(400), 1, NORTH] = 70
-    grid = grid_table(spark, [(node, "NI", None) for node in nodes[:25]])
+    places = [(node, "NI", f"R{n // 5}" if n < 20 else None) for n, node in enumerate(nodes[:25])]
 
     curves = curve_table(spark, as_rows(prices))
-    suspects = suspect_prices(curves, grid, panel_curves=panel_curves)
+    suspects = suspect_prices(curves, grid_table(spark, places), panel_curves=panel_curves)
     assert Counter(values(suspects, "trading_date", "poc", "reason", "compared_with")) == {
-        (day(3), nodes[0], "far_above", "island"): 1,
+        (day(3), nodes[0], "far_above", "region"): 1,
+        (day(3), nodes[20], "far_above", "island"): 1,
         (day(4), nodes[29], "far_below", "market"): 1,
-        (day(5), nodes[2], "flat_day", "island"): 48,
+        (day(5), nodes[2], "flat_day", "region"): 48,
     }
 
 
