@@ -78,7 +78,7 @@ def monthly_benchmark_prices(daily: DataFrame, market: Market = NZ) -> DataFrame
 
 
 def annual_summary(daily: DataFrame) -> DataFrame:
-    """Each node's yearly mean of daily means, spikes and dearest month; rank 1 is its record year."""
+    """Each node's yearly mean of daily means, spikes and dearest month; rank 1 is its record."""
     months = daily.groupBy("poc", month_start("trading_date")).agg(
         F.count("*").alias("days"),
         F.sum("avg_price").alias("total"),

@@ -11,7 +11,7 @@ from tailrace.operators.ranking import first_per_key
 
 
 def rolling_volatility(daily: DataFrame, days: int = 30) -> DataFrame:
-    """Mean and sample deviation of daily means over the `days` calendar dates ending on each date."""
+    """Mean and sample deviation of daily means over the `days` calendar dates up to each date."""
     trailing = Window.partitionBy("poc").orderBy("day_number").rangeBetween(1 - days, 0)
     return daily.withColumn("day_number", F.unix_date("trading_date")).select(
         "poc",

@@ -90,7 +90,11 @@ def _parser() -> argparse.ArgumentParser:
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
         "data_dir": {"help": "folder with the extracts"},
         "--location": {"help": "folder of the tables, if not the catalog's default"},
-        "--since": {"type": date.fromisoformat, "default": RECENT_SINCE, "help": "first recent day"},
+        "--since": {
+            "type": date.fromisoformat,
+            "default": RECENT_SINCE,
+            "help": "first trading date of the hourly profile and the node premiums",
+        },
         "--reload-rewritten": {"action": "store_true", "help": "load files again if they change"},
         "--output": {"help": "write the whole result to this new folder instead of showing it"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
@@ -116,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if the quality gate fails or an input file is missing."""
+    """Run one command. The exit status is 1 if the gate fails or an input file is missing."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

@@ -63,7 +63,7 @@ def non_blank_lines(text: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The fields of a line, however many. Enclosing double quotes protect commas and are removed."""
+    """The fields of a line. Enclosing double quotes protect commas and are removed."""
 
     def unquoted(field: Column) -> Column:
         quoted = r'(?s)^"(.*)"\z'

@@ -1,4 +1,4 @@
-"""One straight line per node. Each is a grouped aggregate, so any number of them fit in one pass."""
+"""One straight line per node. Each is a grouped aggregate, so all are fitted in one pass."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ def loss_factors(curves: DataFrame, market: Market = NZ) -> DataFrame:
 def storage_response(
     monthly: DataFrame, national: DataFrame, min_months: int = 3, market: Market = NZ
 ) -> DataFrame:
-    """Fit the log of each node's monthly price to storage, and predict it for low and high lakes."""
+    """Fit the log of each node's monthly price to storage, and predict for low and high lakes."""
     storage, log_price = "storage_pct_of_mean", F.ln("avg_price")
     lines = (
         monthly.where(F.col("avg_price") > 0)

@@ -37,7 +37,8 @@ def join_as_of(
 
     `right` must be unique per `by` and date. Each of its rows is repeated for the dates on which
     it is the latest, which makes this an equi-join: the right side grows to one row per calendar
-    day at most, and the left side is never sorted by time or grouped.
+    day at most, and the left side is never sorted by time or grouped. The same bound keeps the
+    window over `right` small, also without `by`.
     """
     right = checkpointed(right)
     final_day = right.agg(F.max(right_day)).first()[0]

@@ -82,7 +82,7 @@ def _compare_tiles(cells: pa.Table) -> pa.Table:
 
 
 def _sums(own: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """One row for each of `_SUMS` and one column for each of `others`. NaN marks a missing value."""
+    """A row for each of `_SUMS` and a column for each of `others`. NaN marks a missing value."""
     known = ~np.isnan(own)
     shared = ~np.isnan(others[:, known])
     count = shared.sum(axis=1)

@@ -41,7 +41,9 @@ def consecutive_runs(
     return _join_touching(pieces, keys, combine, step)
 
 
-def _join_touching(spans: DataFrame, keys: Sequence[str], combine: Measures, step: int) -> DataFrame:
+def _join_touching(
+    spans: DataFrame, keys: Sequence[str], combine: Measures, step: int
+) -> DataFrame:
     in_order = Window.partitionBy(*keys).orderBy("run_first")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -29,7 +29,7 @@ def refresh_grid_points(zone: LandingZone, warehouse: Warehouse) -> DataFrame:
 
 
 def refresh_lake_storage(zone: LandingZone, warehouse: Warehouse) -> DataFrame:
-    """Replace the raw and the clean storage table. If readings or index lack, neither is touched."""
+    """Replace the raw and the clean storage table. If a file is missing, neither is touched."""
     readings = deliveries.read_file_set(zone, deliveries.STORAGE_FILES)
     index = deliveries.read_file_set(zone, deliveries.LAKE_INDEX_FILES)
     stored = warehouse.replace(tables.RAW_STORAGE, readings, "Lake readings as delivered")

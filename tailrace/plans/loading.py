@@ -33,10 +33,11 @@ class LoadReport(NamedTuple):
 
 
 class RawLoad:
-    """The bookkeeping around one load: its time, and the raw table's size before it."""
+    """The bookkeeping around one load: its time, and what the raw table held before it."""
 
     def __init__(self, warehouse: Warehouse):
         self.table = BatchTable(warehouse, tables.RAW_PRICES)
+        self._batches_before = set(self.table.batches())
         state = self.table.read().agg(F.count("*"), F.unix_micros(F.max("_ingested_at")))
         self._rows_before, latest = state.first()
         # The later load wins, so a clock that lags an earlier writer's must not date this one.
@@ -48,9 +49,11 @@ class RawLoad:
         return F.timestamp_micros(F.lit(self._micros))
 
     def report(self) -> LoadReport:
-        """Count the table again and log the difference."""
-        report = LoadReport(self._rows_before, self.table.read().count())
-        log.info("Loaded %d raw price rows; %d in all", report.rows_added, report.rows_after)
+        """Count and log what was added."""
+        added = set(self.table.batches()) - self._batches_before
+        rows_added = self.table.read(*added).count() if added else 0
+        report = LoadReport(self._rows_before, self._rows_before + rows_added)
+        log.info("Raw price rows: %d before the load, %d after", *report)
         return report
 
 
@@ -106,6 +109,7 @@ class FileLoads:
 
     def _rows(self, plan: DataFrame) -> DataFrame:
         named = [path for (path,) in plan.select("path").take(MAX_NAMED_FILES + 1)]
-        rows = read_price_files(self._zone, named if len(named) <= MAX_NAMED_FILES else [PRICE_FOLDER])
+        paths = named if len(named) <= MAX_NAMED_FILES else [PRICE_FOLDER]
+        rows = read_price_files(self._zone, paths)
         lineage = plan.select("path", "ingested_at").toDF("_source_file", "_ingested_at")
         return rows.drop("_ingested_at").join(lineage, "_source_file")

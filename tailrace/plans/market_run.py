@@ -73,7 +73,7 @@ def run_market(
 
 
 def run_prices(zone: LandingZone, store: PriceStore) -> DataFrame:
-    """The short run for when only price files have landed. Returns the new monthly benchmark table."""
+    """The short run for when only price files have landed. Returns the new monthly table."""
     ingest_price_files(zone, store.warehouse)
     clean_new_prices(store)
     return publish_benchmark_prices(store)

@@ -30,7 +30,7 @@ def has_odd_period_count(market: Market = NZ) -> Column:
 
 
 def period_count_audit(prices: DataFrame, market: Market = NZ) -> DataFrame:
-    """The days that the gate objects to. It cannot see a wholly missing day: `calendar_audit` can."""
+    """The days that the gate objects to. Only `calendar_audit` sees a wholly missing day."""
     return periods_per_day(prices, market).where(has_odd_period_count(market)).drop("poc")
 
 
@@ -157,7 +157,9 @@ def node_coverage(prices: DataFrame, grid: DataFrame, market: Market = NZ) -> Da
     )
     listed = grid.select("poc", "region", F.lit(True).alias("listed"))
     status = (
-        F.when(F.isnull("listed"), "prices_only").when(F.isnull("days"), "grid_only").otherwise("both")
+        F.when(F.isnull("listed"), "prices_only")
+        .when(F.isnull("days"), "grid_only")
+        .otherwise("both")
     )
     return (
         spans.join(listed, "poc", "full")

@@ -8,7 +8,7 @@ from tailrace.sources.deliveries import PRICE_HEADER
 
 
 def header_names(files: DataFrame) -> DataFrame:
-    """Each header field of each CSV file with its table-safe name, and whether that name collides."""
+    """Each header field of each CSV file with its table-safe name, and whether that collides."""
     line = headers.first_line(headers.without_byte_order_mark("content"))
     fields = (
         files.where(F.col("path").endswith(".csv") & (F.col("content") != ""))
@@ -21,7 +21,7 @@ def header_names(files: DataFrame) -> DataFrame:
 
 
 def price_header_audit(files: DataFrame) -> DataFrame:
-    """Classify each price file's header. Fields load by position, so a reordered file loads wrongly."""
+    """Classify each price file's header. Fields load by position, whatever it says."""
     text = headers.without_byte_order_mark("content")
     header = headers.ascii_lower(headers.first_line(text, skip_blank=True))
     parsed = files.select(

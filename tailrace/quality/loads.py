@@ -37,8 +37,8 @@ def load_deltas(raw: DataFrame) -> DataFrame:
         F.count_distinct("_source_file").alias("files"), F.count("*").alias("rows_added")
     )
     week = F.floor(F.unix_seconds("ingested_at") / (7 * 86400))
-    added = F.col("rows_added")
-    running = with_total_before(checkpointed(loads), "rows_before", added, F.col("ingested_at"), week)
+    added, in_time = F.col("rows_added"), F.col("ingested_at")
+    running = with_total_before(checkpointed(loads), "rows_before", added, in_time, week)
     after = (F.col("rows_before") + added).alias("rows_after")
     return running.select("ingested_at", "files", "rows_before", added, after)
 

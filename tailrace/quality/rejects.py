@@ -20,10 +20,11 @@ def quarantine_summary(rejects: DataFrame) -> DataFrame:
 
 def rule_failure_counts(raw: DataFrame, rejects: DataFrame, rule_names: list[str]) -> DataFrame:
     """The rows and nodes that broke each rule, and their share of `raw`; 0 for unbroken rules."""
+    counts = [F.count("*").alias("failed_rows"), F.count_distinct("poc").alias("nodes")]
     failures = (
         rejects.withColumn("rule_name", F.explode("failed_rules"))
         .groupBy("rule_name")
-        .agg(F.count("*").alias("failed_rows"), F.count_distinct("poc").alias("nodes"), *_date_span())
+        .agg(*counts, *_date_span())
     )
     rules = raw.agg(F.count("*").alias("raw_rows")).withColumn(
         "rule_name", F.explode(F.lit(rule_names))
@@ -55,7 +56,7 @@ def placeholder_runs(rejects: DataFrame) -> DataFrame:
 
 
 def unrecovered_rejects(rejects: DataFrame, prices: DataFrame, market: Market = NZ) -> DataFrame:
-    """The sound keys that were rejected for their price and have no valid one: what to ask for again.
+    """What to ask for again: sound keys that were rejected for their price and have no valid one.
 
     `prices` may be valid or clean rows. They are joined as one bit mask per node-day.
     """
@@ -73,6 +74,7 @@ def unrecovered_rejects(rejects: DataFrame, prices: DataFrame, market: Market =
         )
     )
     period = F.col("trading_period")
-    priced = prices.groupBy(*NODE_DAY).agg(collect_members(period, market.max_period).alias("priced"))
+    periods = collect_members(period, market.max_period)
+    priced = prices.groupBy(*NODE_DAY).agg(periods.alias("priced"))
     unpriced = wanted.join(priced, NODE_DAY, "left").where(~has_member(F.col("priced"), period))
     return unpriced.select(*wanted.columns)

@@ -1,6 +1,7 @@
 """The report that closes a run, and the gate that decides from it whether the run failed."""
 
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -9,42 +10,31 @@ from pyspark.sql import functions as F
 from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY, judged_prices
 from tailrace.functions.bitsets import count_members
 from tailrace.market import NZ, Market
-from tailrace.quality.completeness import has_odd_period_count, periods_per_day
-
-REPORT_COLUMNS = (
-    "bronze_rows",
-    "silver_rows",
-    "quarantined_rows",
-    "first_day",
-    "last_day",
-    "nodes",
-    "days_with_odd_period_counts",
-)
-
+from tailrace.quality.completeness import has_odd_period_count, period_count_audit
 
-def _total(name: str) -> Column:
-    return F.zeroifnull(F.sum(name))
+_ODD_DAYS = "days_with_odd_period_counts"
 
 
-def _clean_layer(market: Market) -> list[Column]:
-    """Aggregates over `periods_per_day`: its size, span, nodes and the benchmark's odd days."""
-    return [
-        _total("periods").alias("silver_rows"),
-        F.min("trading_date").alias("first_day"),
-        F.max("trading_date").alias("last_day"),
-        F.count_distinct("poc").alias("nodes"),
-        F.count_if(has_odd_period_count(market)).alias("days_with_odd_period_counts"),
-    ]
+def _total(name: str) -> Column:
+    return F.zeroifnull(F.sum(name)).alias(name)
 
 
 def run_report(
     raw: DataFrame, prices: DataFrame, quarantine: DataFrame, market: Market = NZ
 ) -> DataFrame:
     """One row on the stored raw, clean and quarantine tables."""
-    layers = periods_per_day(prices, market).agg(*_clean_layer(market))
-    for name, rows in (("bronze_rows", raw), ("quarantined_rows", quarantine)):
-        layers = layers.unionByName(rows.agg(F.count("*").alias(name)), allowMissingColumns=True)
-    return layers.agg(*[F.max(name).alias(name) for name in REPORT_COLUMNS])
+    nodes = prices.groupBy("poc").agg(
+        F.count("*").alias("silver_rows"),
+        F.min("trading_date").alias("first_day"),
+        F.max("trading_date").alias("last_day"),
+    )
+    counted = {
+        "bronze_rows": raw,
+        "quarantined_rows": quarantine,
+        _ODD_DAYS: period_count_audit(prices, market),
+    }
+    counts = [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]
+    return _report(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts, nodes))
 
 
 def dry_run_report(raw: DataFrame, market: Market = NZ) -> DataFrame:
@@ -56,8 +46,23 @@ def dry_run_report(raw: DataFrame, market: Market = NZ) -> DataFrame:
         F.count_if(~F.col("is_valid")).alias("quarantined_rows"),
         count_members(F.col("trading_period"), market.max_period).alias("periods"),
     )
-    layers = [_total(name).alias(name) for name in ("bronze_rows", "quarantined_rows")]
-    return counts.agg(*layers, *_clean_layer(market)).select(*REPORT_COLUMNS)
+    parts = {
+        "silver_rows": F.col("periods"),
+        "first_day": F.col("trading_date"),
+        "last_day": F.col("trading_date"),
+        _ODD_DAYS: has_odd_period_count(market).cast("int"),
+    }
+    return _report(counts.withColumns(parts))
+
+
+def _report(parts: DataFrame) -> DataFrame:
+    return parts.agg(
+        *map(_total, ("bronze_rows", "silver_rows", "quarantined_rows")),
+        F.min("first_day").alias("first_day"),
+        F.max("last_day").alias("last_day"),
+        F.count_distinct("poc").alias("nodes"),
+        _total(_ODD_DAYS),
+    )
 
 
 class Check(NamedTuple):
@@ -78,7 +83,7 @@ class CheckResult(NamedTuple):
 
 GATE = (
     Check("silver_not_empty", "silver_rows", lambda rows: rows > 0),
-    Check("no_odd_period_days", "days_with_odd_period_counts", lambda days: days == 0),
+    Check("no_odd_period_days", _ODD_DAYS, lambda days: days == 0),
 )
 
 
@@ -86,7 +91,7 @@ class QualityGateError(RuntimeError):
     """A run's tables were published but did not pass the gate."""
 
     def __init__(self, report: Row, results: Sequence[CheckResult]):
-        broken = [f"{check.name} (observed {check.observed})" for check in results if not check.passed]
+        broken = [f"{name} (observed {seen})" for name, seen, passed in results if not passed]
         super().__init__(f"Quality gate failed: {', '.join(broken)}")
         self.report = report
         self.results = list(results)

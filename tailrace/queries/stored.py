@@ -62,9 +62,8 @@ def analytics_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, control total and description of the six analytical tables after a rebuild."""
     warehouse = scratch_warehouse(spark)
     store = PriceStore(warehouse)
-    register, readings, index = (
-        read_extract(spark, data_dir, feed) for feed in ("supply_points", "lake_readings", "lake_index")
-    )
+    feeds = ("supply_points", "lake_readings", "lake_index")
+    register, readings, index = (read_extract(spark, data_dir, feed) for feed in feeds)
     concurrently(
         spark,
         lambda: store.upsert_valid(raw_prices(spark, data_dir)),

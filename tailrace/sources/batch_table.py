@@ -19,9 +19,9 @@ class BatchTable(PartitionedTable):
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
         super().__init__(warehouse, spec, "batch STRING")
 
-    def read(self, batch: str | None = None) -> DataFrame:
-        """All rows, or those of one batch."""
-        return self._scan("true" if batch is None else f"batch = {sql_text(batch)}")
+    def read(self, *batches: str) -> DataFrame:
+        """All rows, or only those of the named batches."""
+        return self._scan(f"batch IN ({', '.join(map(sql_text, batches))})" if batches else "true")
 
     def batches(self) -> list[str]:
         """The names of the batches that were stored to the end."""
@@ -33,7 +33,7 @@ class BatchTable(PartitionedTable):
         return (self._folder(batch) / self._COMPLETE).exists()
 
     def add(self, batch: str, rows: DataFrame) -> None:
-        """Store a batch, unless one of that name is there. An unfinished attempt is written anew."""
+        """Store a batch, unless one of that name is there. An unfinished one is written anew."""
         folder = self._folder(batch)
         if not self.holds(batch):
             rows.to(self.schema).write.parquet(str(folder), mode="overwrite")
@@ -61,5 +61,5 @@ class BatchTable(PartitionedTable):
 
     def _folder(self, batch: str) -> Location:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
-            raise ValueError(f"Batch name {batch!r} may only hold letters, digits, '_', '.' and '-'")
+            raise ValueError(f"Batch name {batch!r} may only hold letters, digits and '_.-'")
         return self.location / f"batch={batch}"

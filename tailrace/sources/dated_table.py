@@ -2,7 +2,7 @@
 
 import uuid
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ _SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 16 * 2**20, 128 * 2**20
 
 
 def volume_of(counts: DataFrame) -> Volume:
-    """Collect `count` by `trading_date`. The calendar bounds this, however many rows were counted."""
+    """Collect `count` by `trading_date`. The calendar bounds this, however large the counts."""
     days = counts.groupBy("trading_date").agg(F.sum("count").alias("count")).dropna()
     return dict(days.selectExpr("string(trading_date)", "count").collect())
 
@@ -37,10 +37,19 @@ def rows_per_day(rows: DataFrame) -> Volume:
     return volume_of(rows.withColumn("count", F.lit(1)))
 
 
+def on_days(days: Iterable[str]) -> str:
+    """A SQL condition for the rows of some trading dates."""
+    return _one_of("trading_date", (f"DATE {sql_text(day)}" for day in days))
+
+
 def _one_of(column: str, values: Iterable[str]) -> str:
     return f"{column} IN ({', '.join(sorted(values)) or 'NULL'})"
 
 
+def _width_of(spans: set[str]) -> int:
+    return max(map(len, spans), default=YEAR)
+
+
 class DatedTable(PartitionedTable):
     """A table that is partitioned by `trading_date`, and clustered by its key within partitions.
 
@@ -78,15 +87,14 @@ class DatedTable(PartitionedTable):
         """All rows, or those from a trading date on, without opening earlier partitions."""
         if since is None:
             return self._scan("true")
-        first_span = sql_text(since.isoformat()[: self._width()])
+        first_span = sql_text(since.isoformat()[: _width_of(self._stored_spans())])
         return self._scan(f"span >= {first_span} AND trading_date >= DATE '{since}'")
 
-    def read_days(self, days: Iterable[str]) -> DataFrame:
+    def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of some trading dates, without opening other partitions."""
-        width = self._width()
+        width = _width_of(self._stored_spans())
         spans = _one_of("span", {sql_text(day[:width]) for day in days})
-        dates = _one_of("trading_date", (f"DATE {sql_text(day)}" for day in days))
-        return self._scan(f"{spans} AND {dates}")
+        return self._scan(f"{spans} AND {on_days(days)}")
 
     def upsert(self, rows: DataFrame, volume: Volume | None = None) -> None:
         """Insert rows that are unique by key, in place of any stored ones with the same key.
@@ -114,14 +122,13 @@ class DatedTable(PartitionedTable):
         self.recover()
         if not volume:
             return
-        width = self._width_for(volume)
-        stored_spans = self._stored_spans()
-        if width == self._width():
-            stored_spans &= {day[:width] for day in volume}
-
-        rows = combine(self._read_spans(stored_spans))
-        rows = self._with_span(rows, width, {day[:width] for day in volume})
-        if not stored_spans:
+        stored = self._stored_spans()
+        width = self._width_for(volume, _width_of(stored))
+        announced = {day[:width] for day in volume}
+        untouched = stored - announced if width == _width_of(stored) else set()
+
+        rows = self._with_span(combine(self._read_spans(stored - untouched)), width, untouched)
+        if stored == untouched:
             self._overwrite(rows, width, sum(volume.values()) * _BYTES_PER_ROW)
             return
         staged = self._staging / f"{width}-{uuid.uuid4().hex}"
@@ -152,20 +159,18 @@ class DatedTable(PartitionedTable):
         """Writers go by the files, since a failed write may have left the catalog behind."""
         return {name.removeprefix("span=") for name in self.location.find("span=*")}
 
-    def _width(self) -> int:
-        return max(map(len, self._stored_spans()), default=YEAR)
-
-    def _width_for(self, volume: Volume) -> int:
+    def _width_for(self, volume: Volume, present: int) -> int:
         """The present partitioning, or the first finer one that has room for the new rows."""
-        present = self._width()
-        for width in (width for width in (YEAR, MONTH) if width >= present):
-            added = Counter()
-            for day, rows in volume.items():
-                added[day[:width]] += rows * _BYTES_PER_ROW
-            sizes = (size + self._folder(span).size() for span, size in added.items())
-            if all(size <= self._limits[width] for size in sizes):
-                return width
-        return DAY
+        coarse = (width for width in (YEAR, MONTH) if width >= present)
+        return next((width for width in coarse if self._has_room(volume, width)), DAY)
+
+    def _has_room(self, volume: Volume, width: int) -> bool:
+        added, limit = Counter(), self._limits[width]
+        for day, rows in volume.items():
+            added[day[:width]] += rows * _BYTES_PER_ROW
+        if self.location.size() + max(added.values()) <= limit:
+            return True
+        return all(self._folder(span).size() + size <= limit for span, size in added.items())
 
     def _read_spans(self, spans: set[str]) -> DataFrame:
         if not spans:
@@ -174,16 +179,15 @@ class DatedTable(PartitionedTable):
         folders = [f"{table}/span={span}" for span in spans]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _with_span(self, rows: DataFrame, width: int, announced: set[str]) -> DataFrame:
+    def _with_span(self, rows: DataFrame, width: int, unread: set[str]) -> DataFrame:
         """A row for a partition that was not read would overwrite it, so it fails the write."""
         span = f"left(string(trading_date), {width})"
-        unread = {name for name in self._stored_spans() - announced if len(name) == width}
         stray = F.raise_error(f"A row for {self.full_name} lies outside the dates given with it")
         is_stray = F.expr(_one_of(span, map(sql_text, unread)))
         return rows.withColumn("span", F.when(is_stray, stray).otherwise(F.expr(span)))
 
     def _writers(self, size: int) -> int:
-        """Enough tasks to keep the cores evenly busy, and beyond that, few enough for large files."""
+        """Enough tasks to keep the cores evenly busy; beyond that, few enough for large files."""
         cores = self.spark.sparkContext.defaultParallelism
         return max(cores, min(size // _SMALL_TASK_BYTES, 6 * cores), size // _LARGE_TASK_BYTES)
 

@@ -51,7 +51,9 @@ def _open_folders(
         entries = batch.to_pylist()
         yield pa.RecordBatch.from_pylist([row for row in entries if not row["is_folder"]], _ENTRY)
         for folder in (row["path"] for row in entries if row["is_folder"]):
-            selector = fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive)
+            selector = fs.FileSelector(
+                f"{base}/{folder}", allow_not_found=True, recursive=recursive
+            )
             found = [_entry(info, base) for info in file_system.get_file_info(selector)]
             yield pa.RecordBatch.from_pylist(found, _ENTRY)
 

@@ -85,7 +85,7 @@ class Warehouse:
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse in shared scratch space, for trying a job without touching real tables."""
+    """A new, empty warehouse in shared scratch space, to try a job away from real tables."""
     return Warehouse(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
 
 

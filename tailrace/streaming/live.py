@@ -21,4 +21,5 @@ LIVE_JOBS = (
 def update_live_tables(warehouse: Warehouse, market: Market = NZ) -> None:
     """Give each live job the raw rows that it has not seen. Each keeps its own progress."""
     raw = BatchTable(warehouse, tables.RAW_PRICES)
-    concurrently(warehouse.spark, *[partial(job, warehouse, raw.stream(), market) for job in LIVE_JOBS])
+    steps = [partial(job, warehouse, raw.stream(), market) for job in LIVE_JOBS]
+    concurrently(warehouse.spark, *steps)

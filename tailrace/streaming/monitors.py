@@ -16,6 +16,7 @@ from tailrace.operators.ranking import first_per_key
 from tailrace.operators.rules import meets, meets_all
 from tailrace.session import checkpointed
 from tailrace.sources.batch_table import BatchTable
+from tailrace.sources.dated_table import on_days, rows_per_day
 from tailrace.sources.warehouse import TableSpec, Warehouse
 from tailrace.streaming.drain import drain
 
@@ -26,13 +27,14 @@ def raise_spike_alerts(
     """Append an alert for each node and period that spikes for the first time; return all alerts.
 
     The alert table is the memory of what was raised, so it holds across restarts and for any age
-    of price. A revision to a lower price withdraws nothing.
+    of price; only the dates in a batch are looked up. A lower revision withdraws nothing.
     """
     alerts = BatchTable(warehouse, tables.SPIKE_ALERTS)
 
     def append(batch: str, spikes: DataFrame) -> None:
-        highest = spikes.groupBy(*PRICE_KEY).agg(F.max(PRICE).alias("alert_price"))
-        unseen = highest.join(alerts.read(), PRICE_KEY, "anti")
+        highest = checkpointed(spikes.groupBy(*PRICE_KEY).agg(F.max(PRICE).alias("alert_price")))
+        raised = alerts.read().where(on_days(rows_per_day(highest)))
+        unseen = highest.join(raised, PRICE_KEY, "anti")
         alerts.add(batch, prices.with_interval_starts(unseen, market))
 
     spikes = prices.valid_prices(raw_stream, market).where(is_spike(market))
@@ -65,7 +67,7 @@ def load_quality(raw: DataFrame, market: Market = NZ) -> DataFrame:
 def track_load_quality(
     warehouse: Warehouse, raw_stream: DataFrame, market: Market = NZ
 ) -> DataFrame:
-    """Publish the days whose `load_quality` changed after every batch; return the current counts."""
+    """Publish the changed days of `load_quality` after every batch; return the current counts."""
     counts = load_quality(raw_stream, market)
     return _publish_updates(warehouse, counts, tables.LOAD_QUALITY_UPDATES, ["raw_rows"])
 

@@ -18,8 +18,8 @@ DAYS = [*MONTHS, *[day(offset, start) for start in (SHORT_DAY, LONG_DAY) for off
 
 def _prices(chance: random.Random, count: int) -> list[tuple]:
     """Random deliveries on few keys, so that repeats, revisions and conflicts abound."""
-    dates = [*DAYS, *DAYS[-6:] * 6, "2026-4-5", " 2026-04-06 ", "2026-04-04T09", "2026", "2024-02-30"]
-    dates += ["05/04/2026", "45839", "", None]
+    dates = [*DAYS, *DAYS[-6:] * 6, "2026-4-5", " 2026-04-06 ", "2026-04-04T09"]
+    dates += ["2026", "2024-02-30", "05/04/2026", "45839", "", None]
     periods = [*range(1, 51), *range(1, 51), " 7 ", "+8", "0", "51", "1.5", "9" * 11, "", None]
     nodes = [*NODES * 8, f" {NORTH} ", f"{NORTH}\n", f"{NORTH}\t", "ota2201", "ØTA2201", "", None]
     oddities = ["NaN", "-Infinity", "1e5", -100000, -10000, 50000, 50000.01, 500, 0, "$5", "", None]
@@ -48,8 +48,12 @@ def _readings(chance: random.Random) -> list[tuple]:
         if chance.random() < 0.9
     ]
     for site in ("AAA", "BBB", "none"):
-        rows += [reading(site, "2024-02-29", "0", None, None), reading(site, "2025-03-01", "0", "0")]
-        rows += [reading(site, "2023-12-25", "NaN", "NaN"), reading(site, "never", "-1", "ice", "1.5")]
+        rows += [
+            reading(site, "2024-02-29", "0", None, None),
+            reading(site, "2025-03-01", "0", "0"),
+            reading(site, "2023-12-25", "NaN", "NaN"),
+            reading(site, "never", "-1", "ice", "1.5"),
+        ]
     return rows
 
 
@@ -79,7 +83,7 @@ def awkward_feeds() -> dict[str, list[tuple]]:
     headers = [
         "",
         "\r\n\n",
-        f"﻿\r\n{HEADER}\r\n1,2,3,4\r\n\r\n,,,",
+        f"\ufeff\r\n{HEADER}\r\n1,2,3,4\r\n\r\n,,,",
         f"{HEADER.upper()},Extra\n1\n",
         ",".join(reversed(HEADER.split(","))),
         f"{HEADER} \n",

@@ -114,5 +114,6 @@ def test_statistics_of_a_constant_series_are_null(spark):
     points = [(x, 3 * x + 1, 0.1) for x in (1.0, 2.0, 4.0)]
     rows = local_rows(spark, points, "x DOUBLE, y DOUBLE, flat DOUBLE")
     measures = (stats.slope, stats.intercept, stats.pearson)
-    assert rows.agg(*[measure("x", "y") for measure in measures]).first() == pytest.approx((3, 1, 1))
+    line = rows.agg(*[measure("x", "y") for measure in measures]).first()
+    assert line == pytest.approx((3, 1, 1))
     assert set(rows.agg(*[measure("flat", "y") for measure in measures]).first()) == {None}

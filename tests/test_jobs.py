@@ -1,5 +1,7 @@
 """The batch jobs and the command line, on real files and tables."""
 
+from datetime import date
+
 import pytest
 
 from tailrace import cli, tables
@@ -40,7 +42,7 @@ def test_a_backfill_happens_once_and_the_stream_carries_on_from_it(zone, landing
 
 
 @pytest.mark.parametrize("named_files", [0, loading.MAX_NAMED_FILES])
-def test_only_new_and_rewritten_files_are_loaded(zone, landing, warehouse, monkeypatch, named_files):
+def test_only_new_and_rewritten_files_load(zone, landing, warehouse, monkeypatch, named_files):
     monkeypatch.setattr(loading, "MAX_NAMED_FILES", named_files)
     land(landing, "prices/a.csv", price_file(1), modified=1000)
     land(landing, "prices/b.csv", price_file(2), modified=1000)
@@ -51,7 +53,7 @@ def test_only_new_and_rewritten_files_are_loaded(zone, landing, warehouse, monke
     assert raw_texts(warehouse) == ["1", "2", "3"]
 
 
-def test_a_load_that_fails_before_its_manifest_repeats_no_row(zone, landing, warehouse, monkeypatch):
+def test_failing_before_the_manifest_repeats_no_row(zone, landing, warehouse, monkeypatch):
     add = BatchTable.add
 
     def add_unless_manifest(table, batch, rows):
@@ -86,13 +88,22 @@ def test_only_a_strictly_later_update_replaces_a_price(spark, warehouse):
         assert store.quarantine.read().count() == 1
 
 
+def test_the_first_and_last_possible_dates_can_be_stored_and_revised(spark, warehouse):
+    store = PriceStore(warehouse)
+    for load in (1, 2):
+        rows = [delivery(load, 50, on=on, load=load) for on in (date.min, date.max)]
+        store.upsert_valid(raw_prices(spark, *rows))
+    assert values(store.clean.read(), "trading_date", PRICE) == [(date.min, 2), (date.max, 2)]
+
+
 def test_a_revision_can_lower_a_stored_daily_maximum(spark, warehouse):
     store = PriceStore(warehouse)
     store.upsert_valid(raw_prices(spark, delivery(900), delivery(20, 2), delivery(7, on=day(1))))
     build_daily_summary(store)
     updates = raw_prices(spark, delivery(10, load=2), delivery(99, on=day(1), load=0))
     summary = update_daily_summary(store, "fixes", updates).read()
-    assert values(summary, "max_price", "periods", "refreshed_by") == [(7, 1, None), (20, 2, "fixes")]
+    found = values(summary, "max_price", "periods", "refreshed_by")
+    assert found == [(7, 1, None), (20, 2, "fixes")]
 
 
 def test_storage_tables_are_untouched_without_an_index(zone, landing, warehouse):

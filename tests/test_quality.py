@@ -33,7 +33,8 @@ def test_the_calendar_audit_sees_what_the_period_count_cannot(spark):
 
 def test_a_clock_change_is_no_gap_and_only_short_gaps_are_filled(spark):
     after = day(1, SHORT_DAY)
-    priced = [(SHORT_DAY, 46, 5), (SHORT_DAY, 48, 9), (after, 1, 10), (after, 4, 40), (after, 12, 0)]
+    priced = [(SHORT_DAY, 46, 5), (SHORT_DAY, 48, 9)]
+    priced += [(after, 1, 10), (after, 4, 40), (after, 12, 0)]
     curves = curve_table(spark, [(on, period, NORTH, price) for on, period, price in priced])
     gaps = completeness.price_gaps(curves)
     assert values(gaps, "missing_periods", "price_before") == [(2, 10), (7, 40)]
@@ -65,14 +66,16 @@ def test_key_estimates_lie_within_five_percent(spark):
 
 def test_the_report_exempts_the_first_week_and_other_nodes(spark):
     opening = date(1996, 10, 7)
-    rows = [delivery(1), delivery(2), delivery(1, on=opening), delivery(1, node=OTHER), delivery("")]
-    raw = raw_prices(spark, *rows)
+    rows = [delivery(1), delivery(2), delivery(1, on=opening), delivery(1, node=OTHER)]
+    raw = raw_prices(spark, *rows, delivery(""))
     expected = [(5, 3, 1, opening, DAY, 2, 1)]
     assert values(report.run_report(raw, clean_prices(raw), rejected_prices(raw))) == expected
     assert values(report.dry_run_report(raw)) == expected
 
 
-@pytest.mark.parametrize(("periods", "broken"), [(0, "silver_not_empty"), (47, "no_odd_period_days")])
+@pytest.mark.parametrize(
+    ("periods", "broken"), [(0, "silver_not_empty"), (47, "no_odd_period_days")]
+)
 def test_the_gate_names_the_broken_check(spark, periods, broken):
     raw = raw_prices(spark, *[delivery(1, period + 1) for period in range(periods)])
     with pytest.raises(report.QualityGateError, match=broken) as failure:

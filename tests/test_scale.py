@@ -90,7 +90,7 @@ def test_a_slice_of_the_stored_table_prunes_partitions_and_rows(spark, warehouse
     assert re.search(rf"PushedFilters: \[[^\]]*EqualTo\(poc,{NORTH}\)", plan)
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHash"), (10**4, "SortMerge")])
 def test_a_side_is_broadcast_only_below_the_limit(spark, limit, join):
     side = spark.range(100).selectExpr("id", "sequence(1, 50) AS numbers")
     joined = spark.range(1000).join(broadcast_if_small(side, limit), "id")

@@ -10,7 +10,7 @@ from tests.builders import HEADER, STORAGE_HEADER, land, price_file, values
 
 def test_price_lines_bind_by_position_and_keep_their_text(zone, landing):
     lines = ['a," 1,5",c ,d', "", "a,,c", 'a,"",c,d,extra', ",,,"]
-    land(landing, "prices/odd.csv.gz", "\r\n".join(["﻿Four,Other,Column,Names", *lines]))
+    land(landing, "prices/odd.csv.gz", "\r\n".join(["\ufeffFour,Other,Column,Names", *lines]))
     land(landing, "prices/late_header.csv", f"\n\n{HEADER}\nw,x,y,z\n")
     land(landing, "prices/header_only.csv", HEADER)
     land(landing, "prices/empty.csv", "")
