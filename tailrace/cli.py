@@ -7,7 +7,9 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
+from tailrace import tables
 from tailrace.market import RECENT_SINCE
+from tailrace.plans.daily_summary import build_daily_summary, update_daily_summary
 from tailrace.plans.loading import backfill_prices
 from tailrace.plans.market_run import run_market, run_prices, stored_report
 from tailrace.plans.price_store import PriceStore
@@ -51,9 +53,26 @@ def _backfill(spark: SparkSession, options: Options) -> None:
     backfill_prices(LandingZone(spark, options.landing), _warehouse(spark, options))
 
 
+def _merge(spark: SparkSession, options: Options) -> None:
+    """Merge a batch of corrections, and refresh the daily summary if there is one."""
+    store = PriceStore(_warehouse(spark, options))
+    updates = spark.read.parquet(options.updates)
+    if store.warehouse.has(tables.DAILY_NODE_PRICES.name):
+        update_daily_summary(store, options.batch, updates)
+    else:
+        store.merge_updates(options.batch, updates)
+
+
+def _summarise(spark: SparkSession, options: Options) -> None:
+    """Build the daily summary of every node from all clean prices."""
+    build_daily_summary(PriceStore(_warehouse(spark, options)))
+
+
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild the analytical tables from the clean ones."""
-    rebuild_analytics(PriceStore(_warehouse(spark, options)), options.since)
+    store = PriceStore(_warehouse(spark, options))
+    store.clean.recover()
+    rebuild_analytics(store, options.since)
 
 
 def _live(spark: SparkSession, options: Options) -> None:
@@ -88,6 +107,8 @@ def _parser() -> argparse.ArgumentParser:
         "landing": {"help": "root of the landing zone"},
         "schema": {"help": "catalog schema of the tables"},
         "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+        "updates": {"help": "Parquet with the columns of the raw price table"},
+        "batch": {"help": "a name for these updates; giving it again repeats nothing"},
         "data_dir": {"help": "folder with the extracts"},
         "--location": {"help": "folder of the tables, if not the catalog's default"},
         "--since": {
@@ -103,6 +124,8 @@ def _parser() -> argparse.ArgumentParser:
         "run": (_run, "landing", "schema", "--location", "--since", "--reload-rewritten"),
         "prices": (_prices, "landing", "schema", "--location"),
         "backfill": (_backfill, "landing", "schema", "--location"),
+        "merge": (_merge, "schema", "updates", "batch", "--location"),
+        "summarise": (_summarise, "schema", "--location"),
         "rebuild": (_rebuild, "schema", "--location", "--since"),
         "live": (_live, "schema", "--location"),
         "report": (_report, "schema", "--location"),

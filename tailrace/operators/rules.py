@@ -2,6 +2,10 @@
 
 A rule is a SQL condition or a Column that a good row meets. One that cannot be decided because of
 a null is broken, so every row lands on exactly one side.
+
+Verdicts come out of a one-element generator on purpose. Catalyst would push a filter on a plain
+column below the projection that parses the text, and parse a field again for every rule that names
+it, which doubles the cost of a scan. Filters on other columns still move down.
 """
 
 import operator
@@ -33,12 +37,7 @@ def meets_all(rules: Rules) -> Column:
 
 
 def with_verdict(rows: DataFrame, rules: Rules, name: str) -> DataFrame:
-    """Add a column that tells whether a row meets every rule.
-
-    The verdict comes out of a one-element generator on purpose. Catalyst would push a filter on a
-    plain column below the projection that parses the text, and parse a field again for every rule
-    that names it, which doubles the cost of a scan. Filters on other columns still move down.
-    """
+    """Add a column that tells whether a row meets every rule."""
     return rows.withColumn(name, F.explode(F.array(meets_all(rules))))
 
 
@@ -51,8 +50,8 @@ def failing(rows: DataFrame, rules: Rules) -> DataFrame:
     """The other rows, with `failed_rules`: the names of all they broke, in the rules' order."""
     none = F.array().cast("array<string>")
     names = [F.when(meets(rule), none).otherwise(F.lit([name])) for name, rule in rules.items()]
-    rejected = with_verdict(rows, rules, "_passed").where("NOT _passed").drop("_passed")
-    return rejected.withColumn("failed_rules", F.concat(none, *names))
+    if_rejected = F.when(~meets_all(rules), F.array(F.concat(none, *names)))
+    return rows.withColumn("failed_rules", F.explode(if_rejected))
 
 
 def apply_rules(rows: DataFrame, rules: Rules) -> RuleSplit:

@@ -12,6 +12,7 @@ from tailrace.sources.dated_table import DatedTable, rows_per_day
 
 def build_daily_summary(store: PriceStore) -> DatedTable:
     """Summarise all stored prices."""
+    store.clean.recover()
     return _summarise(store, prices_to_curves(store.clean.read(), store.market), batch=None)
 
 

@@ -94,7 +94,7 @@ class FileLoads:
 
     def plan(self, ingested_at: Column) -> None:
         """Fix the files and the time of the next load, if any file is pending."""
-        pending = checkpointed(pending_files(self._zone.files(PRICE_FOLDER), self.manifest.read()))
+        pending = checkpointed(self._pending())
         if not pending.isEmpty():
             number = len(self._plans.batches()) + 1
             stamp = {"load_number": F.lit(number), "ingested_at": ingested_at}
@@ -107,6 +107,16 @@ class FileLoads:
             self._raw.add(batch, self._rows(plan))
             self.manifest.add(batch, plan)
 
+    def _pending(self) -> DataFrame:
+        """The stream keeps no manifest, so a file that it loaded is pending if modified since."""
+        pending = pending_files(self._zone.files(PRICE_FOLDER), self.manifest.read())
+        streamed = set(self._raw.batches()) - set(self._plans.batches())
+        if not streamed:
+            return pending
+        seen = self._raw.read(*streamed).select("_source_file", "_ingested_at").distinct()
+        is_seen = F.expr("path = _source_file AND status = 'new' AND modified_at <= _ingested_at")
+        return pending.join(seen, is_seen, "anti")
+
     def _rows(self, plan: DataFrame) -> DataFrame:
         named = [path for (path,) in plan.select("path").take(MAX_NAMED_FILES + 1)]
         paths = named if len(named) <= MAX_NAMED_FILES else [PRICE_FOLDER]

@@ -7,7 +7,7 @@ from tailrace.cleaning.prices import current_layers, layers_to_prices, price_rul
 from tailrace.quality import completeness, headers, loads, rejects, report
 from tailrace.queries.cleaning import grid_points, quarantined_prices
 from tailrace.queries.inputs import lake_days, price_curves, raw_prices, valid_prices
-from tailrace.session import local_rows
+from tailrace.session import checkpointed, local_rows
 from tailrace.sources.extracts import read_extract
 
 
@@ -88,7 +88,7 @@ def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def overrun_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The prices beyond their day's end, and the next day's prices they collide with."""
     layers = current_layers(completeness.near_midnight(valid_prices(spark, data_dir)))
-    return completeness.overrun_periods(layers_to_prices(layers))
+    return completeness.overrun_periods(layers_to_prices(checkpointed(layers)))
 
 
 def price_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ def clean_price_stream(store: PriceStore, raw_stream: DataFrame) -> None:
     No row is too late: the clean table itself is the state, so there is no watermark. A failure
     between the two writes is repaired by the next call, which replays the batch.
     """
+    store.clean.recover()
     progress = store.warehouse.progress_folder(tables.CLEAN_PRICES.name)
     drain(raw_stream, progress, store.add_deliveries)
 

@@ -41,6 +41,15 @@ def test_a_backfill_happens_once_and_the_stream_carries_on_from_it(zone, landing
     assert raw_texts(warehouse) == ["1", "2"]
 
 
+def test_the_manifest_loader_carries_on_from_the_stream(zone, landing, warehouse):
+    land(landing, "prices/a.csv", price_file(1))
+    land(landing, "prices/b.csv", price_file(2))
+    ingest_price_files(zone, warehouse)
+    land(landing, "prices/b.csv", price_file(3))
+    assert loading.load_pending_files(zone, warehouse) == (2, 3)
+    assert loading.load_pending_files(zone, warehouse) == (3, 3)
+
+
 @pytest.mark.parametrize("named_files", [0, loading.MAX_NAMED_FILES])
 def test_only_new_and_rewritten_files_load(zone, landing, warehouse, monkeypatch, named_files):
     monkeypatch.setattr(loading, "MAX_NAMED_FILES", named_files)
@@ -151,6 +160,19 @@ def test_the_commands_work_on_one_warehouse(landing, warehouse, capsys):
     assert "prices/renamed.csv" in capsys.readouterr().out
 
 
+def test_the_merge_command_refreshes_the_summary_once_there_is_one(spark, warehouse, tmp_path):
+    def merge(price):
+        updates = str(tmp_path / f"updates-{price}")
+        raw_prices(spark, delivery(price, load=price)).write.parquet(updates)
+        assert cli.main(["merge", warehouse.schema, updates, f"fix-{price}"]) == 0
+
+    merge(1)
+    assert not warehouse.has(tables.DAILY_NODE_PRICES.name)
+    assert cli.main(["summarise", warehouse.schema]) == 0
+    merge(2)
+    assert values(warehouse.read(tables.DAILY_NODE_PRICES.name), "avg_price") == [2]
+
+
 def test_the_query_command_writes_its_result(spark, data_root, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "run_report", str(data_root / "sf0.001"), "--output", output]) == 0

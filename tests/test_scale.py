@@ -81,6 +81,12 @@ def test_a_benchmark_filter_reaches_the_raw_scan(spark, data_root, settings):
     assert re.search(rf"DataFilters: \[[^\]]*{NORTH}", plan.toString())
 
 
+@pytest.mark.parametrize("name", ["clean_prices", "placeholder_runs", "rule_failure_counts"])
+def test_a_price_is_parsed_once_however_many_rules_name_it(spark, data_root, name):
+    plan = final_plan(QUERIES[name](spark, str(data_root / "sf0.001")))
+    assert plan.toString().count("try_cast(dollarspermegawatthour") == 1
+
+
 def test_a_slice_of_the_stored_table_prunes_partitions_and_rows(spark, warehouse, settings):
     settings("spark.sql.maxMetadataStringLength", "2000")
     store = PriceStore(warehouse)
