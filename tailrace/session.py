@@ -42,7 +42,7 @@ def tune_parallelism(spark: SparkSession) -> None:
     """
     listing_tasks = max(16, spark.sparkContext.defaultParallelism)
     defaults = {
-        "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.files.openCostInBytes": "32k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
     }

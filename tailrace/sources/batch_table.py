@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from tailrace.sources.deliveries import file_stream
 from tailrace.sources.filesystem import Location
-from tailrace.sources.warehouse import PartitionedTable, TableSpec, Warehouse, sql_text
+from tailrace.sources.warehouse import (
+    PartitionedTable,
+    TableSpec,
+    Warehouse,
+    parquet_writer,
+    sql_text,
+)
 
 FILES_PER_MICRO_BATCH = 2000
 
@@ -36,7 +42,7 @@ class BatchTable(PartitionedTable):
         """Store a batch, unless one of that name is there. An unfinished one is written anew."""
         folder = self._folder(batch)
         if not self.holds(batch):
-            rows.to(self.schema).write.parquet(str(folder), mode="overwrite")
+            parquet_writer(rows.to(self.schema)).save(str(folder), mode="overwrite")
             (folder / self._COMPLETE).touch()
         self._register_batches([batch])
 

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from tailrace.operators.ranking import first_per_key
 from tailrace.session import checkpointed, local_rows
 from tailrace.sources.filesystem import Location
-from tailrace.sources.warehouse import PartitionedTable, TableSpec, Warehouse, sql_text
+from tailrace.sources.warehouse import (
+    PartitionedTable,
+    TableSpec,
+    Warehouse,
+    parquet_writer,
+    sql_text,
+)
 
 # The number of rows for each trading date, which is written like 2025-09-01.
 Volume = Mapping[str, int]
@@ -23,7 +29,7 @@ YEAR, MONTH, DAY = 4, 7, 10
 PARTITION_LIMITS = {YEAR: 16 * 2**20, MONTH: 64 * 2**30}
 
 _BYTES_PER_ROW = 6
-_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 16 * 2**20, 128 * 2**20
+_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 2**20, 128 * 2**20
 
 
 def volume_of(counts: DataFrame) -> Volume:
@@ -132,7 +138,7 @@ class DatedTable(PartitionedTable):
             self._overwrite(rows, width, sum(volume.values()) * _BYTES_PER_ROW)
             return
         staged = self._staging / f"{width}-{uuid.uuid4().hex}"
-        rows.write.parquet(str(staged))
+        parquet_writer(rows).save(str(staged))
         (staged / self._STAGED).touch()
         content = self.spark.read.schema(rows.schema).parquet(str(staged))
         self._overwrite(content, width, staged.size())
@@ -198,7 +204,7 @@ class DatedTable(PartitionedTable):
         if self._expand:
             rows = self._expand(rows).sortWithinPartitions(*order)
         keeps_layout = {len(span) for span in self._stored_spans()} == {width}
-        writer = rows.select(*self.schema.names, "span").write.partitionBy("span")
+        writer = parquet_writer(rows.select(*self.schema.names, "span")).partitionBy("span")
         writer = writer.option("partitionOverwriteMode", "dynamic" if keeps_layout else "static")
-        writer.parquet(str(self.location), mode="overwrite")
+        writer.save(str(self.location), mode="overwrite")
         self._register_partitions()

@@ -12,7 +12,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from tailrace.session import scratch_folder, tune_parallelism
@@ -34,6 +34,15 @@ def sql_text(text: object) -> str:
     return f"'{escaped}'"
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer whose files can be split between tasks and skipped in parts.
+
+    Prices compress so well that a row group of the usual 128 MB would hold fifty million rows.
+    """
+    limits = {"parquet.block.row.count.limit": 250_000, "parquet.block.size": 8 * 2**20}
+    return rows.write.format("parquet").options(**limits)
+
+
 class Warehouse:
     """A catalog schema, created if absent, and the folder with its tables and stream progress."""
 
@@ -79,7 +88,7 @@ class Warehouse:
     def replace(self, name: str, rows: DataFrame, comment: str) -> DataFrame:
         """Replace a table's rows, columns and description, and return it as stored."""
         table = self.full_name(name)
-        rows.write.saveAsTable(table, "parquet", "overwrite", path=str(self.location / name))
+        parquet_writer(rows).saveAsTable(table, mode="overwrite", path=str(self.location / name))
         self.spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(comment)}")
         return self.spark.table(table)
 

@@ -6,8 +6,6 @@ the affected days from there. The days come from the batch's rows, not from what
 so a batch replayed after a failure refreshes the same days again.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 from tailrace import tables
@@ -15,6 +13,7 @@ from tailrace.analytics.premiums import daily_premium
 from tailrace.analytics.summaries import daily_node_prices
 from tailrace.cleaning import prices
 from tailrace.market import NZ, Market
+from tailrace.session import checkpointed
 from tailrace.sources.dated_table import DatedTable, Transform, rows_per_day
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.drain import drain
@@ -25,9 +24,8 @@ def track_daily_prices(
 ) -> DataFrame:
     """Bring the benchmarks' daily summary up to date with the stream, and return it."""
     return _track(
-        raw_stream,
+        prices.select_prices(prices.valid_prices(raw_stream, market), market.benchmark_nodes),
         market,
-        nodes=market.benchmark_nodes,
         current=DatedTable(warehouse, tables.LIVE_BENCHMARK_PRICES),
         summary=DatedTable(warehouse, tables.LIVE_DAILY_PRICES),
         summarise=lambda layers: daily_node_prices(prices.layers_to_curves(layers), market),
@@ -43,9 +41,8 @@ def track_node_premium(
     of its day, so whole trading dates are refreshed.
     """
     return _track(
-        raw_stream,
+        prices.valid_prices(raw_stream, market),
         market,
-        nodes=None,
         current=DatedTable(warehouse, tables.LIVE_NODE_PRICES),
         summary=DatedTable(warehouse, tables.LIVE_NODE_PREMIUM),
         summarise=lambda layers: daily_premium(layers, market),
@@ -53,22 +50,23 @@ def track_node_premium(
 
 
 def _track(
-    raw_stream: DataFrame,
+    valid_stream: DataFrame,
     market: Market,
-    nodes: Sequence[str] | None,
     current: DatedTable,
     summary: DatedTable,
     summarise: Transform,
 ) -> DataFrame:
-    """Keep the layers of some nodes, or all, in `current`, and `summarise` of them in `summary`."""
+    """Keep the stream's current layers in `current`, and `summarise` of them in `summary`."""
     slots = prices.day_slots(market)
 
-    def refresh(_batch: str, raw: DataFrame) -> None:
-        volume = rows_per_day(prices.select_prices(prices.typed_prices(raw), nodes))
-        valid = prices.select_prices(prices.valid_prices(raw, market), nodes)
-        current.rewrite(volume, lambda stored: prices.revised(slots.unpack(stored), valid, market))
-        node_days = {day: rows // slots.count for day, rows in volume.items()}
-        summary.upsert(summarise(current.read_days(volume)), node_days)
+    def refresh(_batch: str, valid: DataFrame) -> None:
+        delivered = checkpointed(prices.delivered_layers(valid, market))
+        node_days = rows_per_day(delivered)
+        current.rewrite(
+            {day: count * slots.count for day, count in node_days.items()},
+            lambda stored: prices.revised(slots.unpack(stored), slots.unpack(delivered), market),
+        )
+        summary.upsert(summarise(current.read_days(node_days)), node_days)
 
-    drain(raw_stream, summary.warehouse.progress_folder(summary.spec.name), refresh)
+    drain(valid_stream, summary.warehouse.progress_folder(summary.spec.name), refresh)
     return summary.read()

@@ -1,50 +1,59 @@
 """Every ready-made query against its SQL definition, on sample, awkward and empty extracts."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tailrace import tables
 from tailrace.queries.catalog import all_queries
 from tailrace.queries.sql import defined_names, definition
 from tests.awkward import awkward_feeds, write_extracts
-from tests.comparison import assert_matches_sql, connect
+from tests.comparison import assert_same_table, connect
 
 QUERIES = all_queries()
 WITH_SQL = sorted(QUERIES.keys() & defined_names())
 WITHOUT_SQL = sorted(QUERIES.keys() - defined_names())
+SESSION_ZONES = {"sample": "UTC", "awkward": "America/St_Johns", "empty": "UTC"}
 
 
 @pytest.fixture(scope="module")
-def awkward(spark, tmp_path_factory):
-    return write_extracts(spark, tmp_path_factory.mktemp("awkward"), awkward_feeds())
+def folders(spark, data_root, tmp_path_factory):
+    return {
+        "sample": data_root / "sf0.001",
+        "awkward": write_extracts(spark, tmp_path_factory.mktemp("awkward"), awkward_feeds()),
+        "empty": write_extracts(spark, tmp_path_factory.mktemp("empty"), {}),
+    }
 
 
 @pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    return write_extracts(spark, tmp_path_factory.mktemp("empty"), {})
+def result(request, spark, folders):
+    """A function that waits for a query's rows. Those of all selected tests run side by side."""
 
+    def run(name, extracts):
+        session = spark.newSession()
+        session.conf.set("spark.sql.session.timeZone", SESSION_ZONES[extracts])
+        return QUERIES[name](session, str(folders[extracts])).toArrow()
 
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_sample_extracts(spark, data_root, name):
-    sample = data_root / "sf0.001"
-    assert_matches_sql(QUERIES[name](spark, str(sample)), definition(name), sample)
-
-
-@pytest.mark.parametrize("name", WITH_SQL)
-def test_awkward_extracts_in_another_time_zone(spark, awkward, settings, name):
-    settings("spark.sql.session.timeZone", "America/St_Johns")
-    assert_matches_sql(QUERIES[name](spark, str(awkward)), definition(name), awkward)
+    selected = [item for item in request.session.items if "result" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(6) as pool:
+        running = {(name, kind): pool.submit(run, name, kind) for name in names for kind in folders}
+        yield lambda name, extracts: running[name, extracts].result()
+        pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("extracts", SESSION_ZONES)
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_empty_extracts(spark, empty, name):
-    assert_matches_sql(QUERIES[name](spark, str(empty)), definition(name), empty)
+def test_exact_queries_match_their_definition(result, folders, name, extracts):
+    with connect(folders[extracts]) as connection:
+        assert_same_table(result(name, extracts), connection.sql(definition(name)).to_arrow_table())
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-def test_open_ended_queries_keep_their_columns_on_any_input(spark, awkward, empty, name):
-    full, bare = (QUERIES[name](spark, str(folder)) for folder in (awkward, empty))
-    assert full.dtypes == bare.dtypes
-    assert len(full.toArrow()) >= max(1, len(bare.toArrow()))
+def test_open_ended_queries_keep_their_columns_on_any_input(result, name):
+    full, bare = result(name, "awkward"), result(name, "empty")
+    assert (full.schema.names, full.schema.types) == (bare.schema.names, bare.schema.types)
+    assert min(len(full), len(result(name, "sample"))) >= max(1, len(bare))
 
 
 def test_published_control_totals_match_the_definitions(spark, data_root):

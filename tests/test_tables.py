@@ -3,6 +3,7 @@
 import uuid
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from tailrace.session import local_rows
@@ -58,6 +59,13 @@ def test_a_batch_is_stored_once(warehouse, rows):
         table.add("../escape", rows())
 
 
+def test_a_large_file_can_be_split_between_tasks(spark, warehouse, folder):
+    many = spark.range(0, 600_000, 1, 1).selectExpr("int(id % 9) AS n")
+    BatchTable(warehouse, SPEC).add("one", many)
+    (file,) = folder.glob("batch=one/*.parquet")
+    assert pq.ParquetFile(file).num_row_groups == 3
+
+
 def test_a_half_stored_batch_is_hidden_and_written_anew(warehouse, rows, folder):
     table = BatchTable(warehouse, SPEC)
     rows((OLD, "a", 1)).write.parquet(str(folder / "batch=one"))
