@@ -106,7 +106,7 @@ def _parser() -> argparse.ArgumentParser:
     arguments = {
         "landing": {"help": "root of the landing zone"},
         "schema": {"help": "catalog schema of the tables"},
-        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "one of %(choices)s"},
+        "name": {"choices": sorted(all_queries()), "metavar": "name", "help": "see the list below"},
         "updates": {"help": "Parquet with the columns of the raw price table"},
         "batch": {"help": "a name for these updates; giving it again repeats nothing"},
         "data_dir": {"help": "folder with the extracts"},
@@ -139,6 +139,9 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         for name in names:
             subparser.add_argument(name, **arguments[name])
+    query = subparsers.choices["query"]
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {run.__doc__}" for name, run in all_queries().items())
     return parser
 
 

@@ -12,6 +12,7 @@ from tailrace.plans.dimensions import refresh_lake_storage
 from tailrace.plans.market_run import run_market
 from tailrace.plans.price_store import PriceStore
 from tailrace.quality.report import QualityGateError
+from tailrace.queries.catalog import all_queries
 from tailrace.sources.batch_table import BatchTable
 from tailrace.streaming.ingest import ingest_price_files
 from tests.builders import (
@@ -173,6 +174,13 @@ def test_the_merge_command_refreshes_the_summary_once_there_is_one(spark, wareho
     assert values(warehouse.read(tables.DAILY_NODE_PRICES.name), "avg_price") == [2]
 
 
+def test_the_query_command_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.main(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(name in shown and query.__doc__ in shown for name, query in all_queries().items())
+
+
 def test_the_query_command_writes_its_result(spark, data_root, tmp_path):
     output = str(tmp_path / "result")
     assert cli.main(["query", "run_report", str(data_root / "sf0.001"), "--output", output]) == 0
