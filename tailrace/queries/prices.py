@@ -45,16 +45,19 @@ def profile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.profile_extremes(clean_prices(spark, data_dir), RECENT_SINCE)
 
 
+def _recent_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
+    recent = checkpointed(price_curves(spark, data_dir, RECENT_SINCE))
+    return premiums.node_premium(recent, grid_points(spark, data_dir), RECENT_SINCE)
+
+
 def node_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's recent premium over the northern benchmark, the highest first."""
-    recent = checkpointed(price_curves(spark, data_dir, RECENT_SINCE))
-    nodes = premiums.node_premium(recent, grid_points(spark, data_dir), RECENT_SINCE)
-    return nodes.orderBy(F.desc("premium_vs_ota"))
+    return _recent_premiums(spark, data_dir).orderBy(F.desc("premium_vs_ota"))
 
 
 def regional_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regions ranked by their nodes' recent mean premium."""
-    return premiums.regional_premium(node_premium(spark, data_dir))
+    return premiums.regional_premium(_recent_premiums(spark, data_dir))
 
 
 def monthly_island_premium(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,7 +77,7 @@ def read_price_files(
 def stream_price_files(zone: LandingZone, max_files: int) -> DataFrame:
     """The rows of `read_price_files` as a stream, at most `max_files` files to a batch."""
     reader = file_stream(zone.spark, _PRICE_FIELDS, max_files).options(**_CSV)
-    return _traced(reader.csv(str(zone.root / PRICE_FOLDER)), zone)
+    return _traced(reader.csv(literal_path(f"{zone.root}/{PRICE_FOLDER}")), zone)
 
 
 def read_file_set(zone: LandingZone, files: FileSet) -> DataFrame:
@@ -86,8 +86,9 @@ def read_file_set(zone: LandingZone, files: FileSet) -> DataFrame:
     Raises FileNotFoundError if no file matches, and ValueError if two names collide.
     """
     folder = str(zone.root / files.folder)
+    reader = zone.spark.read.options(**_CSV, pathGlobFilter=files.pattern)
     try:
-        rows = zone.spark.read.options(**_CSV, pathGlobFilter=files.pattern).csv(folder)
+        rows = reader.csv(literal_path(folder))
     except AnalysisException as error:
         if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
             raise
@@ -110,5 +111,6 @@ def rows_per_file(zone: LandingZone) -> DataFrame:
 
 def read_whole_files(zone: LandingZone, folder: str) -> DataFrame:
     """`path` and uncompressed `content` of each non-empty file, as the header audits take them."""
-    texts = zone.spark.read.text(str(zone.root / folder), wholetext=True, recursiveFileLookup=True)
+    path = literal_path(f"{zone.root}/{folder}")
+    texts = zone.spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return texts.select(_landed_path(zone).alias("path"), F.col("value").alias("content"))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tailrace.sources import deliveries
 from tailrace.sources.landing import PRICE_FOLDER, LandingZone, pending_files
+from tailrace.streaming.ingest import ingest_price_files
+from tailrace.tables import RAW_PRICES
 from tests.builders import HEADER, STORAGE_HEADER, land, price_file, values
 
 
@@ -23,8 +25,8 @@ def test_price_lines_bind_by_position_and_keep_their_text(zone, landing):
     ]
 
 
-def test_lineage_is_the_plain_path_below_the_root(spark, tmp_path):
-    root = tmp_path / "landing zone"
+def test_every_reader_gives_the_plain_path_below_the_root(spark, warehouse, tmp_path):
+    root = tmp_path / "landing [zone]"
     paths = ["prices/50% [new] a+b.csv", "prices/nested/Ōtaki.csv.gz"]
     for path in paths:
         land(root, path, price_file(1))
@@ -32,6 +34,11 @@ def test_lineage_is_the_plain_path_below_the_root(spark, tmp_path):
     assert values(deliveries.read_price_files(zone), "_source_file") == paths
     assert values(deliveries.read_price_files(zone, paths[:1]), "_source_file") == paths[:1]
     assert values(zone.files(PRICE_FOLDER), "path") == paths
+    assert values(deliveries.read_whole_files(zone, PRICE_FOLDER), "path") == paths
+    plain_files = deliveries.read_file_set(zone, deliveries.FileSet(PRICE_FOLDER, "*.csv"))
+    assert values(plain_files, "_source_file") == paths[:1]
+    ingest_price_files(zone, warehouse)
+    assert values(warehouse.read(RAW_PRICES.name), "_source_file") == paths
 
 
 def test_checking_headers_names_a_reordered_file(zone, landing):
