@@ -152,12 +152,20 @@ def with_interval_starts(rows: DataFrame, market: Market = NZ) -> DataFrame:
     return rows.select("*", *_interval_starts(clock.day_clock("trading_date", market), market))
 
 
-def clean_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:
-    """The current price of every key, with its timestamps.
+def clean_layers(raw: DataFrame, market: Market = NZ) -> DataFrame:
+    """The `current_layers` of the valid rows. An invalid revision never displaces a valid price.
 
-    Validation comes first, so an invalid revision never displaces a valid price.
+    Rows only compete within a node, so the node's code, the slowest thing to check, is checked
+    once per layer instead of once per row.
     """
-    return layers_to_prices(current_layers(valid_prices(raw, market), market), market)
+    rules = dict(price_rules(market))
+    node_rule = {"poc_format": rules.pop("poc_format")}
+    return passing(current_layers(passing(typed_prices(raw), rules), market), node_rule)
+
+
+def clean_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:
+    """The valid, current price of every key, with its timestamps."""
+    return layers_to_prices(clean_layers(raw, market), market)
 
 
 def select_prices(

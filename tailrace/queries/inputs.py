@@ -21,7 +21,7 @@ def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_layers(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
     """The current prices as layers, by default of all dates."""
-    return prices.select_prices(prices.current_layers(valid_prices(spark, data_dir)), since=since)
+    return prices.select_prices(prices.clean_layers(raw_prices(spark, data_dir)), since=since)
 
 
 def price_curves(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
