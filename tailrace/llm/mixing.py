@@ -117,7 +117,7 @@ def capped_targets(
 ) -> dict[Source, Fraction]:
     """Share out by weight, and share again whatever would take a source beyond `max_epochs`."""
     weighted = {name: Fraction(weights[name]) for name in sizes if weights.get(name, 0) > 0}
-    budget, weight = sum(sizes.values()) * Fraction(share), sum(weighted.values())
+    budget, weight = sum(sizes.values()) * Fraction(str(share)), sum(weighted.values())
     targets = dict.fromkeys(sizes, Fraction(0))
     for name in sorted(weighted, key=lambda name: sizes[name] / weighted[name]):
         targets[name] = min(budget * weighted[name] / weight, Fraction(max_epochs * sizes[name]))

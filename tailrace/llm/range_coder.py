@@ -29,7 +29,7 @@ _LEARNING_STEPS = (0, 4, 16, 64, 192, 512)
 _SYMBOLS = 512
 _SHARED_SYMBOLS = 128
 _PAIR_CONTEXTS = 2048
-_PAIR_EVIDENCE = 32
+_PAIR_EVIDENCE = 4
 _PRECISION = 16
 _WORD = 2**32
 
