@@ -3,15 +3,40 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.llm import language, mixing, packing, quality, token_files
+from tailrace.llm import (
+    embeddings,
+    extraction,
+    jaccard,
+    language,
+    layouts,
+    lines,
+    mixing,
+    packing,
+    quality,
+    token_files,
+    urls,
+)
 from tailrace.session import checkpointed, scratch_folder
 
+URL_RULES = (
+    urls.Rule(urls.ALLOW, "com", "/"),
+    urls.Rule(urls.BLOCK, "example.com", "/en/"),
+    urls.Rule(urls.ALLOW, "www.example.com", "/en/"),
+    urls.Rule(urls.BLOCK, "net", "/es/"),
+    urls.Rule(urls.BLOCK, "net", "/fr/"),
+)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of `documents`, `labels`, `pages` and `embeddings`."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.98 or more within its label, and whether it is kept."""
+    return embeddings.embedding_groups(read_table(spark, data_dir, "embeddings"))
+
+
 def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as coded token ids, and report each one's place and checksum as read."""
     folder = scratch_folder(spark, "tokens")
@@ -63,3 +88,27 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     model = quality.fit_quality_model(docs, read_table(spark, data_dir, "labels"))
     return quality.judge_quality(docs, model)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed, by the rules or else by its host's reputation."""
+    return urls.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the lines that repeat, or nearly repeat, an earlier one."""
+    docs = read_table(spark, data_dir, "documents")
+    return lines.drop_repeated_lines(docs.select("doc_id", "text"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    model = extraction.fit_content_model(layouts.labelled_layouts(spark))
+    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages"), model)
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a Jaccard similarity of 0.85 on 4-word shingles."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard.jaccard_groups(docs, jaccard.Shingling(words=4, percent=85))
