@@ -1,5 +1,8 @@
 """Whether two strings lie within a given Levenshtein distance."""
 
+import math
+
+_COLUMNS_PER_LOOK = 32
 _ANCHOR = 12
 _ANCHOR_DRIFT = 256
 
@@ -12,18 +15,28 @@ def within_distance(one: str, other: str, limit: int) -> bool:
     return (
         max(len(one), len(other)) <= limit
         or _aligned_cost(one, other) <= limit
-        or levenshtein(one, other) <= limit
+        or levenshtein(one, other, limit) <= limit
     )
 
 
-def levenshtein(one: str, other: str) -> int:
-    """The distance by the bit-parallel method of Myers (1999), with one integer per column."""
+def levenshtein(one: str, other: str, limit: float = math.inf) -> int:
+    """The distance, or any number above `limit` once it is sure to be that great.
+
+    This is the bit-parallel method of Myers (1999), with a column of the usual table held in two
+    integers. Entries never fall along the diagonal that leads to the result.
+    """
+    other, one = sorted([one, other], key=len)
     places = {}
     for place, char in enumerate(one):
         places[char] = places.get(char, 0) | 1 << place
     column = (1 << len(one)) - 1
     rises, falls = column, 0
-    for char in other:
+    for done, char in enumerate(other):
+        if done % _COLUMNS_PER_LOOK == 0:
+            above = column >> (len(other) - done)
+            so_far = done + (rises & above).bit_count() - (falls & above).bit_count()
+            if so_far > limit:
+                return so_far
         free = places.get(char, 0) | falls
         level = (((free & rises) + rises) ^ rises) | free
         gains = (falls | column ^ (level | rises)) << 1 | 1

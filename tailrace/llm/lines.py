@@ -1,8 +1,10 @@
 """Fuzzy line de-duplication: SimHash, a pigeonhole join, and verification by edit distance.
 
 A line is normalised to its lower-case words, without ASCII punctuation. Its SimHash has eight
-blocks of 32 bits, so two lines whose hashes differ in up to seven bits must agree on a block. The
-projections are sparse: each block is decided by its own hashed share of the words. An edit thus
+blocks of 32 bits, so two lines whose hashes differ in up to seven bits must agree on a block. Each
+distinct word votes once, or the commonest words would make all long lines look alike.
+
+The projections are sparse: each block is decided by its own hashed share of the words. An edit thus
 flips bits in a few blocks and spares others, and most pairs well beyond seven bits meet too. Lines
 that meet are linked if their edit similarity is high enough, so none goes on its SimHash alone.
 """
@@ -88,7 +90,7 @@ def fingerprints(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     words = words._replace(bounds=np.append(words.bounds[worded], len(words.hashes)))
     places = np.arange(len(words.hashes)) - words.bounds[:-1].repeat(np.diff(words.bounds))
     identities = np.add.reduceat(scramble(salted(words.hashes, places)), words.bounds[:-1])
-    return worded, identities.view(np.int64), _simhashes(words)
+    return worded, identities.view(np.int64), _simhashes(words.distinct())
 
 
 def _lower_case(line: bytes) -> bytes:
@@ -109,8 +111,7 @@ def _voters(words: Words, draws: np.ndarray) -> Words:
     for divisor, min_bytes in _VOTER_BYTES.items():
         limit = 255 // divisor
         limits[np.add.reduceat(words.lengths * (draws <= limit), starts) >= min_bytes] = limit
-    chosen = np.flatnonzero(draws <= limits.repeat(np.diff(words.bounds)))
-    return Words(words.hashes[chosen], words.lengths[chosen], chosen.searchsorted(words.bounds))
+    return words.where(draws <= limits.repeat(np.diff(words.bounds)))
 
 
 def _vote(voters: Words, block: int) -> np.ndarray:

@@ -121,24 +121,22 @@ def keep_good_documents(docs: DataFrame, model: Forest, text_column: str = "text
 def text_counts(texts: Sequence[bytes]) -> dict[str, np.ndarray]:
     """Every count that the rules and the features need, for each text."""
     words = split_words(texts)
-    owners = words.owners
     histograms = np.array([np.bincount(np.frombuffer(text, "u1"), minlength=256) for text in texts])
     lines = [[line for line in text.split(b"\n") if line.strip()] for text in texts]
-    first_uses = ~pd.Index(salted(words.hashes, owners)).duplicated()
     return {
         **{name: histograms[:, [*kind]].sum(axis=1) for name, kind in _CHARACTER_CLASSES.items()},
         "n_texts": np.ones(len(texts), np.int64),
         "n_words": np.diff(words.bounds),
         "n_short_words": run_sums(words.lengths <= _SHORT_WORD_BYTES, words.bounds),
-        "n_distinct_words": run_sums(first_uses, words.bounds),
-        "n_repeat_words": run_sums(_in_repeated_window(words, owners), words.bounds),
+        "n_distinct_words": np.diff(words.distinct().bounds),
+        "n_repeat_words": run_sums(_in_repeated_window(words), words.bounds),
         "n_lines": np.array([len(own) for own in lines]),
         "n_dup_lines": np.array([len(own) - len(set(own)) for own in lines]),
     }
 
 
-def _in_repeated_window(words: Words, owners: np.ndarray) -> np.ndarray:
-    windows = window_hashes(words.hashes, REPEAT_WINDOW)
+def _in_repeated_window(words: Words) -> np.ndarray:
+    windows, owners = window_hashes(words.hashes, REPEAT_WINDOW), words.owners
     starts = np.flatnonzero(owners[: len(windows)] == owners[REPEAT_WINDOW - 1 :])
     repeated = starts[pd.Index(salted(windows[starts], owners[starts])).duplicated(keep=False)]
     covered = np.zeros(len(owners), np.bool_)

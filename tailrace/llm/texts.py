@@ -5,6 +5,7 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -31,6 +32,15 @@ class Words(NamedTuple):
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
+    def where(self, chosen: np.ndarray) -> "Words":
+        """The words for which a mask is true."""
+        places = np.flatnonzero(chosen)
+        return Words(self.hashes[places], self.lengths[places], places.searchsorted(self.bounds))
+
+    def distinct(self) -> "Words":
+        """The first use of each word in each text."""
+        return self.where(~pd.Index(salted(self.hashes, self.owners)).duplicated())
+
 
 def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:
     """Whole texts, about `SLICE_BYTES` at a time, so that work arrays stay small. Null is empty."""
