@@ -171,24 +171,21 @@ def _pigeonhole_join(distinct: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_set("least").alias("neighbourhoods"))
     )
-    return distinct.join(broadcast_if_small(neighbourhoods), "node")
+    return checkpointed(distinct.join(broadcast_if_small(neighbourhoods), "node"))
 
 
 def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each candidate from the document where it first occurs, splitting that only once."""
-    request = F.struct("first.line", "node", "simhash", "neighbourhoods")
-    requests = checkpointed(
-        candidates.groupBy("first.row_key").agg(F.collect_list(request).alias("requests"))
-    )
-    wanted = texts.join(broadcast_if_small(requests.select("row_key")), "row_key", "semi")
-    answer = F.arrays_zip("requests", _pick("lines", F.col("requests.line")).alias("text"))
+    placed = candidates.select("first.row_key", "first.line", "node", "simhash", "neighbourhoods")
+    wanted = placed.groupBy("row_key").agg(F.collect_list("line").alias("line"))
+    found = F.arrays_zip("line", _pick("lines", F.col("line")).alias("text"))
     return (
-        wanted.dropDuplicates(["row_key"])
-        .select("row_key", F.split("text", "\n").alias("lines"))
-        .join(requests, "row_key")
-        .select(F.inline(answer))
-        .select("requests.*", F.col("text").cast("binary"))
-        .drop("line")
+        texts.join(broadcast_if_small(wanted), "row_key")
+        .withColumn("lines", F.split("text", "\n"))
+        .select("row_key", F.inline(found))
+        .dropDuplicates(["row_key", "line"])
+        .join(placed, ["row_key", "line"])
+        .select("node", "simhash", "neighbourhoods", F.col("text").cast("binary"))
     )
 
 
