@@ -8,6 +8,7 @@ edge list never grows. Neighbourhoods are reduced with `min`, so a hub is never
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.operators.joins import totals_for_join
 from tailrace.session import checkpointed
 
 
@@ -16,7 +17,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
     links = edges.select(
         F.greatest(one_end, other_end).alias("high"), F.least(one_end, other_end).alias("low")
     ).where("high <> low")
-    links = checkpointed(links)
+    links = checkpointed(links.distinct())
     while not _is_star_forest(links):
         links = checkpointed(_small_star(_large_star(links)))
     members = F.explode(F.array("high", "low")).alias("node")
@@ -24,7 +25,7 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 
 
 def _least_neighbours(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("least"))
+    return totals_for_join(links, "high", F.min("low").alias("least"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

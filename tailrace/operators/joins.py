@@ -1,4 +1,4 @@
-"""Join helpers: a broadcast behind a size check, and an as-of join on dates."""
+"""Join helpers: a broadcast behind a size check, totals that allow for skew, and as-of joins."""
 
 from collections.abc import Sequence
 
@@ -10,7 +10,7 @@ from tailrace.session import checkpointed
 MAX_BROADCAST_BYTES = 100 * 2**20
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """Eight bytes for each field and each element of an array, plus the length of each text."""
     texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
     arrays = [F.array_size(name) * 8 for name, kind in rows.dtypes if kind.startswith("array")]
@@ -26,8 +26,22 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     Its columns may be plain values and arrays of numbers.
     """
     stored = checkpointed(rows)
-    size = stored.agg(F.sum(_row_bytes(rows))).first()[0] or 0
-    return F.broadcast(stored) if size <= max_bytes else stored.hint("merge")
+    return broadcast_by_size(stored, stored.agg(F.sum(row_bytes(rows))).first()[0] or 0, max_bytes)
+
+
+def broadcast_by_size(rows: DataFrame, size: int, limit: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """`broadcast_if_small` for a stored side whose `row_bytes` have been added up already."""
+    return F.broadcast(rows) if size <= limit else rows.hint("merge")
+
+
+def totals_for_join(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
+    """Aggregate by a key, for joining back to rows among which that key may be very frequent.
+
+    Adaptive execution splits a skewed join only if both sides come straight from its own shuffles.
+    Grouping by a struct keeps the join from reusing the aggregate's partitions instead.
+    """
+    grouped = rows.groupBy(F.struct(key).alias("_key")).agg(*totals)
+    return grouped.select(f"_key.{key}", *grouped.columns[1:])
 
 
 def join_as_of(
