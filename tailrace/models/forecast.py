@@ -17,7 +17,7 @@ from tailrace.market import NZ, Market
 from tailrace.models import features
 from tailrace.models.linear import least_squares
 from tailrace.operators.slots import CURVE
-from tailrace.session import checkpointed, concurrently
+from tailrace.session import concurrently, in_scratch
 
 LEVEL_DAYS = 7
 SHAPE_DAYS = 14
@@ -27,7 +27,7 @@ def day_ahead_forecast(
     curves: DataFrame, lakes: DataFrame, since: date, market: Market = NZ
 ) -> DataFrame:
     """Train on the dates before `since`; forecast each later price that had one the day before."""
-    steps = [partial(checkpointed, rows) for rows in (curves, features.lake_surplus(lakes))]
+    steps = [partial(in_scratch, rows) for rows in (curves, features.lake_surplus(lakes))]
     days = features.with_lake_surplus(*concurrently(curves.sparkSession, *steps))
     calendar = features.calendar_features("trading_date")
     days = days.withColumns(calendar)

@@ -1,53 +1,38 @@
 """Prices that pass every rule and still look like faults.
 
 A real spike lifts a whole island and congestion a whole region, while a fault hits one node. Each
-price is therefore measured against the median of its peers in the same half-hour, and each node's
-usual distance from that median is learned for every part of the day. Medians and quartiles keep
-the faults themselves from distorting either.
+price is therefore measured against the median of all its peers in the same half-hour, and each
+node's usual distance from that median is learned for every part of the day. Medians and quartiles
+keep the faults themselves from distorting either.
 
-There are two passes over the curves. The first takes a month of a panel of nodes at a time, and a
-market has as many panels as it needs to keep each near `PANEL_CURVES`. The second takes one node
-at a time, which has one curve a day at most.
+Both are exact aggregates, so no partitioning changes what is flagged. They are joined to whole day
+curves, and single prices are never shuffled.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import NODE_DAY, PRICE
-from tailrace.functions.clock import month_start
-from tailrace.models.features import PRICE_SCALE
-from tailrace.operators.matrices import from_matrix, to_matrix
+from tailrace.cleaning.prices import PRICE, PRICE_KEY, day_slots
+from tailrace.market import NZ, Market
+from tailrace.models.features import compress, expand
 from tailrace.operators.slots import CURVE
-from tailrace.session import checkpointed, ship_with_tasks
-
-ship_with_tasks(__name__)
+from tailrace.session import in_scratch
 
 MIN_PEERS = 3
 PARTS_OF_DAY = 12
-PANEL_CURVES = 16384
-# A region goes into panels in pieces of about this many nodes, so that neighbours stay together.
-NEIGHBOURS = 48
 # What a price is compared with, from best to worst, and the least spread credited to a node then,
 # on the compressed scale. The farther the peers, the more of a real event they miss.
 YARDSTICKS = {"region": 0.04, "island": 0.1, "market": 0.15, "own_day": 0.6}
+
+_PEER_GROUPS = ("region", "island", "market")
+# Distances are counted in steps this fine, which bounds what a node's whole history adds up to.
+_DISTANCE_STEP = 0.001
 # The interquartile range of a normal distribution, in standard deviations.
 _NORMAL_IQR = 1.349
 
-_MEASURED_COLUMNS = (
-    "poc STRING, trading_date DATE, curve ARRAY<DOUBLE>, "
-    "yardstick ARRAY<DOUBLE>, kind ARRAY<TINYINT>"
-)
-_SUSPECT_COLUMNS = (
-    f"trading_date DATE, trading_period INT, poc STRING, {PRICE} DOUBLE, "
-    "expected_price DOUBLE, score DOUBLE, reason STRING, compared_with STRING"
-)
-
 
 def suspect_prices(
-    curves: DataFrame, grid: DataFrame, threshold: float = 8.0, panel_curves: int = PANEL_CURVES
+    curves: DataFrame, grid: DataFrame, threshold: float = 8.0, market: Market = NZ
 ) -> DataFrame:
     """The suspect prices, with the `expected_price`, a `score` and a `reason`.
 
@@ -56,99 +41,90 @@ def suspect_prices(
     filled with one value, as placeholders fill it. `compared_with` names the first of `YARDSTICKS`
     that had enough priced nodes.
     """
-    days = checkpointed(curves.select("*", month_start("trading_date")))
-    months = days.groupBy("month").agg(F.ceil(F.count("*") / panel_curves).alias("panels"))
-    regions = grid.groupBy("region").agg(F.ceil(F.count("*") / NEIGHBOURS).alias("pieces"))
-    places = grid.join(regions, "region", "left").select("poc", "island", "region", "pieces")
-    piece = F.coalesce(F.pmod(F.xxhash64("poc"), "pieces"), F.xxhash64("poc"))
+    days = in_scratch(with_peer_medians(curves, grid, market))
+    prices = _distances(days.join(_habits(_distances(days, market)), "poc"), market)
+    usual, excess = F.col("habit.usual"), F.col("excess")
+    spread = F.greatest("habit.spread", F.lit(list(YARDSTICKS.values()))[F.col("kind")])
+    reason = F.when(F.col("is_flat"), "flat_day").when(excess > 0, "far_above")
     return (
-        days.join(places, "poc", "left")
-        .join(months, "month")
-        .withColumn("panel", F.pmod(F.xxhash64("region", piece), "panels"))
-        .groupBy("month", "panel")
-        .applyInArrow(_measure_panel, _MEASURED_COLUMNS)
-        .groupBy("poc")
-        .applyInArrow(lambda node: _judge_node(node, threshold), _SUSPECT_COLUMNS)
+        prices.withColumn("habit", F.col("habits")[F.col("occasion")])
+        .withColumn("excess", (F.col("distance") - usual) / spread)
+        .where(F.col("is_flat") | (F.abs(excess) > threshold))
+        .select(
+            *PRICE_KEY,
+            PRICE,
+            expand(F.col("yardstick") + usual).alias("expected_price"),
+            F.abs(excess).alias("score"),
+            reason.otherwise("far_below").alias("reason"),
+            F.lit(list(YARDSTICKS))[F.col("kind")].alias("compared_with"),
+        )
     )
 
 
-def _column_medians(matrix: np.ndarray, at_least: int) -> np.ndarray:
-    """The lower median of each column, or NaN if it has too few values."""
-    counts = np.count_nonzero(~np.isnan(matrix), axis=0)
-    medians = np.sort(matrix, axis=0)[(counts - 1) // 2, np.arange(matrix.shape[1])]
-    return np.where(counts >= at_least, medians, np.nan)
-
-
-def _peer_medians(prices: np.ndarray, groups: np.ndarray) -> np.ndarray:
-    """For each curve, the median curve of its group. A negative group means none."""
-    medians = np.full_like(prices, np.nan)
-    by_group = np.argsort(groups)
-    for peers in np.split(by_group, np.flatnonzero(np.diff(groups[by_group])) + 1):
-        if len(peers) >= MIN_PEERS and groups[peers[0]] >= 0:
-            medians[peers] = _column_medians(prices[peers], MIN_PEERS)
-    return medians
+def with_peer_medians(curves: DataFrame, grid: DataFrame, market: Market = NZ) -> DataFrame:
+    """Add the lower median curves of each node-day's whole `region`, `island` and `market`.
 
+    A period's median is null where fewer than `MIN_PEERS` nodes of the group have a price.
+    """
+    places = grid.select("poc", "region", "island")
+    days = in_scratch(curves.join(places, "poc", "left").withColumn("market", F.lit("")))
+    cells = (
+        f"CASE WHEN count({cell}) >= {MIN_PEERS} "
+        f"THEN percentile_disc(0.5) WITHIN GROUP (ORDER BY {cell}) END"
+        for cell in (f"{CURVE}[{slot}]" for slot in range(market.max_period))
+    )
+    medians = in_scratch(
+        days.unpivot(["trading_date", CURVE], list(_PEER_GROUPS), "peers", "place")
+        .where("place IS NOT NULL")
+        .groupBy("peers", "place", "trading_date")
+        .agg(F.expr(f"array({', '.join(cells)})").alias("median"))
+    )
+    for peers in _PEER_GROUPS:
+        own = medians.where(F.col("peers") == peers).withColumnRenamed("place", peers).drop("peers")
+        joined = days.join(own, [peers, "trading_date"], "left")
+        days = joined.drop(peers).withColumnRenamed("median", peers)
+    return days
 
-def _numbered(column: pa.ChunkedArray) -> np.ndarray:
-    """Equal values as equal numbers from 0, and null as -1."""
-    return pc.dictionary_encode(column.combine_chunks()).indices.fill_null(-1).to_numpy()
 
+def _distances(days: DataFrame, market: Market) -> DataFrame:
+    """One row per price, with its `distance` from the best `yardstick` there is for it.
 
-def _measure_panel(panel: pa.Table) -> pa.Table:
-    """Give every price the best yardstick there is for it, and that yardstick's `kind`."""
-    prices = to_matrix(panel[CURVE])
-    day = _numbered(panel["trading_date"])
-    region, island = (
-        _peer_medians(prices, _numbered(panel[place]) * (day.max() + 1) + day)
-        for place in ("region", "island")
+    `kind` is that yardstick's number, and `occasion` numbers the kinds and parts of the day.
+    """
+    ascending, period = F.col("ascending"), F.col("trading_period")
+    priced = F.size(ascending)
+    described = days.withColumn("ascending", F.sort_array(F.array_compact(CURVE))).withColumns(
+        {
+            "own_day": ascending[F.floor((priced - 1) / 2)],
+            "is_flat": (ascending[0] == ascending[priced - 1]) & (2 * priced >= market.max_period),
+        }
     )
+    region, island, whole = (F.element_at(peers, period) for peers in _PEER_GROUPS)
     # The register may put a node in the wrong region, so keeping with its island clears it too.
-    region = np.where(abs(prices - island) < abs(prices - region), island, region)
-    own_day = np.broadcast_to(_column_medians(prices.T, 1)[:, None], prices.shape)
-    yardsticks = np.stack([region, island, _peer_medians(prices, day), own_day])
-    kind = np.argmax(~np.isnan(yardsticks), axis=0).astype(np.int8)
+    region = F.when(_gap(island) < _gap(region), island).otherwise(region)
+    yardsticks = [region, island, whole, F.col("own_day")]
+    kind = F.coalesce(*(F.when(F.isnotnull(value), n) for n, value in enumerate(yardsticks)))
+    part_of_day = F.floor((period - 1) * PARTS_OF_DAY / market.max_period)
     return (
-        panel.select([*NODE_DAY, CURVE])
-        .append_column("yardstick", from_matrix(np.choose(kind, yardsticks)))
-        .append_column("kind", from_matrix(kind))
+        day_slots(market)
+        .unpack(described)
+        .withColumns({"yardstick": compress(F.coalesce(*yardsticks)), "kind": kind})
+        .withColumn("distance", compress(F.col(PRICE)) - F.col("yardstick"))
+        .withColumn("occasion", F.col("kind") * PARTS_OF_DAY + part_of_day)
     )
 
 
-def _quartiles(values: np.ndarray, groups: np.ndarray) -> list[np.ndarray]:
-    """For each value, the three quartiles of its group."""
-    ordered = values[np.lexsort((values, groups))]
-    sizes = np.bincount(groups)
-    first, size = (np.cumsum(sizes) - sizes)[groups], sizes[groups]
-    return [ordered[first + (size - 1) * quarter // 4] for quarter in (1, 2, 3)]
-
-
-def _judge_node(node: pa.Table, threshold: float) -> pa.Table:
-    """Learn one node's usual distance from its yardsticks, and return the prices far from it."""
-    curves = to_matrix(node[CURVE])
-    periods = curves.shape[1]
-    day, slot = np.nonzero(~np.isnan(curves))
-    price, kind = curves[day, slot], to_matrix(node["kind"])[day, slot]
-    yardstick = np.arcsinh(to_matrix(node["yardstick"])[day, slot] / PRICE_SCALE)
-    distance = np.arcsinh(price / PRICE_SCALE) - yardstick
-
-    habit = slot * PARTS_OF_DAY // periods * len(YARDSTICKS) + kind
-    low, usual, high = _quartiles(distance, habit)
-    spread = np.maximum((high - low) / _NORMAL_IQR, np.array(list(YARDSTICKS.values()))[kind])
-    excess = (distance - usual) / spread
-    is_constant = np.nanmin(curves, axis=1) == np.nanmax(curves, axis=1)
-    is_flat = (is_constant & (np.bincount(day) * 2 >= periods))[day]
-
-    found = np.flatnonzero(is_flat | (np.abs(excess) > threshold))
-    reason = np.select([is_flat[found], excess[found] > 0], ["flat_day", "far_above"], "far_below")
-    return pa.table(
-        {
-            "trading_date": node["trading_date"].take(day[found]),
-            "trading_period": pa.array(slot[found] + 1, pa.int32()),
-            "poc": node["poc"].take(day[found]),
-            PRICE: price[found],
-            "expected_price": np.sinh((yardstick + usual)[found]) * PRICE_SCALE,
-            "score": np.abs(excess[found]),
-            "reason": pa.array(reason, pa.string()),
-            "compared_with": pa.array(list(YARDSTICKS)).take(kind[found]),
-        }
-    )
+def _gap(yardstick: Column) -> Column:
+    return F.abs(F.col(PRICE) - yardstick)
+
+
+def _habits(prices: DataFrame) -> DataFrame:
+    """For each node, a map from occasion to its `usual` distance and the `spread` around that."""
+    step = F.floor(F.col("distance") / _DISTANCE_STEP + 0.5).alias("step")
+    histogram = prices.groupBy("poc", "occasion", step).count()
+    quartiles = F.percentile(F.col("step") * _DISTANCE_STEP, [0.25, 0.5, 0.75], F.col("count"))
+    spread = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
+    habit = F.struct(quartiles[1].alias("usual"), spread.alias("spread"))
+    occasions = histogram.groupBy("poc", "occasion").agg(habit.alias("habit"))
+    habits = F.map_from_entries(F.collect_list(F.struct("occasion", "habit")))
+    return occasions.groupBy("poc").agg(habits.alias("habits"))

@@ -9,7 +9,7 @@ from tailrace.models import baseline, fits, forecast, regimes, shapes, spike_ris
 from tailrace.queries.cleaning import clean_prices, grid_points
 from tailrace.queries.inputs import daily_means, lake_days, price_curves
 from tailrace.queries.storage import national_storage
-from tailrace.session import checkpointed
+from tailrace.session import in_scratch
 
 
 def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,7 @@ def spike_free_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def node_loss_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's price as a line in the northern benchmark's, year by year."""
-    return fits.loss_factors(checkpointed(price_curves(spark, data_dir)))
+    return fits.loss_factors(in_scratch(price_curves(spark, data_dir)))
 
 
 def storage_price_model(spark: SparkSession, data_dir: str) -> DataFrame:

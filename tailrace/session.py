@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tailrace.sources.filesystem import Location, literal_path
+
 _SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -81,6 +83,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_scratch(rows: DataFrame) -> DataFrame:
+    """Like `checkpointed`, but as Parquet, so that later reads can skip rows and columns.
+
+    The files are removed when the application ends.
+    """
+    spark = rows.sparkSession
+    folder = Location(spark, scratch_folder(spark, "rows"))
+    rows.write.parquet(str(folder))
+    folder.remove_at_exit()
+    return spark.read.schema(rows.schema).parquet(literal_path(str(folder)))
+
+
 def local_rows(spark: SparkSession, rows: Sequence[tuple], columns: str) -> DataFrame:
     """A few computed rows as a DataFrame. Passing them as Arrow starts no Python workers."""
     schema = StructType.fromDDL(columns)

@@ -1,9 +1,12 @@
-"""Folders and marker files on whatever file system the session reads: local, HDFS or a bucket."""
+"""Folders and small files on whatever file system the session reads: local, HDFS or a bucket."""
 
 from __future__ import annotations
 
 import copy
 import re
+import uuid
+from contextlib import closing
+from itertools import islice
 
 from pyspark.sql import SparkSession
 
@@ -17,6 +20,7 @@ class Location:
     """A fully qualified path. `str()` gives the form that Spark's readers and writers take."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self._spark = spark
         self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         given = self._new_path(path)
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -43,20 +47,49 @@ class Location:
         """The bytes of all files at or below this path; 0 if there is nothing."""
         return self._files.getContentSummary(self._path).getLength() if self.exists() else 0
 
-    def find(self, pattern: str) -> list[str]:
-        """The paths below this folder that match a glob pattern, relative to the folder."""
+    def find(self, pattern: str, limit: int | None = None) -> list[str]:
+        """The first paths below this folder that match a glob pattern, relative to the folder."""
         prefix = f"{self}/"
         matches = self._files.globStatus(self._new_path(literal_path(prefix) + pattern)) or []
-        return [match.getPath().toString().removeprefix(prefix) for match in matches]
+        return [match.getPath().toString().removeprefix(prefix) for match in islice(matches, limit)]
 
     def make_folder(self) -> None:
         """Create this folder and its parents, if absent."""
         self._files.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Create an empty file here, if absent."""
-        self._files.createNewFile(self._path)
+        """Create an empty file here."""
+        self._files.create(self._path).close()
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, text: str) -> None:
+        """`write_bytes` for a text."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, data: bytes) -> None:
+        """Store a small file here, which is never seen half written."""
+        draft = self / f"../_temporary-{uuid.uuid4().hex}"
+        with closing(self._files.create(draft._path)) as stream:
+            stream.write(data)
+        draft.move_to(self)
+
+    def move_to(self, target: Location) -> None:
+        """Rename this file, in place of any that has the name."""
+        if not self._files.rename(self._path, target._path):
+            hadoop, gateway = self._spark._jvm.org.apache.hadoop.fs, self._spark._sc._gateway
+            options = gateway.new_array(hadoop.Options.Rename, 1)
+            options[0] = hadoop.Options.Rename.OVERWRITE
+            context = hadoop.FileContext.getFileContext(self._path.toUri(), self._files.getConf())
+            context.rename(self._path, target._path, options)
 
     def remove(self) -> None:
         """Delete this file or folder. Only for paths that the caller has just made itself."""
         self._files.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        """`remove` this path when the application ends."""
+        self._files.deleteOnExit(self._path)

@@ -14,7 +14,7 @@ from tailrace.models.linear import least_squares
 from tailrace.models.regimes import market_regimes
 from tailrace.models.shapes import shape_clusters
 from tailrace.models.spike_risk import spike_probabilities
-from tailrace.models.suspects import suspect_prices
+from tailrace.models.suspects import suspect_prices, with_peer_medians
 from tailrace.session import local_rows
 from tests.builders import (
     DAY,
@@ -129,8 +129,23 @@ def test_equal_shapes_make_one_cluster(spark):
     assert set(values(shape_clusters(price_table(spark, rows)), "cluster")) == {0}
 
 
-@pytest.mark.parametrize("panel_curves", [150, 10_000])
-def test_faults_are_flagged_but_spikes_and_congestion_are_not(spark, panel_curves):
+def test_peer_medians_are_those_of_whole_groups_however_large(spark):
+    nodes, days = 600, 30
+    prices = np.random.default_rng(1).integers(0, 10**6, (nodes, days)).astype(float)
+    cells = [(day(d - 9), 1, f"N{n:03}", price) for (n, d), price in np.ndenumerate(prices)]
+    places = [(f"N{n:03}", f"I{n // 300}", f"R{n // 100}") for n in range(nodes)]
+    found = with_peer_medians(curve_table(spark, cells), grid_table(spark, places))
+    rows = values(found.selectExpr("poc", "trading_date", "array(region, island, market) AS m"))
+    medians = np.array([[curve[0] for curve in row[2]] for row in rows]).reshape(nodes, days, 3)
+    for level, size in enumerate([100, 300, 600]):
+        expected = np.quantile(prices.reshape(-1, size, days), 0.5, axis=1, method="lower")
+        assert np.array_equal(medians[:, :, level], expected.repeat(size, axis=0))
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_faults_are_flagged_but_spikes_and_congestion_are_not(spark, settings, partitions):
+    settings("spark.sql.shuffle.partitions", partitions)
+    settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
     nodes = [f"BBB{number:04}" for number in range(30)]
     prices = noisy_market(10, nodes, 0.02)
     for node in nodes:
@@ -143,7 +158,7 @@ def test_faults_are_flagged_but_spikes_and_congestion_are_not(spark, panel_curve
     places = [(node, "NI", f"R{n // 5}" if n < 20 else None) for n, node in enumerate(nodes[:25])]
 
     curves = curve_table(spark, as_rows(prices))
-    suspects = suspect_prices(curves, grid_table(spark, places), panel_curves=panel_curves)
+    suspects = suspect_prices(curves, grid_table(spark, places))
     assert Counter(values(suspects, "trading_date", "poc", "reason", "compared_with")) == {
         (day(3), nodes[0], "far_above", "region"): 1,
         (day(3), nodes[20], "far_above", "island"): 1,
