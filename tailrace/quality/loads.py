@@ -11,12 +11,11 @@ from tailrace.cleaning.prices import (
     judged_prices,
     newest_first,
 )
-from tailrace.functions.bitsets import collect_members, set_size
+from tailrace.functions.bitsets import set_size
 from tailrace.functions.clock import days_since_close, month_start
 from tailrace.functions.parsing import path_key
 from tailrace.market import NZ, Market
 from tailrace.operators.ranking import with_total_before
-from tailrace.operators.slots import FILLED
 from tailrace.session import checkpointed
 
 # Price files are named YYYYMM_FinalEnergyPrices, followed by anything.
@@ -47,19 +46,21 @@ def file_reconciliation(raw: DataFrame, market: Market = NZ) -> DataFrame:
     """Divide each file's rows into quarantined, current and superseded ones.
 
     Which file has the current price of a key follows from the periods that each delivered, so no
-    price is shuffled.
+    price is shuffled. Rejects compete for no key, and are kept apart by their file.
     """
     slots = day_slots(market)
-    valid_period = F.when(F.col("is_valid"), F.col("trading_period"))
+    key_if_valid = {name: F.when(F.col("is_valid"), F.col(name)) for name in PRICE_KEY}
     current = set_size(slots.uncovered(NODE_DAY, newest_first()), slots.count)
     counts = ("raw_rows", "quarantined_rows", "current_rows")
     return (
         judged_prices(raw, market)
+        .withColumns(key_if_valid)
+        .withColumn("poc", F.coalesce("poc", "source_file"))
         .groupBy(*NODE_DAY, *DELIVERY)
         .agg(
             F.count("*").alias("raw_rows"),
             F.count_if(~F.col("is_valid")).alias("quarantined_rows"),
-            collect_members(valid_period, slots.count).alias(FILLED),
+            slots.collect_filled(),
         )
         .withColumn("current_rows", current)
         .groupBy("source_file")
