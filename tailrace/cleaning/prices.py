@@ -8,8 +8,10 @@ prices come in three shapes, and the analyses name the one they take:
 - `layers`: a curve for each load and file that has current prices of a node and trading date.
 """
 
+import operator
 from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +32,27 @@ DELIVERY = ["ingested_at", "source_file"]
 VERSION = [*DELIVERY, PRICE]
 
 
-def typed_prices(raw: DataFrame) -> DataFrame:
-    """Give every raw row its types; unreadable fields become null."""
-    columns = {
+def typed_fields() -> dict[str, Column]:
+    """The four delivered fields with their types, by name. Unreadable ones become null."""
+    return {
         "trading_date": as_date("tradingdate"),
         "trading_period": as_int("tradingperiod"),
         "poc": F.trim("pointofconnection"),
         PRICE: as_double("dollarspermegawatthour"),
-        "source_file": F.col("_source_file"),
-        "ingested_at": F.col("_ingested_at"),
     }
-    return raw.withColumns(columns).select(*columns)
 
 
-def delivered_days(raw: DataFrame) -> DataFrame:
-    """The `count` of raw rows for each spelling of a `trading_date`, which is parsed only once."""
-    spellings = raw.groupBy("tradingdate").count()
-    return spellings.select(as_date("tradingdate").alias("trading_date"), "count")
+def typed_prices(raw: DataFrame) -> DataFrame:
+    """The `typed_fields` and the lineage of every raw row."""
+    lineage = {"source_file": F.col("_source_file"), "ingested_at": F.col("_ingested_at")}
+    return raw.withColumns(typed_fields() | lineage).select(*TYPED_COLUMNS)
+
+
+def of_nodes(raw: DataFrame, nodes: Sequence[str]) -> DataFrame:
+    """The raw rows of some nodes. A scan can apply the looser first test, but not the trimming."""
+    code = F.col("pointofconnection")
+    mentioned = reduce(operator.or_, map(code.contains, nodes), F.lit(False))
+    return raw.where(mentioned & F.trim(code).isin(list(nodes)))
 
 
 def key_rules(market: Market = NZ) -> Rules:
@@ -111,13 +117,18 @@ def delivered_layers(valid: DataFrame, market: Market = NZ) -> DataFrame:
 
 def current_layers(valid: DataFrame, market: Market = NZ) -> DataFrame:
     """De-duplicate valid rows. Filters on node or date that follow move down to the scan."""
-    stacked = day_slots(market).overlay(delivered_layers(valid, market), NODE_DAY, newest_first())
-    return stacked.where(F.isnotnull(CURVE)).drop(FILLED)
+    return _showing(delivered_layers(valid, market), market)
+
 
+def revised(stored: DataFrame, delivered: DataFrame, market: Market = NZ) -> DataFrame:
+    """The layers that are current once some `delivered_layers` join the stored prices."""
+    both = delivered_layers(stored, market).unionByName(delivered)
+    return _showing(day_slots(market).pool_ties(both, NODE_DAY, newest_first()), market)
 
-def revised(stored: DataFrame, valid: DataFrame, market: Market = NZ) -> DataFrame:
-    """The layers that are current once valid rows join the stored prices."""
-    return current_layers(stored.select(*TYPED_COLUMNS).union(valid.select(*TYPED_COLUMNS)), market)
+
+def _showing(layers: DataFrame, market: Market) -> DataFrame:
+    stacked = day_slots(market).overlay(layers, NODE_DAY, newest_first())
+    return stacked.where(F.isnotnull(CURVE)).drop(FILLED)
 
 
 def layers_to_prices(layers: DataFrame, market: Market = NZ) -> DataFrame:

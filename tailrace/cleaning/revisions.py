@@ -4,6 +4,7 @@ Each reads them once and packs them inside the map tasks, so a key that was deli
 times reaches the shuffle as one row per load and file.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Window
@@ -160,21 +161,22 @@ def effective_updates(valid: DataFrame, stored: DataFrame, market: Market = NZ)
     return winners.select(*TYPED_COLUMNS, outcome.alias("outcome"))
 
 
-def with_outcomes(prices: DataFrame, changes: DataFrame, market: Market = NZ) -> DataFrame:
-    """Mark each clean price with its `outcome` in `effective_updates`, or else as 'kept'.
+def with_outcomes(
+    prices: DataFrame,
+    changes: DataFrame,
+    outcomes: Sequence[str] = ("inserted", "updated"),
+    market: Market = NZ,
+) -> DataFrame:
+    """Mark each clean price with its key's `outcome` in `changes`, or else as 'kept'.
 
-    The changes are joined as two sets of periods per node-day.
+    The changes are joined as one set of periods per node-day and outcome.
     """
     period, outcome = F.col("trading_period"), F.col("outcome")
     sets = [
         collect_members(F.when(outcome == name, period), market.max_period).alias(name)
-        for name in ("inserted", "updated")
+        for name in outcomes
     ]
     changed_days = broadcast_if_small(changes.groupBy(*NODE_DAY).agg(*sets))
-    marking = (
-        F.when(has_member(F.col("inserted"), period), "inserted")
-        .when(has_member(F.col("updated"), period), "updated")
-        .otherwise("kept")
-    )
+    markings = [F.when(has_member(F.col(name), period), name) for name in outcomes]
     marked = prices.join(changed_days, NODE_DAY, "left")
-    return marked.select(*prices.columns, marking.alias("outcome"))
+    return marked.select(*prices.columns, F.coalesce(*markings, F.lit("kept")).alias("outcome"))

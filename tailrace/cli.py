@@ -3,15 +3,19 @@
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
 from tailrace import tables
-from tailrace.market import RECENT_SINCE
+from tailrace.market import NZ, RECENT_SINCE, Market
+from tailrace.plans.audit import audit_warehouse, in_presentation_order, stored_report
+from tailrace.plans.corrections import release_quarantine, withdraw_load
 from tailrace.plans.daily_summary import build_daily_summary, update_daily_summary
+from tailrace.plans.export import export_prices
 from tailrace.plans.loading import backfill_prices
-from tailrace.plans.market_run import run_market, run_prices, stored_report
+from tailrace.plans.market_run import run_market, run_prices
 from tailrace.plans.price_store import PriceStore
 from tailrace.plans.publishing import rebuild_analytics
 from tailrace.quality.headers import price_header_audit
@@ -26,11 +30,28 @@ from tailrace.streaming.live import update_live_tables
 log = logging.getLogger("tailrace")
 Options = argparse.Namespace
 
+# The queries that compute an analytical table, and are shown in its order.
+_TABLE_OF_QUERY = {
+    "daily_benchmark_prices": tables.DAILY_BENCHMARKS,
+    "monthly_benchmark_prices": tables.MONTHLY_BENCHMARKS,
+    "hourly_profile": tables.HOURLY_PROFILE,
+    "national_storage": tables.NATIONAL_STORAGE,
+    "price_vs_storage": tables.PRICE_VS_STORAGE,
+}
+
 
 def _warehouse(spark: SparkSession, options: Options) -> Warehouse:
     return Warehouse(spark, options.schema, options.location)
 
 
+def _market(options: Options) -> Market:
+    return replace(NZ, extra_price_rules=dict(getattr(options, "rule", [])))
+
+
+def _store(spark: SparkSession, options: Options) -> PriceStore:
+    return PriceStore(_warehouse(spark, options), _market(options))
+
+
 def _run(spark: SparkSession, options: Options) -> None:
     """Load, clean, publish, report and gate."""
     run_market(
@@ -40,22 +61,23 @@ def _run(spark: SparkSession, options: Options) -> None:
         options.since,
         location=options.location,
         reload_rewritten=options.reload_rewritten,
+        market=_market(options),
     )
 
 
 def _prices(spark: SparkSession, options: Options) -> None:
     """Load and clean new price files, and publish only the benchmark tables."""
-    run_prices(LandingZone(spark, options.landing), PriceStore(_warehouse(spark, options)))
+    run_prices(LandingZone(spark, options.landing), _store(spark, options))
 
 
 def _backfill(spark: SparkSession, options: Options) -> None:
-    """Load the whole price folder, unless the raw table has rows."""
+    """Load the whole price folder, unless the raw table exists."""
     backfill_prices(LandingZone(spark, options.landing), _warehouse(spark, options))
 
 
 def _merge(spark: SparkSession, options: Options) -> None:
     """Merge a batch of corrections, and refresh the daily summary if there is one."""
-    store = PriceStore(_warehouse(spark, options))
+    store = _store(spark, options)
     updates = spark.read.parquet(options.updates)
     if store.warehouse.has(tables.DAILY_NODE_PRICES.name):
         update_daily_summary(store, options.batch, updates)
@@ -63,26 +85,52 @@ def _merge(spark: SparkSession, options: Options) -> None:
         store.merge_updates(options.batch, updates)
 
 
+def _release(spark: SparkSession, options: Options) -> None:
+    """Judge the quarantine again under changed rules, and merge the rows that now pass."""
+    release_quarantine(_store(spark, options), dict(options.rule))
+
+
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Withdraw a faulty load, and restore the prices that it had replaced."""
+    withdraw_load(_store(spark, options), options.load_time)
+
+
+def _export(spark: SparkSession, options: Options) -> None:
+    """Write the clean prices as monthly gzipped CSV files, and show their control totals."""
+    store = _store(spark, options)
+    store.recover()
+    export_prices(store.clean.read(), options.folder).orderBy("source_month").show(options.rows)
+
+
 def _summarise(spark: SparkSession, options: Options) -> None:
     """Build the daily summary of every node from all clean prices."""
-    build_daily_summary(PriceStore(_warehouse(spark, options)))
+    build_daily_summary(_store(spark, options))
 
 
 def _rebuild(spark: SparkSession, options: Options) -> None:
     """Rebuild the analytical tables from the clean ones."""
-    store = PriceStore(_warehouse(spark, options))
-    store.clean.recover()
+    store = _store(spark, options)
+    store.recover()
     rebuild_analytics(store, options.since)
 
 
 def _live(spark: SparkSession, options: Options) -> None:
     """Bring alerts, monitors and live summaries up to date with the raw table."""
-    update_live_tables(_warehouse(spark, options))
+    update_live_tables(_warehouse(spark, options), _market(options))
 
 
 def _report(spark: SparkSession, options: Options) -> None:
     """Report on the stored tables and apply the gate."""
-    enforce_gate(stored_report(PriceStore(_warehouse(spark, options))))
+    enforce_gate(stored_report(_store(spark, options)))
+
+
+def _audit(spark: SparkSession, options: Options) -> None:
+    """Show the load ledger, the quarantine summary and the published tables."""
+    audit = audit_warehouse(spark, options.schema, options.location)
+    audit.figures.orderBy("audit", "position").show(audit.figures.count(), truncate=False)
+    for name, rows in audit.published.items():
+        print(name)
+        rows.show(options.rows, truncate=False)
 
 
 def _inspect(spark: SparkSession, options: Options) -> None:
@@ -98,8 +146,10 @@ def _query(spark: SparkSession, options: Options) -> None:
     result = all_queries()[options.name](spark, options.data_dir)
     if options.output:
         result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
+        return
+    if options.name in _TABLE_OF_QUERY:
+        result = in_presentation_order(result, _TABLE_OF_QUERY[options.name])
+    result.show(options.rows, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -110,6 +160,15 @@ def _parser() -> argparse.ArgumentParser:
         "updates": {"help": "Parquet with the columns of the raw price table"},
         "batch": {"help": "a name for these updates; giving it again repeats nothing"},
         "data_dir": {"help": "folder with the extracts"},
+        "load_time": {"type": datetime.fromisoformat, "help": "such as 2026-07-01T04:30:00.25Z"},
+        "folder": {"help": "where the files go, in place of those of an earlier export"},
+        "--rule": {
+            "nargs": 2,
+            "action": "append",
+            "default": [],
+            "metavar": ("NAME", "CONDITION"),
+            "help": "change or add a quality rule, as a SQL condition on a typed price",
+        },
         "--location": {"help": "folder of the tables, if not the catalog's default"},
         "--since": {
             "type": date.fromisoformat,
@@ -120,15 +179,20 @@ def _parser() -> argparse.ArgumentParser:
         "--output": {"help": "write the whole result to this new folder instead of showing it"},
         "--rows": {"type": int, "default": 20, "help": "how many rows to show"},
     }
+    warehouse = ("schema", "--location")
     commands = {
-        "run": (_run, "landing", "schema", "--location", "--since", "--reload-rewritten"),
-        "prices": (_prices, "landing", "schema", "--location"),
-        "backfill": (_backfill, "landing", "schema", "--location"),
-        "merge": (_merge, "schema", "updates", "batch", "--location"),
-        "summarise": (_summarise, "schema", "--location"),
-        "rebuild": (_rebuild, "schema", "--location", "--since"),
-        "live": (_live, "schema", "--location"),
-        "report": (_report, "schema", "--location"),
+        "run": (_run, "landing", *warehouse, "--since", "--reload-rewritten", "--rule"),
+        "prices": (_prices, "landing", *warehouse, "--rule"),
+        "backfill": (_backfill, "landing", *warehouse),
+        "merge": (_merge, *warehouse, "updates", "batch", "--rule"),
+        "release": (_release, *warehouse, "--rule"),
+        "withdraw": (_withdraw, *warehouse, "load_time", "--rule"),
+        "summarise": (_summarise, *warehouse),
+        "rebuild": (_rebuild, *warehouse, "--since"),
+        "live": (_live, *warehouse, "--rule"),
+        "export": (_export, *warehouse, "folder", "--rows"),
+        "report": (_report, *warehouse),
+        "audit": (_audit, *warehouse, "--rows"),
         "inspect": (_inspect, "landing", "--rows"),
         "query": (_query, "name", "data_dir", "--output", "--rows"),
     }

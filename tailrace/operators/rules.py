@@ -46,11 +46,16 @@ def passing(rows: DataFrame, rules: Rules) -> DataFrame:
     return with_verdict(rows, rules, "_passed").where("_passed").drop("_passed")
 
 
-def failing(rows: DataFrame, rules: Rules) -> DataFrame:
-    """The other rows, with `failed_rules`: the names of all they broke, in the rules' order."""
+def broken_rules(rules: Rules) -> Column:
+    """The names of all rules that a row breaks, in the rules' order."""
     none = F.array().cast("array<string>")
     names = [F.when(meets(rule), none).otherwise(F.lit([name])) for name, rule in rules.items()]
-    if_rejected = F.when(~meets_all(rules), F.array(F.concat(none, *names)))
+    return F.concat(none, *names)
+
+
+def failing(rows: DataFrame, rules: Rules) -> DataFrame:
+    """The rows that break a rule, with their `broken_rules` as `failed_rules`."""
+    if_rejected = F.when(~meets_all(rules), F.array(broken_rules(rules)))
     return rows.withColumn("failed_rules", F.explode(if_rejected))
 
 

@@ -6,7 +6,7 @@ sorts only those rows. Packing is a fixed-width hash aggregate that starts insid
 a value that was delivered a million times costs the shuffle no more than any other.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,6 +57,18 @@ class Slots:
         covered = bitsets.union_over(F.col(FILLED), above, self.count)
         return bitsets.difference(F.col(FILLED), covered, self.count)
 
+    def pool_ties(
+        self, layers: DataFrame, keys: Sequence[str], top_first: Sequence[Column]
+    ) -> DataFrame:
+        """Give layers of equal rank the one curve that packing their rows together would."""
+        stack = Window.partitionBy(*keys).orderBy(*top_first)
+        equals = stack.rangeBetween(Window.currentRow, Window.currentRow)
+        pooled = {
+            CURVE: combined(F.collect_list(CURVE).over(equals), F.greatest),
+            FILLED: bitsets.union_over(F.col(FILLED), equals, self.count),
+        }
+        return layers.withColumns(pooled)
+
     def overlay(
         self, layers: DataFrame, keys: Sequence[str], top_first: Sequence[Column], name: str = CURVE
     ) -> DataFrame:
@@ -75,7 +87,10 @@ class Slots:
         return stacked.withColumn(name, visible).drop("_showing")
 
 
-def combined(curves: Column) -> Column:
-    """One curve from a non-empty array of curves that don't overlap, as `overlay` leaves them."""
-    others = F.slice(curves, 2, F.size(curves))
-    return F.reduce(others, curves[0], lambda whole, part: F.zip_with(whole, part, F.ifnull))
+def combined(curves: Column, choose: Callable[[Column, Column], Column] = F.ifnull) -> Column:
+    """One curve from a non-empty array of curves. Those that `overlay` leaves don't overlap."""
+
+    def merge(whole: Column, part: Column) -> Column:
+        return F.zip_with(whole, part, lambda one, other: choose(one, other))
+
+    return F.reduce(F.slice(curves, 2, F.size(curves)), curves[0], merge)

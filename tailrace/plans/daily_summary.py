@@ -7,13 +7,30 @@ from tailrace import tables
 from tailrace.analytics.summaries import daily_node_prices
 from tailrace.cleaning.prices import NODE_DAY, prices_to_curves
 from tailrace.plans.price_store import PriceStore
-from tailrace.sources.dated_table import DatedTable, rows_per_day
+from tailrace.session import checkpointed
+from tailrace.sources.dated_table import DatedTable, trading_days
 
 
 def build_daily_summary(store: PriceStore) -> DatedTable:
-    """Summarise all stored prices."""
-    store.clean.recover()
-    return _summarise(store, prices_to_curves(store.clean.read(), store.market), batch=None)
+    """Create the summary, or catch up with the partitions of prices that were written since.
+
+    Only the node-days that differ are replaced, and those that lost all their prices are removed.
+    """
+    summary = DatedTable(store.warehouse, tables.DAILY_NODE_PRICES)
+    summary.recover()
+    with store.clean.rewritten_spans(summary.spec.name) as spans:
+        if spans:
+            days = _summarise(store, store.clean.read_spans(spans), batch=None)
+            new, old = (rows.drop("refreshed_by") for rows in (days, summary.read_spans(spans)))
+            differing = checkpointed(new.subtract(old).union(old.subtract(new)).select(*NODE_DAY))
+            summary.rewrite(differing, lambda _replaced: days.join(differing, NODE_DAY, "semi"))
+    return summary
+
+
+def refresh_daily_summary(store: PriceStore) -> None:
+    """Bring the summary up to date with the clean table, if the warehouse keeps one."""
+    if store.warehouse.has(tables.DAILY_NODE_PRICES.name):
+        build_daily_summary(store)
 
 
 def update_daily_summary(store: PriceStore, batch: str, raw: DataFrame) -> DatedTable:
@@ -22,14 +39,13 @@ def update_daily_summary(store: PriceStore, batch: str, raw: DataFrame) -> Dated
     A changed day is summarised from all its current prices, because a maximum or a percentile
     cannot be corrected from the revision alone. Its `refreshed_by` becomes the batch's name.
     """
-    changes = store.merge_updates(batch, raw)
-    curves = prices_to_curves(store.clean.read_days(rows_per_day(changes)), store.market)
-    touched = curves.join(changes.select(*NODE_DAY).distinct(), NODE_DAY, "semi")
-    return _summarise(store, touched, batch)
-
-
-def _summarise(store: PriceStore, curves: DataFrame, batch: str | None) -> DatedTable:
+    changed = store.merge_updates(batch, raw).select(*NODE_DAY).distinct()
+    prices = store.clean.read_days(trading_days(changed)).join(changed, NODE_DAY, "semi")
     summary = DatedTable(store.warehouse, tables.DAILY_NODE_PRICES)
-    days = daily_node_prices(curves, store.market)
-    summary.upsert(days.withColumn("refreshed_by", F.lit(batch).cast("string")))
+    summary.upsert(_summarise(store, prices, batch))
     return summary
+
+
+def _summarise(store: PriceStore, prices: DataFrame, batch: str | None) -> DataFrame:
+    days = daily_node_prices(prices_to_curves(prices, store.market), store.market)
+    return checkpointed(days.withColumn("refreshed_by", F.lit(batch).cast("string")))

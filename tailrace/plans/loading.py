@@ -16,9 +16,6 @@ from tailrace.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Up to this many files are opened by name; a larger load scans the folder and joins its plan.
-MAX_NAMED_FILES = 5000
-
 
 class LoadReport(NamedTuple):
     """The size of the raw table before and after a load."""
@@ -33,15 +30,16 @@ class LoadReport(NamedTuple):
 
 
 class RawLoad:
-    """The bookkeeping around one load: its time, and what the raw table held before it."""
+    """The bookkeeping around one load: its time, and what the raw table held before it.
+
+    Both come from the table's receipts, so a load never reads what earlier loads stored.
+    """
 
     def __init__(self, warehouse: Warehouse):
         self.table = BatchTable(warehouse, tables.RAW_PRICES)
-        self._batches_before = set(self.table.batches())
-        state = self.table.read().agg(F.count("*"), F.unix_micros(F.max("_ingested_at")))
-        self._rows_before, latest = state.first()
+        self._rows_before, last_load = _totals(self.table)
         # The later load wins, so a clock that lags an earlier writer's must not date this one.
-        self._micros = max(time.time_ns() // 1000, (latest or 0) + 1)
+        self._micros = max(time.time_ns() // 1000, last_load + 1)
 
     @property
     def ingested_at(self) -> Column:
@@ -50,23 +48,33 @@ class RawLoad:
 
     def report(self) -> LoadReport:
         """Count and log what was added."""
-        added = set(self.table.batches()) - self._batches_before
-        rows_added = self.table.read(*added).count() if added else 0
-        report = LoadReport(self._rows_before, self._rows_before + rows_added)
+        report = LoadReport(self._rows_before, _totals(self.table)[0])
         log.info("Raw price rows: %d before the load, %d after", *report)
         return report
 
 
+def _totals(table: BatchTable) -> tuple[int, int]:
+    """A table's rows, and its last load time in microseconds; both 0 if it has no row."""
+    rows, last_load = table.receipts().agg(F.sum("row_count"), F.max("last_load")).first()
+    return rows or 0, last_load or 0
+
+
 def backfill_prices(zone: LandingZone, warehouse: Warehouse) -> LoadReport | None:
-    """Load the whole price folder in one batch, or return None if the raw table already has rows.
+    """Create the raw table from the whole price folder, or return None if the table exists.
 
-    The files enter the manifest, so that neither of the incremental loaders repeats them.
+    The plan is stored before the table is created, so a backfill that was interrupted is finished
+    from it. The files enter the manifest, so that neither of the incremental loaders repeats them.
     """
+    loads = FileLoads(zone, warehouse)
     if warehouse.has(tables.RAW_PRICES.name):
-        if not BatchTable(warehouse, tables.RAW_PRICES).read().isEmpty():
-            log.info("The raw price table exists; nothing to backfill")
-            return None
-    return load_pending_files(zone, warehouse)
+        log.info("The raw price table exists; nothing new is backfilled")
+        if loads.number == 1:
+            loads.finish()
+        return None
+    loads.plan(zone.deliveries(PRICE_FOLDER), F.current_timestamp())
+    load = RawLoad(warehouse)
+    loads.finish()
+    return load.report()
 
 
 def load_pending_files(zone: LandingZone, warehouse: Warehouse) -> LoadReport:
@@ -75,51 +83,54 @@ def load_pending_files(zone: LandingZone, warehouse: Warehouse) -> LoadReport:
     A load first stores its plan, then the rows, and last its entry in the manifest. If it fails,
     the next call finishes that same plan before it looks for further files.
     """
-    files = FileLoads(zone, warehouse)
-    files.finish()
+    loads = FileLoads(zone, warehouse)
+    loads.finish()
     load = RawLoad(warehouse)
-    files.plan(load.ingested_at)
-    files.finish()
+    pending = pending_files(zone.deliveries(PRICE_FOLDER), loads.manifest.read())
+    # The stream records no sizes, so a file that it loaded is pending only if modified since.
+    is_seen = F.expr("path = _source_file AND status = 'new' AND modified_at <= _ingested_at")
+    loads.plan(pending.join(_streamed_files(load.table), is_seen, "anti"), load.ingested_at)
+    loads.finish()
     return load.report()
 
 
+def _streamed_files(raw: BatchTable) -> DataFrame:
+    """The files that the stream has loaded. Each of its batches is searched for them only once."""
+    known = BatchTable(raw.warehouse, tables.STREAMED_FILES)
+    is_new = F.col("batch").startswith(tables.STREAMED) & (F.col("last_load") > _totals(known)[1])
+    if new := dict(raw.receipts().where(is_new).select("batch", "last_load").collect()):
+        files = raw.read(*new).select(*known.schema.names).distinct()
+        known.add(f"until-{max(new.values())}", files)
+    return known.read()
+
+
 class FileLoads:
-    """The numbered loads of a warehouse: what each set out to read, and what it has stored."""
+    """The numbered loads of a warehouse: what each set out to read, and what it has stored.
+
+    `number` is that of the first load that is not finished, which may or may not be planned.
+    """
 
     def __init__(self, zone: LandingZone, warehouse: Warehouse):
         self.manifest = BatchTable(warehouse, tables.MANIFEST)
+        self.number = self.manifest.receipts().count() + 1
         self._plans = BatchTable(warehouse, tables.LOAD_PLANS)
-        self._raw = BatchTable(warehouse, tables.RAW_PRICES)
         self._zone = zone
 
-    def plan(self, ingested_at: Column) -> None:
-        """Fix the files and the time of the next load, if any file is pending."""
-        pending = checkpointed(self._pending())
-        if not pending.isEmpty():
-            number = len(self._plans.batches()) + 1
-            stamp = {"load_number": F.lit(number), "ingested_at": ingested_at}
-            self._plans.add(f"load-{number}", pending.withColumns(stamp))
+    def plan(self, files: DataFrame, ingested_at: Column) -> None:
+        """Fix the listed files and the time of the next load, unless it is planned or has none."""
+        files = checkpointed(files)
+        if not files.isEmpty():
+            stamp = {"load_number": F.lit(self.number), "ingested_at": ingested_at}
+            self._plans.add(f"{tables.PLANNED}{self.number}", files.withColumns(stamp))
 
     def finish(self) -> None:
-        """Store the rows of a planned load, and only then mark its files as loaded."""
-        for batch in set(self._plans.batches()) - set(self.manifest.batches()):
+        """Store the rows of exactly the planned files, and only then mark those as loaded."""
+        batch = f"{tables.PLANNED}{self.number}"
+        if self._plans.holds(batch):
             plan = self._plans.read(batch)
-            self._raw.add(batch, self._rows(plan))
+            (micros,) = plan.select(F.unix_micros("ingested_at")).first()
+            rows = read_price_files(self._zone, plan)
+            raw = BatchTable(self.manifest.warehouse, tables.RAW_PRICES)
+            raw.add(batch, rows.withColumn("_ingested_at", F.timestamp_micros(F.lit(micros))))
             self.manifest.add(batch, plan)
-
-    def _pending(self) -> DataFrame:
-        """The stream keeps no manifest, so a file that it loaded is pending if modified since."""
-        pending = pending_files(self._zone.files(PRICE_FOLDER), self.manifest.read())
-        streamed = set(self._raw.batches()) - set(self._plans.batches())
-        if not streamed:
-            return pending
-        seen = self._raw.read(*streamed).select("_source_file", "_ingested_at").distinct()
-        is_seen = F.expr("path = _source_file AND status = 'new' AND modified_at <= _ingested_at")
-        return pending.join(seen, is_seen, "anti")
-
-    def _rows(self, plan: DataFrame) -> DataFrame:
-        named = [path for (path,) in plan.select("path").take(MAX_NAMED_FILES + 1)]
-        paths = named if len(named) <= MAX_NAMED_FILES else [PRICE_FOLDER]
-        rows = read_price_files(self._zone, paths)
-        lineage = plan.select("path", "ingested_at").toDF("_source_file", "_ingested_at")
-        return rows.drop("_ingested_at").join(lineage, "_source_file")
+            self.number += 1

@@ -1,26 +1,22 @@
 """The whole job, from landed files to published tables, the report and the gate."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from tailrace import tables
 from tailrace.market import NZ, RECENT_SINCE, Market
+from tailrace.plans.audit import stored_report
 from tailrace.plans.dimensions import refresh_grid_points, refresh_lake_storage
 from tailrace.plans.loading import load_pending_files
 from tailrace.plans.price_store import PriceStore
 from tailrace.plans.publishing import publish_benchmark_prices, rebuild_analytics
-from tailrace.quality.report import enforce_gate, run_report
+from tailrace.quality.report import enforce_gate
 from tailrace.session import concurrently
-from tailrace.sources.batch_table import BatchTable
 from tailrace.sources.landing import LandingZone
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.cleaning import clean_new_prices
 from tailrace.streaming.ingest import ingest_price_files
 
-log = logging.getLogger(__name__)
-
 
 def run_market(
     spark: SparkSession,
@@ -77,11 +73,3 @@ def run_prices(zone: LandingZone, store: PriceStore) -> DataFrame:
     ingest_price_files(zone, store.warehouse)
     clean_new_prices(store)
     return publish_benchmark_prices(store)
-
-
-def stored_report(store: PriceStore) -> Row:
-    """Compute and log the run report on the tables as they are stored now."""
-    raw = BatchTable(store.warehouse, tables.RAW_PRICES).read()
-    report = run_report(raw, store.clean.read(), store.quarantine.read(), store.market).first()
-    log.info("Run report: %s", report)
-    return report

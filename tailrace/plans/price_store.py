@@ -1,6 +1,6 @@
 """The stored clean prices with their quarantine, and the two ways in which raw rows enter them."""
 
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -8,9 +8,9 @@ from tailrace import tables
 from tailrace.cleaning import prices
 from tailrace.cleaning.revisions import effective_updates
 from tailrace.market import NZ, Market
-from tailrace.session import concurrently
+from tailrace.session import checkpointed, concurrently
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.dated_table import DatedTable, Volume, rows_per_day, volume_of
+from tailrace.sources.dated_table import DatedTable, trading_days
 from tailrace.sources.warehouse import Warehouse
 
 
@@ -24,12 +24,29 @@ class PriceStore:
     def __init__(self, warehouse: Warehouse, market: Market = NZ):
         self.warehouse = warehouse
         self.market = market
-        unpack = partial(prices.layers_to_prices, market=market)
-        self.clean = DatedTable(warehouse, tables.CLEAN_PRICES, expand=unpack)
+        self.clean = DatedTable(warehouse, tables.CLEAN_PRICES)
         self.quarantine = BatchTable(warehouse, tables.QUARANTINE)
 
+    @cached_property
+    def raw(self) -> BatchTable:
+        """The raw table, created when it is first needed."""
+        return BatchTable(self.warehouse, tables.RAW_PRICES)
+
+    def recover(self) -> None:
+        """Finish any overwrite of the two tables that an earlier job was interrupted in."""
+        self.clean.recover()
+        self.quarantine.recover()
+
+    def admitted(self, raw: DataFrame) -> DataFrame:
+        """The raw rows that belong to no withdrawn load."""
+        if not self.warehouse.has(tables.WITHDRAWN_LOADS.name):
+            return raw
+        withdrawn = BatchTable(self.warehouse, tables.WITHDRAWN_LOADS).read()
+        return raw.join(withdrawn, "_ingested_at", "anti")
+
     def add_deliveries(self, batch: str, raw: DataFrame) -> None:
         """Take in part of the raw history: quarantine its rejects and upsert its valid prices."""
+        raw = self.admitted(raw)
         steps = partial(self.store_rejects, batch, raw), partial(self.upsert_valid, raw)
         concurrently(raw.sparkSession, *steps)
 
@@ -40,31 +57,40 @@ class PriceStore:
         self.quarantine.add(batch, rejects)
 
     def upsert_valid(self, raw: DataFrame) -> None:
-        """Merge the rows that break no rule into the clean table.
+        """Merge the rows that break no rule. Only their node-days are de-duplicated anew.
 
         The later load wins. Within one load the usual tie-break applies to stored rows too, so the
         table ends up equal to `clean_prices` of everything even if a load straddles two batches.
         """
-        self._upsert(prices.valid_prices(raw, self.market), volume_of(prices.delivered_days(raw)))
+        valid = prices.valid_prices(raw, self.market)
+        delivered = checkpointed(prices.delivered_layers(valid, self.market))
+        self.clean.rewrite(
+            delivered.select(*prices.NODE_DAY),
+            lambda stored: prices.revised(stored, delivered, self.market),
+            expand=partial(prices.layers_to_prices, market=self.market),
+            rows_per_key=self.market.max_period,
+        )
 
-    def merge_updates(self, batch: str, raw: DataFrame) -> DataFrame:
+    def merge_updates(self, batch: str, updates: DataFrame) -> DataFrame:
         """Apply a batch of corrections, in which only a strictly later load replaces a price.
 
-        Returns the rows that changed the table, with `outcome` 'inserted' or 'updated'. They are
-        logged before they are applied, so a repeated call reports the same changes.
+        The batch joins the raw table with its own lineage, where the cleaning stream skips it.
+        Returns the rows that changed the clean table, with `outcome` 'inserted' or 'updated'. They
+        are logged before they are applied, so a repeated call reports the same changes.
         """
+        batch = tables.MERGED + batch
+        self.recover()
+        self.raw.add(batch, updates)
+        raw = self.admitted(self.raw.read(batch))
         steps = partial(self.store_rejects, batch, raw), partial(self._apply_updates, batch, raw)
         return concurrently(raw.sparkSession, *steps)[-1]
 
     def _apply_updates(self, batch: str, raw: DataFrame) -> DataFrame:
-        self.clean.recover()
-        stored = self.clean.read_days(volume_of(prices.delivered_days(raw)))
+        """What wins now is applied, and not the log, which later loads may have overtaken."""
         valid = prices.valid_prices(raw, self.market)
+        stored = self.clean.read_days(trading_days(valid))
+        winners = checkpointed(effective_updates(valid, stored, self.market))
         log = BatchTable(self.warehouse, tables.PRICE_CHANGES)
-        log.add(batch, effective_updates(valid, stored, self.market))
-        changes = log.read(batch)
-        self._upsert(changes, rows_per_day(changes))
-        return changes
-
-    def _upsert(self, valid: DataFrame, volume: Volume) -> None:
-        self.clean.rewrite(volume, lambda stored: prices.revised(stored, valid, self.market))
+        log.add(batch, winners)
+        self.clean.upsert(prices.with_interval_starts(winners, self.market), prices.PRICE_KEY)
+        return log.read(batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY, judged_prices
 from tailrace.functions.bitsets import count_members
 from tailrace.market import NZ, Market
-from tailrace.quality.completeness import has_odd_period_count, period_count_audit
+from tailrace.quality.completeness import has_odd_period_count, periods_per_day
 
 _ODD_DAYS = "days_with_odd_period_counts"
 
@@ -19,22 +19,26 @@ def _total(name: str) -> Column:
     return F.zeroifnull(F.sum(name)).alias(name)
 
 
-def run_report(
-    raw: DataFrame, prices: DataFrame, quarantine: DataFrame, market: Market = NZ
-) -> DataFrame:
-    """One row on the stored raw, clean and quarantine tables."""
-    nodes = prices.groupBy("poc").agg(
-        F.count("*").alias("silver_rows"),
-        F.min("trading_date").alias("first_day"),
-        F.max("trading_date").alias("last_day"),
+def node_totals(prices: DataFrame, part: Column, market: Market = NZ) -> DataFrame:
+    """What the report needs to know of the clean prices, for each node in each part of them."""
+    return (
+        periods_per_day(prices, market)
+        .groupBy(part, "poc")
+        .agg(
+            F.sum("periods").alias("silver_rows"),
+            F.min("trading_date").alias("first_day"),
+            F.max("trading_date").alias("last_day"),
+            F.count_if(has_odd_period_count(market)).alias(_ODD_DAYS),
+        )
     )
-    counted = {
-        "bronze_rows": raw,
-        "quarantined_rows": quarantine,
-        _ODD_DAYS: period_count_audit(prices, market),
-    }
-    counts = [rows.agg(F.count("*").alias(name)) for name, rows in counted.items()]
-    return _report(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), counts, nodes))
+
+
+def run_report(receipts: DataFrame, totals: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """One row on the stored tables, from the raw batches' `row_count` and the `node_totals`."""
+    raw = receipts.select(F.col("row_count").alias("bronze_rows"))
+    rejects = quarantine.agg(F.count("*").alias("quarantined_rows"))
+    together = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return _report(reduce(together, [raw, totals, rejects]))
 
 
 def dry_run_report(raw: DataFrame, market: Market = NZ) -> DataFrame:

@@ -1,5 +1,6 @@
 """The steps from the extracts that many queries begin with. All are lazy."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,25 +9,33 @@ from tailrace.analytics import summaries
 from tailrace.cleaning import lakes, prices
 from tailrace.sources.extracts import read_extract
 
+Nodes = Sequence[str] | None
 
-def raw_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivered price line, as text."""
-    return read_extract(spark, data_dir, "price_rows")
 
+def raw_prices(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
+    """Every delivered price line as text, by default of all nodes."""
+    raw = read_extract(spark, data_dir, "price_rows")
+    return raw if nodes is None else prices.of_nodes(raw, nodes)
 
-def valid_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def valid_prices(spark: SparkSession, data_dir: str, nodes: Nodes = None) -> DataFrame:
     """The deliveries that break no rule, repeats and revisions included."""
-    return prices.valid_prices(raw_prices(spark, data_dir))
+    return prices.valid_prices(raw_prices(spark, data_dir, nodes))
 
 
-def price_layers(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+def price_layers(
+    spark: SparkSession, data_dir: str, since: date | None = None, nodes: Nodes = None
+) -> DataFrame:
     """The current prices as layers, by default of all dates."""
-    return prices.select_prices(prices.clean_layers(raw_prices(spark, data_dir)), since=since)
+    layers = prices.clean_layers(raw_prices(spark, data_dir, nodes))
+    return prices.select_prices(layers, since=since)
 
 
-def price_curves(spark: SparkSession, data_dir: str, since: date | None = None) -> DataFrame:
+def price_curves(
+    spark: SparkSession, data_dir: str, since: date | None = None, nodes: Nodes = None
+) -> DataFrame:
     """The current prices as one curve per node-day."""
-    return prices.layers_to_curves(price_layers(spark, data_dir, since))
+    return prices.layers_to_curves(price_layers(spark, data_dir, since, nodes))
 
 
 def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:

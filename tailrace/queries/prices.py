@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.analytics import extremes, premiums, profiles, summaries, trends, valuation, zones
-from tailrace.market import RECENT_SINCE
+from tailrace.cleaning.prices import layers_to_prices
+from tailrace.market import NZ, RECENT_SINCE
 from tailrace.queries.cleaning import clean_prices, grid_points
-from tailrace.queries.inputs import daily_means, price_curves
-from tailrace.session import checkpointed
+from tailrace.queries.inputs import daily_means, price_curves, price_layers
+from tailrace.session import checkpointed, in_scratch
 
 
 def daily_benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, peak, 95th percentile and spikes of each trading day at the two benchmarks."""
-    return summaries.daily_benchmark_prices(price_curves(spark, data_dir))
+    return summaries.daily_benchmark_prices(price_curves(spark, data_dir, nodes=NZ.benchmark_nodes))
 
 
 def monthly_benchmark_prices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,14 +36,18 @@ def location_price_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.location_rollup(clean_prices(spark, data_dir), grid_points(spark, data_dir))
 
 
+def _northern_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    return layers_to_prices(price_layers(spark, data_dir, nodes=[NZ.north.node]))
+
+
 def hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The northern benchmark's recent mean price by season and local hour."""
-    return profiles.hourly_profile(clean_prices(spark, data_dir), RECENT_SINCE)
+    return profiles.hourly_profile(_northern_prices(spark, data_dir), RECENT_SINCE)
 
 
 def profile_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The northern benchmark's dearest and cheapest half-hour of the day in each season."""
-    return profiles.profile_extremes(clean_prices(spark, data_dir), RECENT_SINCE)
+    return profiles.profile_extremes(_northern_prices(spark, data_dir), RECENT_SINCE)
 
 
 def _recent_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,13 +67,13 @@ def regional_premium(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_island_premium(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node's monthly premium over the benchmark of its own island."""
-    curves = checkpointed(price_curves(spark, data_dir))
+    curves = in_scratch(price_curves(spark, data_dir))
     return premiums.monthly_island_premium(curves, grid_points(spark, data_dir))
 
 
 def price_separation(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far prices differ across the grid in each half-hour, and between which nodes."""
-    return premiums.price_separation(checkpointed(price_curves(spark, data_dir)))
+    return premiums.price_separation(in_scratch(price_curves(spark, data_dir)))
 
 
 def node_pair_tracking(spark: SparkSession, data_dir: str) -> DataFrame:

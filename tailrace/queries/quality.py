@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.cleaning.prices import current_layers, layers_to_prices, price_rules
-from tailrace.quality import completeness, headers, loads, rejects, report
+from tailrace.market import NZ
+from tailrace.quality import completeness, headers, loads, profile, rejects, report
 from tailrace.queries.cleaning import grid_points, quarantined_prices
 from tailrace.queries.inputs import lake_days, price_curves, raw_prices, valid_prices
 from tailrace.session import checkpointed, local_rows
@@ -52,6 +53,11 @@ def approx_load_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.approx_cardinality(valid_prices(spark, data_dir))
 
 
+def raw_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most frequent missing, unreadable, rejected and valid texts of each raw price field."""
+    return profile.field_profile(raw_prices(spark, data_dir))
+
+
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantined rows by combination of broken rules, the most frequent first."""
     summary = rejects.quarantine_summary(quarantined_prices(spark, data_dir))
@@ -77,7 +83,7 @@ def unrecovered_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_count_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which the northern benchmark does not have 46, 48 or 50 periods."""
-    return completeness.period_count_audit(valid_prices(spark, data_dir))
+    return completeness.period_count_audit(valid_prices(spark, data_dir, [NZ.north.node]))
 
 
 def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:

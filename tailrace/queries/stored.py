@@ -1,24 +1,29 @@
 """The jobs that write tables, run from the extracts into a new scratch warehouse and read back."""
 
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace import tables
-from tailrace.cleaning.prices import select_prices
+from tailrace.cleaning.prices import PRICE_KEY, select_prices, value_rules
 from tailrace.cleaning.revisions import with_outcomes
 from tailrace.market import NZ, RECENT_SINCE
+from tailrace.plans.corrections import release_quarantine, withdraw_load
 from tailrace.plans.daily_summary import build_daily_summary, update_daily_summary
 from tailrace.plans.dimensions import store_grid_points, store_lake_storage
+from tailrace.plans.export import export_prices
 from tailrace.plans.price_store import PriceStore
 from tailrace.plans.publishing import rebuild_analytics
 from tailrace.queries.inputs import raw_prices
-from tailrace.session import concurrently
+from tailrace.session import concurrently, scratch_folder
 from tailrace.sources.extracts import read_extract
 from tailrace.sources.warehouse import scratch_warehouse
 
-_UPDATES = "price_updates"
+_HISTORY, _UPDATES = "history", "price_updates"
+_WIDER_RANGE = replace(NZ, price_range=(-50000.0, 80000.0))
 # The column whose sum serves as each published table's control total.
 _CONTROL_COLUMNS = {
     tables.DAILY_BENCHMARKS: "avg_price",
@@ -58,6 +63,41 @@ def daily_node_prices_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.read().withColumn("refreshed", refreshed).drop("refreshed_by")
 
 
+def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean and the quarantined rows once prices from -50000 to 80000 count as plausible."""
+    store = PriceStore(scratch_warehouse(spark))
+    store.add_deliveries(_HISTORY, raw_prices(spark, data_dir))
+    changes = release_quarantine(store, value_rules(_WIDER_RANGE))
+    clean = store.clean.read().withColumn("failed_rules", F.array().cast("array<string>"))
+    rejected = store.quarantine.read().withColumn("outcome", F.lit("quarantined"))
+    return with_outcomes(clean, changes).unionByName(rejected, allowMissingColumns=True)
+
+
+def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored prices once the largest load, and then the latest other one, are withdrawn."""
+    store, raw = PriceStore(scratch_warehouse(spark)), raw_prices(spark, data_dir)
+    loads = raw.groupBy(F.unix_micros("_ingested_at").alias("micros")).count()
+    _, _, largest, latest = concurrently(
+        spark,
+        lambda: store.raw.add(_HISTORY, raw),
+        lambda: store.add_deliveries(_HISTORY, raw),
+        lambda: loads.orderBy(F.desc("count"), "micros").take(1),
+        lambda: loads.orderBy(F.desc("micros")).take(2),
+    )
+    withdrawn = store.clean.read().select(*PRICE_KEY).limit(0)
+    for micros, _ in list(dict.fromkeys(largest + latest))[:2]:
+        load_time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)
+        withdrawn = withdrawn.union(withdraw_load(store, load_time))
+    changes = withdrawn.withColumn("outcome", F.lit("restored"))
+    return with_outcomes(store.clean.read(), changes, ["restored"])
+
+
+def clean_prices_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly control totals of the stored prices, exported as gzipped CSV and read back."""
+    clean = _stored_history(spark, data_dir).clean.read()
+    return export_prices(clean, scratch_folder(spark, "export"))
+
+
 def analytics_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, control total and description of the six analytical tables after a rebuild."""
     warehouse = scratch_warehouse(spark)

@@ -1,71 +1,105 @@
-"""Append-only tables whose writes can be replayed without repeating rows."""
+"""Tables that grow by named batches, whose writes can be replayed without repeating rows."""
 
+import json
 import re
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from tailrace.session import local_rows
 from tailrace.sources.deliveries import file_stream
-from tailrace.sources.filesystem import Location
-from tailrace.sources.warehouse import (
-    PartitionedTable,
-    TableSpec,
-    Warehouse,
-    parquet_writer,
-    sql_text,
-)
+from tailrace.sources.filesystem import Location, literal_path
+from tailrace.sources.partitioned_table import PartitionedTable
+from tailrace.sources.warehouse import TableSpec, Warehouse, parquet_writer, sql_text
 
-FILES_PER_MICRO_BATCH = 2000
+BYTES_PER_MICRO_BATCH = 64 * 2**30
+_RECEIPT_COLUMNS = "batch STRING, row_count BIGINT, first_load BIGINT, last_load BIGINT"
 
 
 class BatchTable(PartitionedTable):
-    """An append-only table with one partition per named batch. A batch is stored exactly once."""
+    """A table with one partition per named batch. A batch is stored exactly once.
 
-    _COMPLETE = "_COMPLETE"
+    A batch counts as stored once it has a receipt, a small file beside the table.
+    """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        super().__init__(warehouse, spec, "batch STRING")
+        self._receipts = warehouse.location / f"receipts/{spec.name}"
+        self._begun = warehouse.location / f"begun/{spec.name}"
+        super().__init__(warehouse, spec, "batch")
 
     def read(self, *batches: str) -> DataFrame:
         """All rows, or only those of the named batches."""
         return self._scan(f"batch IN ({', '.join(map(sql_text, batches))})" if batches else "true")
 
-    def batches(self) -> list[str]:
-        """The names of the batches that were stored to the end."""
-        markers = self.location.find(f"batch=*/{self._COMPLETE}")
-        return [marker.removeprefix("batch=").partition("/")[0] for marker in markers]
+    def receipts(self) -> DataFrame:
+        """One row per stored `batch`, without opening any of the table's files.
+
+        If the table has a load time, a receipt also gives the `row_count` that was added, and the
+        `first_load` and `last_load` among those rows in microseconds.
+        """
+        if not self._receipts.exists():
+            return local_rows(self.spark, [], _RECEIPT_COLUMNS).limit(0)
+        return self.spark.read.schema(_RECEIPT_COLUMNS).json(literal_path(str(self._receipts)))
 
     def holds(self, batch: str) -> bool:
         """Whether a batch was stored to the end."""
-        return (self._folder(batch) / self._COMPLETE).exists()
+        return self._receipt(batch).exists()
 
     def add(self, batch: str, rows: DataFrame) -> None:
         """Store a batch, unless one of that name is there. An unfinished one is written anew."""
-        folder = self._folder(batch)
         if not self.holds(batch):
-            parquet_writer(rows.to(self.schema)).save(str(folder), mode="overwrite")
-            (folder / self._COMPLETE).touch()
-        self._register_batches([batch])
+            marker = self._begun / f"batch={batch}"
+            marker.touch()
+            parquet_writer(rows.to(self.schema)).save(str(self._folder(batch)), mode="overwrite")
+            self._receipt(batch).write_text(json.dumps({"batch": batch, **self._measure(batch)}))
+            marker.remove()
+        self._register_partitions([batch])
 
-    def stream(self, max_files: int = FILES_PER_MICRO_BATCH) -> DataFrame:
-        """The rows as a stream, at most `max_files` of the table's files to a micro-batch.
+    def revise(self, affected: Column, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass the batches that have an `affected` row through `change`, which keeps all columns.
 
-        Raises RuntimeError while a batch is half stored, as a stream would see its rows twice.
+        It may alter and drop rows. The batches keep their receipts, so a replay adds nothing back.
         """
-        begun = {name.removeprefix("batch=") for name in self.location.find("batch=*")}
-        for batch in begun - set(self.batches()):
-            if self._folder(batch).find("*.parquet"):
-                raise RuntimeError(f"Batch {batch} of {self.full_name} must be loaded again first")
-        return file_stream(self.spark, self.spec.columns, max_files).parquet(str(self.location))
+        self.recover()
+        rows = self.warehouse.read(self.spec.name)
+        batches = [row.batch for row in rows.where(affected).select("batch").distinct().collect()]
+        if batches:
+            self._replace_partitions(batches, change(rows.where(F.col("batch").isin(batches))))
 
-    def _register_partitions(self) -> None:
-        if batches := self.batches():
-            self._register_batches(batches)
+    def stream(self, max_bytes: int = BYTES_PER_MICRO_BATCH, without: str = "") -> DataFrame:
+        """The rows as a stream, but for those of batches whose name begins with `without`.
 
-    def _register_batches(self, batches: list[str]) -> None:
-        partitions = " ".join(f"PARTITION (batch = {sql_text(batch)})" for batch in batches)
-        self.spark.sql(f"ALTER TABLE {self.full_name} ADD IF NOT EXISTS {partitions}")
-
-    def _folder(self, batch: str) -> Location:
+        Raises RuntimeError while a batch is half stored, as a stream would see its rows twice.
+        """
+        if half_stored := ", ".join(self._versions(self._unfinished())):
+            raise RuntimeError(f"Batch {half_stored} of {self.full_name} must be loaded again")
+        reader = file_stream(self.spark, self.spec.columns).option("maxBytesPerTrigger", max_bytes)
+        rows = reader.parquet(literal_path(str(self.location)))
+        is_left_out = F.col("_metadata.file_path").contains(f"/batch={without}")
+        return rows.where(~is_left_out) if without else rows
+
+    def _arranged(self, rows: DataFrame, size: int) -> DataFrame:
+        return rows.hint("rebalance", "batch")
+
+    def _measure(self, batch: str) -> dict[str, int | None]:
+        if self.spec.load_time is None:
+            return {}
+        micros = F.unix_micros(self.spec.load_time)
+        measures = self._read_folders([batch]).agg(F.count("*"), F.min(micros), F.max(micros))
+        return dict(zip(("row_count", "first_load", "last_load"), measures.first()))
+
+    def _unfinished(self) -> list[str]:
+        begun = [name.removeprefix("batch=") for name in self._begun.find("batch=*")]
+        return [batch for batch in begun if not self.holds(batch)]
+
+    def _register_table(self) -> None:
+        super()._register_table()
+        for batch in self._unfinished():
+            partition = f"PARTITION (batch = {sql_text(batch)})"
+            self.spark.sql(f"ALTER TABLE {self.full_name} DROP IF EXISTS {partition}")
+
+    def _receipt(self, batch: str) -> Location:
         if not re.fullmatch(r"[A-Za-z0-9_.-]+", batch):
             raise ValueError(f"Batch name {batch!r} may only hold letters, digits and '_.-'")
-        return self.location / f"batch={batch}"
+        return self._receipts / f"batch={batch}.json"

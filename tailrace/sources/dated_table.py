@@ -1,210 +1,151 @@
 """Upserts on plain Parquet, by overwriting only the date partitions that are touched."""
 
-import uuid
-from collections import Counter
-from collections.abc import Callable, Collection, Iterable, Mapping
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tailrace.operators.ranking import first_per_key
-from tailrace.session import checkpointed, local_rows
-from tailrace.sources.filesystem import Location
-from tailrace.sources.warehouse import (
-    PartitionedTable,
-    TableSpec,
-    Warehouse,
-    parquet_writer,
-    sql_text,
-)
-
-# The number of rows for each trading date, which is written like 2025-09-01.
-Volume = Mapping[str, int]
-Transform = Callable[[DataFrame], DataFrame]
+from tailrace.operators.joins import broadcast_by_size, row_bytes
+from tailrace.sources.partitioned_table import PartitionedTable
+from tailrace.sources.warehouse import Grain, TableSpec, Warehouse, sql_text
 
-# A partition is named by the beginning that its dates share: 2025, 2025-09 or 2025-09-01.
-YEAR, MONTH, DAY = 4, 7, 10
-# A table moves to the next finer partitions once one of its own would outgrow this many bytes.
-PARTITION_LIMITS = {YEAR: 16 * 2**20, MONTH: 64 * 2**30}
+Transform = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_ROW = 6
 _SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 2**20, 128 * 2**20
 
 
-def volume_of(counts: DataFrame) -> Volume:
-    """Collect `count` by `trading_date`. The calendar bounds this, however large the counts."""
-    days = counts.groupBy("trading_date").agg(F.sum("count").alias("count")).dropna()
-    return dict(days.selectExpr("string(trading_date)", "count").collect())
-
-
-def rows_per_day(rows: DataFrame) -> Volume:
-    """The volume of some rows."""
-    return volume_of(rows.withColumn("count", F.lit(1)))
-
+def trading_days(rows: DataFrame) -> list[str]:
+    """The dates of some rows, written like 2025-09-01. The calendar bounds what is collected."""
+    days = rows.select("trading_date").dropna().distinct()
+    return [day for (day,) in days.selectExpr("string(trading_date)").collect()]
 
-def on_days(days: Iterable[str]) -> str:
-    """A SQL condition for the rows of some trading dates."""
-    return _one_of("trading_date", (f"DATE {sql_text(day)}" for day in days))
 
+def _one_of(column: str, values: Iterable[str], kind: str = "") -> str:
+    literals = (f"{kind} {sql_text(value)}" for value in sorted(set(values)))
+    return f"{column} IN ({', '.join(literals) or 'NULL'})"
 
-def _one_of(column: str, values: Iterable[str]) -> str:
-    return f"{column} IN ({', '.join(sorted(values)) or 'NULL'})"
 
-
-def _width_of(spans: set[str]) -> int:
-    return max(map(len, spans), default=YEAR)
+def _span_sql(width: int) -> str:
+    return f"left(string(trading_date), {width})"
 
 
 class DatedTable(PartitionedTable):
     """A table that is partitioned by `trading_date`, and clustered by its key within partitions.
 
-    A change reads and rewrites only the partitions of its dates. These are years while the table
-    is small, so that it doesn't fall apart into tiny files, and become months and then days as it
-    grows, so that a change stays small beside the table.
-
-    Overwriting partitions is not atomic on plain Parquet. Their new content is therefore staged
-    first, and if the overwrite does not finish, the next writer repeats it before its own.
-
-    Args:
-        warehouse: Where the table lives.
-        spec: Its name, columns and key.
-        expand: Turns the rows that `rewrite` is given into the table's rows, keeping other columns.
-            A compact form can then be staged and shuffled, and is expanded only into the files.
-        limits: The sizes at which partitions become finer.
+    A partition is a `span`, named by the beginning that its dates share: 2025, 2025-09 or
+    2025-09-01. The first write takes the grain from the spec, and it never changes afterwards.
     """
 
-    _STAGED = "_STAGED"
-    _APPLIED = "_APPLIED"
+    def __init__(self, warehouse: Warehouse, spec: TableSpec):
+        super().__init__(warehouse, spec, "span")
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        spec: TableSpec,
-        expand: Transform | None = None,
-        limits: Mapping[int, int] = PARTITION_LIMITS,
-    ):
-        super().__init__(warehouse, spec, "span STRING")
-        self._expand = expand
-        self._limits = limits
-        self._staging = warehouse.location / f"staging/{spec.name}"
+    @property
+    def grain(self) -> Grain:
+        """How much of the calendar a partition holds."""
+        stored = self.location.find("span=*", limit=1)
+        return Grain(len(stored[0].removeprefix("span="))) if stored else self.spec.grain
+
+    @property
+    def span(self) -> Column:
+        """The partition that a row belongs to, named `span`."""
+        return F.expr(_span_sql(self.grain)).alias("span")
 
     def read(self, since: date | None = None) -> DataFrame:
         """All rows, or those from a trading date on, without opening earlier partitions."""
         if since is None:
             return self._scan("true")
-        first_span = sql_text(since.isoformat()[: _width_of(self._stored_spans())])
+        first_span = sql_text(since.isoformat()[: self.grain])
         return self._scan(f"span >= {first_span} AND trading_date >= DATE '{since}'")
 
     def read_days(self, days: Collection[str]) -> DataFrame:
         """The rows of some trading dates, without opening other partitions."""
-        width = _width_of(self._stored_spans())
-        spans = _one_of("span", {sql_text(day[:width]) for day in days})
-        return self._scan(f"{spans} AND {on_days(days)}")
-
-    def upsert(self, rows: DataFrame, volume: Volume | None = None) -> None:
+        grain = self.grain
+        spans = _one_of("span", (day[:grain] for day in days))
+        return self._scan(f"{spans} AND {_one_of('trading_date', days, 'DATE')}")
+
+    def read_spans(self, spans: Collection[str]) -> DataFrame:
+        """The rows of some spans of one grain, which need not be this table's."""
+        width = max(map(len, spans), default=0)
+        common = min(width, self.grain)
+        partitions = _one_of(f"left(span, {common})", (span[:common] for span in spans))
+        return self._scan(f"{partitions} AND {_one_of(_span_sql(width), spans)}")
+
+    def upsert(self, rows: DataFrame, key: Sequence[str] | None = None) -> None:
         """Insert rows that are unique by key, in place of any stored ones with the same key.
 
-        Without a `volume` as for `rewrite`, the rows are computed and counted first.
+        The rows are read more than once, so give a table or a checkpoint.
         """
-        new = rows.to(self.schema)
-        if volume is None:
-            new = checkpointed(new)
-            volume = rows_per_day(new)
-
-        def combine(stored: DataFrame) -> DataFrame:
-            both = new.withColumn("_age", F.lit(0)).union(stored.withColumn("_age", F.lit(1)))
-            return first_per_key(both, self.spec.key, ["_age"]).drop("_age")
-
-        self.rewrite(volume, combine)
+        self.rewrite(rows.select(*key or self.spec.key), lambda _replaced: rows)
 
-    def rewrite(self, volume: Volume, combine: Transform) -> None:
-        """Replace the partitions of some dates with `combine` of the rows that they hold.
-
-        `combine` may add and change rows, but not leave a partition empty or add rows to another.
-        `volume` is an argument because callers can count something far cheaper than the new rows;
-        it must name all their dates, and its counts need only be rough.
+    def rewrite(
+        self,
+        touched: DataFrame,
+        revise: Transform,
+        expand: Transform = lambda rows: rows,
+        rows_per_key: int = 1,
+    ) -> None:
+        """Replace the rows that match a row of `touched` with what `revise` makes of them.
+
+        The other rows of their partitions pass through, and other partitions are not opened.
+
+        Args:
+            touched: Key columns, `trading_date` among them, from a table or a checkpoint.
+            revise: May add, change and drop rows, but only on the dates in `touched`.
+            expand: Turns what `revise` returns into the table's rows, keeping other columns. New
+                partitions are then shuffled in a compact form, and expanded only into the files.
+            rows_per_key: About how many rows of the table a row of `touched` stands for.
         """
         self.recover()
-        if not volume:
+        sizes = touched.groupBy(self.span).agg(F.count("*"), F.sum(row_bytes(touched))).collect()
+        if not sizes:
             return
-        stored = self._stored_spans()
-        width = self._width_for(volume, _width_of(stored))
-        announced = {day[:width] for day in volume}
-        untouched = stored - announced if width == _width_of(stored) else set()
-
-        rows = self._with_span(combine(self._read_spans(stored - untouched)), width, untouched)
-        if stored == untouched:
-            self._overwrite(rows, width, sum(volume.values()) * _BYTES_PER_ROW)
-            return
-        staged = self._staging / f"{width}-{uuid.uuid4().hex}"
-        parquet_writer(rows).save(str(staged))
-        (staged / self._STAGED).touch()
-        content = self.spark.read.schema(rows.schema).parquet(str(staged))
-        self._overwrite(content, width, staged.size())
-        # The marker goes first, so that a half-removed copy is never applied.
-        (staged / self._STAGED).remove()
-        staged.remove()
-
-    def recover(self) -> None:
-        """Finish the overwrite that an earlier writer staged and was interrupted in, if any."""
-        for marker in self._staging.find(f"*/{self._STAGED}"):
-            staged = self._staging / marker.removesuffix(self._STAGED)
-            if not (staged / self._APPLIED).exists():
-                width = int(marker.partition("-")[0])
-                self._overwrite(self.spark.read.parquet(str(staged)), width, staged.size())
-                (staged / self._APPLIED).touch()
-
-    def _register_partitions(self) -> None:
-        self.spark.sql(f"MSCK REPAIR TABLE {self.full_name} SYNC PARTITIONS")
-
-    def _folder(self, span: str) -> Location:
-        return self.location / f"span={span}"
+        spans, key_counts, key_bytes = zip(*sizes)
+        stored_spans = self._stored_spans() & set(spans)
+        stored = self._read_folders(stored_spans)
+        keys = broadcast_by_size(touched, sum(key_bytes))
+        revised = self._with_span(revise(stored.join(keys, touched.columns, "semi")), spans)
+        if stored_spans:
+            untouched = stored.join(keys, touched.columns, "anti").withColumn("span", self.span)
+            rows = untouched.union(expand(revised).select(*untouched.columns))
+            self._replace_partitions(spans, rows)
+        else:
+            size = sum(key_counts) * rows_per_key * _BYTES_PER_ROW
+            rows = expand(self._arranged(revised, size))
+            self._overwrite(rows.sortWithinPartitions("span", *self.spec.key))
+            self._register_partitions(spans)
+
+    @contextmanager
+    def rewritten_spans(self, follower: str) -> Iterator[set[str]]:
+        """The spans that were written since `follower` last left this block without an error."""
+        self.recover()
+        note = self.warehouse.location / f"progress/{follower}/{self.spec.name}"
+        seen = set(note.read_text().splitlines()) if note.exists() else set()
+        files = self._versions(self._stored_spans())
+        versions = {span: f"{span}/{file}" for span, file in files.items()}
+        rewritten = {span for span, version in versions.items() if version not in seen}
+        yield rewritten
+        if rewritten:
+            note.write_text("\n".join(versions.values()))
 
     def _stored_spans(self) -> set[str]:
-        """Writers go by the files, since a failed write may have left the catalog behind."""
         return {name.removeprefix("span=") for name in self.location.find("span=*")}
 
-    def _width_for(self, volume: Volume, present: int) -> int:
-        """The present partitioning, or the first finer one that has room for the new rows."""
-        coarse = (width for width in (YEAR, MONTH) if width >= present)
-        return next((width for width in coarse if self._has_room(volume, width)), DAY)
-
-    def _has_room(self, volume: Volume, width: int) -> bool:
-        added, limit = Counter(), self._limits[width]
-        for day, rows in volume.items():
-            added[day[:width]] += rows * _BYTES_PER_ROW
-        if self.location.size() + max(added.values()) <= limit:
-            return True
-        return all(self._folder(span).size() + size <= limit for span, size in added.items())
-
-    def _read_spans(self, spans: set[str]) -> DataFrame:
-        if not spans:
-            return local_rows(self.spark, [], self.spec.columns).limit(0)
-        table = str(self.location)
-        folders = [f"{table}/span={span}" for span in spans]
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def _with_span(self, rows: DataFrame, width: int, unread: set[str]) -> DataFrame:
+    def _with_span(self, rows: DataFrame, spans: Iterable[str]) -> DataFrame:
         """A row for a partition that was not read would overwrite it, so it fails the write."""
-        span = f"left(string(trading_date), {width})"
+        span = _span_sql(self.grain)
         stray = F.raise_error(f"A row for {self.full_name} lies outside the dates given with it")
-        is_stray = F.expr(_one_of(span, map(sql_text, unread)))
-        return rows.withColumn("span", F.when(is_stray, stray).otherwise(F.expr(span)))
+        checked = F.when(F.expr(_one_of(span, spans)), F.expr(span)).otherwise(stray)
+        return rows.withColumn("span", checked)
 
-    def _writers(self, size: int) -> int:
-        """Enough tasks to keep the cores evenly busy; beyond that, few enough for large files."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return max(cores, min(size // _SMALL_TASK_BYTES, 6 * cores), size // _LARGE_TASK_BYTES)
+    def _arranged(self, rows: DataFrame, size: int) -> DataFrame:
+        """Ranges of equal size put small partitions into one task and cut large ones by key.
 
-    def _overwrite(self, rows: DataFrame, width: int, size: int) -> None:
-        # Ranges of equal size put small partitions into one task and cut large ones by key.
+        There are enough tasks to keep the cores busy, and beyond that few enough for large files.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(cores, min(size // _SMALL_TASK_BYTES, 6 * cores), size // _LARGE_TASK_BYTES)
         order = ["span", *self.spec.key]
-        rows = rows.repartitionByRange(self._writers(size), *order).sortWithinPartitions(*order)
-        if self._expand:
-            rows = self._expand(rows).sortWithinPartitions(*order)
-        keeps_layout = {len(span) for span in self._stored_spans()} == {width}
-        writer = parquet_writer(rows.select(*self.schema.names, "span")).partitionBy("span")
-        writer = writer.option("partitionOverwriteMode", "dynamic" if keeps_layout else "static")
-        writer.save(str(self.location), mode="overwrite")
-        self._register_partitions()
+        return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)

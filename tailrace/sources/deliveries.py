@@ -1,26 +1,28 @@
 """Landed CSV files as rows of text with lineage. Nothing is typed or dropped here."""
 
-from collections.abc import Iterable, Sequence
+import csv
+from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tailrace.functions.headers import safe_names
+from tailrace.functions.headers import ascii_lower, csv_fields, safe_names
+from tailrace.session import checkpointed
 from tailrace.sources.filesystem import literal_path
 from tailrace.sources.landing import HYDRO_FOLDER, PRICE_FOLDER, REGISTER_FOLDER, LandingZone
+from tailrace.sources.listing import read_lines, read_texts
 
 
 def text_columns(names: Iterable[str]) -> str:
     """A schema in which every named column is text."""
-    return ", ".join(f"{name} STRING" for name in names)
+    return ", ".join(f"`{name}` STRING" for name in names)
 
 
 class FileSet(NamedTuple):
-    """The files at any depth below a landing folder whose whole name matches a glob pattern."""
+    """The files at any depth below a landing folder whose whole name matches a pattern with `*`."""
 
     folder: str
     pattern: str
@@ -32,69 +34,58 @@ REGISTER_FILES = FileSet(REGISTER_FOLDER, "*NetworkSupplyPoints*.csv")
 STORAGE_FILES = FileSet(HYDRO_FOLDER, "*_Storage_*.csv")
 LAKE_INDEX_FILES = FileSet(HYDRO_FOLDER, "FileIndex_Storage.csv")
 
+PRICE_FIELDS = tuple(safe_names(PRICE_HEADER))
 LINEAGE_COLUMNS = "_source_file STRING, _ingested_at TIMESTAMP"
-_PRICE_FIELDS = text_columns(safe_names(PRICE_HEADER))
-RAW_PRICE_COLUMNS = f"{_PRICE_FIELDS}, {LINEAGE_COLUMNS}"
+RAW_PRICE_COLUMNS = f"{text_columns(PRICE_FIELDS)}, {LINEAGE_COLUMNS}"
 
-_CSV = {"header": True, "escape": '"', "recursiveFileLookup": True}
+_CSV = {"escape": '"'}
 
 
-def file_stream(spark: SparkSession, columns: str, max_files: int) -> DataStreamReader:
-    """A reader of unseen files at any depth and of any age, at most `max_files` to a batch.
+def file_stream(spark: SparkSession, columns: str) -> DataStreamReader:
+    """A reader of unseen files at any depth and of any age.
 
     By default a file stream would ignore files a week older than its newest, such as a late copy.
     """
-    return spark.readStream.schema(columns).options(
-        recursiveFileLookup=True, maxFilesPerTrigger=max_files, maxFileAge="36500d"
-    )
-
-
-def _landed_path(zone: LandingZone) -> Column:
-    """The path of a row's file below the landing root, without percent-encoding."""
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
-    return F.substr(path, F.lit(len(f"{zone.root}/") + 1))
-
-
-def _traced(rows: DataFrame, zone: LandingZone) -> DataFrame:
-    lineage = {"_source_file": _landed_path(zone), "_ingested_at": F.current_timestamp()}
-    return rows.withColumns(lineage)
+    return spark.readStream.schema(columns).options(recursiveFileLookup=True, maxFileAge="36500d")
 
 
 def read_price_files(
-    zone: LandingZone, paths: Sequence[str] = (PRICE_FOLDER,), check_headers: bool = False
+    zone: LandingZone, files: DataFrame | None = None, check_headers: bool = False
 ) -> DataFrame:
-    """Read plain and gzipped price files, by default all of them. Fields bind by position.
+    """Read the plain and gzipped price files at some `path`s, by default all, by position.
 
     With `check_headers`, a file whose header is not `PRICE_HEADER` fails the read and is named.
     """
-    reader = zone.spark.read.schema(_PRICE_FIELDS).options(**_CSV, enforceSchema=not check_headers)
-    root = str(zone.root)
-    return _traced(reader.csv([literal_path(f"{root}/{path}") for path in paths]), zone)
+    lines = _lines(zone, zone.deliveries(PRICE_FOLDER) if files is None else files)
+    if check_headers:
+        is_odd = F.col("is_header") & (csv_fields(ascii_lower("line")) != F.lit(list(PRICE_FIELDS)))
+        refusal = F.raise_error(F.concat(F.lit("Unexpected header in "), "path"))
+        lines = lines.withColumn("is_header", F.when(is_odd, refusal).otherwise(F.col("is_header")))
+    return _parsed(lines, PRICE_FIELDS)
 
 
 def stream_price_files(zone: LandingZone, max_files: int) -> DataFrame:
-    """The rows of `read_price_files` as a stream, at most `max_files` files to a batch."""
-    reader = file_stream(zone.spark, _PRICE_FIELDS, max_files).options(**_CSV)
-    return _traced(reader.csv(literal_path(f"{zone.root}/{PRICE_FOLDER}")), zone)
+    """The rows of `read_price_files` as a stream, but only of the files that Spark doesn't hide."""
+    reader = file_stream(zone.spark, text_columns(PRICE_FIELDS))
+    reader = reader.options(**_CSV, header=True, maxFilesPerTrigger=max_files)
+    lineage = {"_source_file": _landed_path(zone), "_ingested_at": F.current_timestamp()}
+    return reader.csv(literal_path(f"{zone.root}/{PRICE_FOLDER}")).withColumns(lineage)
 
 
 def read_file_set(zone: LandingZone, files: FileSet) -> DataFrame:
-    """Read CSV files of one column order, under the table-safe form of their header's names.
+    """Read CSV files of one column order, under the table-safe names in the largest one's header.
 
-    Raises FileNotFoundError if no file matches, and ValueError if two names collide.
+    Raises FileNotFoundError if no file with a header matches, and ValueError if two names collide.
     """
-    folder = str(zone.root / files.folder)
-    reader = zone.spark.read.options(**_CSV, pathGlobFilter=files.pattern)
-    try:
-        rows = reader.csv(literal_path(folder))
-    except AnalysisException as error:
-        if error.getCondition() not in ("UNABLE_TO_INFER_SCHEMA", "PATH_NOT_FOUND"):
-            raise
-        raise FileNotFoundError(f"{folder} holds no file named {files.pattern}") from error
-    traced = _traced(rows, zone)
-    return traced.toDF(*safe_names(traced.columns))
+    found = checkpointed(zone.deliveries(*files))
+    largest = found.orderBy(F.desc("size_bytes"), "path").limit(1)
+    header = read_lines(zone.root, largest).first() or read_lines(zone.root, found).first()
+    if header is None:
+        raise FileNotFoundError(f"{zone.root / files.folder} holds no file named {files.pattern}")
+    (titles,) = csv.reader([header.line])
+    titles = [title or f"_c{place}" for place, title in enumerate(titles)]
+    names = safe_names([*titles, "_source_file", "_ingested_at"])
+    return _parsed(_lines(zone, found), names[: len(titles)])
 
 
 def rows_per_file(zone: LandingZone) -> DataFrame:
@@ -110,7 +101,29 @@ def rows_per_file(zone: LandingZone) -> DataFrame:
 
 
 def read_whole_files(zone: LandingZone, folder: str) -> DataFrame:
-    """`path` and uncompressed `content` of each non-empty file, as the header audits take them."""
-    path = literal_path(f"{zone.root}/{folder}")
-    texts = zone.spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    return texts.select(_landed_path(zone).alias("path"), F.col("value").alias("content"))
+    """`path` and uncompressed `content` of each file, as the header audits take them."""
+    return read_texts(zone.root, _spread(zone.deliveries(folder)))
+
+
+def _spread(files: DataFrame) -> DataFrame:
+    """A list of files is tiny beside their text, so Spark would not spread it by itself."""
+    return files.repartition(files.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _lines(zone: LandingZone, files: DataFrame) -> DataFrame:
+    return read_lines(zone.root, _spread(files))
+
+
+def _parsed(lines: DataFrame, names: Iterable[str]) -> DataFrame:
+    lineage = F.col("path").alias("_source_file"), F.current_timestamp().alias("_ingested_at")
+    fields = F.from_csv("line", text_columns(names), _CSV)
+    # Behind a generator, a filter on a field cannot cause the line to be parsed a second time.
+    return lines.where("NOT is_header").select(F.inline(F.array(fields)), *lineage)
+
+
+def _landed_path(zone: LandingZone) -> Column:
+    """The path of a scanned row's file below the landing root, without percent-encoding."""
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    return F.substr(path, F.lit(len(f"{zone.root}/") + 1))

@@ -1,6 +1,8 @@
 """The landing zone, where files are delivered, and what its listing says without opening them."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.operators.ranking import first_per_key
@@ -12,6 +14,11 @@ HYDRO_FOLDER = "hydro"
 REGISTER_FOLDER = "reference"
 FOLDERS = (PRICE_FOLDER, HYDRO_FOLDER, REGISTER_FOLDER)
 
+# What Hadoop's tools leave beside deliveries: checksums, and files that are still being written.
+_BYPRODUCT = r"/\.[^/]*\.crc$|\._COPYING_$|/_temporary(-[0-9a-f]{32})?(/|$)"
+# The names of files and folders that Spark's file sources skip.
+_HIDDEN = r"/(\.|_(?![^/]*=|(common_)?metadata[^/]*/))"
+
 
 class LandingZone:
     """A root folder with one subfolder per kind of delivery; missing ones are created.
@@ -29,6 +36,12 @@ class LandingZone:
         """`path`, `size_bytes` and `modified_at` of every file at any depth in some folders."""
         return list_files(self.spark, self.root, folders)
 
+    def deliveries(self, folder: str, pattern: str = "*") -> DataFrame:
+        """The `files` of a folder that hold data, and whose whole name fits a pattern with `*`."""
+        name = "[^/]*".join(map(re.escape, pattern.split("*")))
+        path = F.col("path")
+        return self.files(folder).where(path.rlike(rf"/{name}\z") & ~path.rlike(_BYPRODUCT))
+
     def inventory(self) -> DataFrame:
         """The files and megabytes in each folder, empty folders included."""
         found = (
@@ -40,6 +53,11 @@ class LandingZone:
         return folders.join(found, "folder", "left").fillna(0)
 
 
+def is_hidden_from_spark(path: str) -> Column:
+    """Whether a scan or a stream of its folder would pass over a landed file."""
+    return F.col(path).rlike(_HIDDEN)
+
+
 def pending_files(listing: DataFrame, manifest: DataFrame) -> DataFrame:
     """The listed files that are 'new' to the manifest or 'changed' since their last load.
 

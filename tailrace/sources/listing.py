@@ -1,10 +1,15 @@
-"""A folder tree as a DataFrame, listed by Spark tasks.
+"""A folder tree and the text of its files as DataFrames, listed and read by Spark tasks.
 
-Spark's own file sources hide empty files and names that begin with `_` or `.`, which an inventory
-and a manifest have to see. The tasks therefore list with Arrow's file systems.
+Spark's own file sources hide empty files and names that begin with `_` or `.`, and take their paths
+through the driver. A loader has to see every delivery and read exactly those it planned, however
+many they are. The tasks therefore use Arrow's file systems.
 """
 
-from collections.abc import Iterator, Sequence
+import codecs
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import islice
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -22,40 +27,76 @@ _ENTRY = pa.schema(
     {"path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "micros": pa.int64()}
 )
 _ENTRY_COLUMNS = "path STRING, is_folder BOOLEAN, size_bytes BIGINT, micros BIGINT"
+_ENTRIES_PER_BATCH = 10_000
+_CHUNK_COLUMNS = "path STRING, is_header BOOLEAN, chunk BINARY"
+_CHUNK_BYTES = 2**20
+# As for Spark's CSV reader, a line with nothing but spaces and control characters is blank.
+_VISIBLE = r"[^\x00-\x20]"
+
+Chunks = Iterator[tuple[bool, bytes]]
 
 
 def list_files(spark: SparkSession, root: Location, folders: Sequence[str]) -> DataFrame:
     """`path` below `root`, `size_bytes` and `modified_at` of all files in some folders.
 
-    The folders' direct children are spread over the cluster, and each subfolder among them is
-    then walked by the task that received it.
+    Each folder is opened by a task of its own. What they hold is spread over the cluster, and a
+    subfolder is then walked by the task that received it.
     """
-    parts = urlsplit(root.uri)
-    uri = f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}{parts.path}"
-    tops = spark.tvf.explode(F.lit(list(folders))).toDF("path").withColumn("is_folder", F.lit(True))
+    uri = _arrow_uri(root)
+    tops = spark.range(len(folders), numPartitions=len(folders)).select(
+        F.lit(list(folders))[F.col("id")].alias("path"), F.lit(True).alias("is_folder")
+    )
     return (
-        tops.mapInArrow(lambda entries: _open_folders(entries, uri, False), _ENTRY_COLUMNS)
-        .repartition(spark.sparkContext.defaultParallelism, "path")
-        .mapInArrow(lambda entries: _open_folders(entries, uri, True), _ENTRY_COLUMNS)
-        .where("NOT is_folder")
+        tops.mapInArrow(partial(_open_folders, uri, False), _ENTRY_COLUMNS)
+        .hint("rebalance", "path")
+        .mapInArrow(partial(_open_folders, uri, True), _ENTRY_COLUMNS)
         .select("path", "size_bytes", F.timestamp_micros("micros").alias("modified_at"))
     )
 
 
+def read_lines(root: Location, files: DataFrame) -> DataFrame:
+    """Each non-blank `line` of the files at the given `path`s. A file's first one `is_header`.
+
+    Files are decompressed as their names say. One that cannot be read fails the job and is named.
+    """
+    line = F.col("line")
+    return (
+        _read(root, files, _header_and_body)
+        .withColumn("line", F.explode(F.split(F.col("chunk").cast("string"), "\n")))
+        .where((F.ascii(line) > 0x20) | line.rlike(_VISIBLE))
+        .drop("chunk")
+    )
+
+
+def read_texts(root: Location, files: DataFrame) -> DataFrame:
+    """The whole uncompressed `content` of the files at the given `path`s."""
+    texts = _read(root, files, lambda stream: iter([(False, stream.read())]))
+    return texts.select("path", F.col("chunk").cast("string").alias("content"))
+
+
+def _arrow_uri(root: Location) -> str:
+    parts = urlsplit(root.uri)
+    return f"{_ARROW_SCHEMES.get(parts.scheme, parts.scheme)}://{parts.netloc}{parts.path}"
+
+
 def _open_folders(
-    batches: Iterator[pa.RecordBatch], uri: str, recursive: bool
+    uri: str, recursive: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Pass files on, and replace each folder by what it holds."""
     file_system, base = fs.FileSystem.from_uri(uri)
-    for batch in batches:
-        entries = batch.to_pylist()
-        yield pa.RecordBatch.from_pylist([row for row in entries if not row["is_folder"]], _ENTRY)
-        for folder in (row["path"] for row in entries if row["is_folder"]):
-            selector = fs.FileSelector(
-                f"{base}/{folder}", allow_not_found=True, recursive=recursive
-            )
-            found = [_entry(info, base) for info in file_system.get_file_info(selector)]
-            yield pa.RecordBatch.from_pylist(found, _ENTRY)
+
+    def opened(entry: dict) -> Iterator[dict]:
+        if not entry["is_folder"]:
+            yield entry
+            return
+        selector = fs.FileSelector(f"{base}/{entry['path']}", allow_not_found=True)
+        for info in file_system.get_file_info(selector):
+            child = _entry(info, base)
+            yield from opened(child) if recursive else [child]
+
+    found = (child for batch in batches for entry in batch.to_pylist() for child in opened(entry))
+    while entries := list(islice(found, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRY)
 
 
 def _entry(info: fs.FileInfo, base: str) -> dict:
@@ -65,3 +106,50 @@ def _entry(info: fs.FileInfo, base: str) -> dict:
         "size_bytes": info.size,
         "micros": None if info.mtime_ns is None else info.mtime_ns // 1000,
     }
+
+
+def _read(root: Location, files: DataFrame, cut: Callable[[pa.NativeFile], Chunks]) -> DataFrame:
+    read_files = partial(_read_files, _arrow_uri(root), cut)
+    return files.select("path").mapInArrow(read_files, _CHUNK_COLUMNS)
+
+
+def _read_files(
+    uri: str, cut: Callable[[pa.NativeFile], Chunks], batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    file_system, base = fs.FileSystem.from_uri(uri)
+    rows, size = [], 0
+    for path in (path for batch in batches for path in batch["path"].to_pylist()):
+        try:
+            with file_system.open_input_stream(f"{base}/{path}") as stream:
+                for is_header, chunk in cut(stream):
+                    rows.append({"path": path, "is_header": is_header, "chunk": chunk})
+                    size += len(chunk) + len(path)
+                    if size >= _CHUNK_BYTES:
+                        yield pa.RecordBatch.from_pylist(rows)
+                        rows, size = [], 0
+        except OSError as error:
+            raise OSError(f"Cannot read {path}: {error}") from error
+    if rows:
+        yield pa.RecordBatch.from_pylist(rows)
+
+
+def _header_and_body(stream: pa.NativeFile) -> Chunks:
+    """A file's first non-blank line, and then what follows it in runs of whole lines."""
+    runs = _whole_lines(stream)
+    for run in runs:
+        if visible := re.search(_VISIBLE.encode(), run):
+            header, _, rest = run[run.rfind(b"\n", 0, visible.start()) + 1 :].partition(b"\n")
+            yield from [(True, header), (False, rest)]
+            break
+    yield from ((False, run) for run in runs)
+
+
+def _whole_lines(stream: pa.NativeFile) -> Iterator[bytes]:
+    """Every line end becomes a line feed. One that two reads cut in half only adds a blank line."""
+    unfinished, data = b"", stream.read(_CHUNK_BYTES).removeprefix(codecs.BOM_UTF8)
+    while data:
+        text = unfinished + data.replace(b"\r\n", b"\n").replace(b"\r", b"\n")
+        whole, _, unfinished = text.rpartition(b"\n")
+        yield whole
+        data = stream.read(_CHUNK_BYTES)
+    yield unfinished

@@ -6,26 +6,40 @@ the truth and the catalog only points at them, so a session without a lasting me
 where the last one stopped.
 """
 
+import json
 import re
 import uuid
-from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from enum import IntEnum
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StructType
 
 from tailrace.session import scratch_folder, tune_parallelism
 from tailrace.sources.filesystem import Location
 
 
+class Grain(IntEnum):
+    """The span of a partition, as the length of the beginning that its dates share."""
+
+    YEAR = 4
+    MONTH = 7
+    DAY = 10
+
+
 class TableSpec(NamedTuple):
-    """A table's name, columns in DDL and description, and the columns that it is ordered by."""
+    """A table's name, columns in DDL and description.
+
+    A dated table also has the `key` that it is ordered by and the `grain` that it is created with.
+    A batch table may name the column of its rows' `load_time`, which its receipts then sum up.
+    """
 
     name: str
     columns: str
     comment: str
     key: Sequence[str] = ()
+    grain: Grain = Grain.MONTH
+    load_time: str | None = None
 
 
 def sql_text(text: object) -> str:
@@ -66,7 +80,7 @@ class Warehouse:
 
     def has(self, name: str) -> bool:
         """Whether a table was ever created, by this session or an earlier one."""
-        return self.is_registered(name) or (self.location / name).exists()
+        return (self.location / name).exists() or self._version(name) > 0
 
     def is_registered(self, name: str) -> bool:
         """Whether this session's catalog knows a table."""
@@ -74,57 +88,57 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now. One that an earlier session stored with `replace` is found too."""
-        table, folder = self.full_name(name), self.location / name
-        if self.is_registered(name):
-            self.spark.catalog.refreshTable(table)
-        elif folder.find("*.parquet"):
-            self.spark.catalog.createTable(table, str(folder), "parquet")
-        return self.spark.table(table)
+        self._publish(name)
+        self.spark.catalog.refreshTable(self.full_name(name))
+        return self.spark.table(self.full_name(name))
 
     def comment(self, name: str) -> str | None:
         """The description stored with a table."""
+        self._publish(name)
         return self.spark.catalog.getTable(self.full_name(name)).description
 
     def replace(self, name: str, rows: DataFrame, comment: str) -> DataFrame:
-        """Replace a table's rows, columns and description, and return it as stored."""
-        table = self.full_name(name)
-        parquet_writer(rows).saveAsTable(table, mode="overwrite", path=str(self.location / name))
-        self.spark.sql(f"COMMENT ON TABLE {table} IS {sql_text(comment)}")
-        return self.spark.table(table)
+        """Replace a table's rows, columns and description, and return it as stored.
+
+        Versions take turns in two folders, and one counts once its note is written. A failed write
+        thus leaves the table as it was, and `rows` may be computed from the table itself.
+        """
+        version = self._publish(name) + 1
+        parquet_writer(rows).save(str(self._folder(name, version)), mode="overwrite")
+        note = {"columns": rows.schema.toNullable().toDDL(), "comment": comment}
+        (self._folder(name, version) / f"_VERSION-{version}").write_text(json.dumps(note))
+        self._publish(name)
+        return self.spark.table(self.full_name(name))
+
+    def _folder(self, name: str, version: int) -> Location:
+        return self.location / f"published/{name}/{version % 2}"
+
+    def _version(self, name: str) -> int:
+        """The number of the last complete `replace`; 0 if there was none."""
+        notes = (self.location / f"published/{name}").find("*/_VERSION-*")
+        return max((int(note.rpartition("-")[2]) for note in notes), default=0)
+
+    def _publish(self, name: str) -> int:
+        """Point the catalog at a table's last version, unless it does, and return that version."""
+        table, version = self.full_name(name), self._version(name)
+        if version and self._registered_version(name) != str(version):
+            folder = self._folder(name, version)
+            note = json.loads((folder / f"_VERSION-{version}").read_text())
+            self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+            self.spark.sql(
+                f"CREATE TABLE {table} ({note['columns']}) USING parquet "
+                f"LOCATION {sql_text(folder)} COMMENT {sql_text(note['comment'])} "
+                f"TBLPROPERTIES (version = {version})"
+            )
+        return version
+
+    def _registered_version(self, name: str) -> str | None:
+        if not self.is_registered(name):
+            return None
+        properties = self.spark.sql(f"SHOW TBLPROPERTIES {self.full_name(name)}")
+        return dict(properties.collect()).get("version")
 
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """A new, empty warehouse in shared scratch space, to try a job away from real tables."""
     return Warehouse(spark, f"scratch_{uuid.uuid4().hex}", scratch_folder(spark, "warehouse"))
-
-
-class PartitionedTable(ABC):
-    """A typed and described table with one partition column, created if absent."""
-
-    def __init__(self, warehouse: Warehouse, spec: TableSpec, partition: str):
-        self.warehouse = warehouse
-        self.spark = warehouse.spark
-        self.spec = spec
-        self.full_name = warehouse.full_name(spec.name)
-        self.location = warehouse.location / spec.name
-        self.schema = StructType.fromDDL(spec.columns)
-        if not warehouse.is_registered(spec.name):
-            self._register(partition)
-
-    def _register(self, partition: str) -> None:
-        has_files = self.location.exists()
-        self.location.make_folder()
-        self.spark.sql(
-            f"CREATE TABLE {self.full_name} ({self.spec.columns}) USING parquet "
-            f"PARTITIONED BY ({partition}) LOCATION {sql_text(self.location)} "
-            f"COMMENT {sql_text(self.spec.comment)}"
-        )
-        if has_files:
-            self._register_partitions()
-
-    @abstractmethod
-    def _register_partitions(self) -> None:
-        """Tell the catalog about the partitions that are stored."""
-
-    def _scan(self, partitions: str) -> DataFrame:
-        return self.warehouse.read(self.spec.name).where(partitions).select(*self.schema.names)

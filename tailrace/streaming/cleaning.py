@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 
 from tailrace import tables
+from tailrace.plans.daily_summary import refresh_daily_summary
 from tailrace.plans.price_store import PriceStore
-from tailrace.sources.batch_table import FILES_PER_MICRO_BATCH, BatchTable
+from tailrace.sources.batch_table import BYTES_PER_MICRO_BATCH
 from tailrace.streaming.drain import drain
 
 
@@ -14,11 +15,15 @@ def clean_price_stream(store: PriceStore, raw_stream: DataFrame) -> None:
     No row is too late: the clean table itself is the state, so there is no watermark. A failure
     between the two writes is repaired by the next call, which replays the batch.
     """
-    store.clean.recover()
+    store.recover()
     progress = store.warehouse.progress_folder(tables.CLEAN_PRICES.name)
     drain(raw_stream, progress, store.add_deliveries)
+    refresh_daily_summary(store)
 
 
-def clean_new_prices(store: PriceStore, max_files: int = FILES_PER_MICRO_BATCH) -> None:
-    """Clean what the raw table gained since the last call, `max_files` of its files at a time."""
-    clean_price_stream(store, BatchTable(store.warehouse, tables.RAW_PRICES).stream(max_files))
+def clean_new_prices(store: PriceStore, max_bytes: int = BYTES_PER_MICRO_BATCH) -> None:
+    """Clean what loads added to the raw table since the last call, `max_bytes` of files at a time.
+
+    Batches of corrections are skipped, since `merge_updates` has applied them by its own rule.
+    """
+    clean_price_stream(store, store.raw.stream(max_bytes, without=tables.MERGED))

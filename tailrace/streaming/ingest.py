@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.plans.loading import FileLoads, LoadReport, RawLoad
+from tailrace.session import concurrently
 from tailrace.sources.deliveries import stream_price_files
-from tailrace.sources.landing import LandingZone
+from tailrace.sources.landing import PRICE_FOLDER, LandingZone, is_hidden_from_spark
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.drain import drain
 
@@ -16,21 +17,28 @@ def ingest_price_files(
 ) -> LoadReport:
     """Append the lines of all unseen price files under one load time, `max_files` at a time.
 
-    Files that a backfill has loaded count as seen. A file that is rewritten under its old name is
-    not read again; `load_pending_files` is the loader for feeds that do that.
+    The few files whose names hide them from a stream follow in a planned load. Files in the
+    manifest count as seen. A file that is rewritten under its old name is not read again;
+    `load_pending_files` is the loader for feeds that do that.
     """
-    backfilled = None
+    in_manifest = None
     if warehouse.has(tables.MANIFEST.name):
         loads = FileLoads(zone, warehouse)
         loads.finish()
-        backfilled = loads.manifest.read().select(F.col("path").alias("_source_file"))
+        in_manifest = loads.manifest.read().select(F.col("path").alias("_source_file"))
     load = RawLoad(warehouse)
 
     def append(batch: str, rows: DataFrame) -> None:
-        if backfilled is not None:
-            rows = rows.join(backfilled, "_source_file", "anti")
-        load.table.add(batch, rows.withColumn("_ingested_at", load.ingested_at))
+        if in_manifest is not None:
+            rows = rows.join(in_manifest, "_source_file", "anti")
+        load.table.add(tables.STREAMED + batch, rows.withColumn("_ingested_at", load.ingested_at))
 
     progress = warehouse.progress_folder(tables.RAW_PRICES.name)
-    drain(stream_price_files(zone, max_files), progress, append)
+    hidden = zone.deliveries(PRICE_FOLDER).where(is_hidden_from_spark("path"))
+    stream = stream_price_files(zone, max_files)
+    _, n_hidden = concurrently(zone.spark, lambda: drain(stream, progress, append), hidden.count)
+    if n_hidden:
+        loads = FileLoads(zone, warehouse)
+        loads.plan(hidden.join(loads.manifest.read(), "path", "anti"), load.ingested_at)
+        loads.finish()
     return load.report()

@@ -1,7 +1,7 @@
 """Live views of the feed itself: spike alerts, load quality and each node's latest price.
 
-Rows may arrive in any order and none is too late, so there are no watermarks. The two streaming
-aggregations keep one state row per day of loading and per node.
+Rows may arrive in any order and none is too late, so there are no watermarks. The state store holds
+one row per day of loading, and all other state lies in the published tables.
 """
 
 from pyspark.sql import DataFrame
@@ -12,11 +12,12 @@ from tailrace.analytics.summaries import is_spike
 from tailrace.cleaning import prices
 from tailrace.cleaning.prices import HALF_HOUR, PRICE, PRICE_KEY, VERSION
 from tailrace.market import NZ, Market
+from tailrace.operators.joins import broadcast_if_small
 from tailrace.operators.ranking import first_per_key
 from tailrace.operators.rules import meets, meets_all
 from tailrace.session import checkpointed
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.dated_table import on_days, rows_per_day
+from tailrace.sources.dated_table import DatedTable, trading_days
 from tailrace.sources.warehouse import TableSpec, Warehouse
 from tailrace.streaming.drain import drain
 
@@ -29,19 +30,23 @@ def raise_spike_alerts(
     The alert table is the memory of what was raised, so it holds across restarts and for any age
     of price; only the dates in a batch are looked up. A lower revision withdraws nothing.
     """
-    alerts = BatchTable(warehouse, tables.SPIKE_ALERTS)
+    alerts = DatedTable(warehouse, tables.SPIKE_ALERTS)
+    alerts.recover()
 
-    def append(batch: str, spikes: DataFrame) -> None:
+    def append(_batch: str, spikes: DataFrame) -> None:
         highest = checkpointed(spikes.groupBy(*PRICE_KEY).agg(F.max(PRICE).alias("alert_price")))
-        raised = alerts.read().where(on_days(rows_per_day(highest)))
-        unseen = highest.join(raised, PRICE_KEY, "anti")
-        alerts.add(batch, prices.with_interval_starts(unseen, market))
+        alerts.upsert(checkpointed(prices.with_interval_starts(unraised(highest, alerts), market)))
 
     spikes = prices.valid_prices(raw_stream, market).where(is_spike(market))
     drain(spikes, warehouse.progress_folder(tables.SPIKE_ALERTS.name), append)
     return alerts.read()
 
 
+def unraised(spikes: DataFrame, alerts: DatedTable) -> DataFrame:
+    """The spikes that have no alert yet, from opening only the partitions of their dates."""
+    return spikes.join(alerts.read_days(trading_days(spikes)), PRICE_KEY, "anti")
+
+
 def load_quality(raw: DataFrame, market: Market = NZ) -> DataFrame:
     """Volume, rejects and the span of valid trading dates per UTC day of loading."""
     rules = prices.price_rules(market)
@@ -68,35 +73,57 @@ def track_load_quality(
     warehouse: Warehouse, raw_stream: DataFrame, market: Market = NZ
 ) -> DataFrame:
     """Publish the changed days of `load_quality` after every batch; return the current counts."""
-    counts = load_quality(raw_stream, market)
-    return _publish_updates(warehouse, counts, tables.LOAD_QUALITY_UPDATES, ["raw_rows"])
+    board = _Board(warehouse, tables.LOAD_QUALITY, tables.LOAD_QUALITY_UPDATES, ["raw_rows"])
+    drain(load_quality(raw_stream, market), board.progress, board.publish, output_mode="update")
+    return board.read()
+
+
+def latest_prices(valid: DataFrame, market: Market = NZ) -> DataFrame:
+    """Each node's current price of its latest half-hour. Only that half-hour's rows are sorted."""
+    day = F.unix_date("trading_date").cast("long")
+    timed = valid.withColumn("half_hour", day * market.max_period + F.col("trading_period"))
+    latest = broadcast_if_small(timed.groupBy("poc").agg(F.max("half_hour").alias("half_hour")))
+    rivals = timed.join(latest, ["poc", "half_hour"], "semi").select(*valid.columns)
+    return first_per_key(rivals, ["poc"], [F.desc(name) for name in VERSION])
 
 
 def track_latest_prices(
     warehouse: Warehouse, raw_stream: DataFrame, market: Market = NZ
 ) -> DataFrame:
-    """Publish each delivered node's most recent price after every batch; return the whole board.
+    """Publish the nodes whose most recent price changed after every batch; return the whole board.
 
     A late row for an older period never displaces a newer period; a revision of the newest does.
     """
     recency = [*HALF_HOUR, *VERSION]
-    nodes = prices.valid_prices(raw_stream, market).groupBy("poc")
-    board = nodes.agg(F.max(F.struct(*recency)).alias("latest")).select("poc", "latest.*")
-    return _publish_updates(warehouse, board, tables.LATEST_PRICE_UPDATES, recency)
+    board = _Board(warehouse, tables.LATEST_PRICES, tables.LATEST_PRICE_UPDATES, recency)
 
+    def publish(batch: str, valid: DataFrame) -> None:
+        board.publish(batch, latest_prices(valid, market))
 
-def _publish_updates(
-    warehouse: Warehouse, aggregate: DataFrame, spec: TableSpec, growing: list[str]
-) -> DataFrame:
-    """Append each batch's updated rows to a feed, and return the newest row of every key.
+    drain(prices.valid_prices(raw_stream, market), board.progress, publish)
+    return board.read()
 
-    `growing` names the columns by which a key's later row is never less than an earlier one.
-    """
-    feed = BatchTable(warehouse, spec)
 
-    def publish(batch: str, updated: DataFrame) -> None:
-        # State is saved as rows are read, so a replayed batch is computed even if it was stored.
-        feed.add(batch, checkpointed(updated))
+class _Board:
+    """A stored table with the newest row of each key, and a feed of what each batch changed in it.
+
+    `growing` names the columns by which a key's newer row is greater than an older one.
+    """
 
-    drain(aggregate, warehouse.progress_folder(spec.name), publish, output_mode="update")
-    return first_per_key(feed.read(), spec.key, [F.desc(name) for name in growing])
+    def __init__(self, warehouse: Warehouse, name: str, feed: TableSpec, growing: list[str]):
+        self.progress = warehouse.progress_folder(name)
+        self._warehouse, self._name, self._growing = warehouse, name, growing
+        self._feed = BatchTable(warehouse, feed)
+
+    def read(self) -> DataFrame:
+        """The board as it is now."""
+        if not self._warehouse.has(self._name):
+            return self._feed.read().limit(0)
+        return self._warehouse.read(self._name)
+
+    def publish(self, batch: str, rows: DataFrame) -> None:
+        """Take in a batch's rows. The feed comes first, so a replay finds the same changes."""
+        old, newest_first = self.read(), [F.desc(name) for name in self._growing]
+        new = checkpointed(first_per_key(rows.unionByName(old), self._feed.spec.key, newest_first))
+        self._feed.add(batch, new.subtract(old))
+        self._warehouse.replace(self._name, new, f"The newest rows of {self._feed.spec.name}")

@@ -14,7 +14,7 @@ from tailrace.analytics.summaries import daily_node_prices
 from tailrace.cleaning import prices
 from tailrace.market import NZ, Market
 from tailrace.session import checkpointed
-from tailrace.sources.dated_table import DatedTable, Transform, rows_per_day
+from tailrace.sources.dated_table import DatedTable, Transform, trading_days
 from tailrace.sources.warehouse import Warehouse
 from tailrace.streaming.drain import drain
 
@@ -61,12 +61,12 @@ def _track(
 
     def refresh(_batch: str, valid: DataFrame) -> None:
         delivered = checkpointed(prices.delivered_layers(valid, market))
-        node_days = rows_per_day(delivered)
         current.rewrite(
-            {day: count * slots.count for day, count in node_days.items()},
-            lambda stored: prices.revised(slots.unpack(stored), slots.unpack(delivered), market),
+            delivered.select(*prices.NODE_DAY),
+            lambda stored: prices.revised(slots.unpack(stored), delivered, market),
+            rows_per_key=slots.count,
         )
-        summary.upsert(summarise(current.read_days(node_days)), node_days)
+        summary.upsert(checkpointed(summarise(current.read_days(trading_days(delivered)))))
 
     drain(valid_stream, summary.warehouse.progress_folder(summary.spec.name), refresh)
     return summary.read()

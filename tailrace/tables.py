@@ -1,8 +1,8 @@
 """The tables that the jobs keep. Bronze is raw text, silver is clean, gold is ready to analyse."""
 
 from tailrace.cleaning.prices import NODE_DAY
-from tailrace.sources.deliveries import RAW_PRICE_COLUMNS
-from tailrace.sources.warehouse import TableSpec
+from tailrace.sources.deliveries import LINEAGE_COLUMNS, RAW_PRICE_COLUMNS
+from tailrace.sources.warehouse import Grain, TableSpec
 
 _KEY_COLUMNS = "trading_date DATE, trading_period INT, poc STRING"
 _TYPED_COLUMNS = f"{_KEY_COLUMNS}, price_nzd_mwh DOUBLE, source_file STRING, ingested_at TIMESTAMP"
@@ -19,7 +19,21 @@ _LOADED_FILE_COLUMNS = (
 )
 
 RAW_PRICES = TableSpec(
-    "bronze_prices", RAW_PRICE_COLUMNS, "Every delivered price line, with its file and load time"
+    "bronze_prices",
+    RAW_PRICE_COLUMNS,
+    "Every delivered price line, with its file and load time",
+    load_time="_ingested_at",
+)
+# The name of a raw batch begins with the way in which it came.
+STREAMED, PLANNED, MERGED = "stream-", "load-", "merge-"
+STREAMED_FILES = TableSpec(
+    "price_files_streamed",
+    LINEAGE_COLUMNS,
+    "The files that the stream had loaded when a planned load last looked",
+    load_time="_ingested_at",
+)
+WITHDRAWN_LOADS = TableSpec(
+    "withdrawn_price_loads", "_ingested_at TIMESTAMP", "The loads whose raw rows count for nothing"
 )
 LOAD_PLANS = TableSpec(
     "price_load_plans", _LOADED_FILE_COLUMNS, "The files that each load set out to read"
@@ -45,18 +59,24 @@ DAILY_NODE_PRICES = TableSpec(
     f"{_DAILY_COLUMNS}, min_price DOUBLE, peak_period INT, refreshed_by STRING",
     "Every node's trading days, with the batch of updates that last changed each",
     NODE_DAY,
+    Grain.YEAR,
 )
 LIVE_DAILY_PRICES = TableSpec(
-    "live_daily_prices", _DAILY_COLUMNS, "The benchmarks' trading days so far", NODE_DAY
+    "live_daily_prices", _DAILY_COLUMNS, "The benchmarks' trading days so far", NODE_DAY, Grain.YEAR
 )
 LIVE_BENCHMARK_PRICES = TableSpec(
-    "live_benchmark_prices", _LAYER_COLUMNS, "The current prices behind live_daily_prices", NODE_DAY
+    "live_benchmark_prices",
+    _LAYER_COLUMNS,
+    "The current prices behind live_daily_prices",
+    NODE_DAY,
+    Grain.YEAR,
 )
 LIVE_NODE_PREMIUM = TableSpec(
     "live_node_premium",
     "poc STRING, trading_date DATE, periods BIGINT, premium_vs_ota DOUBLE",
     "Daily premiums over the northern benchmark so far",
     NODE_DAY,
+    Grain.YEAR,
 )
 LIVE_NODE_PRICES = TableSpec(
     "live_node_prices", _LAYER_COLUMNS, "The current prices behind live_node_premium", NODE_DAY
@@ -65,6 +85,7 @@ SPIKE_ALERTS = TableSpec(
     "live_spike_alerts",
     f"{_KEY_COLUMNS}, interval_start_utc TIMESTAMP, alert_price DOUBLE",
     "One alert for each node and period that was ever delivered with a spike",
+    [*NODE_DAY, "trading_period"],
 )
 LOAD_QUALITY_UPDATES = TableSpec(
     "live_load_quality_updates",
@@ -85,6 +106,9 @@ RAW_GRID = "bronze_grid_points"
 RAW_STORAGE = "bronze_hydro_storage"
 GRID_POINTS = "silver_grid_points"
 LAKE_STORAGE = "silver_hydro_storage"
+NODE_TOTALS = "silver_price_totals"
+LOAD_QUALITY = "live_load_quality"
+LATEST_PRICES = "live_latest_prices"
 DAILY_BENCHMARKS = "gold_daily_reference_prices"
 MONTHLY_BENCHMARKS = "gold_monthly_prices"
 HOURLY_PROFILE = "gold_hourly_profile"

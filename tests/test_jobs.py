@@ -5,19 +5,23 @@ from datetime import date
 import pytest
 
 from tailrace import cli, tables
-from tailrace.cleaning.prices import PRICE
-from tailrace.plans import loading
+from tailrace.analytics.summaries import daily_node_prices
+from tailrace.cleaning.prices import PRICE, prices_to_curves
+from tailrace.plans.audit import stored_report
 from tailrace.plans.daily_summary import build_daily_summary, update_daily_summary
 from tailrace.plans.dimensions import refresh_lake_storage
 from tailrace.plans.market_run import run_market
 from tailrace.plans.price_store import PriceStore
-from tailrace.quality.report import QualityGateError
+from tailrace.quality.report import QualityGateError, dry_run_report
 from tailrace.queries.catalog import all_queries
-from tailrace.sources.batch_table import BatchTable
-from tailrace.streaming.ingest import ingest_price_files
+from tailrace.sources.dated_table import DatedTable
+from tailrace.sources.warehouse import Warehouse
+from tailrace.streaming.cleaning import clean_new_prices
+from tailrace.streaming.monitors import track_latest_prices
 from tests.builders import (
     DAY,
     NORTH,
+    OTHER,
     STORAGE_HEADER,
     day,
     delivery,
@@ -27,57 +31,12 @@ from tests.builders import (
     raw_prices,
     values,
 )
+from tests.comparison import assert_same_rows
 
 
-def raw_texts(warehouse):
-    return values(BatchTable(warehouse, tables.RAW_PRICES).read(), "dollarspermegawatthour")
-
-
-def test_a_backfill_happens_once_and_the_stream_carries_on_from_it(zone, landing, warehouse):
-    land(landing, "prices/a.csv.gz", price_file(1))
-    assert loading.backfill_prices(zone, warehouse) == (0, 1)
-    land(landing, "prices/b.csv", price_file(2))
-    assert loading.backfill_prices(zone, warehouse) is None
-    assert ingest_price_files(zone, warehouse) == (1, 2)
-    assert raw_texts(warehouse) == ["1", "2"]
-
-
-def test_the_manifest_loader_carries_on_from_the_stream(zone, landing, warehouse):
-    land(landing, "prices/a.csv", price_file(1))
-    land(landing, "prices/b.csv", price_file(2))
-    ingest_price_files(zone, warehouse)
-    land(landing, "prices/b.csv", price_file(3))
-    assert loading.load_pending_files(zone, warehouse) == (2, 3)
-    assert loading.load_pending_files(zone, warehouse) == (3, 3)
-
-
-@pytest.mark.parametrize("named_files", [0, loading.MAX_NAMED_FILES])
-def test_only_new_and_rewritten_files_load(zone, landing, warehouse, monkeypatch, named_files):
-    monkeypatch.setattr(loading, "MAX_NAMED_FILES", named_files)
-    land(landing, "prices/a.csv", price_file(1), modified=1000)
-    land(landing, "prices/b.csv", price_file(2), modified=1000)
-    loading.load_pending_files(zone, warehouse)
-    land(landing, "prices/b.csv", price_file(3), modified=2000)
-    assert loading.load_pending_files(zone, warehouse).rows_added == 1
-    assert loading.load_pending_files(zone, warehouse).rows_added == 0
-    assert raw_texts(warehouse) == ["1", "2", "3"]
-
-
-def test_failing_before_the_manifest_repeats_no_row(zone, landing, warehouse, monkeypatch):
-    add = BatchTable.add
-
-    def add_unless_manifest(table, batch, rows):
-        if table.spec is tables.MANIFEST:
-            raise OSError("storage went away")
-        add(table, batch, rows)
-
-    land(landing, "prices/a.csv", price_file(1))
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(BatchTable, "add", add_unless_manifest)
-        loading.load_pending_files(zone, warehouse)
-    land(landing, "prices/b.csv", price_file(2))
-    loading.load_pending_files(zone, warehouse)
-    assert raw_texts(warehouse) == ["1", "2"]
+def spoil(files):
+    """Make data files unreadable, so that a job fails if it opens one."""
+    assert [file.write_text("made-up garbage") for file in files]
 
 
 def test_only_a_strictly_later_update_replaces_a_price(spark, warehouse):
@@ -98,6 +57,23 @@ def test_only_a_strictly_later_update_replaces_a_price(spark, warehouse):
         assert store.quarantine.read().count() == 1
 
 
+def test_rejects_and_stale_updates_rewrite_no_clean_file(spark, warehouse):
+    store = PriceStore(warehouse)
+    store.upsert_valid(raw_prices(spark, delivery(1, load=2)))
+    files = store.clean.read().inputFiles()
+    store.add_deliveries("rejects", raw_prices(spark, delivery("", load=3)))
+    store.merge_updates("stale", raw_prices(spark, delivery(5, load=1)))
+    assert store.clean.read().inputFiles() == files
+
+
+def test_repeating_a_merge_does_not_undo_a_later_load(spark, warehouse):
+    store, updates = PriceStore(warehouse), raw_prices(spark, delivery(1))
+    store.merge_updates("fixes", updates)
+    store.upsert_valid(raw_prices(spark, delivery(2, load=2)))
+    store.merge_updates("fixes", updates)
+    assert values(store.clean.read(), PRICE) == [2]
+
+
 def test_the_first_and_last_possible_dates_can_be_stored_and_revised(spark, warehouse):
     store = PriceStore(warehouse)
     for load in (1, 2):
@@ -140,6 +116,61 @@ def test_a_run_publishes_before_its_gate_fails_and_recovers_later(spark, landing
     assert all(warehouse.comment(name) for name in tables.ANALYTICAL_TABLES)
 
 
+def test_a_run_with_nothing_new_opens_no_raw_file(spark, landing, warehouse, tmp_path):
+    def run(by_manifest):
+        return run_market(spark, str(landing), warehouse.schema, reload_rewritten=by_manifest)
+
+    land_dimensions(landing)
+    land(landing, "prices/a.csv", price_file(80, periods=48))
+    run(by_manifest=False)
+    land(landing, "prices/b.csv", price_file(90, periods=48))
+    report = run(by_manifest=True)
+    spoil(tmp_path.glob("tables/bronze_prices/*/*.parquet"))
+    assert run(by_manifest=False) == run(by_manifest=True) == report
+
+
+def test_the_report_counts_only_new_partitions_and_survives_failures(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    def fail(*_arguments):
+        raise OSError("storage went away")
+
+    store = PriceStore(warehouse)
+    store.raw.add("first", raw_prices(spark, delivery(1), delivery(1, on=date(1999, 1, 1))))
+    clean_new_prices(store)
+    stored_report(store)
+    spoil(tmp_path.glob("tables/silver_prices/span=1999-01/*.parquet"))
+    store.raw.add("second", raw_prices(spark, delivery(2, node=OTHER), delivery(3), delivery("")))
+    steps = [(clean_new_prices, DatedTable, "_overwrite"), (stored_report, Warehouse, "replace")]
+    for job, *failing in steps:
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="went away"):
+            patch.setattr(*failing, fail)
+            job(store)
+        job(store)
+    assert stored_report(store) == dry_run_report(store.raw.read()).first()
+
+
+def test_all_tables_agree_after_a_run_a_merge_and_a_run(spark, landing, warehouse, capsys):
+    land_dimensions(landing)
+    land(landing, "prices/202606_FinalEnergyPrices.csv", price_file(10, periods=48))
+    run_market(spark, str(landing), warehouse.schema)
+    store = PriceStore(warehouse)
+    summary = build_daily_summary(store)
+    update_daily_summary(store, "fixes", raw_prices(spark, delivery(5, node=OTHER), delivery("")))
+    assert stored_report(store)[:3] == (50, 49, 1)
+    land(landing, "prices/b.csv", price_file(99, periods=48))
+    assert run_market(spark, str(landing), warehouse.schema)[:3] == (98, 49, 1)
+
+    rebuilt = daily_node_prices(prices_to_curves(store.clean.read()))
+    assert_same_rows(summary.read().drop("refreshed_by"), rebuilt)
+    assert values(summary.read(), "avg_price", "refreshed_by") == [(5, "fixes"), (99, None)]
+    assert values(track_latest_prices(warehouse, store.raw.stream()), PRICE) == [5, 99]
+    assert cli.main(["audit", warehouse.schema]) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|ledger|1|202606|48|" in shown and "|quarantine|1|price_present|1|" in shown
+    assert shown.index("|Winter|2|") < shown.index("|Winter|3|") < shown.index("|Winter|10|")
+
+
 def test_the_commands_work_on_one_warehouse(landing, warehouse, capsys):
     zone, schema = str(landing), warehouse.schema
     land(landing, "prices/a.csv", price_file(600, periods=48))

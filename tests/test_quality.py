@@ -3,6 +3,7 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from tailrace.cleaning.prices import clean_prices, rejected_prices, valid_prices
 from tailrace.quality import completeness, loads, rejects, report
@@ -69,7 +70,9 @@ def test_the_report_exempts_the_first_week_and_other_nodes(spark):
     rows = [delivery(1), delivery(2), delivery(1, on=opening), delivery(1, node=OTHER)]
     raw = raw_prices(spark, *rows, delivery(""))
     expected = [(5, 3, 1, opening, DAY, 2, 1)]
-    assert values(report.run_report(raw, clean_prices(raw), rejected_prices(raw))) == expected
+    receipts = raw.selectExpr("count(*) AS row_count")
+    totals = report.node_totals(clean_prices(raw), F.year("trading_date"))
+    assert values(report.run_report(receipts, totals, rejected_prices(raw))) == expected
     assert values(report.dry_run_report(raw)) == expected
 
 

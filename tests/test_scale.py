@@ -6,12 +6,16 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tailrace.cleaning.prices import PRICE, clean_prices, select_prices
-from tailrace.operators.joins import broadcast_if_small
+from tailrace import tables
+from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_prices
+from tailrace.operators.joins import broadcast_if_small, totals_for_join
 from tailrace.plans.price_store import PriceStore
+from tailrace.quality.loads import file_reconciliation
 from tailrace.queries.catalog import all_queries
-from tailrace.session import checkpoint_root, concurrently
-from tests.builders import DAY, NORTH, delivery, raw_prices
+from tailrace.session import checkpoint_root, checkpointed, concurrently
+from tailrace.sources.dated_table import DatedTable
+from tailrace.streaming.monitors import latest_prices, unraised
+from tests.builders import DAY, NORTH, day, delivery, price_table, raw_prices
 
 QUERIES = all_queries()
 
@@ -75,10 +79,33 @@ def test_raw_prices_are_scanned_once_and_never_shuffled_row_by_row(spark, data_r
     assert not re.search("Python|Arrow|Cartesian|NestedLoop", plan.toString())
 
 
-def test_a_benchmark_filter_reaches_the_raw_scan(spark, data_root, settings):
+@pytest.mark.parametrize(
+    "name", ["daily_benchmark_prices", "hourly_profile", "period_count_audit", "profile_extremes"]
+)
+def test_a_benchmark_filter_is_pushed_into_the_raw_scan(spark, data_root, settings, name):
     settings("spark.sql.maxMetadataStringLength", "2000")
-    plan = final_plan(QUERIES["daily_benchmark_prices"](spark, str(data_root / "sf0.001")))
-    assert re.search(rf"DataFilters: \[[^\]]*{NORTH}", plan.toString())
+    plan = final_plan(QUERIES[name](spark, str(data_root / "sf0.001"))).toString()
+    assert re.search(rf"PushedFilters: \[[^\]]*StringContains\(pointofconnection,{NORTH}", plan)
+
+
+def test_alerts_are_looked_up_only_in_the_months_of_a_batch(spark, warehouse):
+    alerts = DatedTable(warehouse, tables.SPIKE_ALERTS)
+    spikes = price_table(spark, [(DAY, 1, NORTH, 900), (date(1999, 1, 1), 1, NORTH, 900)])
+    alerts.upsert(spikes.withColumnRenamed(PRICE, "alert_price"))
+    lookup = unraised(price_table(spark, [(DAY, 2, NORTH, 900)]), alerts)
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2026-06", final_plan(lookup).toString())
+
+
+def test_only_the_latest_half_hour_is_shuffled_for_the_board(spark):
+    rows = [delivery(n, n % 48 + 1, on=day(n // 48)) for n in range(480)]
+    plan = final_plan(latest_prices(valid_prices(raw_prices(spark, *rows))))
+    assert shuffled_records(plan) == [1] and "SortAggregate" not in plan.toString()
+
+
+def test_rejects_without_a_date_reach_the_window_as_one_row_per_file(spark):
+    rows = [delivery(1, node=f"N{n}", on="never", file=f"{n % 3}.csv") for n in range(300)]
+    plan = final_plan(file_reconciliation(checkpointed(raw_prices(spark, *rows).repartition(2))))
+    assert max(shuffled_records(plan)) <= 2 * 3
 
 
 @pytest.mark.parametrize("name", ["clean_prices", "placeholder_runs", "rule_failure_counts"])
@@ -103,6 +130,15 @@ def test_a_side_is_broadcast_only_below_the_limit(spark, limit, join):
     assert join in final_plan(joined).toString()
 
 
+def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    settings("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    settings("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "4k")
+    rows = spark.range(0, 40_000, 1, 4).selectExpr("if(id % 50 = 0, id, 7) AS key", "id")
+    joined = rows.join(totals_for_join(rows, "key", F.min("id").alias("least")), "key")
+    assert "skew=true" in final_plan(joined).toString()
+
+
 def test_checkpoints_go_to_the_configured_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in checkpoint_root(spark)
 

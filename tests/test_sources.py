@@ -1,5 +1,7 @@
 """Reading landed files. Their content, malformed lines included, is made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,18 @@ def test_price_lines_bind_by_position_and_keep_their_text(zone, landing):
     ]
 
 
+def test_planned_loads_and_the_stream_parse_alike(zone, landing, warehouse):
+    chance = random.Random(1)
+    fragments = [",", ",", '"', '""', " ", "\t", "a", "é", "#", "\\", "\n", "\r\n", "\r"]
+    for number in range(30):
+        land(landing, f"prices/{number}.csv", "".join(chance.choices(fragments, k=200)))
+    land(landing, "prices/long.csv.gz", price_file("x" * 50, periods=40_000).replace("\n", "\r\n"))
+    ingest_price_files(zone, warehouse)
+    columns = [*deliveries.PRICE_FIELDS, "_source_file"]
+    streamed = values(warehouse.read(RAW_PRICES.name), *columns)
+    assert values(deliveries.read_price_files(zone), *columns) == streamed
+
+
 def test_every_reader_gives_the_plain_path_below_the_root(spark, warehouse, tmp_path):
     root = tmp_path / "landing [zone]"
     paths = ["prices/50% [new] a+b.csv", "prices/nested/Ōtaki.csv.gz"]
@@ -32,7 +46,6 @@ def test_every_reader_gives_the_plain_path_below_the_root(spark, warehouse, tmp_
         land(root, path, price_file(1))
     zone = LandingZone(spark, str(root))
     assert values(deliveries.read_price_files(zone), "_source_file") == paths
-    assert values(deliveries.read_price_files(zone, paths[:1]), "_source_file") == paths[:1]
     assert values(zone.files(PRICE_FOLDER), "path") == paths
     assert values(deliveries.read_whole_files(zone, PRICE_FOLDER), "path") == paths
     plain_files = deliveries.read_file_set(zone, deliveries.FileSet(PRICE_FOLDER, "*.csv"))
@@ -42,6 +55,8 @@ def test_every_reader_gives_the_plain_path_below_the_root(spark, warehouse, tmp_
 
 
 def test_checking_headers_names_a_reordered_file(zone, landing):
+    land(landing, "prices/usual.csv", price_file(1))
+    assert deliveries.read_price_files(zone, check_headers=True).count() == 1
     reordered = ",".join(reversed(HEADER.split(",")))
     land(landing, "prices/swapped.csv", f"{reordered}\n1,2,3,4\n")
     with pytest.raises(Exception, match="swapped.csv"):

@@ -1,5 +1,7 @@
 """Streams must arrive at the batch answer however they are cut, restarted or interrupted."""
 
+from itertools import count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -8,6 +10,7 @@ from tailrace.analytics.summaries import daily_benchmark_prices
 from tailrace.cleaning.prices import PRICE, clean_prices, prices_to_curves, rejected_prices
 from tailrace.plans.price_store import PriceStore
 from tailrace.sources.batch_table import BatchTable
+from tailrace.sources.dated_table import DatedTable
 from tailrace.streaming import monitors, summaries
 from tailrace.streaming.cleaning import clean_new_prices
 from tailrace.streaming.ingest import ingest_price_files
@@ -24,9 +27,10 @@ def raw(warehouse):
 @pytest.fixture
 def arrive(spark, raw):
     """A function that adds one file of rows to the raw table and returns the table as a stream."""
+    waves = count()
 
     def add(*deliveries):
-        raw.add(f"wave-{len(raw.batches())}", raw_prices(spark, *deliveries).coalesce(1))
+        raw.add(f"wave-{next(waves)}", raw_prices(spark, *deliveries).coalesce(1))
         return raw.stream()
 
     return add
@@ -35,15 +39,18 @@ def arrive(spark, raw):
 @pytest.fixture
 def fail_after_storing(monkeypatch):
     """A function that runs a job and has it fail once a batch is stored, before it is committed."""
-    add = BatchTable.add
 
-    def add_and_fail(table, batch, rows):
-        add(table, batch, rows)
-        raise OSError("power went out")
+    def and_fail(store):
+        def store_and_fail(*arguments):
+            store(*arguments)
+            raise OSError("power went out")
+
+        return store_and_fail
 
     def run(job, *arguments):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power"):
-            patch.setattr(BatchTable, "add", add_and_fail)
+            patch.setattr(BatchTable, "add", and_fail(BatchTable.add))
+            patch.setattr(DatedTable, "upsert", and_fail(DatedTable.upsert))
             job(*arguments)
 
     return run
@@ -66,8 +73,8 @@ def test_cleaning_equals_the_batch_answer_when_loads_straddle_batches(warehouse,
     clean_new_prices(store)
     arrive(*rows[1::3])
     arrive(*rows[2::3])
-    clean_new_prices(store, max_files=1)
-    assert len(store.quarantine.batches()) == 3
+    clean_new_prices(store, max_bytes=1)
+    assert store.quarantine.receipts().count() == 3
     assert_same_rows(store.clean.read(), clean_prices(raw.read()))
     assert_same_rows(store.quarantine.read(), rejected_prices(raw.read()))
 
@@ -126,3 +133,5 @@ def test_the_board_takes_revisions_but_not_older_periods(warehouse, arrive):
 
     assert board(delivery(10, 9), delivery(1, node=OTHER)) == [(OTHER, 1), (NORTH, 10)]
     assert board(delivery(99, 8, load=5), delivery(7, 9, load=2)) == [(OTHER, 1), (NORTH, 7)]
+    assert board(delivery(5, 8, load=6)) == [(OTHER, 1), (NORTH, 7)]
+    assert values(warehouse.read(tables.LATEST_PRICE_UPDATES.name), PRICE) == [1, 7, 10]

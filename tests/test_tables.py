@@ -1,4 +1,4 @@
-"""Stored tables: repeatable writes, growth, and recovery from interrupted ones."""
+"""Stored tables: repeatable writes, their layout, and recovery from interrupted ones."""
 
 import uuid
 from datetime import date
@@ -8,8 +8,8 @@ import pytest
 
 from tailrace.session import local_rows
 from tailrace.sources.batch_table import BatchTable
-from tailrace.sources.dated_table import MONTH, YEAR, DatedTable
-from tailrace.sources.warehouse import TableSpec, Warehouse
+from tailrace.sources.dated_table import DatedTable
+from tailrace.sources.warehouse import Grain, TableSpec, Warehouse
 from tests.builders import values
 
 SPEC = TableSpec(
@@ -44,6 +44,18 @@ def test_replacing_leaves_no_row_or_column_behind(spark, warehouse, rows):
     assert values(reopened(warehouse).read("whole")) == [(OLD, "a", 1)]
 
 
+def test_a_failed_replace_leaves_rows_and_description_also_for_a_new_catalog(spark, warehouse):
+    for count in (1, 2, 3):
+        warehouse.replace("whole", spark.range(count), f"Version {count}")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.replace("whole", spark.range(9).selectExpr("1 / (id - 5) AS id"), "Broken")
+    for reader in (warehouse, reopened(warehouse)):
+        assert reader.comment("whole") == "Version 3"
+        assert values(reader.read("whole"), "id") == [0, 1, 2]
+    reopened(warehouse).replace("whole", warehouse.read("whole").where("id > 1"), "From itself")
+    assert values(warehouse.read("whole"), "id") == [2]
+
+
 def test_a_schema_cannot_be_opened_in_another_folder(spark, warehouse, tmp_path):
     with pytest.raises(ValueError, match="already lives in"):
         Warehouse(spark, warehouse.schema, str(tmp_path / "elsewhere"))
@@ -66,12 +78,17 @@ def test_a_large_file_can_be_split_between_tasks(spark, warehouse, folder):
     assert pq.ParquetFile(file).num_row_groups == 3
 
 
-def test_a_half_stored_batch_is_hidden_and_written_anew(warehouse, rows, folder):
-    table = BatchTable(warehouse, SPEC)
-    rows((OLD, "a", 1)).write.parquet(str(folder / "batch=one"))
-    assert table.read().isEmpty()
-    with pytest.raises(RuntimeError, match="Batch one"):
-        table.stream()
+def test_a_half_stored_batch_is_hidden_and_written_anew(warehouse, rows):
+    class Interrupted(BatchTable):
+        def _measure(self, batch):
+            raise OSError("storage went away")
+
+    with pytest.raises(OSError):
+        Interrupted(warehouse, SPEC).add("one", rows((OLD, "a", 1)))
+    for table in (BatchTable(warehouse, SPEC), BatchTable(reopened(warehouse), SPEC)):
+        assert table.read().isEmpty()
+        with pytest.raises(RuntimeError, match="Batch one"):
+            table.stream()
     table.add("one", rows((OLD, "a", 1), (OLD, "b", 2)))
     assert values(table.read(), "n") == [1, 2]
 
@@ -79,44 +96,46 @@ def test_a_half_stored_batch_is_hidden_and_written_anew(warehouse, rows, folder)
 def test_an_upsert_rewrites_only_its_own_partitions(warehouse, rows, folder):
     table = DatedTable(warehouse, SPEC)
     table.upsert(rows((OLD, "a", 1), (SPRING, "a", 2), (SPRING, "b", 3)))
-    old_files = set(folder.glob("span=2020/*"))
-    DatedTable(reopened(warehouse), SPEC).upsert(rows((SPRING, "a", 4), (SUMMER, "a", 5)))
-    assert set(folder.glob("span=2020/*")) == old_files
+    old_files = set(folder.glob("span=2020-05/*"))
+    DatedTable(reopened(warehouse), SPEC).upsert(rows((SPRING, "a", 4)))
+    table.upsert(rows((SUMMER, "a", 5)))
+    assert set(folder.glob("span=2020-05/*")) == old_files
     assert values(table.read(), "n") == [1, 3, 4, 5]
     assert values(table.read(since=SUMMER), "n") == [5]
     assert values(table.read_days([str(SPRING)]), "n") == [3, 4]
 
 
-def test_partitions_become_finer_as_the_table_grows(warehouse, rows, folder):
-    DatedTable(warehouse, SPEC).upsert(rows((OLD, "a", 1), (SPRING, "a", 2)))
-    assert spans(folder) == ["2020", "2025"]
-    DatedTable(warehouse, SPEC, limits={YEAR: 100, MONTH: 10**6}).upsert(rows((SUMMER, "a", 3)))
-    assert spans(folder) == ["2020-05", "2025-09", "2025-12"]
-    DatedTable(warehouse, SPEC, limits={YEAR: 100, MONTH: 100}).upsert(rows((SUMMER, "a", 4)))
+@pytest.mark.parametrize("grain", Grain)
+def test_a_table_keeps_the_grain_that_it_was_created_with(warehouse, rows, folder, grain):
+    DatedTable(warehouse, SPEC._replace(grain=grain)).upsert(rows((OLD, "a", 1), (SPRING, "a", 2)))
+    table, huge = DatedTable(warehouse, SPEC), rows((SUMMER, "a", 3))
+    table.rewrite(huge.select(*SPEC.key), lambda _stored: huge, rows_per_key=10**7)
+    assert spans(folder) == sorted({str(on)[:grain] for on in (OLD, SPRING, SUMMER)})
+    assert values(table.read(since=SPRING), "n") == [2, 3]
+    assert values(table.read_spans(["2020-05", "2025-12"]), "n") == [1, 3]
 
+
+def test_only_the_touched_rows_of_a_partition_are_revised(warehouse, rows):
     table = DatedTable(warehouse, SPEC)
-    table.upsert(rows((SPRING, "b", 5)))
-    assert spans(folder) == ["2020-05-05", "2025-09-30", "2025-12-01"]
-    assert values(table.read(), "n") == [1, 2, 4, 5]
-    assert values(table.read(since=SPRING), "n") == [2, 4, 5]
+    table.upsert(rows((SPRING, "a", 1), (SPRING, "b", 2)))
+    table.rewrite(rows((SPRING, "b", 0)).drop("n"), lambda stored: stored.replace([1, 2], [8, 9]))
+    assert values(table.read(), "n") == [1, 9]
 
 
-@pytest.mark.parametrize("year_limit", [10**6, 100])
-def test_rows_survive_a_failure_while_partitions_are_swapped(warehouse, rows, folder, year_limit):
+def test_rows_survive_a_failure_while_partitions_are_swapped(warehouse, rows, folder):
     class Interrupted(DatedTable):
         """Fails at the worst moment: a partition is emptied and its new files are not in place."""
 
         def _overwrite(self, *arguments):
-            rows().write.parquet(str(folder / "span=2025"), mode="overwrite")
+            rows().write.parquet(str(folder / "span=2025-09"), mode="overwrite")
             raise OSError("storage went away")
 
     DatedTable(warehouse, SPEC).upsert(rows((OLD, "a", 1), (SPRING, "a", 2)))
-    limits = {YEAR: year_limit, MONTH: 10**6}
     with pytest.raises(OSError):
-        Interrupted(warehouse, SPEC, limits=limits).upsert(rows((SUMMER, "a", 3)))
+        Interrupted(warehouse, SPEC).upsert(rows((SPRING, "b", 3)))
 
     table = DatedTable(reopened(warehouse), SPEC)
-    table.upsert(rows((SUMMER, "a", 4)))
+    table.upsert(rows((SPRING, "b", 4)))
     table.upsert(rows((OLD, "b", 5)))
     assert values(table.read(), "n") == [1, 2, 4, 5]
 
@@ -125,5 +144,5 @@ def test_an_unannounced_row_cannot_overwrite_a_partition(warehouse, rows):
     table = DatedTable(warehouse, SPEC)
     table.upsert(rows((OLD, "a", 1)))
     with pytest.raises(Exception, match="outside the dates"):
-        table.upsert(rows((OLD, "b", 2)), {str(SPRING): 1})
+        table.rewrite(rows((SPRING, "b", 0)).drop("n"), lambda _stored: rows((OLD, "b", 2)))
     assert values(table.read(), "n") == [1]
