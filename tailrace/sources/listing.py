@@ -1,7 +1,7 @@
 """A folder tree and the text of its files as DataFrames, listed and read by Spark tasks.
 
-Spark's own file sources hide empty files and names that begin with `_` or `.`, and take their paths
-through the driver. A loader has to see every delivery and read exactly those it planned, however
+Spark's own file sources hide empty files and names that begin with `_` or `.`, and want their paths
+as one list in memory. A loader has to see every delivery and read exactly those it planned, however
 many they are. The tasks therefore use Arrow's file systems.
 """
 
