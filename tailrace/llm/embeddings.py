@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tailrace.operators.components import connected_components
-from tailrace.operators.joins import broadcast_if_small
+from tailrace.operators.joins import broadcast_if_small, totals_for_join
 from tailrace.session import checkpointed
 
 MIN_COSINE = 0.98
@@ -80,7 +80,7 @@ def embedding_groups(
             (F.zeroifnull("links") + F.col("copies") - 1).alias("n_links"),
         )
     )
-    names = described.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    names = totals_for_join(described, "component", F.min("least_id").alias("component_id"))
     component_id = F.coalesce("component_id", "vec_id")
     return rows.join(described.join(names, "component"), "node", "left").select(
         "vec_id",

@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailrace.llm.linking import TILE_BYTES, similar_groups
 from tailrace.llm.texts import row_slices, scramble, split_words, window_hashes
-from tailrace.operators.joins import broadcast_if_small
+from tailrace.operators.joins import broadcast_if_small, totals_for_join
 from tailrace.session import checkpointed
 
 _BAND_GROWTH = 1.5
@@ -96,7 +96,7 @@ def jaccard_groups(
     `component_id` is null only if it reaches no id.
     """
     rows = _grouped_rows(docs, shingling, tile_bytes, id_column, text_column)
-    least_ids = rows.groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    least_ids = totals_for_join(rows, "group", F.min("doc_id").alias("component_id"))
     return rows.join(least_ids, "group").select("doc_id", "n_shingles", "component_id")
 
 
@@ -113,7 +113,7 @@ def drop_near_duplicates(
     """
     rows = _grouped_rows(docs, shingling, tile_bytes, id_column, text_column)
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
-    keepers = rows.groupBy("group").agg(F.min(rank)["row_key"].alias("keeper"))
+    keepers = totals_for_join(rows, "group", F.min(rank)["row_key"].alias("keeper"))
     surplus = broadcast_if_small(
         rows.join(keepers, "group")
         .groupBy("row_key", (F.col("row_key") == F.col("keeper")).alias("keep_one"))

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tailrace.llm.edit_distance import within_distance
 from tailrace.llm.linking import TILE_BYTES, similar_groups
 from tailrace.llm.texts import Words, bounds_of, row_slices, salted, scramble, split_words
-from tailrace.operators.joins import broadcast_if_small
+from tailrace.operators.joins import broadcast_if_small, totals_for_join
 from tailrace.operators.matrices import from_matrix
 from tailrace.session import checkpointed
 
@@ -148,7 +148,7 @@ def _removals(texts: DataFrame, min_percent: int, tile_bytes: int) -> DataFrame:
         .where("copies > 1 OR component IS NOT NULL")
         .select("node", "first", F.coalesce("component", "node").alias("group"))
     )
-    keepers = repeated.groupBy("group").agg(F.min("first").alias("keeper"))
+    keepers = totals_for_join(repeated, "group", F.min("first").alias("keeper"))
     kept = repeated.join(keepers, "group").selectExpr(
         "node", "keeper.row_key AS kept_row", "keeper.line AS kept_line"
     )
