@@ -31,7 +31,7 @@ Source = str | None
 Weights = Mapping[Source, float]
 
 _DRAW_BITS = 52
-_BUCKET_BITS = 14
+_BUCKET_SHIFTS = (_DRAW_BITS - 8, _DRAW_BITS - 16)
 _FEISTEL_ROUNDS = 4
 # The largest population from which numpy draws a hypergeometric sample.
 _MAX_BLOCKS = 10**9 - 1
@@ -181,29 +181,27 @@ def _source_plan(
 def _last_draws(planned: DataFrame) -> DataFrame:
     """The greatest draw in each source's partial epoch.
 
-    A histogram finds the bucket of draws in which the target is reached, and only that bucket's
-    documents are put in order, so a source is never sorted in one task.
+    Ever finer histograms find the bucket of draws in which the target is reached, and only that
+    bucket's documents are put in order, so a source is never sorted in one task.
     """
 
     def running(rows: DataFrame, order: str, *carried: str) -> DataFrame:
-        totals = rows.groupBy("number", order, *carried).agg(F.sum("size").alias("size"))
+        totals = rows.groupBy("number", "missing", order, *carried).agg(F.sum("size").alias("size"))
         so_far = F.sum("size").over(Window.partitionBy("number").orderBy(order))
         return totals.withColumn("before", so_far - F.col("size"))
 
-    shift = _DRAW_BITS - _BUCKET_BITS
-    bucketed = planned.withColumn("bucket", F.shiftright("draw", shift))
-    crossings = broadcast_if_small(
-        running(bucketed, "bucket", "remainder")
-        .where("before < remainder AND remainder <= before + size")
-        .selectExpr("number", "bucket", "remainder - before AS missing")
-    )
+    rows = planned.selectExpr("number", "draw", "size", "remainder AS missing")
+    for shift in _BUCKET_SHIFTS:
+        rows = rows.withColumn("bucket", F.shiftleft(F.shiftright("draw", shift), shift))
+        crossings = broadcast_if_small(
+            running(rows, "bucket")
+            .where("before < missing AND missing <= before + size")
+            .selectExpr("number", "bucket", "missing - before AS missing")
+        )
+        rows = rows.drop("missing").join(crossings, ["number", "bucket"])
     nearer = F.col("before") + F.col("size") / 2 < F.col("missing")
-    last_draw = F.when(nearer, F.col("draw")).otherwise(F.shiftleft("bucket", shift) - 1)
-    return (
-        running(bucketed.join(crossings, ["number", "bucket"]), "draw", "bucket", "missing")
-        .groupBy("number")
-        .agg(F.max(last_draw).alias("last_draw"))
-    )
+    last_draw = F.max(F.when(nearer, F.col("draw")).otherwise(F.col("bucket") - 1))
+    return running(rows, "draw", "bucket").groupBy("number").agg(last_draw.alias("last_draw"))
 
 
 def _block_of(draw: str) -> Column:
