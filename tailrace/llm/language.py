@@ -56,10 +56,11 @@ def fit_language_model(
     no row is left, the model knows no language.
     """
     sample = checkpointed(_draw_sample(docs, max_rows, id_column, text_column, label_column))
-    chosen = sample.orderBy("priority").limit(landmarks).select("grams").toArrow()
-    if not len(chosen):
+    foremost = sample.select("priority").orderBy("priority").take(landmarks)
+    if not foremost:
         return LanguageModel((), np.zeros((2**_HASH_BITS, 0), np.float32))
-    anchors = _bit_rows(chosen["grams"])
+    chosen = sample.where(F.col("priority") <= foremost[-1].priority)
+    anchors = _bit_rows(chosen.orderBy("priority").limit(landmarks).toArrow()["grams"])
 
     def against_landmarks(grams: pa.Array) -> pa.Array:
         return from_matrix(presence_kernel(_bit_rows(grams), anchors).astype(np.float32))
