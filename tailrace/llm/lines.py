@@ -9,7 +9,7 @@ flips bits in a few blocks and spares others, and most pairs well beyond seven b
 that meet are linked if their edit similarity is high enough, so none goes on its SimHash alone.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -64,16 +64,12 @@ def drop_repeated_lines(
     )
     removals = _removals(keyed.drop("row"), min_percent, tile_bytes)
     row, removed = F.col("row"), F.col("removed")
-    rewritten = (
-        keyed.select("row", "row_key")
-        .join(broadcast_if_small(removals), "row_key", "left")
-        .withColumn("lines", F.when(removed.isNotNull(), F.split(row[text_column], "\n")))
-    )
-    staying = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), removed)
-    text = F.coalesce(F.array_join(_pick("lines", staying), "\n"), row[text_column])
-    columns = [(text if name == text_column else row[name]).alias(name) for name in docs.columns]
-    return rewritten.select(
-        *(column for name, column in zip(docs.columns, columns) if name != "n_removed_lines"),
+    shortened = _pick_lines(row[text_column], lambda every: F.array_except(every, removed))
+    text = F.when(removed.isNull(), row[text_column]).otherwise(F.array_join(shortened, "\n"))
+    names = [name for name in docs.columns if name.lower() != "n_removed_lines"]
+    matched = keyed.select("row", "row_key").join(broadcast_if_small(removals), "row_key", "left")
+    return matched.select(
+        *((text if name == text_column else row[name]).alias(name) for name in names),
         F.zeroifnull(F.array_size(removed)).cast("long").alias("n_removed_lines"),
     )
 
@@ -126,8 +122,17 @@ def _vote(voters: Words, block: int) -> np.ndarray:
     return np.packbits(ayes > half[:, None]).view(np.int32)
 
 
-def _pick(lines: str, places: Column) -> Column:
-    return F.transform(places, lambda place: F.col(lines)[place])
+def _pick_lines(text: Column, choose: Callable[[Column], Column]) -> Column:
+    """The lines of a text at the places that `choose` makes of all its places.
+
+    The lines are bound to a lambda's variable. Were they a column, the optimiser could inline it
+    and split the text anew for every line.
+    """
+
+    def pick(lines: Column) -> Column:
+        return F.transform(choose(F.sequence(F.lit(0), F.size(lines) - 1)), lambda at: lines[at])
+
+    return F.transform(F.array(F.split(text, "\n")), pick)[0]
 
 
 def _removals(texts: DataFrame, min_percent: int, tile_bytes: int) -> DataFrame:
@@ -178,10 +183,9 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     """Fetch each candidate from the document where it first occurs, splitting that only once."""
     placed = candidates.select("first.row_key", "first.line", "node", "simhash", "neighbourhoods")
     wanted = placed.groupBy("row_key").agg(F.collect_list("line").alias("line"))
-    found = F.arrays_zip("line", _pick("lines", F.col("line")).alias("text"))
+    found = F.arrays_zip("line", _pick_lines(F.col("text"), lambda _: F.col("line")).alias("text"))
     return (
         texts.join(broadcast_if_small(wanted), "row_key")
-        .withColumn("lines", F.split("text", "\n"))
         .select("row_key", F.inline(found))
         .dropDuplicates(["row_key", "line"])
         .join(placed, ["row_key", "line"])
