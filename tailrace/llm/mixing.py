@@ -210,6 +210,7 @@ def _block_of(draw: str) -> Column:
 
 def _lay_out(planned: DataFrame, plan: DataFrame, settings: Mixing) -> DataFrame:
     """Repeat each row for its epochs, and send each copy to the shard that drew its block."""
+    spark = plan.sparkSession
     partial_blocks = F.zeroifnull(_block_of("last_draw") + 1)
     quota = F.col("epochs") * F.col("blocks") + partial_blocks
     counts = sorted(plan.select("number", "blocks", quota).collect())
@@ -218,9 +219,10 @@ def _lay_out(planned: DataFrame, plan: DataFrame, settings: Mixing) -> DataFrame
         raise ValueError(f"The mix has more than {_MAX_BLOCKS} blocks; raise block_size")
     shards = math.ceil(quotas.sum() * settings.block_size / settings.shard_size)
     draw_blocks = partial(_draw_blocks, quotas.copy(), epoch_blocks, shards, settings.seed)
-    blocks = plan.sparkSession.range(shards).mapInArrow(
+    blocks = spark.range(shards).mapInArrow(
         draw_blocks, "number LONG, epoch LONG, block LONG, shard LONG"
     )
+    partitions = min(max(shards, 1), int(spark.conf.get("spark.sql.shuffle.partitions")))
     copies = F.col("epochs") + F.zeroifnull((F.col("draw") <= F.col("last_draw")).cast("long"))
     fields = planned.schema["row"].dataType.names
     kept = [F.col("row")[name].alias(name) for name in fields if name.lower() not in _ADDED]
@@ -229,7 +231,7 @@ def _lay_out(planned: DataFrame, plan: DataFrame, settings: Mixing) -> DataFrame
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), copies - 1)))
         .select("row", "draw", "number", "epoch", _block_of("draw").alias("block"))
         .join(broadcast_if_small(blocks), ["number", "epoch", "block"])
-        .repartition("shard")
+        .repartitionById(partitions, F.col("shard").cast("int"))
         .sortWithinPartitions("shard", F.xxhash64("draw", "epoch"), "number")
         .select(*kept, *_ADDED)
     )
