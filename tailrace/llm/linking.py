@@ -27,6 +27,8 @@ from tailrace.session import checkpointed
 TILE_BYTES = 2**22
 # Added to each text's weight, which bounds the rows of a tile as well as its bytes.
 _NODE_BYTES = 2048
+# The first pass sends a node to two tiles however many there are, so its tiles can be small.
+_FIRST_TILE_NODES = 200
 _LINKS_PER_BATCH = 2**16
 _ROWS_PER_STEP = 256
 
@@ -64,7 +66,8 @@ def similar_groups(nodes: DataFrame, comparer: Comparer, tile_bytes: int = TILE_
         ordered = visits.repartition("cell").sortWithinPartitions("cell")
         return ordered.mapInArrow(partial(_link_cells, comparer), "node LONG, component LONG")
 
-    sizes = members.groupBy("hood").agg(tiles_for(F.sum("weight")).alias("tiles"))
+    first_tiles = F.greatest(tiles_for(F.sum("weight")), F.ceil(F.count("*") / _FIRST_TILE_NODES))
+    sizes = members.groupBy("hood").agg(first_tiles.alias("tiles"))
     large = broadcast_if_small(sizes.where("tiles > 1"))
     tile_draws = [F.pmod(F.xxhash64("node", F.lit(draw)), "tiles") for draw in range(2)]
     two_tiles = F.array_distinct(F.array(*(F.xxhash64("hood", tile) for tile in tile_draws)))
