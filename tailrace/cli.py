@@ -87,12 +87,14 @@ def _merge(spark: SparkSession, options: Options) -> None:
 
 def _release(spark: SparkSession, options: Options) -> None:
     """Judge the quarantine again under changed rules, and merge the rows that now pass."""
-    release_quarantine(_store(spark, options), dict(options.rule))
+    changes = release_quarantine(_store(spark, options), dict(options.rule))
+    log.info("Prices inserted or updated: %d", changes.count())
 
 
 def _withdraw(spark: SparkSession, options: Options) -> None:
     """Withdraw a faulty load, and restore the prices that it had replaced."""
-    withdraw_load(_store(spark, options), options.load_time)
+    keys = withdraw_load(_store(spark, options), options.load_time)
+    log.info("Prices restored or deleted: %d", keys.count())
 
 
 def _export(spark: SparkSession, options: Options) -> None:

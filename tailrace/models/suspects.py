@@ -5,8 +5,9 @@ price is therefore measured against the median of all its peers in the same half
 node's usual distance from that median is learned for every part of the day. Medians and quartiles
 keep the faults themselves from distorting either.
 
-Both are exact aggregates, so no partitioning changes what is flagged. They are joined to whole day
-curves, and single prices are never shuffled.
+Both are exact aggregates, so no partitioning changes what is flagged. A median holds only the
+distinct prices of one half-hour. The results are joined to whole day curves, so single prices are
+never shuffled.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -78,7 +78,7 @@ class DatedTable(PartitionedTable):
 
         The rows are read more than once, so give a table or a checkpoint.
         """
-        self.rewrite(rows.select(*key or self.spec.key), lambda _replaced: rows)
+        self.rewrite(rows.select(*key or self.spec.key), lambda _replaced: rows.to(self.schema))
 
     def rewrite(
         self,
