@@ -1,10 +1,10 @@
 """Fuzzy line de-duplication: SimHash, a pigeonhole join, and verification by edit distance.
 
 A line is normalised to its lower-case words, without ASCII punctuation. Its SimHash has eight
-blocks of 32 bits, so two lines whose hashes differ in up to seven bits must agree on a block. Each
+blocks of 48 bits, so two lines whose hashes differ in up to seven bits must agree on a block. Each
 distinct word votes once, or the commonest words would make all long lines look alike.
 
-The projections are sparse: each block is decided by its own hashed share of the words. An edit thus
+The projections are sparse: each block is decided by its own share of the words. An edit thus
 flips bits in a few blocks and spares others, and most pairs well beyond seven bits meet too. Lines
 that meet are linked if their edit similarity is high enough, so none goes on its SimHash alone.
 """
@@ -25,19 +25,23 @@ from tailrace.operators.matrices import from_matrix
 from tailrace.session import checkpointed
 
 BLOCKS = 8
-MAX_HAMMING = 88
+# Wide enough that among a trillion lines hardly any share a block by chance.
+BLOCK_BITS = 48
+MAX_HAMMING = 132
 MIN_SIMILARITY_PERCENT = 80
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _BLANK_OTHERS = bytes(byte if _IN_WORD[byte] else ord(" ") for byte in range(256))
-# A half, a quarter or an eighth of a line's words decide a block if they have this many bytes.
-_VOTER_BYTES = {2: 24, 4: 48, 8: 96}
+# For each block, the turn of each initial. An initial takes every turn in exactly one block.
+_TURNS = scramble(np.arange(BLOCKS * 256, dtype="u8")).reshape(BLOCKS, -1).argsort(0).astype("u1")
+# The words of the first 6, 4, 2 or 1 turns decide a block if they have this many bytes.
+_VOTER_BYTES = {6: 20, 4: 24, 2: 48, 1: 96}
 # Votes are counted in the eight bytes of a word at once, and a byte holds at most this many.
 _VOTES_PER_SUM = 255
 _BYTE_ONES = np.uint64(0x0101010101010101)
 _BYTES_PER_VOTE = 3
 _MAX_VOTES = 3
-_OCCURRENCE_COLUMNS = "doc_id LONG, row_key LONG, line INT, node LONG, simhash ARRAY<INT>"
+_OCCURRENCE_COLUMNS = "doc_id LONG, row_key LONG, line INT, node LONG, simhash ARRAY<LONG>"
 
 
 def drop_repeated_lines(
@@ -94,32 +98,43 @@ def _lower_case(line: bytes) -> bytes:
 
 
 def _simhashes(words: Words) -> np.ndarray:
-    """A matrix of lines by blocks. Each byte of a word's hash is its draw for one block."""
-    draws = np.ascontiguousarray(words.hashes.view(np.uint8).reshape(-1, BLOCKS).T)
-    blocks = [_vote(_voters(words, draws[block]), block) for block in range(BLOCKS)]
-    return np.column_stack(blocks)
-
-
-def _voters(words: Words, draws: np.ndarray) -> Words:
-    """Of each line, the smallest share of its words that is still long enough."""
-    starts = words.bounds[:-1]
-    limits = np.full(len(starts), 255, np.uint8)
-    for divisor, min_bytes in _VOTER_BYTES.items():
-        limit = 255 // divisor
-        limits[np.add.reduceat(words.lengths * (draws <= limit), starts) >= min_bytes] = limit
-    return words.where(draws <= limits.repeat(np.diff(words.bounds)))
-
-
-def _vote(voters: Words, block: int) -> np.ndarray:
-    """Each line's majority on 32 bits. Long words have more votes, as they weigh more in edits."""
-    starts, signs = voters.bounds[:-1], scramble(voters.hashes + block)
-    votes = np.minimum(-(-voters.lengths // _BYTES_PER_VOTE), _MAX_VOTES).view(np.uint64)
-    runs = np.union1d(starts, np.arange(0, len(signs), _VOTES_PER_SUM // _MAX_VOTES))
-    sums = [np.add.reduceat((signs >> bit & _BYTE_ONES) * votes, runs) for bit in range(4)]
-    tallies = np.column_stack(sums).view(np.uint8)
-    ayes = np.add.reduceat(tallies, runs.searchsorted(starts), dtype=np.uint32)
+    """A matrix of lines by blocks. A word's turns follow its initial, which most typos keep."""
+    first, second = words.heads & 0xFF, words.heads >> 8
+    initials = np.where(first < 0x80, first, second).astype(np.intp)
+    # Long words have more votes, as they weigh more in an edit.
+    votes = np.minimum(-(-words.lengths // _BYTES_PER_VOTE), _MAX_VOTES).view(np.uint64)
+    lines, lengths = words.owners, words.lengths.astype(np.float64)
+    simhashes = np.empty((len(words.bounds) - 1, BLOCKS), np.int64)
+    for block, turn_of in enumerate(_TURNS):
+        turns = turn_of.take(initials)
+        sizes = np.bincount(lines * BLOCKS + turns, lengths, simhashes.size).reshape(-1, BLOCKS)
+        voters = np.flatnonzero(turns < _turns_needed(sizes).take(lines))
+        signs = scramble(words.hashes.take(voters) + block)
+        starts = voters.searchsorted(words.bounds[:-1])
+        simhashes[:, block] = _majorities(signs, votes.take(voters), starts)
+    return simhashes
+
+
+def _turns_needed(sizes: np.ndarray) -> np.ndarray:
+    """From each line's bytes per turn, the fewest turns whose words are long enough, or all."""
+    so_far, needed = sizes.cumsum(axis=1), np.full(len(sizes), BLOCKS, np.uint8)
+    for turns, min_bytes in _VOTER_BYTES.items():
+        needed[so_far[:, turns - 1] >= min_bytes] = turns
+    return needed
+
+
+def _majorities(signs: np.ndarray, votes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """For the voters from each start to the next, the bits that have most of their votes."""
+    is_cut = np.zeros(len(signs), np.bool_)
+    is_cut[starts] = is_cut[:: _VOTES_PER_SUM // _MAX_VOTES] = True
+    runs = np.flatnonzero(is_cut)
+    ballots = ((signs >> bit & _BYTE_ONES) * votes for bit in range(BLOCK_BITS // 8))
+    tallies = np.column_stack([np.add.reduceat(cast, runs) for cast in ballots]).view(np.uint8)
+    ayes = np.add.reduceat(tallies.astype(np.uint32), runs.searchsorted(starts), dtype=np.uint32)
     half = (np.add.reduceat(votes, starts) // 2).astype(np.uint32)
-    return np.packbits(ayes > half[:, None]).view(np.int32)
+    bits = np.zeros((len(starts), 64), np.bool_)
+    bits[:, :BLOCK_BITS] = ayes > half[:, None]
+    return np.packbits(bits).view("<i8")
 
 
 def _pick_lines(text: Column, choose: Callable[[Column], Column]) -> Column:
@@ -168,7 +183,7 @@ def _removals(texts: DataFrame, min_percent: int, tile_bytes: int) -> DataFrame:
 def _pigeonhole_join(distinct: DataFrame) -> DataFrame:
     """The lines that share a block with another. A block's least holder names a neighbourhood."""
     blocks = distinct.select("node", F.posexplode("simhash").alias("number", "bits")).select(
-        "node", (F.col("bits").cast("long") * BLOCKS + F.col("number")).alias("block")
+        "node", (F.col("bits") * BLOCKS + F.col("number")).alias("block")
     )
     holders = blocks.groupBy("block").agg(F.min("node").alias("least"), F.count("*").alias("n"))
     neighbourhoods = (
@@ -214,7 +229,7 @@ class _LineComparison:
     def __init__(self, min_percent: int, rows: list[dict]):
         self._min_percent = min_percent
         self._lines = [normalised(row["text"]) for row in rows]
-        self._simhashes = np.array([row["simhash"] for row in rows], np.int32).view(np.uint32)
+        self._simhashes = np.array([row["simhash"] for row in rows])
 
     def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
         flipped = np.bitwise_count(self._simhashes[others] ^ self._simhashes[one])

@@ -21,10 +21,14 @@ _LONG_WORD_BYTES = 32
 
 
 class Words(NamedTuple):
-    """The words of several texts. Text `i` has those from `bounds[i]` to the next bound."""
+    """The words of several texts. Text `i` has those from `bounds[i]` to the next bound.
+
+    `heads` holds the two bytes at the start of each word, the first in the low bits.
+    """
 
     hashes: np.ndarray
     lengths: np.ndarray
+    heads: np.ndarray
     bounds: np.ndarray
 
     @property
@@ -35,7 +39,7 @@ class Words(NamedTuple):
     def where(self, chosen: np.ndarray) -> "Words":
         """The words for which a mask is true."""
         places = np.flatnonzero(chosen)
-        return Words(self.hashes[places], self.lengths[places], places.searchsorted(self.bounds))
+        return Words(*(field[places] for field in self[:-1]), places.searchsorted(self.bounds))
 
     def distinct(self) -> "Words":
         """The first use of each word in each text."""
@@ -89,7 +93,8 @@ def split_words(texts: Sequence[bytes], word_bytes: bytes = NOT_SPACE) -> Words:
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
     bounds = np.searchsorted(starts, bounds_of([len(text) + 1 for text in texts]))
-    return Words(hash_spans(joined, starts, lengths), lengths, bounds)
+    heads = np.ndarray(len(joined) - 1, "<u2", joined, strides=1)[starts]
+    return Words(hash_spans(joined, starts, lengths), lengths, heads, bounds)
 
 
 def hash_spans(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

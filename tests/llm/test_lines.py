@@ -25,7 +25,7 @@ def plain_distance(one, other):
 
 
 def simhashes(texts):
-    return lines.fingerprints([text.encode() for text in texts])[2].view(np.uint32)
+    return lines.fingerprints([text.encode() for text in texts])[2]
 
 
 def meet(one, other):
@@ -53,7 +53,7 @@ def test_a_fingerprint_depends_only_on_the_normalised_line():
     places, identities, hashes = lines.fingerprints(batch)
     assert places.tolist() == [1, 3, 4]
     assert identities[0] == identities[2] and np.array_equal(hashes[0], hashes[2])
-    assert np.array_equal(hashes[1].view(np.uint32), simhashes([long_line])[0])
+    assert np.array_equal(hashes[1], simhashes([long_line])[0])
 
 
 @pytest.mark.parametrize(
@@ -67,6 +67,12 @@ def test_most_near_copies_meet_and_strangers_do_not(words, edits, recall):
     assert not any(meet(one, other) for one, other in combinations(before[:100], 2))
 
 
+def test_a_typo_inside_a_word_spares_a_block_of_a_short_line():
+    originals = [prose(seed, 8) for seed in range(300)]
+    mistyped = [f"{line[:-1]}7" for line in originals]
+    assert meet(simhashes(originals), simhashes(mistyped)).mean() > 0.95
+
+
 @pytest.mark.parametrize("tile_bytes", [TILE_BYTES, 12_000])
 def test_the_first_line_of_each_connected_group_stays(spark, tile_bytes):
     chance = random.Random(4)
