@@ -25,7 +25,7 @@ from tailrace.operators.joins import broadcast_if_small, totals_for_join
 from tailrace.session import checkpointed
 
 MIN_COSINE = 0.98
-TILE_VALUES = 2**19
+TILE_VALUES = 2**20
 
 _BLOCK_ROWS = 512
 _STEPS = 4
@@ -47,9 +47,10 @@ def embedding_groups(
     Returns for every row its `vec_id`, its `n_links` to other rows, the least id that links lead to
     as `component_id`, and `kept` if that is its own. A row links with nothing if its id or label is
     null, or its vector is null, zero, or holds a null or non-finite component; without an id it is
-    not kept. Repeated rows link with each other. A tile holds about `tile_values` components.
+    not kept. Repeated rows link with each other, other columns are ignored, and an empty table
+    gives no row. Cosines have double precision. A tile holds about `tile_values` components.
     """
-    vector = vectors[vector_column].cast("array<double>")
+    vector = vectors[vector_column]
     usable = (
         vectors[id_column].isNotNull()
         & vectors[label_column].isNotNull()
