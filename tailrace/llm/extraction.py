@@ -19,11 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.dom import TEXT, Node, parse_page
+from tailrace.llm.sampling import bounded_sample
 from tailrace.llm.texts import text_slices
 from tailrace.llm.tree_crf import TreeModel, Trees, fit_tree_model, marginals, side_by_side
+from tailrace.session import checkpointed
 
 FRAME, CONTENT, BOILERPLATE = STATES = range(3)
-MAX_TRAINING_PAGES = 1500
+MAX_TRAINING_PAGES = 2000
+MAX_MARKED_PAGES = 500
 
 # Words that sites commonly use in class names, ids and roles, by the part of a page they suggest.
 NAME_HINTS = {
@@ -42,6 +45,7 @@ _HINT_OF = {word: part for part, words in NAME_HINTS.items() for word in words.s
 _NAME_WORDS = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Names such as `has-sidebar` describe the page around an element and not the element itself.
 _STATE_NAMES = re.compile(r"\b(?:has|no|with|without)[-_]\S+")
+_BOILERPLATE_TAGS = ("aside", "dialog", "footer", "form", "nav")
 _FEATURE_SLOTS = 2**15
 _LABELLED_COLUMNS = ", ".join(f"{name} ARRAY<LONG>" for name in (*Trees._fields, "states"))
 
@@ -52,8 +56,8 @@ def fit_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES)
     `labelled` has each page's `html` and its main `text`, one block to a line. Rows in which either
     is null are ignored. Raises `ValueError` if no row is left.
     """
-    sample = labelled.select("html", "text").dropna().orderBy(F.xxhash64("html", "text"))
-    pages = sample.limit(max_pages).mapInArrow(_label_pages, _LABELLED_COLUMNS).toArrow()
+    sample = bounded_sample(labelled.select("html", "text").dropna(), max_pages, "html", "text")
+    pages = sample.mapInArrow(_label_pages, _LABELLED_COLUMNS).toArrow()
     if not len(pages):
         raise ValueError("There is no labelled page to learn from")
     *parts, states = (column.to_numpy() for column in pages.columns)
@@ -61,6 +65,19 @@ def fit_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES)
     return fit_tree_model(trees, np.concatenate(states), (_FEATURE_SLOTS, len(STATES)))
 
 
+def labelled_by_markup(
+    pages: DataFrame, max_pages: int = MAX_MARKED_PAGES, html_column: str = "html"
+) -> DataFrame:
+    """Labelled pages from a crawl itself: those of a sample that mark exactly one `<article>`."""
+
+    def label(htmls: pa.Array) -> pa.Array:
+        return pa.array([_marked_text(parse_page(html)) for html in htmls.to_pylist()], pa.string())
+
+    htmls = pages.select(F.make_valid_utf8(pages[html_column]).alias("html"))
+    sample = bounded_sample(htmls, max_pages, "html").dropna()
+    return checkpointed(sample.withColumn("text", F.arrow_udf(label, "STRING")("html"))).dropna()
+
+
 def main_text(html: Column | str, model: TreeModel) -> Column:
     """The content blocks of a whole page in order, joined by one space; empty if there is none.
 
@@ -77,7 +94,8 @@ def main_text(html: Column | str, model: TreeModel) -> Column:
 def extract_main_text(pages: DataFrame, model: TreeModel, html_column: str = "html") -> DataFrame:
     """Replace each row's HTML by its `main_text` as `text`, in one pass without a shuffle.
 
-    Null HTML gives an empty text, and a column that is already named `text` is replaced.
+    Every row comes back with its other columns, however long, malformed or repeated it is. Null or
+    empty HTML gives an empty text, and a column that is already named `text` is replaced.
     """
     return pages.withColumn("text", main_text(pages[html_column], model)).drop(pages[html_column])
 
@@ -187,6 +205,18 @@ def _hints(names: str) -> list[str]:
     return [f"named {hint}" for hint in sorted(hints - {"article"} or hints)]
 
 
+def _marked_text(nodes: list[Node]) -> str | None:
+    """The blocks of a page's only article, without the parts that are marked as something else."""
+    inside, barred, articles = [False], [False], 0
+    for node in nodes[1:]:
+        is_named = bool(set(_hints(node.names)) - {"named article", "named header"})
+        barred.append(barred[node.parent] or is_named or node.tag in _BOILERPLATE_TAGS)
+        inside.append(not barred[-1] and (inside[node.parent] or node.tag == "article"))
+        articles += inside[-1] and node.tag == "article"
+    blocks = [node.text for node, kept in zip(nodes, inside) if kept and node.text]
+    return "\n".join(blocks) if articles == 1 else None
+
+
 def _true_states(nodes: list[Node], blocks: set[str]) -> list[int]:
     """Content is what holds a labelled block. Above the least element with them all is frame."""
     held = _subtree_sums(nodes, [node.tag == TEXT and node.text in blocks for node in nodes])

@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tailrace.llm.sampling import uniform_draw
 from tailrace.llm.texts import SLICE_BYTES, text_slices
 from tailrace.operators.joins import broadcast_if_small
 from tailrace.operators.matrices import from_matrix, to_matrix
@@ -106,7 +107,10 @@ def language_of(text: Column | str, model: LanguageModel) -> Column:
 def identify_languages(
     docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The id of every row, repeated or null as it may be, with the fields of `language_of`."""
+    """The id of every row, repeated or null as it may be, with the fields of `language_of`.
+
+    Other columns are ignored, and an empty table gives no row.
+    """
     language = language_of(docs[text_column], model)
     return docs.select(id_column, language.alias("language")).select(id_column, "language.*")
 
@@ -135,7 +139,7 @@ def _draw_sample(
 ) -> DataFrame:
     """Packed n-grams of a sample. A row's `priority` is about its rank within its language."""
     labelled = docs.select(
-        (F.shiftrightunsigned(F.xxhash64(id_column, text_column), 11) / 2.0**53).alias("draw"),
+        uniform_draw(id_column, text_column).alias("draw"),
         docs[label_column].cast("string").alias("label"),
         docs[text_column].alias("text"),
     ).where("label IS NOT NULL")

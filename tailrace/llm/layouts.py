@@ -12,7 +12,7 @@ from functools import partial
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tailrace.llm.extraction import MAX_TRAINING_PAGES, NAME_HINTS
+from tailrace.llm.extraction import NAME_HINTS
 
 _SEMANTIC_TAGS = {
     "article": "article",
@@ -23,9 +23,7 @@ _SEMANTIC_TAGS = {
 }
 
 
-def labelled_layouts(
-    spark: SparkSession, count: int = MAX_TRAINING_PAGES, first_seed: int = 0
-) -> DataFrame:
+def labelled_layouts(spark: SparkSession, count: int = 1500, first_seed: int = 0) -> DataFrame:
     """`count` pages, each with its `html` and its main `text`, one block to a line."""
     seeds = spark.range(first_seed, first_seed + count)
     return seeds.mapInArrow(_compose_pages, "html STRING, text STRING")

@@ -1,7 +1,8 @@
 """Document quality: two fixed rules, then boosted trees over statistics of the whole text.
 
 A word is a run of characters other than ASCII white space, and a null text has none. Judging is
-one pass without a shuffle, and each row is judged on its own, whatever its id or its repeats.
+one pass without a shuffle, and each row is judged on its own, whatever its id, its length, its
+repeats or its other columns. An empty table gives no row.
 """
 
 import string
@@ -14,8 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.llm.boosting import Boosting, Forest, fit_forest
+from tailrace.llm.sampling import bounded_sample, uniform_draw
 from tailrace.llm.texts import Words, run_sums, salted, split_words, text_slices, window_hashes
 from tailrace.operators.matrices import from_matrix
+from tailrace.session import checkpointed
 
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
@@ -73,22 +76,20 @@ def fit_quality_model(
     labels counts as bad. Without any label the model keeps every document.
     """
     texts = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    draw = F.xxhash64("id")
-    sample = (
+    labelled = checkpointed(
         labels.select(labels[id_column].alias("id"), labels[label_column].cast("int").alias("good"))
         .dropna()
         .groupBy("id")
         .agg(F.min("good").alias("good"))
-        .join(texts.select("id"), "id", "semi")
-        .orderBy(draw)
-        .limit(max_rows)
+        .join(texts.select("id").distinct(), "id", "semi")
     )
-    describe = F.arrow_udf(_feature_lists, "ARRAY<DOUBLE>")
-    described = texts.join(F.broadcast(sample), "id").withColumn("features", describe("text"))
-    rows = described.drop("text").orderBy(draw, "features").limit(max_rows).collect()
-    features = np.reshape([row.features for row in rows], (-1, len(FEATURE_TRENDS)))
+    sample = texts.join(F.broadcast(bounded_sample(labelled, max_rows, "id")), "id")
+    features = F.arrow_udf(_feature_lists, "ARRAY<DOUBLE>")("text").alias("features")
+    described = sample.select("good", features, uniform_draw("id").alias("draw"))
+    rows = described.orderBy("draw", "features").limit(max_rows).collect()
+    matrix = np.reshape([row.features for row in rows], (-1, len(FEATURE_TRENDS)))
     good = np.array([row.good for row in rows])
-    return fit_forest(features, good, list(FEATURE_TRENDS.values()), settings)
+    return fit_forest(matrix, good, list(FEATURE_TRENDS.values()), settings)
 
 
 def quality_verdict(text: Column | str, model: Forest, min_score: float = 0.5) -> Column:

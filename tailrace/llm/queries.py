@@ -17,6 +17,7 @@ from tailrace.llm import (
     urls,
 )
 from tailrace.session import checkpointed, scratch_folder
+from tailrace.sources.filesystem import Location
 
 URL_RULES = (
     urls.Rule(urls.ALLOW, "com", "/"),
@@ -41,6 +42,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store all documents as coded token ids, and report each one's place and checksum as read."""
     folder = scratch_folder(spark, "tokens")
     token_files.write_token_files(read_table(spark, data_dir, "documents"), folder, end_id=0)
+    Location(spark, folder).remove_at_exit()
     stored = token_files.read_token_files(spark, folder)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -102,10 +104,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each page."""
-    model = extraction.fit_content_model(layouts.labelled_layouts(spark))
-    pages = extraction.extract_main_text(read_table(spark, data_dir, "pages"), model)
-    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    """The main text of each page, by a model of composed layouts and of the pages' own markup."""
+    pages = read_table(spark, data_dir, "pages")
+    labelled = layouts.labelled_layouts(spark).union(extraction.labelled_by_markup(pages))
+    texts = extraction.extract_main_text(pages, extraction.fit_content_model(labelled))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
 
 
 def shingle_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailrace.llm import queries
 from tailrace.llm.dom import parse_page
-from tailrace.llm.extraction import extract_main_text, fit_content_model
+from tailrace.llm.extraction import extract_main_text, fit_content_model, labelled_by_markup
 from tailrace.llm.layouts import labelled_layouts
 from tailrace.llm.tree_crf import TreeModel, Trees, marginals
 from tests.builders import values
@@ -97,6 +97,12 @@ def test_only_the_story_is_kept(site_texts, site):
     assert site_texts[site] == STORY_TEXT
 
 
+def test_only_pages_with_one_marked_article_label_themselves(spark):
+    htmls = [*SITES.values(), None, "", "<article>a</article><article>b</article>"]
+    labelled = labelled_by_markup(documents(spark, enumerate(htmls), COLUMNS))
+    assert values(labelled, "text") == ["\n".join(blocks(STORY))] * 2
+
+
 def test_held_out_layouts_keep_their_words(spark, model):
     pages = labelled_layouts(spark, 300, first_seed=10**6).withColumnRenamed("text", "truth")
     both = wanted = kept = 0
@@ -128,8 +134,9 @@ def test_an_empty_table_has_no_text_and_teaches_nothing(spark, model):
         fit_content_model(documents(spark, [(None, "a"), ("a", None)], "html STRING, text STRING"))
 
 
-def test_sample_pages_give_the_text_of_their_article(spark, data_root, model):
-    pages = queries.read_table(spark, str(data_root / "sf0.01"), "pages")
-    article = F.regexp_extract("html", "(?s)<article>.*</article>", 0)
-    found = extract_main_text(pages.withColumn("article", article), model)
-    assert all(text == " ".join(blocks(html)) for html, text in values(found, "article", "text"))
+def test_sample_pages_give_the_text_of_their_article(spark, data_root):
+    sample = str(data_root / "sf0.01")
+    pages = queries.read_table(spark, sample, "pages")
+    articles = pages.withColumn("article", F.regexp_extract("html", "(?s)<article>.*</article>", 0))
+    found = values(queries.page_texts(spark, sample).join(articles, "page_id"), "article", "text")
+    assert [text for _, text in found] == [" ".join(blocks(html)) for html, _ in found]
