@@ -93,7 +93,8 @@ def jaccard_groups(
     """Each row's `doc_id`, `n_shingles`, and as `component_id` the least id that links lead to.
 
     Every row is reported, also if it repeats. A row with a null id links like any other, and its
-    `component_id` is null only if it reaches no id.
+    `component_id` is null only if it reaches no id. Texts of any length are compared whole, other
+    columns are ignored, and an empty table gives no row.
     """
     rows = _grouped_rows(docs, shingling, tile_bytes, id_column, text_column)
     least_ids = totals_for_join(rows, "group", F.min("doc_id").alias("component_id"))

@@ -106,7 +106,8 @@ def pack_sequences(
     unsigned 32-bit integers, and the `pieces` in order: `doc_id`, `start` in the document,
     `length`, `doc_tokens` and `offset` in the sequence. A null or empty text is its end id alone,
     and a long one spans several sequences. Every row is a document, also if it repeats or has a
-    null id. Which documents share a sequence follows the input's partitions and order.
+    null id. Which documents share a sequence follows the input's partitions and order. Other
+    columns are ignored, and an empty table gives no sequence.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     schema = from_arrow_schema(_WINDOW_SCHEMA)

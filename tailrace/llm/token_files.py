@@ -49,7 +49,8 @@ def write_token_files(
 
     A null or empty text is stored as `end_id` alone, and a text longer than `block_tokens` gets a
     longer block. Rows with equal ids are all stored, ordered by text; null ids come last. There
-    are at most `spark.sql.shuffle.partitions` shards.
+    are at most `spark.sql.shuffle.partitions` shards. Other columns are ignored, and an empty
+    table gives a folder without blocks.
     """
     tokenizer = SharedTokenizer(docs.sparkSession, tokenizer_path)
     by_id = F.asc_nulls_last("doc_id")

@@ -65,7 +65,8 @@ def judge_urls(
 
     The longest rule that fits decides, and `block` wins a tie. Other pages get their host's verdict
     from `host_reputations`. `seeds` defaults to `seeds_from_rules`. A URL that is null or has no
-    `://` has an empty host and path and is allowed. Null HTML has no links.
+    `://` has an empty host and path and is allowed. Null HTML has no links, and a link counts
+    once however often it is repeated. Every row is judged, and other columns are ignored.
     """
     url = F.coalesce(pages[url_column], F.lit(""))
     located = pages.select(
