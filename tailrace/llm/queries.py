@@ -19,6 +19,8 @@ from tailrace.llm import (
 from tailrace.session import checkpointed, scratch_folder
 from tailrace.sources.filesystem import Location
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 URL_RULES = (
     urls.Rule(urls.ALLOW, "com", "/"),
     urls.Rule(urls.BLOCK, "example.com", "/en/"),
@@ -29,7 +31,13 @@ URL_RULES = (
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of `documents`, `labels`, `pages` and `embeddings`."""
+    """One of `documents`, `labels`, `pages` and `embeddings`.
+
+    Unless the session has chosen a size, Python workers are handed texts in small batches, which
+    saves each of them a few hundred megabytes. No result depends on it.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, "4m")
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
