@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tailrace.llm import jaccard, lines, mixing, packing, quality
 from tailrace.llm.queries import read_table
 from tailrace.llm.texts import WORD_PATTERN
-from tailrace.session import scratch_folder
+from tailrace.session import in_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -22,10 +22,11 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one of each group of similar lines, and drop documents that this leaves wordless."""
+    intact = F.col("n_removed_lines") == 0
     return (
         lines.drop_repeated_lines(docs)
-        .where((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD_PATTERN))
-        .withColumn("n_chars", F.length("text").cast("long"))
+        .where(intact | F.col("text").rlike(WORD_PATTERN))
+        .withColumn("n_chars", F.when(intact, F.col("n_chars")).otherwise(F.length("text")))
         .select(_columns_of(docs))
     )
 
@@ -63,8 +64,6 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` in `sf_dir`, and return the packed sequences."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        folder = scratch_folder(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(folder)
-        docs = spark.read.parquet(folder)
+    for _, stage in STAGES:
+        docs = in_scratch(stage(spark, docs, sf_dir))
     return docs
