@@ -9,6 +9,7 @@ import codecs
 import json
 import os
 import re
+import string
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import chain, count, pairwise
 from pathlib import Path
@@ -24,7 +25,6 @@ ID_TYPE = np.dtype("<u4")
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _PIECES_PER_LOOKUP = 2**17
-_PIECE_OPENERS = bytes(byte in b" \n.," for byte in range(256))
 # In UTF-8, every white space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = np.isin(np.arange(256), [0x80, 0x81, 0x9A, 0xC2])
 # One word of Latin, Greek or Cyrillic letters, which the tokenizer would not cut any further.
@@ -66,7 +66,8 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._merge = self._tokenizer.model.tokenize
-        self._cuts_at_words = _cuts_at_words(json.loads(definition))
+        parts = json.loads(definition)
+        self._cuts_at_words, self._openers = _cuts_at_words(parts), _piece_openers(parts)
         self._byte_letters = _byte_level_alphabet()
         self._memo_pieces = memo_pieces
         self._memo = _Memo(memo_pieces + _PIECES_PER_LOOKUP)
@@ -77,7 +78,7 @@ class Encoder:
             return [np.array(self._text_ids(text), ID_TYPE).tobytes() for text in texts]
         joined = b"".join([*texts, bytes(8)])
         text_bounds = bounds_of([len(text) for text in texts])
-        cuts = _piece_bounds(joined, text_bounds)
+        cuts = _piece_bounds(joined, text_bounds, self._openers)
         parts = [
             self._look_up(joined, cuts[first : first + _PIECES_PER_LOOKUP + 1])
             for first in range(0, len(cuts), _PIECES_PER_LOOKUP)
@@ -164,21 +165,33 @@ def _cuts_at_words(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and all(
-            re.fullmatch(r"<[^\s.,]+>", token["content"])
+            re.fullmatch(r"<\S+>", token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
             for token in definition.get("added_tokens", [])
         )
     )
 
 
-def _piece_bounds(joined: bytes, text_bounds: np.ndarray) -> np.ndarray:
-    """Cut between texts, where white space begins, and at a stop or comma that follows a letter."""
+def _piece_openers(definition: dict) -> bytes:
+    """A table of the bytes that may open a piece. None of them occurs in an added token."""
+    added = "".join(token["content"] for token in definition.get("added_tokens", []))
+    openers = set(" \n" + string.punctuation) - set(added)
+    return bytes(chr(byte) in openers for byte in range(256))
+
+
+def _piece_bounds(joined: bytes, text_bounds: np.ndarray, openers: bytes) -> np.ndarray:
+    """Cut between texts, where white space begins or letters end, and after a lone line feed."""
     data = np.frombuffer(joined, np.uint8)
-    places = np.flatnonzero(np.frombuffer(joined.translate(_PIECE_OPENERS), np.bool_)[2:])
-    second_last, last, opener = data.take(places), data[1:].take(places), data[2:].take(places)
+    places = np.flatnonzero(np.frombuffer(joined.translate(openers), np.bool_)[2:])
+    second_last, last, opener, following = (data[shift:].take(places) for shift in range(4))
     after_visible = (last > 0x20) & ((last < 0x80) | ~_WIDE_SPACE_BYTES.take(second_last))
-    after_letter = (last >= ord("a")) & (last <= ord("z"))
     is_cut = np.zeros(len(data), np.bool_)
-    is_cut[2:][places] = after_letter | (after_visible & (opener <= 0x20))
+    is_cut[2:][places] = _is_letter(last) | (after_visible & (opener <= 0x20))
+    is_cut[3:][places[after_visible & (opener == ord("\n")) & _is_letter(following)]] = True
     is_cut[text_bounds] = True
     return np.flatnonzero(is_cut)
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    lower = data | 0x20
+    return (lower >= ord("a")) & (lower <= ord("z"))

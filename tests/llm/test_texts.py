@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tailrace.llm import texts, tokens
 from tests.llm.corpus import ODD_TEXTS, prose, token_ids, tokenizer_file
 
-CHARACTERS = " \n\t\r.,'aZé9\x1c\x85\xa0\u2003\u2029\u3000世𝒜ЖΩ"
+CHARACTERS = " \n\n\t\r.,#|_'aZé9\x1c\x85\xa0\u2003\u2029\u3000世𝒜ЖΩ"
 FRAGMENTS = [*CHARACTERS, "'s", "'ll", "word", "<|endoftext|>"]
 AWKWARD_TEXTS = st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), max_size=5)
 
