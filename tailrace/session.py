@@ -4,6 +4,7 @@ import atexit
 import shutil
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -27,6 +28,8 @@ _SESSION_SETTINGS = {
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SHUFFLE_CLEANUP_LOCK = threading.Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -78,9 +81,28 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into shared storage, where they outlive any executor."""
+    """Compute `rows` once into shared storage, where they outlive any executor.
+
+    Nothing reads the shuffles behind a checkpoint again, so their files are released at once. A
+    job of many steps then needs the local disk of its largest step, and not of all together.
+    """
     checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    return _for_one_run(rows).checkpoint()
+
+
+def _for_one_run(rows: DataFrame) -> DataFrame:
+    """A copy whose shuffle files Spark drops after its first action.
+
+    A DataFrame takes the setting when it is made, so the session's other DataFrames keep theirs.
+    """
+    settings = rows.sparkSession.conf
+    with _SHUFFLE_CLEANUP_LOCK:
+        before = settings.get(_SHUFFLE_CLEANUP)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            return rows.select("*")
+        finally:
+            settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def in_scratch(rows: DataFrame) -> DataFrame:

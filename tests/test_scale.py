@@ -1,7 +1,9 @@
 """Properties of the plans that decide whether the jobs hold up on large and skewed data."""
 
 import re
+import time
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,3 +150,20 @@ def test_concurrent_steps_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         concurrently(spark, lambda: 1 / 0, lambda: finished.append(spark.range(9).count()))
     assert finished == [9]
+
+
+def test_a_checkpoint_releases_its_own_shuffle_files_and_no_others(spark):
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().getLocalDiskDirs()
+
+    def shuffle_files():
+        return {file for folder in folders for file in Path(folder).glob("*/shuffle_*")}
+
+    rows, earlier = spark.range(1000).repartition(3), shuffle_files()
+    stored = checkpointed(rows)
+    deadline = time.monotonic() + 10
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.05)
+    assert not shuffle_files() - earlier
+    later = rows.select("id")
+    assert sorted(later.collect()) == sorted(stored.collect())
+    assert shuffle_files() - earlier
