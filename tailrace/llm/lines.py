@@ -4,11 +4,13 @@ A line is normalised to its lower-case words, without ASCII punctuation. Its Sim
 blocks of 48 bits, so two lines whose hashes differ in up to seven bits must agree on a block. Each
 distinct word votes once, or the commonest words would make all long lines look alike.
 
-The projections are sparse: each block is decided by its own share of the words. An edit thus
-flips bits in a few blocks and spares others, and most pairs well beyond seven bits meet too. Lines
-that meet are linked if their edit similarity is high enough, so none goes on its SimHash alone.
+The projections are sparse: each block is decided by its own handful of words, however long the line
+is. Edits thus flip bits in some blocks and spare others, and most pairs well beyond seven bits meet
+too. Lines that meet are linked if their edit similarity is high enough, so none goes on its SimHash
+alone. In scripts that are written without spaces, overlapping runs of three characters vote.
 """
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 
@@ -32,10 +34,16 @@ MIN_SIMILARITY_PERCENT = 80
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _BLANK_OTHERS = bytes(byte if _IN_WORD[byte] else ord(" ") for byte in range(256))
+# Thai and Lao, Myanmar, Khmer, kana, and Han.
+_UNSPACED = r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF]"
+_UNSPACED_TRIGRAM = re.compile(f"({_UNSPACED})(?=({_UNSPACED}{{0,2}}))")
 # For each block, the turn of each initial. An initial takes every turn in exactly one block.
-_TURNS = scramble(np.arange(BLOCKS * 256, dtype="u8")).reshape(BLOCKS, -1).argsort(0).astype("u1")
-# The words of the first 6, 4, 2 or 1 turns decide a block if they have this many bytes.
-_VOTER_BYTES = {6: 20, 4: 24, 2: 48, 1: 96}
+_TURNS = scramble(np.arange(BLOCKS * 256, dtype="u8")).reshape(BLOCKS, -1).argsort(0)
+# Words join a block's vote until they have a quorum of bytes, which grows slowly with the line.
+_MIN_QUORUM, _MAX_QUORUM = 19, 40
+_LINE_BYTES_PER_QUORUM_BYTE = 14
+# A word counts for no more than this, so that a shared URL alone never decides a block.
+_MAX_WORD_BYTES = 12
 # Votes are counted in the eight bytes of a word at once, and a byte holds at most this many.
 _VOTES_PER_SUM = 255
 _BYTE_ONES = np.uint64(0x0101010101010101)
@@ -80,12 +88,13 @@ def drop_repeated_lines(
 
 def normalised(line: bytes) -> str:
     """A line's lower-case words, joined by single spaces."""
-    return b" ".join(_lower_case(line).translate(_BLANK_OTHERS).split()).decode()
+    lower = line.decode(errors="replace").lower().encode()
+    return b" ".join(lower.translate(_BLANK_OTHERS).split()).decode()
 
 
 def fingerprints(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of the lines that have a word, a hash of their normalised forms, and SimHashes."""
-    words = split_words([_lower_case(line) for line in lines], _IN_WORD)
+    words = split_words([_as_words(line) for line in lines], _IN_WORD)
     worded = np.flatnonzero(np.diff(words.bounds))
     words = words._replace(bounds=np.append(words.bounds[worded], len(words.hashes)))
     places = np.arange(len(words.hashes)) - words.bounds[:-1].repeat(np.diff(words.bounds))
@@ -93,36 +102,38 @@ def fingerprints(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
     return worded, identities.view(np.int64), _simhashes(words.distinct())
 
 
-def _lower_case(line: bytes) -> bytes:
-    return line.lower() if line.isascii() else line.decode(errors="replace").lower().encode()
+def _as_words(line: bytes) -> bytes:
+    """In lower case, and with a word of its own for each trigram of a script without spaces."""
+    if line.isascii():
+        return line.lower()
+    return _UNSPACED_TRIGRAM.sub(r" \1\2 ", line.decode(errors="replace").lower()).encode()
 
 
 def _simhashes(words: Words) -> np.ndarray:
-    """A matrix of lines by blocks. A word's turns follow its initial, which most typos keep."""
+    """A matrix of lines by blocks.
+
+    A line's words queue for each block by the turns of their initials, which most typos keep, and
+    then by their hashes. Those at the front vote.
+    """
     first, second = words.heads & 0xFF, words.heads >> 8
     initials = np.where(first < 0x80, first, second).astype(np.intp)
     # Long words have more votes, as they weigh more in an edit.
     votes = np.minimum(-(-words.lengths // _BYTES_PER_VOTE), _MAX_VOTES).view(np.uint64)
-    lines, lengths = words.owners, words.lengths.astype(np.float64)
+    lines, sizes = words.owners, np.minimum(words.lengths, _MAX_WORD_BYTES)
+    growth = np.add.reduceat(sizes, words.bounds[:-1]) // _LINE_BYTES_PER_QUORUM_BYTE
+    quorums = np.minimum(_MIN_QUORUM + growth, _MAX_QUORUM)
     simhashes = np.empty((len(words.bounds) - 1, BLOCKS), np.int64)
     for block, turn_of in enumerate(_TURNS):
-        turns = turn_of.take(initials)
-        sizes = np.bincount(lines * BLOCKS + turns, lengths, simhashes.size).reshape(-1, BLOCKS)
-        voters = np.flatnonzero(turns < _turns_needed(sizes).take(lines))
+        draws = (words.hashes >> 5 * block & 0xFFFFFF).view(np.int64)
+        queue = np.argsort((lines * BLOCKS + turn_of.take(initials)) << 24 | draws)
+        ahead = bounds_of(sizes.take(queue))
+        front = np.flatnonzero(ahead[:-1] < (ahead.take(words.bounds[:-1]) + quorums).take(lines))
+        voters, starts = queue.take(front), front.searchsorted(words.bounds[:-1])
         signs = scramble(words.hashes.take(voters) + block)
-        starts = voters.searchsorted(words.bounds[:-1])
         simhashes[:, block] = _majorities(signs, votes.take(voters), starts)
     return simhashes
 
 
-def _turns_needed(sizes: np.ndarray) -> np.ndarray:
-    """From each line's bytes per turn, the fewest turns whose words are long enough, or all."""
-    so_far, needed = sizes.cumsum(axis=1), np.full(len(sizes), BLOCKS, np.uint8)
-    for turns, min_bytes in _VOTER_BYTES.items():
-        needed[so_far[:, turns - 1] >= min_bytes] = turns
-    return needed
-
-
 def _majorities(signs: np.ndarray, votes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For the voters from each start to the next, the bits that have most of their votes."""
     is_cut = np.zeros(len(signs), np.bool_)
@@ -230,10 +241,14 @@ class _LineComparison:
         self._min_percent = min_percent
         self._lines = [normalised(row["text"]) for row in rows]
         self._simhashes = np.array([row["simhash"] for row in rows])
+        self._lengths = np.array([len(line) for line in self._lines])
 
     def candidates(self, one: int, others: np.ndarray) -> np.ndarray:
         flipped = np.bitwise_count(self._simhashes[others] ^ self._simhashes[one])
-        return others[(flipped.min(axis=1) == 0) & (flipped.sum(axis=1) <= MAX_HAMMING)]
+        near = (flipped.min(axis=1) == 0) & (flipped.sum(axis=1) <= MAX_HAMMING)
+        own, theirs = self._lengths[one], self._lengths[others]
+        alike = 100 * np.minimum(own, theirs) >= self._min_percent * np.maximum(own, theirs)
+        return others[near & alike]
 
     def confirms(self, one: int, other: int) -> bool:
         pair = self._lines[one], self._lines[other]

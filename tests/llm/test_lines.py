@@ -57,7 +57,8 @@ def test_a_fingerprint_depends_only_on_the_normalised_line():
 
 
 @pytest.mark.parametrize(
-    ("words", "edits", "recall"), [(15, 1, 0.85), (60, 1, 0.95), (200, 3, 0.85)]
+    ("words", "edits", "recall"),
+    [(8, 1, 0.7), (15, 1, 0.97), (60, 1, 0.99), (60, 6, 0.85), (200, 3, 0.99), (2000, 100, 0.98)],
 )
 def test_most_near_copies_meet_and_strangers_do_not(words, edits, recall):
     originals = [prose(seed, words) for seed in range(300)]
@@ -73,6 +74,28 @@ def test_a_typo_inside_a_word_spares_a_block_of_a_short_line():
     assert meet(simhashes(originals), simhashes(mistyped)).mean() > 0.95
 
 
+@pytest.mark.parametrize(("first", "letters"), [("一", 3000), ("あ", 80), ("ก", 46)])
+def test_lines_without_spaces_meet_their_near_copies_only(first, letters):
+    chance, alphabet = random.Random(1), [chr(ord(first) + n) for n in range(letters)]
+    originals = ["".join(chance.choices(alphabet, k=60)) for _ in range(100)]
+    before = simhashes(originals)
+    after = simhashes([f"{line[:20]}{first}{line[21:40]}{line[41:]}" for line in originals])
+    assert meet(before, after).mean() > 0.9
+    assert not any(meet(one, other) for one, other in combinations(before, 2))
+
+
+def test_lines_that_share_only_a_long_word_do_not_meet():
+    hashes = simhashes([f"{'x' * 200} {prose(seed, 12)}" for seed in range(100)])
+    assert not any(meet(one, other) for one, other in combinations(hashes, 2))
+
+
+def test_similarity_is_counted_in_characters(spark):
+    line = "".join(chr(ord("一") + 37 * n) for n in range(100))
+    rows = [(1, line), (2, line[:80]), (3, line[21:])]
+    found = lines.drop_repeated_lines(documents(spark, rows))
+    assert values(found, "doc_id", "n_removed_lines") == [(1, 0), (2, 1), (3, 0)]
+
+
 @pytest.mark.parametrize("tile_bytes", [TILE_BYTES, 12_000])
 def test_the_first_line_of_each_connected_group_stays(spark, tile_bytes):
     chance = random.Random(4)
