@@ -44,6 +44,14 @@ def totals_for_join(rows: DataFrame, key: str, *totals: Column) -> DataFrame:
     return grouped.select(f"_key.{key}", *grouped.columns[1:])
 
 
+def one_per_key(rows: DataFrame, *key: str) -> DataFrame:
+    """Any one row of each key, for the result of a join in which that key may be very frequent.
+
+    Plain `dropDuplicates` would rely on the join's partitions, which could then not be split.
+    """
+    return rows.withColumn("_key", F.struct(*key)).dropDuplicates(["_key"]).drop("_key")
+
+
 def join_as_of(
     left: DataFrame, right: DataFrame, left_day: str, right_day: str, by: Sequence[str] = ()
 ) -> DataFrame:

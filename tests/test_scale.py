@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_prices
-from tailrace.operators.joins import broadcast_if_small, totals_for_join
+from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
 from tailrace.plans.price_store import PriceStore
 from tailrace.quality.loads import file_reconciliation
 from tailrace.queries.catalog import all_queries
@@ -139,6 +139,9 @@ def test_a_hot_key_is_split_when_its_totals_are_joined_back(spark, settings):
     rows = spark.range(0, 40_000, 1, 4).selectExpr("if(id % 50 = 0, id, 7) AS key", "id")
     joined = rows.join(totals_for_join(rows, "key", F.min("id").alias("least")), "key")
     assert "skew=true" in final_plan(joined).toString()
+    thinned = one_per_key(joined, "key")
+    assert "skew=true" in final_plan(thinned).toString()
+    assert thinned.columns == joined.columns and thinned.count() == 801
 
 
 def test_checkpoints_go_to_the_configured_folder(spark):
