@@ -44,8 +44,9 @@ _MIN_QUORUM, _MAX_QUORUM = 19, 40
 _LINE_BYTES_PER_QUORUM_BYTE = 14
 # A word counts for no more than this, so that a shared URL alone never decides a block.
 _MAX_WORD_BYTES = 12
-# Votes are counted in the eight bytes of a word at once, and a byte holds at most this many.
-_VOTES_PER_SUM = 255
+# A word's sort key holds its line, its turn, a draw from its hash and its place, in 64 bits.
+_LINE_BITS, _DRAW_BITS, _PLACE_BITS = 15, 16, 29
+# Votes are counted in the eight bytes of a word at once. The quorum keeps each count within a byte.
 _BYTE_ONES = np.uint64(0x0101010101010101)
 _BYTES_PER_VOTE = 3
 _MAX_VOTES = 3
@@ -94,12 +95,18 @@ def normalised(line: bytes) -> str:
 
 def fingerprints(lines: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The places of the lines that have a word, a hash of their normalised forms, and SimHashes."""
+    step = 2**_LINE_BITS
+    parts = [_fingerprints(lines[at : at + step], at) for at in range(0, len(lines) + 1, step)]
+    return tuple(map(np.concatenate, zip(*parts)))
+
+
+def _fingerprints(lines: Sequence[bytes], first_place: int) -> tuple[np.ndarray, ...]:
     words = split_words([_as_words(line) for line in lines], _IN_WORD)
     worded = np.flatnonzero(np.diff(words.bounds))
     words = words._replace(bounds=np.append(words.bounds[worded], len(words.hashes)))
     places = np.arange(len(words.hashes)) - words.bounds[:-1].repeat(np.diff(words.bounds))
     identities = np.add.reduceat(scramble(salted(words.hashes, places)), words.bounds[:-1])
-    return worded, identities.view(np.int64), _simhashes(words.distinct())
+    return first_place + worded, identities.view(np.int64), _simhashes(words.distinct())
 
 
 def _as_words(line: bytes) -> bytes:
@@ -119,30 +126,30 @@ def _simhashes(words: Words) -> np.ndarray:
     initials = np.where(first < 0x80, first, second).astype(np.intp)
     # Long words have more votes, as they weigh more in an edit.
     votes = np.minimum(-(-words.lengths // _BYTES_PER_VOTE), _MAX_VOTES).view(np.uint64)
-    lines, sizes = words.owners, np.minimum(words.lengths, _MAX_WORD_BYTES)
-    growth = np.add.reduceat(sizes, words.bounds[:-1]) // _LINE_BYTES_PER_QUORUM_BYTE
-    quorums = np.minimum(_MIN_QUORUM + growth, _MAX_QUORUM)
-    simhashes = np.empty((len(words.bounds) - 1, BLOCKS), np.int64)
-    for block, turn_of in enumerate(_TURNS):
-        draws = (words.hashes >> 5 * block & 0xFFFFFF).view(np.int64)
-        queue = np.argsort((lines * BLOCKS + turn_of.take(initials)) << 24 | draws)
+    sizes, starts = np.minimum(words.lengths, _MAX_WORD_BYTES), words.bounds[:-1]
+    totals = np.add.reduceat(sizes, starts)
+    wanted = np.minimum(_MIN_QUORUM + totals // _LINE_BYTES_PER_QUORUM_BYTE, _MAX_QUORUM)
+    quorums = np.minimum(wanted, totals)
+    turn_shift, hashes = _DRAW_BITS + _PLACE_BITS, words.hashes.view(np.int64)
+    placed = words.owners * BLOCKS << turn_shift | np.arange(len(hashes))
+    simhashes = np.empty((len(starts), BLOCKS), np.int64)
+    for block, turn_of in enumerate(_TURNS << turn_shift):
+        draws = hashes << 4 * block & (2**_DRAW_BITS - 1) << _PLACE_BITS
+        queue = np.sort(placed | turn_of.take(initials) | draws) & (2**_PLACE_BITS - 1)
         ahead = bounds_of(sizes.take(queue))
-        front = np.flatnonzero(ahead[:-1] < (ahead.take(words.bounds[:-1]) + quorums).take(lines))
-        voters, starts = queue.take(front), front.searchsorted(words.bounds[:-1])
+        counts = ahead.searchsorted(ahead.take(starts) + quorums) - starts
+        bounds = bounds_of(counts)
+        voters = queue.take(np.arange(bounds[-1]) + (starts - bounds[:-1]).repeat(counts))
         signs = scramble(words.hashes.take(voters) + block)
-        simhashes[:, block] = _majorities(signs, votes.take(voters), starts)
+        simhashes[:, block] = _majorities(signs, votes.take(voters), bounds[:-1])
     return simhashes
 
 
 def _majorities(signs: np.ndarray, votes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """For the voters from each start to the next, the bits that have most of their votes."""
-    is_cut = np.zeros(len(signs), np.bool_)
-    is_cut[starts] = is_cut[:: _VOTES_PER_SUM // _MAX_VOTES] = True
-    runs = np.flatnonzero(is_cut)
     ballots = ((signs >> bit & _BYTE_ONES) * votes for bit in range(BLOCK_BITS // 8))
-    tallies = np.column_stack([np.add.reduceat(cast, runs) for cast in ballots]).view(np.uint8)
-    ayes = np.add.reduceat(tallies.astype(np.uint32), runs.searchsorted(starts), dtype=np.uint32)
-    half = (np.add.reduceat(votes, starts) // 2).astype(np.uint32)
+    ayes = np.column_stack([np.add.reduceat(cast, starts) for cast in ballots]).view(np.uint8)
+    half = (np.add.reduceat(votes, starts) // 2).astype(np.uint8)
     bits = np.zeros((len(starts), 64), np.bool_)
     bits[:, :BLOCK_BITS] = ayes > half[:, None]
     return np.packbits(bits).view("<i8")

@@ -43,7 +43,7 @@ class Words(NamedTuple):
 
     def distinct(self) -> "Words":
         """The first use of each word in each text."""
-        return self.where(~pd.Index(salted(self.hashes, self.owners)).duplicated())
+        return self.where(~pd.Series(salted(self.hashes, self.owners)).duplicated().to_numpy())
 
 
 def text_slices(texts: pa.Array) -> Iterator[list[bytes]]:

@@ -56,6 +56,14 @@ def test_a_fingerprint_depends_only_on_the_normalised_line():
     assert np.array_equal(hashes[1], simhashes([long_line])[0])
 
 
+@pytest.mark.parametrize("count", [2**15, 70_000])
+def test_any_number_of_lines_can_be_hashed_together(count):
+    texts = [f"line {number} of many" for number in range(count)]
+    places, _, hashes = lines.fingerprints([text.encode() for text in texts])
+    assert places.tolist() == [*range(count)]
+    assert np.array_equal(hashes[::999], simhashes(texts[::999]))
+
+
 @pytest.mark.parametrize(
     ("words", "edits", "recall"),
     [(8, 1, 0.7), (15, 1, 0.97), (60, 1, 0.99), (60, 6, 0.85), (200, 3, 0.99), (2000, 100, 0.98)],
