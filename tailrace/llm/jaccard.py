@@ -26,7 +26,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tailrace.llm.linking import TILE_BYTES, similar_groups
 from tailrace.llm.texts import row_slices, scramble, split_words, window_hashes
-from tailrace.operators.joins import broadcast_if_small, totals_for_join
+from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
 from tailrace.session import checkpointed
 
 _BAND_GROWTH = 1.5
@@ -125,7 +125,7 @@ def drop_near_duplicates(
     kept = keyed.join(surplus, "row_key", "anti")
     repeated = surplus.where("keep_one")
     if not repeated.isEmpty():
-        kept = kept.union(keyed.join(repeated, "row_key", "semi").dropDuplicates(["row_key"]))
+        kept = kept.union(one_per_key(keyed.join(repeated, "row_key", "semi"), "row_key"))
     return kept.select("row.*")
 
 
@@ -177,11 +177,13 @@ def _pigeonhole_join(sketched: DataFrame) -> DataFrame:
     )
     own_blocks = census.where("block IS NULL").selectExpr("least AS sketch", "n AS own")
     rarest_first = Window.partitionBy("sketch").orderBy("n", "block")
-    return (
+    open_to_partners = (
         sketches.join(broadcast_if_small(own_blocks), "sketch", "left")
         .withColumn("wanted", F.col("slack") + 1 - F.zeroifnull("own"))
         .where("wanted > 0")
-        .dropDuplicates(["sketch"])
+    )
+    return (
+        one_per_key(open_to_partners, "sketch")
         .select("node", "row_key", "sketch", "wanted", F.explode("blocks").alias("block"))
         .join(census, "block")
         .withColumn("rank", F.row_number().over(rarest_first))
