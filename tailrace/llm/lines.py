@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tailrace.llm.edit_distance import within_distance
 from tailrace.llm.linking import TILE_BYTES, similar_groups
 from tailrace.llm.texts import Words, bounds_of, row_slices, salted, scramble, split_words
-from tailrace.operators.joins import broadcast_if_small, totals_for_join
+from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
 from tailrace.operators.matrices import from_matrix
 from tailrace.session import checkpointed
 
@@ -217,10 +217,9 @@ def _with_texts(candidates: DataFrame, texts: DataFrame) -> DataFrame:
     placed = candidates.select("first.row_key", "first.line", "node", "simhash", "neighbourhoods")
     wanted = placed.groupBy("row_key").agg(F.collect_list("line").alias("line"))
     found = F.arrays_zip("line", _pick_lines(F.col("text"), lambda _: F.col("line")).alias("text"))
+    fetched = texts.join(broadcast_if_small(wanted), "row_key").select("row_key", F.inline(found))
     return (
-        texts.join(broadcast_if_small(wanted), "row_key")
-        .select("row_key", F.inline(found))
-        .dropDuplicates(["row_key", "line"])
+        one_per_key(fetched, "row_key", "line")
         .join(placed, ["row_key", "line"])
         .select("node", "simhash", "neighbourhoods", F.col("text").cast("binary"))
     )

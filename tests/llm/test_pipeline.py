@@ -1,10 +1,12 @@
 """Each stage of the corpus pipeline on what its predecessor kept."""
 
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
 import corpus_pipeline
+from tailrace.operators import joins
 from tailrace.session import checkpointed
 from tests.builders import values
 from tests.llm.corpus import documents, edited, prose, token_ids, with_clashing_columns, words_of
@@ -78,6 +80,14 @@ def test_every_token_of_the_mix_is_packed(stages):
     assert sum(values(stages["packing"], "n_tokens")) == tokens
 
 
+def test_joins_too_large_to_broadcast_give_the_same_documents(spark, stages, settings, monkeypatch):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "broadcast_by_size", lambda rows, *_: rows.hint("merge"))
+    for (before, _), (name, stage) in pairwise(corpus_pipeline.STAGES[:-1]):
+        merged = stage(spark, stages[before], "")
+        assert values(merged, "doc_id", "text") == values(stages[name], "doc_id", "text")
+
+
 def test_empty_tables_give_no_sequence(spark, tmp_path):
     write_tables(spark, tmp_path, [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
