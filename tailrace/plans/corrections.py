@@ -5,16 +5,19 @@ the tables. Running one again therefore finishes it after a failure, and otherwi
 """
 
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.cleaning import prices
-from tailrace.cleaning.prices import PRICE_KEY, TYPED_COLUMNS, VERSION
+from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY, TYPED_COLUMNS, VERSION
+from tailrace.functions.bitsets import has_member
 from tailrace.operators.joins import broadcast_if_small
 from tailrace.operators.ranking import first_per_key
-from tailrace.operators.rules import Rules, broken_rules
+from tailrace.operators.rules import Rules, broken_rules, meets, passing
+from tailrace.operators.slots import FILLED
 from tailrace.plans.daily_summary import refresh_daily_summary
 from tailrace.plans.price_store import PriceStore
 from tailrace.session import checkpointed, local_rows
@@ -62,11 +65,12 @@ def withdraw_load(store: PriceStore, load_time: datetime) -> DataFrame:
     """Take one load out of the clean and quarantine tables, and restore the prices it replaced.
 
     Its rows stay in the raw table, but it is recorded as withdrawn so that no later cleaning or
-    withdrawal brings them back. A key that no other load priced is deleted.
+    withdrawal brings them back. A key that no other load priced is deleted. The load's keys are
+    joined as one set of periods per node-day, so that even a large load's can be broadcast.
 
     Returns the keys whose price was restored or deleted.
     """
-    load_time = load_time.astimezone(UTC)
+    load_time, market = load_time.astimezone(UTC), store.market
     withdrawn = BatchTable(store.warehouse, tables.WITHDRAWN_LOADS)
     entry = local_rows(withdrawn.spark, [(load_time,)], withdrawn.spec.columns)
     withdrawn.add(f"{load_time:%Y%m%dT%H%M%S.%f}", entry.coalesce(1))
@@ -74,18 +78,28 @@ def withdraw_load(store: PriceStore, load_time: datetime) -> DataFrame:
 
     from_load = F.col("ingested_at") == load_time
     days = trading_days(prices.typed_prices(_batches_with(store, load_time)).where(from_load))
-    keys = checkpointed(store.clean.read_days(days).where(from_load).select(*PRICE_KEY))
+    loaded = store.clean.read_days(days).where(from_load)
+    lost = checkpointed(loaded.groupBy(*NODE_DAY).agg(prices.day_slots(market).collect_filled()))
+    period = F.col("trading_period")
+    is_lost = has_member(F.col(FILLED), F.when(period > 0, period))
 
-    def predecessors(_replaced: DataFrame) -> DataFrame:
+    def restored(stored: DataFrame) -> DataFrame:
         earlier = store.admitted(store.raw.read()).where(F.col("_ingested_at") < load_time)
-        valid = prices.valid_prices(earlier, store.market)
-        rivals = valid.join(broadcast_if_small(keys), PRICE_KEY, "semi")
-        return prices.layers_to_prices(prices.current_layers(rivals, store.market), store.market)
-
-    store.clean.rewrite(keys, predecessors)
+        rivals = prices.typed_prices(earlier).join(broadcast_if_small(lost), NODE_DAY)
+        valid = passing(rivals.where(is_lost).select(*TYPED_COLUMNS), prices.price_rules(market))
+        others = stored.where(~meets(from_load)).select(*TYPED_COLUMNS)
+        return prices.current_layers(others.union(valid), market)
+
+    store.clean.rewrite(
+        lost.select(*NODE_DAY),
+        restored,
+        expand=partial(prices.layers_to_prices, market=market),
+        rows_per_key=market.max_period,
+    )
     store.quarantine.revise(from_load, lambda rows: rows.where(~from_load))
     refresh_daily_summary(store)
-    return keys
+    periods = F.explode(F.sequence(F.lit(1), F.lit(market.max_period)))
+    return lost.withColumn("trading_period", periods).where(is_lost).select(*PRICE_KEY)
 
 
 def _batches_with(store: PriceStore, load_time: datetime) -> DataFrame:

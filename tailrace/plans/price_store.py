@@ -8,6 +8,7 @@ from tailrace import tables
 from tailrace.cleaning import prices
 from tailrace.cleaning.revisions import effective_updates
 from tailrace.market import NZ, Market
+from tailrace.operators.joins import broadcast_if_small
 from tailrace.session import checkpointed, concurrently
 from tailrace.sources.batch_table import BatchTable
 from tailrace.sources.dated_table import DatedTable, trading_days
@@ -42,7 +43,7 @@ class PriceStore:
         if not self.warehouse.has(tables.WITHDRAWN_LOADS.name):
             return raw
         withdrawn = BatchTable(self.warehouse, tables.WITHDRAWN_LOADS).read()
-        return raw.join(withdrawn, "_ingested_at", "anti")
+        return raw.join(broadcast_if_small(withdrawn), "_ingested_at", "anti")
 
     def add_deliveries(self, batch: str, raw: DataFrame) -> None:
         """Take in part of the raw history: quarantine its rejects and upsert its valid prices."""

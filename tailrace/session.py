@@ -8,10 +8,12 @@ import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -56,6 +58,18 @@ def tune_parallelism(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
+def sibling_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
+    """A session with the settings of `spark` but for some `changes`, which `spark` doesn't see."""
+    sibling = spark.newSession()
+    inherited = sibling.conf.getAll
+    for key, value in {**spark.conf.getAll, **changes}.items():
+        if inherited.get(key) != value:
+            # Spark refuses the settings that belong to the whole application.
+            with suppress(AnalysisException):
+                sibling.conf.set(key, value)
+    return sibling
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's folder for intermediate results, below `spark.checkpoint.dir` if set."""
     context = spark.sparkContext

@@ -3,18 +3,21 @@
 from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.operators.joins import broadcast_by_size, row_bytes
+from tailrace.session import sibling_session
 from tailrace.sources.partitioned_table import PartitionedTable
 from tailrace.sources.warehouse import Grain, TableSpec, Warehouse, sql_text
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_ROW = 6
-_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 2**20, 128 * 2**20
+# A task sorts what it writes, and a row takes twenty times more space in memory than in a file.
+_SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 2**20, 16 * 2**20
 
 
 def trading_days(rows: DataFrame) -> list[str]:
@@ -89,7 +92,7 @@ class DatedTable(PartitionedTable):
     ) -> None:
         """Replace the rows that match a row of `touched` with what `revise` makes of them.
 
-        The other rows of their partitions pass through, and other partitions are not opened.
+        The other rows of their partitions are copied once, and other partitions are not opened.
 
         Args:
             touched: Key columns, `trading_date` among them, from a table or a checkpoint.
@@ -104,13 +107,14 @@ class DatedTable(PartitionedTable):
             return
         spans, key_counts, key_bytes = zip(*sizes)
         stored_spans = self._stored_spans() & set(spans)
-        stored = self._read_folders(stored_spans)
+        stored, names = self._read_folders(stored_spans), self.schema.names
         keys = broadcast_by_size(touched, sum(key_bytes))
         revised = self._with_span(revise(stored.join(keys, touched.columns, "semi")), spans)
         if stored_spans:
-            untouched = stored.join(keys, touched.columns, "anti").withColumn("span", self.span)
-            rows = untouched.union(expand(revised).select(*untouched.columns))
-            self._replace_partitions(spans, rows)
+            untouched = self._read_folders(stored_spans, self._in_small_tasks)
+            kept = untouched.join(keys, touched.columns, "anti").select(*names, self.span)
+            kept = kept.sortWithinPartitions("span", *self.spec.key)
+            self._replace_partitions(spans, expand(revised).select(*names, "span"), kept)
         else:
             size = sum(key_counts) * rows_per_key * _BYTES_PER_ROW
             rows = expand(self._arranged(revised, size))
@@ -130,6 +134,11 @@ class DatedTable(PartitionedTable):
         if rewritten:
             note.write_text("\n".join(versions.values()))
 
+    @cached_property
+    def _in_small_tasks(self) -> SparkSession:
+        limit = {"spark.sql.files.maxPartitionBytes": str(_LARGE_TASK_BYTES)}
+        return sibling_session(self.spark, limit)
+
     def _stored_spans(self) -> set[str]:
         return {name.removeprefix("span=") for name in self.location.find("span=*")}
 

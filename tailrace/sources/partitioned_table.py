@@ -3,14 +3,17 @@
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tailrace.session import local_rows
+from tailrace.session import concurrently, local_rows
 from tailrace.sources.filesystem import Location, literal_path
 from tailrace.sources.warehouse import TableSpec, Warehouse, parquet_writer, sql_text
 
+_EMPTIED_AT_ONCE = 16
+
 
 class PartitionedTable(ABC):
     """A typed and described table with one partition column of text, created if absent.
@@ -19,7 +22,9 @@ class PartitionedTable(ABC):
     first, and if the overwrite does not finish, `recover` repeats it.
     """
 
+    _KEPT = "_kept"
     _STAGED = "_STAGED"
+    _OVERWRITTEN = "_OVERWRITTEN"
     _APPLIED = "_APPLIED"
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec, partition: str):
@@ -46,10 +51,20 @@ class PartitionedTable(ABC):
     def _arranged(self, rows: DataFrame, size: int) -> DataFrame:
         """Rows of about `size` bytes, dealt out to tasks as they should lie in files."""
 
-    def _replace_partitions(self, names: Iterable[str], rows: DataFrame) -> None:
-        """Make `rows`, which have the partition column, the whole content of some partitions."""
+    def _replace_partitions(
+        self, names: Iterable[str], rows: DataFrame, kept: DataFrame | None = None
+    ) -> None:
+        """Make `rows` and `kept`, with their partition column, all that some partitions hold.
+
+        The `kept` rows lie in their tasks as they should lie in files. They are written only once,
+        without a shuffle, and their files are moved into place.
+        """
         staged = self._staging / uuid.uuid4().hex
-        parquet_writer(rows).save(str(staged))
+        writes = [partial(parquet_writer(rows).save, str(staged), mode="append")]
+        if kept is not None:
+            writer = parquet_writer(kept).partitionBy(self._partition)
+            writes.append(partial(writer.save, str(staged / self._KEPT)))
+        concurrently(self.spark, *writes)
         (staged / self._STAGED).write_text(" ".join(names))
         self._apply(staged)
         # The marker goes first, so that a half-removed copy is never applied.
@@ -57,17 +72,28 @@ class PartitionedTable(ABC):
         staged.remove()
 
     def _apply(self, staged: Location) -> None:
-        names = (staged / self._STAGED).read_text().split()
-        old_files = self._versions(names)
-        reader = self.spark.read.schema(f"{self.spec.columns}, {self._partition} STRING")
-        self._overwrite(self._arranged(reader.parquet(literal_path(str(staged))), staged.size()))
-        # Spark leaves a partition as it was if none of the rows belongs to it.
-        for name, file in old_files.items():
-            if (self._folder(name) / file).exists():
-                no_rows = self._read_folders([])
-                parquet_writer(no_rows).save(str(self._folder(name)), mode="overwrite")
+        names, kept = (staged / self._STAGED).read_text().split(), staged / self._KEPT
+        # Once a kept file has been moved, overwriting its partition again would lose it.
+        if not (staged / self._OVERWRITTEN).exists():
+            old_files = self._versions(names)
+            reader = self.spark.read.schema(f"{self.spec.columns}, {self._partition} STRING")
+            rows = reader.parquet(literal_path(str(staged)))
+            self._overwrite(self._arranged(rows, staged.size() - kept.size()))
+            # Spark leaves a partition as it was if none of the rows belongs to it.
+            left = [name for name, old in old_files.items() if (self._folder(name) / old).exists()]
+            for start in range(0, len(left), _EMPTIED_AT_ONCE):
+                some = left[start : start + _EMPTIED_AT_ONCE]
+                concurrently(self.spark, *(partial(self._empty, name) for name in some))
+            (staged / self._OVERWRITTEN).touch()
+        for folder in kept.find(f"{self._partition}=*"):
+            (self.location / folder).make_folder()
+        for file in kept.find(f"{self._partition}=*/*.parquet"):
+            (kept / file).move_to(self.location / file)
         self._register_partitions(names)
 
+    def _empty(self, name: str) -> None:
+        parquet_writer(self._read_folders([])).save(str(self._folder(name)), mode="overwrite")
+
     def _overwrite(self, rows: DataFrame) -> None:
         writer = parquet_writer(rows.select(*self.schema.names, self._partition))
         writer = writer.partitionBy(self._partition).option("partitionOverwriteMode", "dynamic")
@@ -81,13 +107,13 @@ class PartitionedTable(ABC):
     def _folder(self, name: str) -> Location:
         return self.location / f"{self._partition}={name}"
 
-    def _read_folders(self, names: Collection[str]) -> DataFrame:
+    def _read_folders(self, names: Collection[str], spark: SparkSession | None = None) -> DataFrame:
         """Writers go by the files, since a failed write may have left the catalog behind."""
         if not names:
             return local_rows(self.spark, [], self.spec.columns).limit(0)
         table = literal_path(str(self.location))
         folders = [f"{table}/{self._partition}={name}" for name in names]
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return (spark or self.spark).read.schema(self.schema).parquet(*folders)
 
     def _scan(self, partitions: str) -> DataFrame:
         return self.warehouse.read(self.spec.name).where(partitions).select(*self.schema.names)

@@ -3,6 +3,7 @@
 import os
 import uuid
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 
@@ -21,6 +22,9 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "UTC",
         "spark.ui.showConsoleProgress": "false",
+        # `work_of` looks stages up after they have ended.
+        "spark.ui.retainedStages": "100000",
+        "spark.ui.retainedTasks": "1",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
@@ -64,3 +68,29 @@ def settings(spark):
     yield change
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def work_of(spark):
+    """A function that runs a job, and counts the rows that it shuffled and wrote to files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def run(job, *arguments):
+        tag = uuid.uuid4().hex
+        context.addJobTag(tag)
+        try:
+            job(*arguments)
+        finally:
+            context.removeJobTag(tag)
+        context.listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        jobs = [tracker.getJobInfo(number).get() for number in tracker.getJobIdsForTag(tag)]
+        numbers = {number for info in jobs for number in info.stageIds()}
+        stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+        assert stages
+        return SimpleNamespace(
+            shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
+            written=sum(stage.outputRecords() for stage in stages),
+        )
+
+    return run

@@ -84,6 +84,14 @@ def test_a_withdrawn_load_can_empty_a_month_and_never_returns(spark, warehouse):
     assert store.quarantine.read().isEmpty()
 
 
+def test_a_withdrawal_restores_no_row_with_an_impossible_period(spark, warehouse):
+    impossible = [delivery(7, period) for period in (-63, -1, 0, 65, None)]
+    rows = [delivery(1), delivery(2, 2), *impossible, delivery(9, load=2), delivery(9, 3, load=2)]
+    store = cleaned(warehouse, raw_prices(spark, *rows))
+    assert values(withdraw_load(store, load_time(2))) == [(DAY, 1, NORTH), (DAY, 3, NORTH)]
+    assert values(store.clean.read(), "trading_period", PRICE) == [(1, 1), (2, 2)]
+
+
 def test_a_released_row_that_loses_still_leaves_the_quarantine(spark, warehouse):
     rows = [delivery(1), delivery(60000, load=0), delivery(2, 2), delivery(70000, 2)]
     store = cleaned(warehouse, raw_prices(spark, *rows, delivery(60000, 99)))

@@ -3,6 +3,7 @@
 import re
 import time
 from datetime import date
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -11,13 +12,14 @@ from pyspark.sql import functions as F
 from tailrace import tables
 from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_prices
 from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
+from tailrace.plans.corrections import withdraw_load
 from tailrace.plans.price_store import PriceStore
 from tailrace.quality.loads import file_reconciliation
 from tailrace.queries.catalog import all_queries
 from tailrace.session import checkpoint_root, checkpointed, concurrently
 from tailrace.sources.dated_table import DatedTable
 from tailrace.streaming.monitors import latest_prices, unraised
-from tests.builders import DAY, NORTH, day, delivery, price_table, raw_prices
+from tests.builders import DAY, NORTH, day, delivery, load_time, price_table, raw_prices
 
 QUERIES = all_queries()
 
@@ -170,3 +172,18 @@ def test_a_checkpoint_releases_its_own_shuffle_files_and_no_others(spark):
     later = rows.select("id")
     assert sorted(later.collect()) == sorted(stored.collect())
     assert shuffle_files() - earlier
+
+
+def full_days(spark, price, load):
+    """4800 raw rows: every period of ten days at ten nodes."""
+    keys = product(range(1, 49), [f"AAA{n:04}" for n in range(10)], map(day, range(10)))
+    return raw_prices(spark, *[delivery(price, *key, load=load) for key in keys]).coalesce(1)
+
+
+def test_a_withdrawal_shuffles_neither_the_raw_history_nor_other_prices(spark, warehouse, work_of):
+    raw = full_days(spark, 10, 1).union(raw_prices(spark, delivery(99, node="AAA0001", load=2)))
+    store = PriceStore(warehouse)
+    store.raw.add("history", raw)
+    store.add_deliveries("history", raw)
+    assert work_of(withdraw_load, store, load_time(2)).shuffled < 480
+    assert store.clean.read().groupBy(PRICE).count().collect() == [(10, 4800)]

@@ -9,6 +9,7 @@ import pytest
 from tailrace.session import local_rows
 from tailrace.sources.batch_table import BatchTable
 from tailrace.sources.dated_table import DatedTable
+from tailrace.sources.filesystem import Location
 from tailrace.sources.warehouse import Grain, TableSpec, Warehouse
 from tests.builders import values
 
@@ -146,3 +147,26 @@ def test_an_unannounced_row_cannot_overwrite_a_partition(warehouse, rows):
     with pytest.raises(Exception, match="outside the dates"):
         table.rewrite(rows((SPRING, "b", 0)).drop("n"), lambda _stored: rows((OLD, "b", 2)))
     assert values(table.read(), "n") == [1]
+
+
+def test_rows_survive_a_failure_while_untouched_ones_are_put_back(warehouse, rows, monkeypatch):
+    move_to, moved = Location.move_to, []
+
+    def move_only_one(file, target):
+        if str(file).endswith(".parquet"):
+            if moved:
+                raise OSError("storage went away")
+            moved.append(file)
+        move_to(file, target)
+
+    table = DatedTable(warehouse, SPEC)
+    table.upsert(rows((OLD, "a", 1), (OLD, "b", 2), (SPRING, "a", 3), (SPRING, "b", 4)))
+    touched = rows((OLD, "b", 0), (SPRING, "b", 0)).drop("n")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Location, "move_to", move_only_one)
+        table.rewrite(touched, lambda _stored: rows((SPRING, "b", 5)))
+
+    table = DatedTable(reopened(warehouse), SPEC)
+    for _ in range(2):
+        table.recover()
+        assert values(table.read(), "n") == [1, 3, 5]
