@@ -8,8 +8,9 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tailrace.operators.joins import broadcast_by_size, row_bytes
-from tailrace.session import sibling_session
+from tailrace.functions.bitsets import collect_members, has_member
+from tailrace.operators.joins import MAX_BROADCAST_BYTES, broadcast_by_size, row_bytes
+from tailrace.session import checkpointed, sibling_session
 from tailrace.sources.partitioned_table import PartitionedTable
 from tailrace.sources.warehouse import Grain, TableSpec, Warehouse, sql_text
 
@@ -102,21 +103,17 @@ class DatedTable(PartitionedTable):
             rows_per_key: About how many rows of the table a row of `touched` stands for.
         """
         self.recover()
-        sizes = touched.groupBy(self.span).agg(F.count("*"), F.sum(row_bytes(touched))).collect()
-        if not sizes:
+        key_counts = dict(touched.groupBy(self.span).count().collect())
+        if not key_counts:
             return
-        spans, key_counts, key_bytes = zip(*sizes)
-        stored_spans = self._stored_spans() & set(spans)
-        stored, names = self._read_folders(stored_spans), self.schema.names
-        keys = broadcast_by_size(touched, sum(key_bytes))
-        revised = self._with_span(revise(stored.join(keys, touched.columns, "semi")), spans)
-        if stored_spans:
-            untouched = self._read_folders(stored_spans, self._in_small_tasks)
-            kept = untouched.join(keys, touched.columns, "anti").select(*names, self.span)
-            kept = kept.sortWithinPartitions("span", *self.spec.key)
-            self._replace_partitions(spans, expand(revised).select(*names, "span"), kept)
+        spans = list(key_counts)
+        if stored_spans := self._stored_spans() & set(spans):
+            replaced, kept = self._divided(stored_spans, touched)
+            rows = expand(self._with_span(revise(replaced), spans))
+            self._replace_partitions(spans, rows.select(*kept.columns), kept)
         else:
-            size = sum(key_counts) * rows_per_key * _BYTES_PER_ROW
+            revised = self._with_span(revise(self._read_folders([])), spans)
+            size = sum(key_counts.values()) * rows_per_key * _BYTES_PER_ROW
             rows = expand(self._arranged(revised, size))
             self._overwrite(rows.sortWithinPartitions("span", *self.spec.key))
             self._register_partitions(spans)
@@ -134,6 +131,33 @@ class DatedTable(PartitionedTable):
         if rewritten:
             note.write_text("\n".join(versions.values()))
 
+    def _divided(self, spans: Collection[str], touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of some partitions that are `touched`, and the others, arranged for writing.
+
+        The touched dates are joined as one set for every 64 days. That keeps a batch of millions
+        of node-days small enough to broadcast, so that the stored rows need no shuffle.
+        """
+        number = F.unix_date("trading_date")
+        block, day = F.shiftright(number, 6).alias("_block"), number.bitwiseAND(63)
+        others = [name for name in touched.columns if name != "trading_date"]
+        blocks = touched.groupBy(*others, block).agg(collect_members(day, 63).alias("_days"))
+        blocks = checkpointed(blocks)
+        size = blocks.agg(F.sum(row_bytes(blocks))).first()[0]
+        blocks = broadcast_by_size(blocks, size, MAX_BROADCAST_BYTES)
+
+        def rows_where(condition: Column, spark: SparkSession) -> DataFrame:
+            stored = self._read_folders(spans, spark).select("*", block)
+            marked = stored.join(blocks, [*others, "_block"], "left")
+            return marked.where(condition).select(*self.schema.names)
+
+        is_touched = has_member(F.col("_days"), day)
+        kept = rows_where(~is_touched, self._in_small_tasks).withColumn("span", self.span)
+        if size <= MAX_BROADCAST_BYTES:
+            kept = kept.sortWithinPartitions("span", *self.spec.key)
+        else:
+            kept = self._arranged(kept, sum(self._folder(span).size() for span in spans))
+        return rows_where(is_touched, self.spark), kept
+
     @cached_property
     def _in_small_tasks(self) -> SparkSession:
         limit = {"spark.sql.files.maxPartitionBytes": str(_LARGE_TASK_BYTES)}

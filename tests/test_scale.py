@@ -187,3 +187,17 @@ def test_a_withdrawal_shuffles_neither_the_raw_history_nor_other_prices(spark, w
     store.add_deliveries("history", raw)
     assert work_of(withdraw_load, store, load_time(2)).shuffled < 480
     assert store.clean.read().groupBy(PRICE).count().collect() == [(10, 4800)]
+
+
+@pytest.mark.parametrize("limit", [1500, 0])
+def test_many_days_of_few_nodes_are_merged_without_shuffling_the_others(
+    spark, warehouse, work_of, monkeypatch, limit
+):
+    monkeypatch.setattr("tailrace.sources.dated_table.MAX_BROADCAST_BYTES", limit)
+    store = PriceStore(warehouse)
+    store.upsert_valid(full_days(spark, 10, 1))
+    new = [delivery(20, node="AAA0001", on=day(n), load=2) for n in range(-99, 1)]
+    work = work_of(store.upsert_valid, raw_prices(spark, *new))
+    assert (work.shuffled < 1200) == (limit > 0)
+    assert work.written < 6000
+    assert dict(store.clean.read().groupBy(PRICE).count().collect()) == {10: 4799, 20: 100}
