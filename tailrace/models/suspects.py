@@ -5,18 +5,22 @@ price is therefore measured against the median of all its peers in the same half
 node's usual distance from that median is learned for every part of the day. Medians and quartiles
 keep the faults themselves from distorting either.
 
-Both are exact aggregates, so no partitioning changes what is flagged. A median holds only the
-distinct prices of one half-hour. The results are joined to whole day curves, so single prices are
-never shuffled.
+Both are exact aggregates, so no partitioning changes what is flagged. The medians of a group hold
+only its curves of one date. The results are joined to whole day curves, so single prices are never
+shuffled.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tailrace.cleaning.prices import PRICE, PRICE_KEY, day_slots
 from tailrace.market import NZ, Market
 from tailrace.models.features import compress, expand
-from tailrace.operators.slots import CURVE
+from tailrace.operators.joins import broadcast_by_size, broadcast_if_small, row_bytes
+from tailrace.operators.rules import passing
+from tailrace.operators.slots import CURVE, Slots
 from tailrace.session import in_scratch
 
 MIN_PEERS = 3
@@ -43,22 +47,29 @@ def suspect_prices(
     that had enough priced nodes.
     """
     days = in_scratch(with_peer_medians(curves, grid, market))
-    prices = _distances(days.join(_habits(_distances(days, market)), "poc"), market)
-    usual, excess = F.col("habit.usual"), F.col("excess")
-    spread = F.greatest("habit.spread", F.lit(list(YARDSTICKS.values()))[F.col("kind")])
+    habits = broadcast_if_small(_habits(_distances(days, market)))
+    prices = _distances(days.join(habits, "poc"), market)
+    occasion, excess = F.col("occasion"), F.col("excess")
+    usual = F.col("usual")[occasion]
+    spread = F.greatest(F.col("spread")[occasion], F.lit(list(YARDSTICKS.values()))[F.col("kind")])
+    scored = prices.select(
+        *PRICE_KEY,
+        PRICE,
+        "kind",
+        "is_flat",
+        (F.col("yardstick") + usual).alias("expected"),
+        ((F.col("distance") - usual) / spread).alias("excess"),
+    )
+    # A plain filter would move below the scoring, and repeat each of its steps wherever it is used.
+    suspects = passing(scored, {"suspect": F.col("is_flat") | (F.abs(excess) > threshold)})
     reason = F.when(F.col("is_flat"), "flat_day").when(excess > 0, "far_above")
-    return (
-        prices.withColumn("habit", F.col("habits")[F.col("occasion")])
-        .withColumn("excess", (F.col("distance") - usual) / spread)
-        .where(F.col("is_flat") | (F.abs(excess) > threshold))
-        .select(
-            *PRICE_KEY,
-            PRICE,
-            expand(F.col("yardstick") + usual).alias("expected_price"),
-            F.abs(excess).alias("score"),
-            reason.otherwise("far_below").alias("reason"),
-            F.lit(list(YARDSTICKS))[F.col("kind")].alias("compared_with"),
-        )
+    return suspects.select(
+        *PRICE_KEY,
+        PRICE,
+        expand(F.col("expected")).alias("expected_price"),
+        F.abs(excess).alias("score"),
+        reason.otherwise("far_below").alias("reason"),
+        F.lit(list(YARDSTICKS))[F.col("kind")].alias("compared_with"),
     )
 
 
@@ -67,26 +78,44 @@ def with_peer_medians(curves: DataFrame, grid: DataFrame, market: Market = NZ) -
 
     A period's median is null where fewer than `MIN_PEERS` nodes of the group have a price.
     """
-    places = grid.select("poc", "region", "island")
+    places = broadcast_if_small(grid.select("poc", "region", "island"))
     days = in_scratch(curves.join(places, "poc", "left").withColumn("market", F.lit("")))
-    cells = (
-        f"CASE WHEN count({cell}) >= {MIN_PEERS} "
-        f"THEN percentile_disc(0.5) WITHIN GROUP (ORDER BY {cell}) END"
-        for cell in (f"{CURVE}[{slot}]" for slot in range(market.max_period))
-    )
+    slots = F.sequence(F.lit(0), F.lit(market.max_period - 1))
     medians = in_scratch(
-        days.unpivot(["trading_date", CURVE], list(_PEER_GROUPS), "peers", "place")
+        # All groups lie within a date, so one shuffle of the curves serves the three kinds.
+        days.repartition("trading_date")
+        .select("trading_date", CURVE, F.stack(F.lit(len(_PEER_GROUPS)), *_named(_PEER_GROUPS)))
+        .toDF("trading_date", CURVE, "peers", "place")
         .where("place IS NOT NULL")
         .groupBy("peers", "place", "trading_date")
-        .agg(F.expr(f"array({', '.join(cells)})").alias("median"))
+        .agg(F.collect_list(CURVE).alias("curves"))
+        .withColumn("median", F.transform(slots, lambda slot: _median(F.col("curves"), slot)))
+        .drop("curves")
     )
     for peers in _PEER_GROUPS:
         own = medians.where(F.col("peers") == peers).withColumnRenamed("place", peers).drop("peers")
-        joined = days.join(own, [peers, "trading_date"], "left")
+        size = own.agg(F.sum(row_bytes(own))).first()[0] or 0
+        joined = days.join(broadcast_by_size(own, size), [peers, "trading_date"], "left")
         days = joined.drop(peers).withColumnRenamed("median", peers)
     return days
 
 
+def _named(columns: Sequence[str]) -> list[Column]:
+    return [part for name in columns for part in (F.lit(name), F.col(name))]
+
+
+def _median(curves: Column, slot: Column) -> Column:
+    """The lower median of one element of some curves, if at least `MIN_PEERS` of them have it."""
+
+    def middle(ascending: Column) -> Column:
+        priced = F.size(ascending)
+        return F.when(priced >= MIN_PEERS, ascending[F.shiftright(priced - 1, 1)])
+
+    prices = F.array_compact(F.transform(curves, lambda curve: curve[slot]))
+    # As the argument of a function, the prices are sorted once and not for every use.
+    return F.transform(F.array(F.sort_array(prices)), middle)[0]
+
+
 def _distances(days: DataFrame, market: Market) -> DataFrame:
     """One row per price, with its `distance` from the best `yardstick` there is for it.
 
@@ -120,12 +149,14 @@ def _gap(yardstick: Column) -> Column:
 
 
 def _habits(prices: DataFrame) -> DataFrame:
-    """For each node, a map from occasion to its `usual` distance and the `spread` around that."""
+    """For each node, its `usual` distance and the `spread` around that, as arrays by occasion."""
     step = F.floor(F.col("distance") / _DISTANCE_STEP + 0.5).alias("step")
     histogram = prices.groupBy("poc", "occasion", step).count()
     quartiles = F.percentile(F.col("step") * _DISTANCE_STEP, [0.25, 0.5, 0.75], F.col("count"))
     spread = (quartiles[2] - quartiles[0]) / _NORMAL_IQR
-    habit = F.struct(quartiles[1].alias("usual"), spread.alias("spread"))
-    occasions = histogram.groupBy("poc", "occasion").agg(habit.alias("habit"))
-    habits = F.map_from_entries(F.collect_list(F.struct("occasion", "habit")))
-    return occasions.groupBy("poc").agg(habits.alias("habits"))
+    occasions = histogram.groupBy("poc", (F.col("occasion") + 1).alias("slot")).agg(
+        quartiles[1].alias("usual"), spread.alias("spread")
+    )
+    count = len(YARDSTICKS) * PARTS_OF_DAY
+    habits = [Slots("slot", name, count).collect().alias(name) for name in ("usual", "spread")]
+    return occasions.groupBy("poc").agg(*habits)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tailrace import tables
 from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_prices
+from tailrace.models.suspects import suspect_prices
 from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
 from tailrace.plans.corrections import withdraw_load
 from tailrace.plans.price_store import PriceStore
@@ -19,7 +20,17 @@ from tailrace.queries.catalog import all_queries
 from tailrace.session import checkpoint_root, checkpointed, concurrently
 from tailrace.sources.dated_table import DatedTable
 from tailrace.streaming.monitors import latest_prices, unraised
-from tests.builders import DAY, NORTH, day, delivery, load_time, price_table, raw_prices
+from tests.builders import (
+    DAY,
+    NORTH,
+    curve_table,
+    day,
+    delivery,
+    grid_table,
+    load_time,
+    price_table,
+    raw_prices,
+)
 
 QUERIES = all_queries()
 
@@ -201,3 +212,13 @@ def test_many_days_of_few_nodes_are_merged_without_shuffling_the_others(
     assert (work.shuffled < 1200) == (limit > 0)
     assert work.written < 6000
     assert dict(store.clean.read().groupBy(PRICE).count().collect()) == {10: 4799, 20: 100}
+
+
+def test_suspect_prices_are_scored_once_and_where_they_lie(spark, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    nodes = [f"AAA{n:04}" for n in range(5)]
+    curves = curve_table(spark, [(DAY, n, node, 50 + n) for n in range(1, 49) for node in nodes])
+    grid = grid_table(spark, [(node, "NI", "Harbour") for node in nodes])
+    plan = final_plan(suspect_prices(curves, grid))
+    assert not re.search(r"Filter .*ASINH", plan.toString())
+    assert not shuffled_records(plan)
