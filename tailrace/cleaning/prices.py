@@ -9,7 +9,7 @@ prices come in three shapes, and the analyses name the one they take:
 """
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import reduce
 
@@ -164,14 +164,27 @@ def with_interval_starts(rows: DataFrame, market: Market = NZ) -> DataFrame:
 
 
 def clean_layers(raw: DataFrame, market: Market = NZ) -> DataFrame:
-    """The `current_layers` of the valid rows. An invalid revision never displaces a valid price.
+    """The `current_layers` of the valid rows. An invalid revision never displaces a valid price."""
+    return _checked_layers(raw, current_layers, market)
+
+
+def valid_layers(raw: DataFrame, market: Market = NZ) -> DataFrame:
+    """The `delivered_layers` of the valid rows."""
+    return _checked_layers(raw, delivered_layers, market)
+
+
+def _checked_layers(
+    raw: DataFrame, pack: Callable[[DataFrame, Market], DataFrame], market: Market
+) -> DataFrame:
+    """The layers that `pack` makes of the valid rows.
 
     Rows only compete within a node, so the node's code, the slowest thing to check, is checked
     once per layer instead of once per row.
     """
     rules = dict(price_rules(market))
-    node_rule = {"poc_format": rules.pop("poc_format")}
-    return passing(current_layers(passing(typed_prices(raw), rules), market), node_rule)
+    # A market's own rule of that name may read any column of a row.
+    by_layer = {name: rules.pop(name) for name in {"poc_format"} - set(market.extra_price_rules)}
+    return passing(pack(passing(typed_prices(raw), rules), market), by_layer)
 
 
 def clean_prices(raw: DataFrame, market: Market = NZ) -> DataFrame:

@@ -63,8 +63,7 @@ class PriceStore:
         The later load wins. Within one load the usual tie-break applies to stored rows too, so the
         table ends up equal to `clean_prices` of everything even if a load straddles two batches.
         """
-        valid = prices.valid_prices(raw, self.market)
-        delivered = checkpointed(prices.delivered_layers(valid, self.market))
+        delivered = checkpointed(prices.valid_layers(raw, self.market))
         self.clean.rewrite(
             delivered.select(*prices.NODE_DAY),
             lambda stored: prices.revised(stored, delivered, self.market),

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tailrace import tables
-from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_prices
+from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_layers, valid_prices
 from tailrace.models.suspects import suspect_prices
 from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
-from tailrace.plans.corrections import withdraw_load
+from tailrace.plans.corrections import release_quarantine, withdraw_load
 from tailrace.plans.price_store import PriceStore
 from tailrace.quality.loads import file_reconciliation
 from tailrace.queries.catalog import all_queries
@@ -222,3 +222,19 @@ def test_suspect_prices_are_scored_once_and_where_they_lie(spark, settings):
     plan = final_plan(suspect_prices(curves, grid))
     assert not re.search(r"Filter .*ASINH", plan.toString())
     assert not shuffled_records(plan)
+
+
+def test_a_release_copies_the_other_prices_once_and_shuffles_none(spark, warehouse, work_of):
+    raw = full_days(spark, 10, 1).union(raw_prices(spark, delivery(60000, node="AAA0001", load=2)))
+    store = PriceStore(warehouse)
+    store.add_deliveries("history", raw)
+    work = work_of(release_quarantine, store, {"price_plausible": "true"})
+    assert work.shuffled < 480 and 4800 <= work.written < 4900
+    assert dict(store.clean.read().groupBy(PRICE).count().collect()) == {10: 4799, 60000: 1}
+
+
+def test_node_codes_are_checked_only_after_their_rows_are_packed(spark):
+    layers = valid_layers(checkpointed(raw_prices(spark, delivery(1), delivery(2, node="nowhere"))))
+    plan = final_plan(layers).toString()
+    assert plan.rindex("RLIKE") < plan.index("HashAggregate")
+    assert [layer.poc for layer in layers.collect()] == [NORTH]
