@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tailrace.cleaning.prices import PRICE, PRICE_KEY
+from tailrace.session import with_open_files
 from tailrace.sources.deliveries import PRICE_HEADER
 from tailrace.sources.filesystem import Location, literal_path
 
@@ -18,18 +19,22 @@ _FILE_COLUMNS = f"trading_date DATE, trading_period INT, poc STRING, {PRICE} DOU
 _LINES_PER_FILE = 5_000_000
 
 
-def export_prices(prices: DataFrame, folder: str) -> DataFrame:
+def export_prices(prices: DataFrame, folder: str, open_files: int = 512) -> DataFrame:
     """Write all prices into a folder in place of an earlier export, and return `export_totals`.
 
     Files are written under temporary names and renamed when all are complete. Only files named
     like an export's are ever replaced, and none is deleted: one that this export has no use for is
     left with just its header.
+
+    A task writes each line straight into its month's file, and holds lines back to sort them only
+    once it has `open_files` months open.
     """
     spark = prices.sparkSession
     target = Location(spark, folder)
     draft = target / f"_temporary-{uuid.uuid4().hex}"
     lines = prices.select(*PRICE_KEY, PRICE).toDF(*PRICE_HEADER)
-    writer = lines.withColumn("month", F.date_format(PRICE_HEADER[0], "yyyyMM")).write
+    lines = lines.withColumn("month", F.date_format(PRICE_HEADER[0], "yyyyMM"))
+    writer = with_open_files(lines, open_files).write
     writer = writer.partitionBy("month").option("maxRecordsPerFile", _LINES_PER_FILE)
     writer.csv(str(draft), header=True, compression="gzip")
 

@@ -70,6 +70,21 @@ def sibling_session(spark: SparkSession, changes: Mapping[str, str]) -> SparkSes
     return sibling
 
 
+def with_settings(rows: DataFrame, changes: Mapping[str, str]) -> DataFrame:
+    """The same rows in a `sibling_session`, for a write whose settings are not writer options."""
+    sibling = sibling_session(rows.sparkSession, changes)
+    # A union belongs to the session of its first side.
+    return local_rows(sibling, [], rows.schema.toDDL()).limit(0).union(rows)
+
+
+def with_open_files(rows: DataFrame, limit: int) -> DataFrame:
+    """Let a partitioned write keep a file open for each partition, instead of sorting its rows.
+
+    A task that meets `limit` partitions goes back to sorting, for the rows that it has left.
+    """
+    return with_settings(rows, {"spark.sql.maxConcurrentOutputFileWriters": str(limit)})
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The session's folder for intermediate results, below `spark.checkpoint.dir` if set."""
     context = spark.sparkContext

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.bitsets import collect_members, has_member
 from tailrace.operators.joins import MAX_BROADCAST_BYTES, broadcast_by_size, row_bytes
-from tailrace.session import checkpointed, sibling_session
+from tailrace.session import checkpointed, sibling_session, with_open_files
 from tailrace.sources.partitioned_table import PartitionedTable
 from tailrace.sources.warehouse import Grain, TableSpec, Warehouse, sql_text
 
 Transform = Callable[[DataFrame], DataFrame]
 
 _BYTES_PER_ROW = 6
-# A task sorts what it writes, and a row takes twenty times more space in memory than in a file.
+# A task may sort what it writes, and a row takes twenty times more space in memory than in a file.
 _SMALL_TASK_BYTES, _LARGE_TASK_BYTES = 2**20, 16 * 2**20
+# Each open file buffers a row group.
+_OPEN_FILES = 32
 
 
 def trading_days(rows: DataFrame) -> list[str]:
@@ -98,8 +100,9 @@ class DatedTable(PartitionedTable):
         Args:
             touched: Key columns, `trading_date` among them, from a table or a checkpoint.
             revise: May add, change and drop rows, but only on the dates in `touched`.
-            expand: Turns what `revise` returns into the table's rows, keeping other columns. New
-                partitions are then shuffled in a compact form, and expanded only into the files.
+            expand: Turns what `revise` returns into the table's rows, keeping other columns and
+                the order of keys. New partitions are then shuffled and sorted in a compact form,
+                and expanded only into the files.
             rows_per_key: About how many rows of the table a row of `touched` stands for.
         """
         self.recover()
@@ -115,7 +118,7 @@ class DatedTable(PartitionedTable):
             revised = self._with_span(revise(self._read_folders([])), spans)
             size = sum(key_counts.values()) * rows_per_key * _BYTES_PER_ROW
             rows = expand(self._arranged(revised, size))
-            self._overwrite(rows.sortWithinPartitions("span", *self.spec.key))
+            self._overwrite(with_open_files(rows, _OPEN_FILES))
             self._register_partitions(spans)
 
     @contextmanager

@@ -72,7 +72,7 @@ def settings(spark):
 
 @pytest.fixture
 def work_of(spark):
-    """A function that runs a job, and counts the rows that it shuffled and wrote to files."""
+    """A function that runs a job, and counts the rows that it moved and the bytes it held."""
     context = spark.sparkContext._jsc.sc()
 
     def run(job, *arguments):
@@ -91,6 +91,7 @@ def work_of(spark):
         return SimpleNamespace(
             shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
             written=sum(stage.outputRecords() for stage in stages),
+            held_to_write=sum(s.peakExecutionMemory() for s in stages if s.outputRecords()),
         )
 
     return run

@@ -119,3 +119,12 @@ def test_an_export_loads_back_exactly_and_replaces_only_an_earlier_export(spark,
         export_prices(prices.where(F.isnull(F.raise_error("power went out"))), str(folder))
     assert values(loaded, *PRICE_KEY, PRICE) == rows
     assert (folder / "notes.txt").read_text() == "Not part of any export"
+
+
+@pytest.mark.parametrize("open_files", [1, 512])
+def test_an_export_keeps_repeated_and_incomplete_rows(spark, tmp_path, open_files):
+    rows = [(DAY, 1, NORTH, 4), (LONG_AGO, 1, NORTH, 2), (DAY, None, None, None)] * 2
+    totals = export_prices(price_table(spark, rows).coalesce(1), str(tmp_path), open_files)
+    counts = values(totals, "source_month", "files", "data_rows", "nodes")
+    assert counts == [("199901", 1, 2, 1), ("202606", 1, 4, 1)]
+    assert export_prices(price_table(spark, []), str(tmp_path), open_files).isEmpty()

@@ -6,6 +6,7 @@ from datetime import date
 from itertools import product
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +15,7 @@ from tailrace.cleaning.prices import PRICE, clean_prices, select_prices, valid_l
 from tailrace.models.suspects import suspect_prices
 from tailrace.operators.joins import broadcast_if_small, one_per_key, totals_for_join
 from tailrace.plans.corrections import release_quarantine, withdraw_load
+from tailrace.plans.export import export_prices
 from tailrace.plans.price_store import PriceStore
 from tailrace.quality.loads import file_reconciliation
 from tailrace.queries.catalog import all_queries
@@ -238,3 +240,35 @@ def test_node_codes_are_checked_only_after_their_rows_are_packed(spark):
     plan = final_plan(layers).toString()
     assert plan.rindex("RLIKE") < plan.index("HashAggregate")
     assert [layer.poc for layer in layers.collect()] == [NORTH]
+
+
+def test_an_export_holds_no_lines_back_to_sort_them(spark, tmp_path, work_of):
+    prices = price_table(spark, [(day(31 * (n % 3)), n, NORTH, n) for n in range(1, 49)])
+    work = work_of(export_prices, prices.coalesce(1), str(tmp_path))
+    assert (work.written, work.held_to_write, work.shuffled) == (48, 0, 0)
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+@pytest.fixture
+def first_write(spark, warehouse, monkeypatch):
+    """The plan of the rows that a first delivery writes into the clean table."""
+    written = []
+    monkeypatch.setattr(DatedTable, "_overwrite", lambda _table, rows: written.append(rows))
+    PriceStore(warehouse).upsert_valid(full_days(spark, 10, 1).repartition(2))
+    return final_plan(*written).toString()
+
+
+def test_new_prices_are_sorted_only_as_layers(first_write):
+    assert first_write.index("Generate posexplode") < first_write.index("Sort [")
+
+
+@pytest.mark.parametrize("limit", [2, 32])
+def test_new_files_are_in_order_however_many_may_be_open(
+    spark, warehouse, tmp_path, monkeypatch, limit
+):
+    monkeypatch.setattr("tailrace.sources.dated_table._OPEN_FILES", limit)
+    rows = [delivery(n, node=f"AAA{n % 3:04}", on=day(-5 * n)) for n in range(200)]
+    PriceStore(warehouse).upsert_valid(raw_prices(spark, *rows))
+    files = [pq.read_table(file) for file in tmp_path.glob("tables/silver_prices/*/*.parquet")]
+    order = [(name, "ascending") for name in tables.CLEAN_PRICES.key]
+    assert sum(map(len, files)) == 200 and all(file == file.sort_by(order) for file in files)
