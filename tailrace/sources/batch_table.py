market_run_new_files: add up a batch's receipt while writing it

Symptom: Every raw batch was read back in full right after it was stored, only for its row count and its first and last load time.
Evidence: With 15.1 M stored and 2.9 M new raw rows, those two scans made up 18.0 M of the 109.7 M rows that the run read.
Fix: The write itself now collects the three totals through a Spark observation; receipts are the same as before, also for empty batches and null load times.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3455 -> 3700 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.44 GB, longest task 53 -> 47 s, peak JVM execution memory of a task 640 -> 640 MB; at 6 GB of input CPU 25400 -> 19296 s, shuffle 17.82 -> 17.82 GB, spill 0.00 -> 0.00 GB, read 19.64 -> 19.33 GB, longest task 246 -> 202 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 4843 -> 3906 s, shuffle 2.99 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 3.49 -> 3.44 GB, longest task 61 -> 43 s, peak JVM execution memory of a task 640 -> 640 MB.

@@ -4,7 +4,7 @@ import json
 import re
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tailrace.session import local_rows
@@ -51,8 +51,10 @@ class BatchTable(PartitionedTable):
         if not self.holds(batch):
             marker = self._begun / f"batch={batch}"
             marker.touch()
-            parquet_writer(rows.to(self.schema)).save(str(self._folder(batch)), mode="overwrite")
-            self._receipt(batch).write_text(json.dumps({"batch": batch, **self._measure(batch)}))
+            totals = Observation()
+            rows = self._observed(rows.to(self.schema), totals)
+            parquet_writer(rows).save(str(self._folder(batch)), mode="overwrite")
+            self._receipt(batch).write_text(json.dumps({"batch": batch, **self._measure(totals)}))
             marker.remove()
         self._register_partitions([batch])
 
@@ -82,12 +84,20 @@ class BatchTable(PartitionedTable):
     def _arranged(self, rows: DataFrame, size: int) -> DataFrame:
         return rows.hint("rebalance", "batch")
 
-    def _measure(self, batch: str) -> dict[str, int | None]:
+    def _observed(self, rows: DataFrame, totals: Observation) -> DataFrame:
+        """Rows that add up their receipt's `totals` while they are written."""
         if self.spec.load_time is None:
-            return {}
+            return rows
         micros = F.unix_micros(self.spec.load_time)
-        measures = self._read_folders([batch]).agg(F.count("*"), F.min(micros), F.max(micros))
-        return dict(zip(("row_count", "first_load", "last_load"), measures.first()))
+        return rows.observe(
+            totals,
+            F.count("*").alias("row_count"),
+            F.min(micros).alias("first_load"),
+            F.max(micros).alias("last_load"),
+        )
+
+    def _measure(self, totals: Observation) -> dict[str, int | None]:
+        return {} if self.spec.load_time is None else totals.get
 
     def _unfinished(self) -> list[str]:
         begun = [name.removeprefix("batch=") for name in self._begun.find("batch=*")]

@@ -89,6 +89,7 @@ def work_of(spark):
         stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
         assert stages
         return SimpleNamespace(
+            read=sum(stage.inputRecords() for stage in stages),
             shuffled=sum(stage.shuffleWriteRecords() for stage in stages),
             written=sum(stage.outputRecords() for stage in stages),
             held_to_write=sum(s.peakExecutionMemory() for s in stages if s.outputRecords()),

@@ -32,6 +32,7 @@ from tests.builders import (
     load_time,
     price_table,
     raw_prices,
+    values,
 )
 
 QUERIES = all_queries()
@@ -272,3 +273,21 @@ def test_new_files_are_in_order_however_many_may_be_open(
     files = [pq.read_table(file) for file in tmp_path.glob("tables/silver_prices/*/*.parquet")]
     order = [(name, "ascending") for name in tables.CLEAN_PRICES.key]
     assert sum(map(len, files)) == 200 and all(file == file.sort_by(order) for file in files)
+
+
+def test_a_batch_is_not_read_back_for_its_receipt(spark, warehouse, work_of):
+    raw = PriceStore(warehouse).raw
+    undated = [(None,) * 6]
+    raw.add("mixed", raw_prices(spark, delivery(1), delivery(1), delivery("", load=3), *undated))
+    raw.add("undated", raw_prices(spark, *undated))
+    raw.add("empty", raw_prices(spark))
+    raw.add("filtered", raw.read("mixed").where("false"))
+    assert work_of(raw.add, "copy", raw.read("mixed")).read == 4
+    loads = [load_time(number).timestamp() * 10**6 for number in (1, 3)]
+    assert values(raw.receipts()) == [
+        ("copy", 4, *loads),
+        ("empty", 0, None, None),
+        ("filtered", 0, None, None),
+        ("mixed", 4, *loads),
+        ("undated", 1, None, None),
+    ]
