load_rollback: read only the rows that a withdrawal needs

Symptom: Each withdrawal read the whole raw history twice and its stored months three times, and the loads were counted twice.
Evidence: 15.1 M raw rows led to 193.9 M rows read; load times were stored without statistics and dates are text, so no raw scan could skip a row group.
Fix: Raw load times are stored with statistics, earlier prices are sought by month or year where those are few, only the load's own stored rows are replaced, and the loads are counted once.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 4411 -> 4368 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.33 GB, longest task 61 -> 62 s, peak JVM execution memory of a task 672 -> 672 MB; at 6 GB of input CPU 22405 -> 13755 s, shuffle 14.49 -> 14.49 GB, spill 0.00 -> 0.00 GB, read 23.64 -> 21.83 GB, longest task 271 -> 157 s, peak JVM execution memory of a task 805 -> 839 MB; with hot keys, at 1 GB of input CPU 4399 -> 3182 s, shuffle 2.38 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 3.33 GB, longest task 114 -> 61 s, peak JVM execution memory of a task 672 -> 672 MB.

@@ -9,7 +9,7 @@ prices come in three shapes, and the analyses name the one they take:
 """
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
 from functools import reduce
 
@@ -30,6 +30,8 @@ TYPED_COLUMNS = [*PRICE_KEY, PRICE, "source_file", "ingested_at"]
 DELIVERY = ["ingested_at", "source_file"]
 # Among the rows of one key, the greatest by these columns in turn is current.
 VERSION = [*DELIVERY, PRICE]
+# Every row that a scan cannot skip is searched for each text, which only pays off for a few.
+_MAX_SEARCHED_TEXTS = 8
 
 
 def typed_fields() -> dict[str, Column]:
@@ -55,6 +57,21 @@ def of_nodes(raw: DataFrame, nodes: Sequence[str]) -> DataFrame:
     return raw.where(mentioned & F.trim(code).isin(list(nodes)))
 
 
+def near_days(raw: DataFrame, days: Collection[str]) -> DataFrame:
+    """At least the raw rows of some dates written like 2025-09-01, by a test that a scan can apply.
+
+    However a readable date is spelt, it holds its year and month like 2025-09 or 2025-9. Only the
+    first of January can be a bare year. Many months are sought by year, and many years not at all.
+    """
+    months = {text for day in days for text in (day[:7], f"{day[:4]}-{int(day[5:7])}")}
+    bare_years = {day[:4] for day in days if day.endswith("-01-01")}
+    for texts in (months | bare_years, {day[:4] for day in days}):
+        if len(texts) <= _MAX_SEARCHED_TEXTS:
+            mentions = map(F.col("tradingdate").contains, sorted(texts))
+            return raw.where(reduce(operator.or_, mentions, F.lit(False)))
+    return raw
+
+
 def key_rules(market: Market = NZ) -> Rules:
     """The rules on which half-hour and node a row is about."""
     period = F.col("trading_period")

@@ -16,7 +16,7 @@ from tailrace.cleaning.prices import NODE_DAY, PRICE_KEY, TYPED_COLUMNS, VERSION
 from tailrace.functions.bitsets import has_member
 from tailrace.operators.joins import broadcast_if_small
 from tailrace.operators.ranking import first_per_key
-from tailrace.operators.rules import Rules, broken_rules, meets, passing
+from tailrace.operators.rules import Rules, broken_rules, passing
 from tailrace.operators.slots import FILLED
 from tailrace.plans.daily_summary import refresh_daily_summary
 from tailrace.plans.price_store import PriceStore
@@ -83,18 +83,19 @@ def withdraw_load(store: PriceStore, load_time: datetime) -> DataFrame:
     period = F.col("trading_period")
     is_lost = has_member(F.col(FILLED), F.when(period > 0, period))
 
-    def restored(stored: DataFrame) -> DataFrame:
-        earlier = store.admitted(store.raw.read()).where(F.col("_ingested_at") < load_time)
+    def restored(_withdrawn: DataFrame) -> DataFrame:
+        raw = prices.near_days(store.raw.read(), days)
+        earlier = store.admitted(raw).where(F.col("_ingested_at") < load_time)
         rivals = prices.typed_prices(earlier).join(broadcast_if_small(lost), NODE_DAY)
         valid = passing(rivals.where(is_lost).select(*TYPED_COLUMNS), prices.price_rules(market))
-        others = stored.where(~meets(from_load)).select(*TYPED_COLUMNS)
-        return prices.current_layers(others.union(valid), market)
+        return prices.current_layers(valid, market)
 
     store.clean.rewrite(
         lost.select(*NODE_DAY),
         restored,
         expand=partial(prices.layers_to_prices, market=market),
         rows_per_key=market.max_period,
+        only=from_load,
     )
     store.quarantine.revise(from_load, lambda rows: rows.where(~from_load))
     refresh_daily_summary(store)

@@ -18,7 +18,7 @@ from tailrace.plans.export import export_prices
 from tailrace.plans.price_store import PriceStore
 from tailrace.plans.publishing import rebuild_analytics
 from tailrace.queries.inputs import raw_prices
-from tailrace.session import concurrently, scratch_folder
+from tailrace.session import checkpointed, concurrently, scratch_folder
 from tailrace.sources.extracts import read_extract
 from tailrace.sources.warehouse import scratch_warehouse
 
@@ -77,13 +77,14 @@ def load_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored prices once the largest load, and then the latest other one, are withdrawn."""
     store, raw = PriceStore(scratch_warehouse(spark)), raw_prices(spark, data_dir)
     loads = raw.groupBy(F.unix_micros("_ingested_at").alias("micros")).count()
-    _, _, largest, latest = concurrently(
+    _, _, counted = concurrently(
         spark,
         lambda: store.raw.add(_HISTORY, raw),
         lambda: store.add_deliveries(_HISTORY, raw),
-        lambda: loads.orderBy(F.desc("count"), "micros").take(1),
-        lambda: loads.orderBy(F.desc("micros")).take(2),
+        lambda: checkpointed(loads),
     )
+    largest = counted.orderBy(F.desc("count"), "micros").take(1)
+    latest = counted.orderBy(F.desc("micros")).take(2)
     withdrawn = store.clean.read().select(*PRICE_KEY).limit(0)
     for micros, _ in list(dict.fromkeys(largest + latest))[:2]:
         load_time = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=micros)

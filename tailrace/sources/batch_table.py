@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tailrace.session import local_rows
+from tailrace.session import local_rows, with_settings
 from tailrace.sources.deliveries import file_stream
 from tailrace.sources.filesystem import Location, literal_path
 from tailrace.sources.partitioned_table import PartitionedTable
@@ -15,6 +15,8 @@ from tailrace.sources.warehouse import TableSpec, Warehouse, parquet_writer, sql
 
 BYTES_PER_MICRO_BATCH = 64 * 2**30
 _RECEIPT_COLUMNS = "batch STRING, row_count BIGINT, first_load BIGINT, last_load BIGINT"
+# Spark's default encoding has no statistics, so a search for one load could skip no row group.
+_SEARCHABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class BatchTable(PartitionedTable):
@@ -51,8 +53,11 @@ class BatchTable(PartitionedTable):
         if not self.holds(batch):
             marker = self._begun / f"batch={batch}"
             marker.touch()
+            rows = rows.to(self.schema)
+            if self.spec.load_time is not None:
+                rows = with_settings(rows, _SEARCHABLE_TIMES)
             totals = Observation()
-            rows = self._observed(rows.to(self.schema), totals)
+            rows = self._observed(rows, totals)
             parquet_writer(rows).save(str(self._folder(batch)), mode="overwrite")
             self._receipt(batch).write_text(json.dumps({"batch": batch, **self._measure(totals)}))
             marker.remove()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tailrace.functions.bitsets import collect_members, has_member
 from tailrace.operators.joins import MAX_BROADCAST_BYTES, broadcast_by_size, row_bytes
+from tailrace.operators.rules import meets
 from tailrace.session import checkpointed, sibling_session, with_open_files
 from tailrace.sources.partitioned_table import PartitionedTable
 from tailrace.sources.warehouse import Grain, TableSpec, Warehouse, sql_text
@@ -92,6 +93,7 @@ class DatedTable(PartitionedTable):
         revise: Transform,
         expand: Transform = lambda rows: rows,
         rows_per_key: int = 1,
+        only: Column | str = "true",
     ) -> None:
         """Replace the rows that match a row of `touched` with what `revise` makes of them.
 
@@ -104,6 +106,7 @@ class DatedTable(PartitionedTable):
                 the order of keys. New partitions are then shuffled and sorted in a compact form,
                 and expanded only into the files.
             rows_per_key: About how many rows of the table a row of `touched` stands for.
+            only: A condition that a stored row must meet as well to be replaced.
         """
         self.recover()
         key_counts = dict(touched.groupBy(self.span).count().collect())
@@ -111,7 +114,7 @@ class DatedTable(PartitionedTable):
             return
         spans = list(key_counts)
         if stored_spans := self._stored_spans() & set(spans):
-            replaced, kept = self._divided(stored_spans, touched)
+            replaced, kept = self._divided(stored_spans, touched, only)
             rows = expand(self._with_span(revise(replaced), spans))
             self._replace_partitions(spans, rows.select(*kept.columns), kept)
         else:
@@ -134,7 +137,9 @@ class DatedTable(PartitionedTable):
         if rewritten:
             note.write_text("\n".join(versions.values()))
 
-    def _divided(self, spans: Collection[str], touched: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _divided(
+        self, spans: Collection[str], touched: DataFrame, only: Column | str
+    ) -> tuple[DataFrame, DataFrame]:
         """The rows of some partitions that are `touched`, and the others, arranged for writing.
 
         The touched dates are joined as one set for every 64 days. That keeps a batch of millions
@@ -153,7 +158,7 @@ class DatedTable(PartitionedTable):
             marked = stored.join(blocks, [*others, "_block"], "left")
             return marked.where(condition).select(*self.schema.names)
 
-        is_touched = has_member(F.col("_days"), day)
+        is_touched = has_member(F.col("_days"), day) & meets(only)
         kept = rows_where(~is_touched, self._in_small_tasks).withColumn("span", self.span)
         if size <= MAX_BROADCAST_BYTES:
             kept = kept.sortWithinPartitions("span", *self.spec.key)

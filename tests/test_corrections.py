@@ -92,6 +92,20 @@ def test_a_withdrawal_restores_no_row_with_an_impossible_period(spark, warehouse
     assert values(store.clean.read(), "trading_period", PRICE) == [(1, 1), (2, 2)]
 
 
+@pytest.mark.parametrize("further_years", [0, 2, 9])
+def test_a_withdrawal_restores_dates_in_any_spelling(spark, warehouse, further_years):
+    spellings = ["2026-6-1", " 2026-06-01 ", "+002026-06-01T00:00", "2026-6", "2025", "0999-11-3"]
+    days = [*["2026-06-01"] * 4, "2025-01-01", "0999-11-03"]
+    days += [f"{1950 + n}-03-03" for n in range(further_years)]
+    earlier = [delivery(n, n, on=on) for n, on in enumerate([*spellings, "", None], 1)] * 2
+    faulty = [delivery(99, n, on=on, load=2) for n, on in enumerate([*days, None], 1)]
+    others = [*earlier, delivery(7, 48, on=days[0], load=3)]
+    store = cleaned(warehouse, raw_prices(spark, *others, *faulty))
+    withdraw_load(store, load_time(2))
+    assert values(store.clean.read(), PRICE) == [1, 2, 3, 4, 5, 6, 7]
+    assert store.clean.read().exceptAll(clean_prices(raw_prices(spark, *others))).isEmpty()
+
+
 def test_a_released_row_that_loses_still_leaves_the_quarantine(spark, warehouse):
     rows = [delivery(1), delivery(60000, load=0), delivery(2, 2), delivery(70000, 2)]
     store = cleaned(warehouse, raw_prices(spark, *rows, delivery(60000, 99)))

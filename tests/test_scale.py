@@ -291,3 +291,23 @@ def test_a_batch_is_not_read_back_for_its_receipt(spark, warehouse, work_of):
         ("mixed", 4, *loads),
         ("undated", 1, None, None),
     ]
+
+
+def test_a_withdrawal_reads_no_raw_prices_of_other_months(spark, warehouse, work_of, settings):
+    settings("spark.sql.parquet.outputTimestampType", "INT96")
+    loads = [raw_prices(spark, delivery(n, on=day(40), load=n)) for n in (2, 3)]
+    raw = full_days(spark, 10, 1).union(loads[0]).union(loads[1])
+    store = PriceStore(warehouse)
+    store.raw.add("history", raw.repartitionByRange(3, "_ingested_at"))
+    store.add_deliveries("history", raw)
+    assert work_of(withdraw_load, store, load_time(3)).read < 480
+    assert dict(store.clean.read().groupBy(PRICE).count().collect()) == {10: 4800, 2: 1}
+
+
+def test_a_withdrawal_reads_its_months_only_to_find_and_to_copy_prices(spark, warehouse, work_of):
+    faulty = raw_prices(spark, delivery(99, 49, node="AAA0001", load=2))
+    store = PriceStore(warehouse)
+    store.raw.add("faulty", faulty)
+    store.upsert_valid(full_days(spark, 10, 1).union(faulty))
+    assert work_of(withdraw_load, store, load_time(2)).read < 2 * 4800
+    assert store.clean.read().groupBy(PRICE).count().collect() == [(10, 4800)]
